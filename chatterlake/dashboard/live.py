@@ -1,0 +1,33 @@
+"""What the dashboard shows, computed on demand from the input tables."""
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+
+from chatterlake.dashboard.posts import on_posts, rated_posts, scored, shown_posts
+from chatterlake.dashboard.words import with_clean_words
+from chatterlake.models.live import LiveModels
+
+
+class LiveDashboard(LiveModels):
+    """Adds the unfiltered dashboard's posts, comments, summary and words to the live models."""
+
+    @cached_property
+    def rated_posts(self) -> DataFrame:
+        return rated_posts(self.posts, self.users)
+
+    @cached_property
+    def shown_posts(self) -> DataFrame:
+        return shown_posts(self.posts, self.users)
+
+    @cached_property
+    def shown_comments(self) -> DataFrame:
+        return on_posts(scored(self.rated_comments), self.shown_posts)
+
+    @cached_property
+    def shown_summary(self) -> DataFrame:
+        return on_posts(self.summary, self.shown_posts)
+
+    @cached_property
+    def shown_words(self) -> DataFrame:
+        return with_clean_words(self.shown_comments, self.read("stop_words"))

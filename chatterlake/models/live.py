@@ -1,0 +1,54 @@
+"""The star schema computed on demand, for reports that run straight on bronze events."""
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chatterlake.functions.text import has_text
+from chatterlake.models.comments import current_comments
+from chatterlake.models.posts import current_posts
+from chatterlake.models.summary import sentiment_summary
+from chatterlake.models.users import user_dimension
+from chatterlake.scoring.lexicon import read_lexicon_scorer
+from chatterlake.scoring.scores import with_labels
+from chatterlake.sources.inputs import read_input
+
+
+class LiveModels:
+    """Lazy frames over the input tables in `data_dir`. Nothing is stored, and unused columns are never computed.
+
+    `posts` and the comments keep their staging columns, such as the language, next to those of the facts.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark = spark
+        self._data_dir = data_dir
+        self.events = self.read("raw_social_events")
+
+    def read(self, name: str) -> DataFrame:
+        return read_input(self._spark, self._data_dir, name)
+
+    @cached_property
+    def posts(self) -> DataFrame:
+        return current_posts(self.events)
+
+    @cached_property
+    def users(self) -> DataFrame:
+        return user_dimension(self.events)
+
+    @cached_property
+    def comments(self) -> DataFrame:
+        """The comments without sentiment, which spares reading their texts."""
+        return current_comments(self.events)
+
+    @cached_property
+    def rated_comments(self) -> DataFrame:
+        """The comments with their lexicon sentiment, null for blank ones. Scoring in place saves a join."""
+        scored = read_lexicon_scorer(self._spark, self._data_dir)(self.comments)
+        score = F.when(has_text("comment_text"), F.col("sentiment_score"))
+        return with_labels(scored.withColumn("sentiment_score", score))
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        return sentiment_summary(self.rated_comments)

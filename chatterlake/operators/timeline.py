@@ -1,0 +1,70 @@
+"""Ordered access to the history of a key without sorting all of it in one task.
+
+Rows are sorted within each key and hour. What one hour needs from the others is carried over by a window on one
+summary row per hour, whose length is bounded by the calendar and not by the data.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from chatterlake.functions.times import hour_number
+from chatterlake.sources.scratch import materialize
+
+
+def with_neighbours(rows: DataFrame, key: str, time: str, values: Sequence[str] = ()) -> DataFrame:
+    """Add each row's `position` in its key's history, from 1, and the rows `previous` and `next` to it.
+
+    The neighbours are structs of `time` and `values`. `key` and `time` must be filled and unique together.
+    """
+    sliced = materialize(rows).withColumn("_hour", hour_number(time))
+    entry = F.struct(time, *values)
+    across = Window.partitionBy(key).orderBy("_hour")
+    carried = (
+        sliced.groupBy(key, "_hour")
+        .agg(F.count("*").alias("size"), F.min(entry).alias("first"), F.max(entry).alias("last"))
+        .select(
+            key,
+            "_hour",
+            (F.sum("size").over(across) - F.col("size")).alias("_offset"),
+            F.lag("last").over(across).alias("_before"),
+            F.lead("first").over(across).alias("_after"),
+        )
+    )
+    within = Window.partitionBy(key, "_hour").orderBy(time)
+    return sliced.join(carried, [key, "_hour"]).select(
+        *rows.columns,
+        (F.col("_offset") + F.row_number().over(within)).alias("position"),
+        F.coalesce(F.lag(entry).over(within), "_before").alias("previous"),
+        F.coalesce(F.lead(entry).over(within), "_after").alias("next"),
+    )
+
+
+def as_of(events: DataFrame, readings: DataFrame, key: str, event_time: str, reading_time: str) -> DataFrame:
+    """Give each event its key's latest reading at or before its time, or else the key's first reading.
+
+    Keys and times must be filled, and readings unique by key and time. Events without any reading get nulls.
+    """
+    values = [column for column in readings.columns if column not in (key, reading_time)]
+    stamped_events = events.withColumn("_time", F.col(event_time))
+    stamped_readings = readings.select(
+        key, F.col(reading_time).alias("_time"), F.struct(reading_time, *values).alias("_reading")
+    )
+    sliced = materialize(stamped_events.unionByName(stamped_readings, allowMissingColumns=True)).withColumn(
+        "_hour", hour_number("_time")
+    )
+    whole = Window.partitionBy(key)
+    earlier = whole.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        sliced.groupBy(key, "_hour")
+        .agg(F.min("_reading").alias("first"), F.max("_reading").alias("last"))
+        .select(key, "_hour", F.coalesce(F.max("last").over(earlier), F.min("first").over(whole)).alias("_other"))
+    )
+    so_far = Window.partitionBy(key, "_hour").orderBy("_time")
+    return (
+        sliced.join(carried, [key, "_hour"])
+        .withColumn("_match", F.coalesce(F.max("_reading").over(so_far), "_other"))
+        .where(F.col("_reading").isNull())
+        .select(*events.columns, "_match.*")
+    )
