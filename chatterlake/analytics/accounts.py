@@ -12,12 +12,13 @@ from chatterlake.dashboard.posts import ACCOUNT, on_posts, scored
 from chatterlake.functions.columns import percent
 from chatterlake.functions.sentiment import LABEL_COUNTS, TALLY, add_up, mean_score, tally
 from chatterlake.functions.times import day_of
+from chatterlake.operators.joins import shuffle_join
 from chatterlake.operators.ranking import top_per_key
 
 
 def with_comment_tally(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Each post with the sentiment tally of its comments; null for a post without any."""
-    return posts.join(comments.groupBy("post_key").agg(*tally()), "post_key", "left")
+    return shuffle_join(posts, comments.groupBy("post_key").agg(*tally()), "post_key", "left")
 
 
 def scorecard(posts: DataFrame, comments: DataFrame) -> DataFrame:

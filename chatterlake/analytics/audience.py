@@ -8,7 +8,7 @@ from chatterlake.functions.columns import percent
 from chatterlake.functions.sentiment import count_labels
 from chatterlake.functions.text import mentioned_handles
 from chatterlake.functions.times import month_of
-from chatterlake.operators.joins import lookup
+from chatterlake.operators.joins import lookup, shuffle_join
 from chatterlake.operators.overlap import overlapping_sets
 from chatterlake.operators.ranking import top_per_key
 from chatterlake.sources.scratch import materialize
@@ -99,4 +99,4 @@ def mentions(comments: DataFrame, users: DataFrame) -> DataFrame:
         )
     )
     owners = users.groupBy("platform", F.lower("username").alias("handle")).agg(F.min("user_key").alias("user_key"))
-    return owners.join(mentioned, ["platform", "handle"], "right")
+    return shuffle_join(owners, mentioned, ["platform", "handle"], "right")

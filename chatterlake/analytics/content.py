@@ -8,6 +8,7 @@ from chatterlake.functions.columns import first_filled
 from chatterlake.functions.sentiment import TALLY, add_up, mean_score, tally
 from chatterlake.functions.text import hashtags
 from chatterlake.functions.times import day_of, week_of
+from chatterlake.operators.joins import lookup, shuffle_join
 from chatterlake.operators.median import exact_median
 from chatterlake.operators.ranking import top_per_key
 from chatterlake.sources.scratch import materialize
@@ -49,7 +50,23 @@ def by_posting_time(posts: DataFrame) -> DataFrame:
         F.avg("like_count").alias("avg_likes"),
         F.avg("engagement_rate").alias("avg_engagement_rate"),
     )
-    return means.join(exact_median(timed, slot, "engagement_rate", "median_engagement_rate"), slot)
+    return shuffle_join(means, exact_median(timed, slot, "engagement_rate", "median_engagement_rate"), slot)
+
+
+def by_calendar_week(posts: DataFrame, days: DataFrame) -> DataFrame:
+    """Posting activity per ISO week of the date dimension, from the first post to the last, idle weeks included."""
+    daily = materialize(posts.groupBy("date_day").agg(F.count("*").alias("posts"), F.sum("like_count").alias("likes")))
+    first, last = daily.agg(F.min("date_day"), F.max("date_day")).first()
+    return (
+        days.where(F.col("date_day").between(first, last))
+        .join(daily, "date_day", "left")
+        .groupBy("iso_week_start_date", "iso_week_of_year")
+        .agg(
+            F.count("posts").alias("posting_days"),
+            F.coalesce(F.sum("posts"), F.lit(0)).alias("post_count"),
+            F.sum("likes").alias("total_likes"),
+        )
+    )
 
 
 def by_instagram_format(posts: DataFrame) -> DataFrame:
@@ -82,7 +99,7 @@ def by_language(posts: DataFrame, comments: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("total_comments"), *tally())
     )
     return (
-        per_post.join(posts.where(tiktok).select("post_key", "language"), "post_key", "left")
+        lookup(per_post, posts.where(tiktok).select("post_key", "language"), "post_key", "left")
         .groupBy(known("language").alias("post_language"), "comment_language")
         .agg(*add_up(["total_comments", *TALLY]))
         .select("*", mean_score())

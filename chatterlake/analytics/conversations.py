@@ -13,7 +13,7 @@ from chatterlake.functions.columns import percent
 from chatterlake.functions.sentiment import count_labels
 from chatterlake.functions.times import seconds_between
 from chatterlake.operators.graph import ROOTED, connected_components, find_roots, page_rank
-from chatterlake.operators.joins import lookup
+from chatterlake.operators.joins import lookup, shuffle_join
 from chatterlake.operators.median import exact_median
 from chatterlake.sources.scratch import materialize
 
@@ -45,8 +45,8 @@ def thread_summaries(comments: DataFrame) -> DataFrame:
         )
         .where("thread_replies > 0")
     )
-    roots = members.where(F.col("parent_key").isNull()).selectExpr("root_key", "post_key", "sentiment_label AS root_label")
-    return roots.join(sizes, "root_key")
+    roots = members.where("depth = 0").selectExpr("root_key", "post_key", "sentiment_label AS root_label")
+    return shuffle_join(roots, sizes, "root_key")
 
 
 def response_times(posts: DataFrame, comments: DataFrame) -> DataFrame:
@@ -101,8 +101,8 @@ def influence(posts: DataFrame, comments: DataFrame, iterations: int = 20, dampi
         .groupBy("platform", "source", "target")
         .agg(F.count("*").alias("weight"))
     )
-    platforms = edges.select(F.explode(F.array("source", "target")).alias("node"), "platform").distinct()
-    return platforms.join(page_rank(edges, iterations, damping), "node").toDF(
+    platforms = _ends(edges).distinct()
+    return shuffle_join(platforms, page_rank(edges, iterations, damping), "node").toDF(
         "user_key", "platform", "links_in", "links_out", "influence"
     )
 
@@ -119,16 +119,18 @@ def communities(comments: DataFrame) -> DataFrame:
         .where("mutual")
         .selectExpr("platform", "low AS source", "high AS target")
     )
-    partners = (
-        mutual.select(F.explode(F.array("source", "target")).alias("node"), "platform").groupBy("node", "platform").count()
-    )
+    partners = _ends(mutual).groupBy("node", "platform").count()
     members = connected_components(mutual)
     sizes = members.groupBy("component").agg(F.count("*").alias("community_size"))
-    return lookup(partners.join(members, "node"), sizes, "component").selectExpr(
+    return lookup(shuffle_join(partners, members, "node"), sizes, "component").selectExpr(
         "node AS user_key", "platform", "count AS partner_count", "component AS community_key", "community_size"
     )
 
 
+def _ends(edges: DataFrame) -> DataFrame:
+    return edges.select(F.explode(F.array("source", "target")).alias("node"), "platform")
+
+
 def _reply_links(comments: DataFrame, *keep: str) -> DataFrame:
     """Each comment with its parent and, as `source`, its writer's key if the writer is known."""
     writer = F.when(F.col("commenter_id").isNotNull(), F.col("commenter_user_key")).alias("source")

@@ -57,15 +57,12 @@ def rolling_reach(sketches: DataFrame, days_back: int = 30) -> DataFrame:
 
 def metric_percentiles(posts: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Percentiles of each metric per platform and month, off by at most 1 / `QUANTILE_ACCURACY` in rank."""
-    fractions = [percentile / 100 for percentile in percentiles]
+    values = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], QUANTILE_ACCURACY)
     return (
         posts.select("platform", month_of("date_day").alias("month_start"), each_metric())
         .where(F.col("value").isNotNull())
         .groupBy("platform", "month_start", "metric")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.map_from_arrays(F.lit(list(percentiles)), F.percentile_approx("value", fractions, QUANTILE_ACCURACY)).alias("found"),
-        )
+        .agg(F.count("*").alias("value_count"), F.map_from_arrays(F.lit(list(percentiles)), values).alias("found"))
         .select("*", F.explode("found").alias("percentile_no", "metric_value"))
         .select("platform", "month_start", "metric", "percentile_no", "value_count", "metric_value")
     )

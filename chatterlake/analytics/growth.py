@@ -21,10 +21,10 @@ def counter_growth(events: DataFrame, valid_staged: DataFrame) -> DataFrame:
     """
     versions = post_versions(events.unionByName(valid_staged, allowMissingColumns=True))
     preference = [F.col("staged_id").isNotNull(), F.desc("event_id"), "staged_id"]
-    scrapes = first_per_key(versions, ["post_key", "ingested_at"], preference).select("post_key", "ingested_at", *_GAINS)
+    scrape = ["post_key", "ingested_at"]
+    scrapes = first_per_key(versions, scrape, preference).select(*scrape, *_GAINS)
     return with_neighbours(scrapes, "post_key", "ingested_at", list(_GAINS)).select(
-        "post_key",
-        "ingested_at",
+        *scrape,
         F.col("position").cast("int").alias("observation_no"),
         *_GAINS,
         *[(F.col(counter) - F.col(f"previous.{counter}")).alias(gain) for counter, gain in _GAINS.items()],
@@ -46,17 +46,17 @@ def monthly_followers(readings: DataFrame) -> DataFrame:
     """Each author's followers at the end of every month, carried through months without a scrape."""
     author = ["platform", "user_id"]
     month, months = F.col("month"), Window.partitionBy(*author).orderBy("month")
-    closing = first_per_key(readings.withColumn("month", month_of("observed_at")), [*author, "month"], [F.desc("observed_at")])
-    spans = closing.withColumns(
+    dated = readings.withColumn("month", month_of("observed_at"))
+    closing = first_per_key(dated, [*author, "month"], [F.desc("observed_at")]).withColumns(
         {
-            "until": F.coalesce(F.add_months(F.lead(month).over(months), -1), month),
+            "months_valid": F.coalesce(F.months_between(F.lead(month).over(months), month).cast("int"), F.lit(1)),
             "earlier": F.lag("followers").over(months),
         }
     )
     later = F.col("months_later")
     previous = F.when(later == 0, F.col("earlier")).otherwise(F.col("followers"))
     change = F.col("followers") - previous
-    return spans.withColumn("months_later", F.explode(F.sequence(F.lit(0), F.months_between("until", month).cast("int")))).select(
+    return closing.withColumn("months_later", F.explode(F.sequence(F.lit(0), F.col("months_valid") - 1))).select(
         *author,
         F.add_months(month, later).alias("month_start"),
         "followers",

@@ -6,6 +6,7 @@ from chatterlake.analytics import accounts, audience, content, conversations, es
 from chatterlake.dashboard.live import LiveDashboard
 from chatterlake.dashboard.sentiment import post_sentiment
 from chatterlake.ingestion.staged import valid_events
+from chatterlake.models.dates import DEFAULT_CALENDAR
 from chatterlake.models.live import LiveModels
 from chatterlake.sources.inputs import read_input
 from chatterlake.sources.warehouse import Warehouse
@@ -46,6 +47,11 @@ def posting_time_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.by_posting_time(LiveDashboard(spark, data_dir).shown_posts)
 
 
+def weekly_posting_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts, posting days and likes per calendar week, with the weeks in which nothing was posted."""
+    return content.by_calendar_week(LiveDashboard(spark, data_dir).shown_posts, DEFAULT_CALENDAR.days(spark))
+
+
 def instagram_format_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instagram photos, videos and carousels, paid and unpaid, with subtotals."""
     return content.by_instagram_format(LiveDashboard(spark, data_dir).shown_posts)

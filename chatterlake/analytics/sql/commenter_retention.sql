@@ -1,4 +1,5 @@
-SELECT *, first(active_commenters) OVER (PARTITION BY platform, username, cohort_month ORDER BY months_since) AS cohort_size,
+SELECT *, first(active_commenters) OVER (PARTITION BY platform, username, cohort_month ORDER BY months_since)
+    AS cohort_size,
     100 * active_commenters / cohort_size AS retention_pct
 FROM (
     SELECT platform, username, date_trunc('month', first_at)::DATE AS cohort_month,

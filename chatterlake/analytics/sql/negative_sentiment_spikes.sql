@@ -4,7 +4,8 @@ WITH per_post AS (
 ), per_day AS (
     SELECT platform, username, comment_date, sum(n)::BIGINT AS negative_count,
         (SELECT coalesce(sum(n), 0)::BIGINT FROM per_post b
-            WHERE (b.platform, b.username) = (d.platform, d.username) AND d.comment_date - b.comment_date BETWEEN 1 AND 28)
+            WHERE (b.platform, b.username) = (d.platform, d.username) AND d.comment_date - b.comment_date BETWEEN 1
+                AND 28)
             AS baseline_count,
         first(post_key ORDER BY n DESC, post_key) AS top_post_key, max(n) AS top_post_negative_count
     FROM per_post d GROUP BY platform, username, comment_date

@@ -1,4 +1,5 @@
-SELECT platform, username, sentiment_label, count(*) AS received_comments, count(*) FILTER (answers > 0) AS answered_comments,
+SELECT platform, username, sentiment_label, count(*) AS received_comments,
+    count(*) FILTER (answers > 0) AS answered_comments,
     100 * answered_comments / received_comments AS answered_pct, median(seconds) AS median_response_seconds
 FROM (
     SELECT c.platform, c.username, c.sentiment_label, c.comment_key, count(a.comment_key) AS answers,

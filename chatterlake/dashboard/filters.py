@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.functions.columns import switch
-from chatterlake.operators.joins import broadcast_if_small
+from chatterlake.operators.joins import broadcast_if_small, lookup
 from chatterlake.operators.numbering import numbered
 from chatterlake.sources.scratch import materialize
 from chatterlake.vocabulary import PLATFORMS
@@ -50,24 +50,23 @@ def select_posts(posts: DataFrame, filters: DataFrame) -> DataFrame:
     an empty one none. Filters are spelled out per platform and account, so that a post meets only the filters
     that name its account or name none.
     """
-    last_day = posts.agg(F.max("date_day")).scalar()
-    starts = preset_starts(F.lit(None).cast("date"), last_day)
     preset, day = F.col("date_preset"), F.col("date_day")
-    custom = ~preset.isin(*starts)
-    start = F.when(custom, F.col("start_date")).otherwise(switch(preset, starts))
-    end = F.when(custom, F.col("end_date"))
+    starts = preset_starts(first=day, last=posts.agg(F.max("date_day")).scalar())
+    in_range = F.when(preset.isin(*starts), day >= switch(preset, starts)).otherwise(
+        day.between(F.coalesce("start_date", day), F.coalesce("end_date", day))
+    )
+
+    def named(account: Column) -> Column:
+        return F.concat(F.lit("@"), account)
 
-    named = F.array_distinct(F.array_compact("accounts"))
+    everybody, platforms = F.lit("*"), F.lit(list(PLATFORMS))
+    accounts = F.coalesce(F.array_distinct(F.transform("accounts", named)), F.array(everybody))
     choices = (
         broadcast_if_small(filters)
-        .withColumn("platform", F.explode(F.array_distinct(F.coalesce("platforms", F.lit(list(PLATFORMS))))))
-        .withColumn("_account", F.explode(F.coalesce(F.transform(named, lambda name: F.array(name)), F.array(F.array()))))
+        .withColumn("platform", F.explode(F.array_intersect(platforms, F.coalesce("platforms", platforms))))
+        .withColumn("account", F.explode(accounts))
     )
-    addressed = posts.where(F.col("username").isNotNull()).withColumn(
-        "_account", F.explode(F.array(F.array("username"), F.array()))
-    )
-    return (
-        addressed.join(choices, ["platform", "_account"])
-        .where(day.between(F.coalesce(start, day), F.coalesce(end, day)))
-        .select("filter_id", *posts.columns)
+    candidates = posts.dropna(subset="username").withColumn(
+        "account", F.explode(F.array(named(F.col("username")), everybody))
     )
+    return lookup(candidates, choices, ["platform", "account"]).where(in_range).select("filter_id", *posts.columns)

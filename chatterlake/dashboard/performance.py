@@ -9,6 +9,7 @@ from chatterlake.dashboard.posts import COUNTERS, each_metric
 from chatterlake.functions.columns import one_row_each, percent
 from chatterlake.functions.display import MISSING, compact_number, html_snippet, platform_label, shortened, teaser
 from chatterlake.functions.engagement import audience, reactions
+from chatterlake.operators.joins import shuffle_join
 from chatterlake.operators.ranking import top_per_key
 from chatterlake.vocabulary import UNSCORED
 
@@ -117,4 +118,4 @@ def ranked_posts(posts: DataFrame, post_sentiment: DataFrame, by: Sequence[str]
 
 def with_dominant_sentiment(posts: DataFrame, post_sentiment: DataFrame) -> DataFrame:
     verdicts = post_sentiment.select("post_key", "dominant_sentiment")
-    return posts.join(verdicts, "post_key", "left").fillna({"dominant_sentiment": UNSCORED})
+    return shuffle_join(posts, verdicts, "post_key", "left").fillna({"dominant_sentiment": UNSCORED})

@@ -7,6 +7,7 @@ from chatterlake.dashboard import performance, sentiment, words
 from chatterlake.dashboard.filters import options, select_posts
 from chatterlake.dashboard.live import LiveDashboard
 from chatterlake.dashboard.posts import POST_COLUMNS, on_posts
+from chatterlake.vocabulary import SENTIMENT_STRENGTHS
 
 
 def dashboard_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,13 @@ def dashboard_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily sentiment summary of the shown posts, in the columns that the dashboard reads."""
+    strengths = [f"{strength}_sentiment_count" for strength in SENTIMENT_STRENGTHS]
+    summary = LiveDashboard(spark, data_dir).shown_summary
+    return summary.drop("pending_score_count", *strengths, "total_comment_likes", "total_replies")
+
+
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The choices of the filter bar: platforms, accounts and date presets with their bounds."""
     return options(LiveDashboard(spark, data_dir).rated_posts)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chatterlake.functions.columns import one_row_each, percent
 from chatterlake.functions.display import html_snippet, platform_label
 from chatterlake.functions.sentiment import LABEL_COUNTS, add_up, sentiment_label
+from chatterlake.operators.joins import shuffle_join
 from chatterlake.operators.ranking import first_per_key
 from chatterlake.vocabulary import SENTIMENT_LABELS
 
@@ -32,14 +33,11 @@ def daily_labels(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def platform_mood(scored_comments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The mean score of each platform, and the label that this mean would get."""
     mean = F.avg("sentiment_score")
-    return (
-        scored_comments.groupBy(*by, "platform")
-        .agg(
-            platform_label(),
-            F.count("*").alias("scored_comments"),
-            F.round(mean, 3).alias("avg_sentiment_score"),
-            sentiment_label(mean).alias("score_band"),
-        )
+    return scored_comments.groupBy(*by, "platform").agg(
+        platform_label(),
+        F.count("*").alias("scored_comments"),
+        F.round(mean, 3).alias("avg_sentiment_score"),
+        sentiment_label(mean).alias("score_band"),
     )
 
 
@@ -54,7 +52,7 @@ def post_sentiment(summary: DataFrame) -> DataFrame:
 
 def label_leaders(posts: DataFrame, per_post: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """For each label the post with the most such comments, given the `post_sentiment` of the posts."""
-    counted = posts.join(per_post, "post_key").select("*", _each_label()).where("label_count > 0")
+    counted = shuffle_join(posts, per_post, "post_key").select("*", _each_label()).where("label_count > 0")
     return first_per_key(counted, [*by, "sentiment_label"], [F.desc("label_count"), "post_key"]).select(
         *by,
         "sentiment_label",

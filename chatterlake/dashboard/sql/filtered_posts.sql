@@ -1,7 +1,8 @@
 SELECT filter_id, post_key, platform, username, date_day, engagement_rate
 FROM (SELECT *, max(date_day) OVER () AS last_day FROM dashboard_posts)
 JOIN dashboard_filters
-    ON (platforms IS NULL OR list_contains(platforms, platform)) AND (accounts IS NULL OR list_contains(accounts, username))
+    ON (platforms IS NULL OR list_contains(platforms, platform))
+        AND (accounts IS NULL OR list_contains(accounts, username))
 WHERE username IS NOT NULL AND CASE date_preset
     WHEN 'All Time' THEN true
     WHEN 'Year to Date' THEN year(date_day) = year(last_day)

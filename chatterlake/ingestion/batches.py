@@ -11,7 +11,7 @@ from chatterlake.functions.payloads import parse_object, text_at, value_at
 from chatterlake.ingestion.bronze import merge_events
 from chatterlake.operators.ranking import first_per_key
 from chatterlake.session import run_together
-from chatterlake.sources.scratch import materialize
+from chatterlake.sources.scratch import materialized
 from chatterlake.sources.warehouse import BRONZE, TableSpec, Warehouse
 from chatterlake.vocabulary import INSTAGRAM, TIKTOK
 
@@ -169,9 +169,9 @@ def load_batches(warehouse: Warehouse, batches: DataFrame) -> LoadResult:
 
 
 def _record_issues(warehouse: Warehouse, batches: DataFrame) -> dict[str, int]:
-    outcomes = materialize(batch_outcomes(batches).drop("post_items", "comment_items"))
-    warehouse.table(BATCH_ISSUES).upsert(outcomes.where(F.col("outcome") != LOADABLE))
-    return outcomes.agg(*_count_outcomes()).first().asDict()
+    with materialized(batch_outcomes(batches).drop("post_items", "comment_items")) as outcomes:
+        warehouse.table(BATCH_ISSUES).upsert(outcomes.where(F.col("outcome") != LOADABLE))
+        return outcomes.agg(*_count_outcomes()).first().asDict()
 
 
 def _count_outcomes() -> list[Column]:

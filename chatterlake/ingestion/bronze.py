@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from chatterlake.functions.times import timestamp_literal, utc_now
 from chatterlake.operators.ranking import first_per_key
-from chatterlake.sources.inputs import ENVELOPE, read_input
+from chatterlake.session import UNSHREDDED_VARIANTS, default_settings
+from chatterlake.sources import folders
+from chatterlake.sources.inputs import ENVELOPE, SCHEMAS, input_location, read_input
 from chatterlake.sources.warehouse import BRONZE, PRODUCTION, TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,13 +31,22 @@ def create_bronze(warehouse: Warehouse, history: DataFrame) -> None:
     """Start the bronze table as a copy of `history`, repeats included, unless it exists already."""
     table = warehouse.table(EVENTS)
     if not table.exists():
-        table.replace(_as_stored(history, merged_at=F.lit(None).cast("timestamp_ntz")))
-
-
-def scratch_bronze(spark: SparkSession, data_dir: str, environment: str = PRODUCTION) -> Warehouse:
-    """A warehouse in scratch space whose bronze table is a copy of the events in `data_dir`."""
-    warehouse = Warehouse.in_scratch(spark, environment)
-    create_bronze(warehouse, read_input(spark, data_dir, "raw_social_events"))
+        with default_settings(history.sparkSession, UNSHREDDED_VARIANTS):
+            table.replace(_as_stored(history, merged_at=F.lit(None).cast("timestamp_ntz")))
+
+
+def open_warehouse(
+    spark: SparkSession, data_dir: str, location: str | None = None, environment: str = PRODUCTION
+) -> Warehouse:
+    """The warehouse at `location`, or a new one in scratch space.
+
+    If it has no bronze table yet, that starts from the `raw_social_events` in `data_dir`, or empty without them.
+    """
+    warehouse = Warehouse(spark, location, environment) if location else Warehouse.in_scratch(spark, environment)
+    if folders.exists(spark, input_location(data_dir, EVENTS.name)):
+        create_bronze(warehouse, read_input(spark, data_dir, EVENTS.name))
+    else:
+        create_bronze(warehouse, spark.createDataFrame([], SCHEMAS[EVENTS.name]))
     return warehouse
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlake.ingestion.batches import distinct_batches, load_batches, run_status, split_into_events
-from chatterlake.ingestion.bronze import merged_events, read_bronze, scratch_bronze, with_text_payload
-from chatterlake.ingestion.responses import collected_comments, collected_posts
+from chatterlake.ingestion.bronze import merged_events, open_warehouse, read_bronze, with_text_payload
+from chatterlake.ingestion.responses import collected_comments, collected_posts, gathered_batches
 from chatterlake.ingestion.staged import load_report, merge_staged
 from chatterlake.sources.inputs import read_input
 from chatterlake.vocabulary import INSTAGRAM, TIKTOK
@@ -22,6 +22,11 @@ def collect_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return collected_comments(responses, collected_posts(responses))
 
 
+def gather_scrape_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collected posts and comments of each scrape as one batch, in the layout that the loads take."""
+    return gathered_batches(read_input(spark, data_dir, "api_responses"))
+
+
 def build_tiktok_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One event per profile, post and comment of the TikTok scrape batches."""
     return _events_of(read_input(spark, data_dir, "scrape_batches"), TIKTOK)
@@ -39,14 +44,14 @@ def ingestion_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_scrape_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the scrape batches into bronze and return the events that it gained."""
-    warehouse = scratch_bronze(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     load_batches(warehouse, read_input(spark, data_dir, "scrape_batches"))
     return merged_events(warehouse)
 
 
 def merge_staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the valid staged events into bronze and return the whole table."""
-    warehouse = scratch_bronze(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     merge_staged(warehouse, read_input(spark, data_dir, "staged_events"))
     return with_text_payload(read_bronze(warehouse))
 

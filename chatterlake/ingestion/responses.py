@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from chatterlake.functions.columns import evaluate_once, switch
 from chatterlake.functions.payloads import json_text, json_with_field, parse_array, parse_object, text_at
+from chatterlake.operators.joins import shuffle_join
 from chatterlake.operators.ranking import first_per_key, top_per_key
+from chatterlake.sources.scratch import materialize
 from chatterlake.vocabulary import INSTAGRAM, PLATFORMS, TIKTOK
 
 POSTS_PER_SCRAPE = 10
@@ -32,7 +34,7 @@ def collected_posts(responses: DataFrame, posts_per_scrape: int = POSTS_PER_SCRA
     profiles = _last_readable(responses.where(instagram), "profile", parse_object, SCRAPE)
     item, profile = F.col("item"), F.col("profile")
     return (
-        posts.join(profiles.select(*SCRAPE, F.col("content").alias("profile")), list(SCRAPE), "left")
+        shuffle_join(posts, profiles.select(*SCRAPE, F.col("content").alias("profile")), SCRAPE, "left")
         .where(~instagram | profile.isNotNull())
         .select(
             *SCRAPE,
@@ -58,17 +60,42 @@ def collected_comments(
     link_field = switch(platform, {name: F.lit(field) for name, field in _LINK_FIELD.items()})
     thread = [*SCRAPE, "post_ref"]
     asked = posts.select(*SCRAPE, "post_no", post_ref.alias("post_ref")).where(F.col("post_ref") != "")
-    return (
-        _first_items(responses, "comments", thread, comments_per_post, "comment_no")
-        .join(asked, thread)
-        .select(
-            *SCRAPE,
-            "post_no",
-            "comment_no",
-            "post_ref",
-            comment_id.alias("comment_id"),
-            json_with_field(item, link_field, F.col("post_ref").cast("variant")).alias("payload"),
-        )
+    comments = _first_items(responses, "comments", thread, comments_per_post, "comment_no")
+    return shuffle_join(comments, asked, thread).select(
+        *SCRAPE,
+        "post_no",
+        "comment_no",
+        "post_ref",
+        comment_id.alias("comment_id"),
+        json_with_field(item, link_field, F.col("post_ref").cast("variant")).alias("payload"),
+    )
+
+
+def gathered_batches(
+    responses: DataFrame, posts_per_scrape: int = POSTS_PER_SCRAPE, comments_per_post: int = COMMENTS_PER_POST
+) -> DataFrame:
+    """One scrape batch per scrape, ready to be loaded, named after the scrape's last response.
+
+    A scrape that yields no post is marked as failed. The two limits bound the size of a batch.
+    """
+    posts = materialize(collected_posts(responses, posts_per_scrape))
+    items = posts.unionByName(collected_comments(responses, posts, comments_per_post), allowMissingColumns=True)
+
+    def json_array(wanted: Column) -> Column:
+        in_order = F.array_sort(F.collect_list(F.when(wanted, F.struct("post_no", "comment_no", "payload"))))
+        return F.array_join(in_order["payload"], ",")
+
+    is_post = F.col("comment_no").isNull()
+    document = F.format_string('{"posts":[%s],"comments":[%s]}', json_array(is_post), json_array(~is_post))
+    scrapes = first_per_key(responses, SCRAPE, [F.desc("response_id")])
+    return shuffle_join(scrapes, items.groupBy(*SCRAPE).agg(document.alias("batch_json")), SCRAPE, "left").select(
+        F.col("response_id").alias("batch_id"),
+        F.col("scrape_id").alias("run_id"),
+        "platform",
+        "target_account",
+        F.col("fetched_at").alias("scraped_at"),
+        F.when(F.col("batch_json").isNull(), "no posts collected").alias("error_message"),
+        "batch_json",
     )
 
 

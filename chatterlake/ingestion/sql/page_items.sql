@@ -1,5 +1,6 @@
 -- The elements of the last readable response for each page, numbered through the pages of a listing.
-SELECT *, row_number() OVER (PARTITION BY scrape_id, platform, endpoint, listing ORDER BY page_no, place)::INT AS item_no
+SELECT *, row_number() OVER (PARTITION BY scrape_id, platform, endpoint, listing ORDER BY page_no, place)::INT
+    AS item_no
 FROM (
     SELECT *, unnest(items) AS item, generate_subscripts(items, 1) AS place
     FROM (

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from chatterlake.functions.columns import evaluate_once
 from chatterlake.functions.payloads import parse_object
 from chatterlake.ingestion.bronze import merge_events
+from chatterlake.operators.joins import shuffle_join
 from chatterlake.operators.merge import absent_from
 from chatterlake.operators.ranking import first_per_key
 from chatterlake.session import run_together
 from chatterlake.sources.inputs import ENVELOPE
-from chatterlake.sources.scratch import materialize
+from chatterlake.sources.scratch import materialize, materialized
 from chatterlake.sources.warehouse import BRONZE, TableSpec, Warehouse
 from chatterlake.vocabulary import ENTITY_TYPES, PLATFORMS
 
@@ -46,13 +47,13 @@ def new_events(staged: DataFrame, bronze: DataFrame) -> DataFrame:
 
 def merge_staged(warehouse: Warehouse, staged: DataFrame) -> int:
     """Quarantine the invalid rows, merge the others into bronze and return how many it gained."""
-    checked = materialize(with_rejection_reason(staged))
     valid = F.col("reason").isNull()
-    rejected, inserted = run_together(
-        warehouse.spark,
-        lambda: warehouse.table(REJECTED_EVENTS).insert_missing(checked.where(~valid)),
-        lambda: merge_events(warehouse, checked.where(valid), arrival=["staged_id"]),
-    )
+    with materialized(with_rejection_reason(staged)) as checked:
+        rejected, inserted = run_together(
+            warehouse.spark,
+            lambda: warehouse.table(REJECTED_EVENTS).insert_missing(checked.where(~valid)),
+            lambda: merge_events(warehouse, checked.where(valid), arrival=["staged_id"]),
+        )
     if rejected:
         log.warning("Quarantined %d staged rows in %s", rejected, warehouse.catalog_name(REJECTED_EVENTS))
     return inserted
@@ -74,7 +75,7 @@ def load_report(staged: DataFrame, bronze: DataFrame) -> DataFrame:
     unseen = absent_from(per_event.where(F.col("event_id").isNotNull()), bronze, ["event_id"])
     gains = first_per_key(unseen, ["event_id"], ["staged_id"]).groupBy("load_id").count()
     inserted = F.coalesce("count", F.lit(0))
-    return loads.join(gains, "load_id", "left").select(
+    return shuffle_join(loads, gains, "load_id", "left").select(
         "load_id",
         "staged_rows",
         "rejected_rows",

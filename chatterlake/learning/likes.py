@@ -46,7 +46,9 @@ def forecast_likes(posts: DataFrame, forecast_from: date) -> tuple[DataFrame, Fo
             F.log1p("like_count").alias("target"),
             *[F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in features.items()],
         ),
-        *[measure(F.when(past, target)).alias(name) for name, measure in {"mean": F.avg, "min": F.min, "max": F.max}.items()],
+        F.avg(F.when(past, target)).alias("mean"),
+        F.min(F.when(past, target)).alias("min"),
+        F.max(F.when(past, target)).alias("max"),
     )
     mean = training["mean"] or 0.0
     if training["min"] == training["max"]:

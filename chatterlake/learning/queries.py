@@ -8,9 +8,9 @@ from chatterlake.dashboard.live import LiveDashboard
 from chatterlake.learning.likes import forecast_likes
 from chatterlake.learning.segments import commenter_profiles, segment
 from chatterlake.learning.sentiment import train_and_score
-from chatterlake.learning.topics import discover_topics
+from chatterlake.learning.topics import fit_topics, topic_report
 from chatterlake.models.live import LiveModels
-from chatterlake.sources.scratch import scratch_folder
+from chatterlake.sources.scratch import materialize, scratch_folder
 
 FORECAST_FROM = date(2025, 1, 1)
 
@@ -35,4 +35,6 @@ def commenter_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics of the shown comments, each with its top words, volume and sentiment."""
-    return discover_topics(LiveDashboard(spark, data_dir).shown_words)
+    shown = LiveDashboard(spark, data_dir).shown_words
+    worded = materialize(shown.select("post_key", "words", "sentiment_score", "sentiment_label"))
+    return topic_report(worded, fit_topics(worded))

@@ -37,17 +37,16 @@ def segment(profiles: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     features = {**{name: F.log1p(name) for name in _COUNTS}, "net_sentiment": F.col("net_sentiment")}
     stored, moments = materialize_measuring(
         profiles,
-        F.count("*").alias("people"),
         *[F.avg(value).alias(f"mean_{name}") for name, value in features.items()],
         *[F.stddev_pop(value).alias(f"spread_{name}") for name, value in features.items()],
     )
-    if not moments["people"]:
+    if not any(moments[f"spread_{name}"] for name in features):
         return stored.withColumn("segment_no", F.lit(0))
     standardized = [(value - moments[f"mean_{n}"]) / (moments[f"spread_{n}"] or 1.0) for n, value in features.items()]
     vector = array_to_vector(F.array(*standardized))
     distinct = materialize(stored.groupBy(*_PROFILE).count()).withColumn("features", vector)
     model = KMeans(k=segments, weightCol="count", seed=seed, tol=1e-2).fit(distinct)
-    activity = [tuple(center) for center in model.clusterCenters()]
-    numbers = F.lit([sorted(activity).index(center) for center in activity])
+    centres = [tuple(centre) for centre in model.clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     clustered = model.transform(stored.withColumn("features", vector))
     return clustered.select(*profiles.columns, F.get(numbers, "prediction").alias("segment_no"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chatterlake.functions.sentiment import sentiment_label
 from chatterlake.functions.text import has_text, words_and_emoji
+from chatterlake.operators.joins import shuffle_join
 from chatterlake.scoring.agreement import majority_labels
 from chatterlake.scoring.scores import Scorer
 from chatterlake.sources.scratch import materialize_measuring
@@ -57,14 +58,14 @@ def train_and_score(comments: DataFrame, verdicts: DataFrame, location: str) ->
     anything to learn from, every score is 0.
     """
     data_split = (
-        F.when(F.col("reviewed_label").isNull(), "unlabeled").when(F.col("comment_key") < "4", "test").otherwise("train")
+        F.when(F.col("reviewed_label").isNull(), "unlabeled")
+        .when(F.col("comment_key") < "4", "test")
+        .otherwise("train")
     )
     training, testing = F.col("data_split") == "train", F.col("data_split") == "test"
+    written = comments.where(has_text("comment_text")).select("comment_key", "platform", "comment_text")
     texts, sizes = materialize_measuring(
-        comments.where(has_text("comment_text"))
-        .select("comment_key", "platform", "comment_text")
-        .join(majority_labels(verdicts), "comment_key", "left")
-        .withColumn("data_split", data_split),
+        shuffle_join(written, majority_labels(verdicts), "comment_key", "left").withColumn("data_split", data_split),
         F.count_if(training).alias("train"),
     )
     if sizes["train"]:

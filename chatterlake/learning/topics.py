@@ -1,48 +1,62 @@
 """The topics that comments talk about, by latent Dirichlet allocation.
 
 Single comments are too short to learn from, so the comments of a post are pooled into one document, as Mehrotra
-et al. (2013) do for tweets. Each comment is then given its own most likely topic.
+et al. (2013) do for short messages. Each comment is then given the topic under which its words are most likely.
 """
 
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatterlake.functions.columns import let
 from chatterlake.functions.sentiment import LABEL_COUNTS, mean_score, tally
 from chatterlake.sources.scratch import materialize, materialize_measuring
 
 # Online training updates the model from a random batch of about this many posts at a time.
 POSTS_PER_UPDATE = 50_000
 
-_SCHEMA = (
-    "topic_no int, top_words string, comment_count bigint, positive_count bigint, neutral_count bigint, "
-    "negative_count bigint, avg_sentiment_score double"
-)
 
+@dataclass(frozen=True)
+class TopicModel:
+    """`chances[w, t]` is the probability that topic t uses the word `vocabulary[w]`."""
 
-def discover_topics(
-    worded: DataFrame,
-    topics: int = 12,
-    top_words: int = 10,
-    vocabulary_size: int = 10_000,
-    updates: int = 15,
-    seed: int = 1,
-) -> DataFrame:
-    """One row per topic of the scored comments with `words`: its top words, comments and their sentiment.
+    vocabulary: list[str]
+    chances: np.ndarray
 
-    The model knows the `vocabulary_size` words that occur under the most posts. Comments with none of them have
-    no topic.
-    """
-    comments = materialize(worded.select("post_key", "words", "sentiment_score", "sentiment_label"))
-    uses = materialize(comments.select("post_key", F.explode("words").alias("word")).groupBy("post_key", "word").count())
-    common = materialize(uses.groupBy("word").count().orderBy(F.desc("count"), "word").limit(vocabulary_size))
+    def top_words(self, n: int) -> list[str]:
+        """For each topic, the `n` words that it uses often and other topics do not, joined by spaces."""
+        relevance = self.chances**2 / self.chances.sum(axis=1, keepdims=True)
+        return [" ".join(self.vocabulary[index] for index in np.argsort(-topic)[:n]) for topic in relevance.T]
+
+    def likeliest_topic(self, words: str) -> Column:
+        """The topic number for an array column of words; null if the model knows none of them."""
+        vocabulary, log_chances = pa.array(self.vocabulary, pa.string()), np.log(self.chances)
+
+        @F.arrow_udf("int")
+        def assign(texts: pa.Array) -> pa.Array:
+            known = pc.index_in(texts.flatten(), vocabulary)
+            rows = pc.list_parent_indices(texts).filter(known.is_valid()).to_numpy()
+            word_ids = known.drop_null().to_numpy()
+            likelihoods = [np.bincount(rows, topic[word_ids], len(texts)) for topic in log_chances.T]
+            return pa.array(np.argmax(likelihoods, axis=0), pa.int32(), np.bincount(rows, minlength=len(texts)) == 0)
+
+        return assign(words)
+
+
+def fit_topics(
+    worded: DataFrame, topics: int = 16, vocabulary_size: int = 5_000, updates: int = 12, seed: int = 1
+) -> TopicModel:
+    """Learn topics from comments with `words`. The model knows the words that occur under the most posts."""
+    uses = materialize(worded.select("post_key", F.explode("words").alias("word")).groupBy("post_key", "word").count())
+    common = uses.groupBy("word").count().orderBy(F.desc("count"), "word").limit(vocabulary_size)
     vocabulary = sorted(row.word for row in common.collect())
     if not vocabulary:
-        return worded.sparkSession.createDataFrame([], _SCHEMA)
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
+        return TopicModel([], np.ones((0, topics)))
 
     # A word is repeated by the logarithm of its count. That bounds a document and keeps viral posts from ruling.
     damped = F.array_repeat("word", F.floor(F.log2("count")).cast("int") + 1)
@@ -52,28 +66,25 @@ def discover_topics(
         .agg(F.flatten(F.collect_list(damped)).alias("words")),
         F.count("*").alias("posts"),
     )
-    model = LDA(
-        k=topics,
-        maxIter=updates,
-        subsamplingRate=min(1.0, POSTS_PER_UPDATE / size["posts"]),
-        learningOffset=1.0,
-        seed=seed,
-    ).fit(vectorizer.transform(documents))
-
-    # Without a known word, all shares of a comment are 0.
-    likeliest = let(
-        vector_to_array("topicDistribution"),
-        lambda shares: F.when(F.array_max(shares) > 0, F.array_position(shares, F.array_max(shares)) - 1),
-    )
-    tallies = model.transform(vectorizer.transform(comments)).groupBy(likeliest.alias("topic")).agg(*tally())
-    words = F.split(F.lit(" ".join(vocabulary)), " ")
+    spread = documents.repartition(worded.sparkSession.sparkContext.defaultParallelism, "post_key")
+    counts = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
+    batch_share = min(1.0, POSTS_PER_UPDATE / size["posts"])
+    learner = LDA(k=topics, maxIter=updates, subsamplingRate=batch_share, learningOffset=0.1, seed=seed)
+    weights = learner.fit(counts.transform(spread.sortWithinPartitions("post_key"))).topicsMatrix().toArray()
+    return TopicModel(vocabulary, weights / weights.sum(axis=0))
+
+
+def topic_report(worded: DataFrame, model: TopicModel, top_words: int = 10) -> DataFrame:
+    """Per topic, its top words and the number and sentiment of its comments.
+
+    The comments without a word that the model knows make up a row with a null topic.
+    """
     return (
-        model.describeTopics(top_words)
-        .join(tallies, "topic", "left")
-        .fillna(0)
+        worded.groupBy(model.likeliest_topic("words").alias("topic_no"))
+        .agg(*tally())
         .select(
-            F.col("topic").alias("topic_no"),
-            F.array_join(F.transform("termIndices", lambda index: F.get(words, index)), " ").alias("top_words"),
+            "topic_no",
+            F.get(F.lit(model.top_words(top_words)), "topic_no").alias("top_words"),
             F.col("scored_comments").alias("comment_count"),
             *LABEL_COUNTS,
             mean_score(),

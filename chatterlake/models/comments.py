@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chatterlake.functions.keys import surrogate_key
 from chatterlake.models.staging import COMMENT_MODELS, flatten
+from chatterlake.operators.joins import shuffle_join
 from chatterlake.operators.ranking import first_per_key
 from chatterlake.sources.warehouse import GOLD, TableSpec
 
@@ -45,15 +46,16 @@ _FACT_NAMES = {
     "author_username": "commenter_username",
     "comment_like_count": "like_count",
 }
+_STAGED_COLUMNS = (*_FACT_NAMES, *COMMENT_FACT_COLUMNS, "language", "parent_reply_id")
 
 
 def current_comments(events: DataFrame) -> DataFrame:
     """The last ingested version of each comment, with its keys but without sentiment.
 
-    Besides the fact's columns it has the other staging columns and `parent_key`, the key of the comment that it
+    Besides the fact's columns it has `event_id`, `language` and `parent_key`, the key of the comment that it
     answers on either platform, or null for a top-level comment.
     """
-    versions = flatten(events, COMMENT_MODELS).withColumn("comment_key", surrogate_key("comment_id"))
+    versions = flatten(events, COMMENT_MODELS, _STAGED_COLUMNS).withColumn("comment_key", surrogate_key("comment_id"))
     parent_id = F.coalesce("parent_reply_id", "parent_comment_id")
     return (
         first_per_key(versions, ["comment_key"], [F.desc(column) for column in VERSION])
@@ -72,4 +74,4 @@ def current_comments(events: DataFrame) -> DataFrame:
 def comment_facts(events: DataFrame, scores: DataFrame) -> DataFrame:
     """All current comments, with their sentiment from the score table where it has one."""
     sentiment = scores.select("comment_key", *SENTIMENT_COLUMNS, F.col("scored_at").alias("sentiment_scored_at"))
-    return current_comments(events).join(sentiment, "comment_key", "left").select(*COMMENT_FACT_COLUMNS)
+    return shuffle_join(current_comments(events), sentiment, "comment_key", "left").select(*COMMENT_FACT_COLUMNS)

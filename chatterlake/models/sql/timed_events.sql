@@ -1,5 +1,6 @@
 -- Posts and comments with their time of writing, if it lies in the years 1 to 9999.
-SELECT *, CASE WHEN seconds BETWEEN -62135596800 AND 253402300799 THEN make_timestamp(seconds * 1000000) END AS created_at
+SELECT *, CASE WHEN seconds BETWEEN -62135596800 AND 253402300799 THEN make_timestamp(seconds * 1000000) END
+    AS created_at
 FROM (
     SELECT *,
         TRY_CAST(CASE platform || ' ' || entity_type

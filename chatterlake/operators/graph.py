@@ -1,17 +1,20 @@
 """Graph algorithms as repeated joins.
 
-Every iteration is written to shared scratch space, so plans stay short and a lost executor costs at most the
-iteration in progress. No node's neighbours are ever gathered into one row.
+Progress is written to shared scratch space, so plans stay short and a lost executor costs only the work since
+the last write. No node's neighbours are ever gathered into one row.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlake.operators.joins import lookup
+from chatterlake.operators.joins import lookup, shuffle_join
 from chatterlake.sources.scratch import materialize, materialize_measuring
 
 ROOTED, ORPHANED, CYCLIC = "rooted", "orphaned", "cyclic"
 
+ITERATIONS_PER_WRITE = 5
+_EVERYBODY = -1
+
 
 def find_roots(nodes: DataFrame) -> DataFrame:
     """Follow `parent` links from each `node` to the end. Adds `root`, `depth` and `status`.
@@ -62,68 +65,70 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Beyond" (2014). They never add edges and need few iterations even for long chains. Edges always point from
     the greater node to the smaller one.
     """
-    downward = edges.select(
-        F.greatest("source", "target").alias("source"), F.least("source", "target").alias("target")
-    )
+    source, target, lowest = F.col("source"), F.col("target"), F.col("lowest")
+    downward = edges.select(F.greatest(source, target).alias("source"), F.least(source, target).alias("target"))
     while True:
-        lowest, counts = materialize_measuring(
-            _lowest_targets(downward), F.count_if(F.col("targets") > 1).alias("forks")
+        # Large star: every edge moves on to the lowest neighbour of its target.
+        onward = lookup(downward, _lowest_targets(downward).withColumnRenamed("source", "target"), "target", "left")
+        moved = onward.select(source, F.coalesce(lowest, target).alias("target"), lowest.isNotNull().alias("moved"))
+        # Small star: a node keeps its lowest target and hands its other targets over to that one.
+        forks = target != lowest
+        downward, changes = materialize_measuring(
+            lookup(moved, _lowest_targets(moved), "source")
+            .groupBy(F.when(forks, target).otherwise(source).alias("source"), lowest.alias("target"))
+            .agg(F.bool_or(F.col("moved") | forks).alias("changed")),
+            F.count_if("changed").alias("edges"),
         )
-        hops = lookup(downward, lowest.withColumnRenamed("source", "target"), "target", "left")
-        shortened, moves = materialize_measuring(
-            hops.select("source", F.coalesce("lowest", "target").alias("target"), "targets"),
-            F.count("targets").alias("edges"),
-        )
-        if not counts["forks"] and not moves["edges"]:
+        if not changes["edges"]:
             break
-        regrouped = lookup(shortened.drop("targets"), _lowest_targets(shortened), "source")
-        downward = materialize(
-            regrouped.select(
-                F.when(F.col("target") == F.col("lowest"), F.col("source"))
-                .otherwise(F.col("target"))
-                .alias("source"),
-                F.col("lowest").alias("target"),
-            ).distinct()
-        )
-    members = lowest.select(F.col("source").alias("node"), F.col("lowest").alias("component"))
-    return members.unionByName(members.select(F.col("component").alias("node"), "component").distinct())
+    centres = downward.selectExpr("target AS node", "target AS component").distinct()
+    return downward.selectExpr("source AS node", "target AS component").unionByName(centres)
 
 
 def _lowest_targets(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("source").agg(F.min("target").alias("lowest"), F.count("*").alias("targets"))
+    return edges.groupBy("source").agg(F.min("target").alias("lowest"))
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank over `source`, `target` and `weight`, which are read twice.
 
-    Gives each `node` its `weight_in`, `weight_out` and `rank`. Ranks start at 1/N and always sum to 1. Whatever
-    does not flow along edges, the rank of nodes without outgoing edges included, is spread evenly. That even
-    share is a single number, so an iteration stores only the nodes that receive something.
+    Gives each `node` its `weight_in`, `weight_out` and `rank`. Ranks start at 1/N and always sum to 1: whatever
+    does not flow along edges, the rank of nodes without outgoing edges included, is spread evenly.
+
+    A rank is that even share plus what flows in. The even share is held by one extra node, which stands in as
+    the sender for everybody. So an iteration is a single join and sum that involves only the nodes that receive
+    something, and needs no global total. Between two writes the links are shuffled once.
     """
     ends = edges.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, weight_in, weight_out)")
+    weights = ends.groupBy("node").agg(*[F.sum(side).alias(side) for side in ("weight_in", "weight_out")])
     nodes, counts = materialize_measuring(
-        ends.groupBy("node").agg(*[F.sum(side).alias(side) for side in ("weight_in", "weight_out")]),
-        F.count("*").alias("nodes"),
+        weights.withColumn("id", F.monotonically_increasing_id()), F.count("*").alias("nodes")
     )
     size = max(counts["nodes"], 1)
-    shares = materialize(
-        lookup(edges.withColumnRenamed("source", "node"), nodes, "node").select(
-            "node", "target", (F.col("weight") / F.col("weight_out")).alias("share")
-        )
-    )
+    links = materialize(_transitions(edges, nodes, size, damping))
 
-    def ranked(rows: DataFrame) -> DataFrame:
-        rank = even_share + damping * F.coalesce("inflow", F.lit(0.0))
-        return lookup(rows, inflows, "node", "left").withColumn("rank", rank).drop("inflow")
-
-    even_share = 1 / size
-    inflows = nodes.select("node", F.lit(0.0).alias("inflow")).where(F.lit(False))
-    for _ in range(iterations):
-        inflows, flow = materialize_measuring(
-            ranked(shares)
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow")),
-            F.sum("inflow").alias("total"),
-        )
-        even_share = (1 - damping * (flow["total"] or 0.0)) / size
-    return ranked(nodes)
+    state = edges.sparkSession.range(_EVERYBODY, 0, numPartitions=1).withColumn("amount", F.lit(1 / size))
+    for iteration in range(1, iterations + 1):
+        state = lookup(links, state, "id").groupBy("to").agg(F.expr("sum(amount * share)")).toDF("id", "amount")
+        if iteration % ITERATIONS_PER_WRITE == 0 or iteration == iterations:
+            state = materialize(state)
+
+    rank = state.where(F.col("id") == _EVERYBODY).select("amount").scalar() + F.coalesce("amount", F.lit(0.0))
+    return shuffle_join(nodes, state, "id", "left").select(*weights.columns, rank.alias("rank"))
+
+
+def _transitions(edges: DataFrame, nodes: DataFrame, size: int, damping: float) -> DataFrame:
+    """The `share` of its amount that node `id` passes `to` another in one iteration."""
+    addressed = lookup(edges, nodes.selectExpr("node AS target", "id AS to"), "target")
+    along_edges = lookup(addressed, nodes.withColumnRenamed("node", "source"), "source").select(
+        "id", "weight_in", "to", (damping * F.col("weight") / F.col("weight_out")).alias("share")
+    )
+    left_over = F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0)
+    to_everybody = nodes.select("id", "weight_in", F.lit(_EVERYBODY).alias("to"), (left_over / size).alias("share"))
+    senders = F.array_compact(F.array(F.lit(_EVERYBODY), F.when(F.col("weight_in") > 0, F.col("id"))))
+    return (
+        along_edges.unionByName(to_everybody)
+        .withColumn("id", F.explode(senders))
+        .groupBy("id", "to")
+        .agg(F.sum("share").alias("share"))
+    )

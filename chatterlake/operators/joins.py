@@ -1,11 +1,20 @@
-"""Joins for skewed keys and for small tables."""
+"""Joins between tables that both grow with the data.
+
+Spark guesses the size of parsed payloads from their compressed files, and would on that guess broadcast
+millions of comments. So these joins shuffle, unless their right side was measured with `broadcast_if_small`.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def shuffle_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join with few rows per key. A side that is partitioned by the key already is not shuffled again."""
+    return left.hint("merge").join(right, on if isinstance(on, str) else list(on), how)
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -14,15 +23,18 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     Adaptive execution splits a hot partition over many tasks, but only if both sides come straight from a
     shuffle and no later step relies on the join's partitioning. A dimension that was just deduplicated on the
     key breaks the first condition, and a following `groupBy` the second. Joining on a hash of the key as well
-    gives the join shuffles of its own, so both always hold. A side that proves small is still broadcast.
+    gives the join shuffles of its own, so both always hold; it also makes the sort compare numbers, not text.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*keys)
-    left, right = facts.withColumn("_key_hash", key_hash), dimension.withColumn("_key_hash", key_hash)
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
+    left, right = facts.selectExpr("*", key_hash), dimension.selectExpr("*", key_hash)
+    return shuffle_join(left, right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure `rows` and mark them for broadcast if they fit; otherwise leave them to a shuffle join."""
-    size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    """Measure `rows` as JSON text and mark them for broadcast if they fit; otherwise leave them to be shuffled.
+
+    This reads `rows` once more, so pass stored ones.
+    """
+    size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
     return F.broadcast(rows) if size <= max_bytes else rows

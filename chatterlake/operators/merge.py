@@ -1,49 +1,42 @@
-"""Comparing a load with the much larger table that it goes into."""
+"""Comparing a load with the much larger table that it goes into.
+
+A plain join would shuffle the whole table. Here only the load's keys meet the table, and Spark broadcasts them
+into its scan if the load's files are under `spark.sql.autoBroadcastJoinThreshold`. So pass stored loads, which
+are also read more than once. Nulls in a key match each other.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlake.operators.joins import lookup
+from chatterlake.operators.joins import shuffle_join
 
 
 def with_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `keys`. Nulls in a key match each other."""
+    """The rows whose key occurs in `keys`."""
     return _filter_by_keys(rows, keys, key, "left_semi")
 
 
 def without_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in `keys`. Nulls in a key match each other."""
+    """The rows whose key does not occur in `keys`."""
     return _filter_by_keys(rows, keys, key, "left_anti")
 
 
-def _filter_by_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    packed = F.struct(*key).alias("_key")
-    return lookup(rows.select("*", packed), keys.select(packed), "_key", how).drop("_key")
-
-
 def absent_from(load: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of `load` whose key is not stored.
-
-    A plain anti join would shuffle every stored key. Narrowing the table to the load's keys first lets Spark
-    broadcast a small load into a scan of the key columns.
-    """
+    """The rows of `load` whose key is not stored."""
     return without_keys(load, with_keys(stored.select(*key), load, key).distinct(), key)
 
 
-def newer_than_stored(
-    load: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]
-) -> DataFrame:
+def newer_than_stored(load: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The rows of `load` with a new key or with `version` columns strictly greater than the stored ones.
 
-    The added column `replaces` holds the stored row as a struct; it is null for a new key.
+    Keys are filled and unique on both sides. The added column `replaces` holds the stored row, if any.
     """
     rivals = with_keys(stored, load, key).select(*key, F.struct(*stored.columns).alias("replaces"))
     stored_version = F.struct(*[f"replaces.{column}" for column in version])
-    return load.join(rivals, list(key), "left").where(
-        F.col("replaces").isNull() | (F.struct(*version) > stored_version)
-    )
+    is_newer = F.col("replaces").isNull() | (F.struct(*version) > stored_version)
+    return shuffle_join(load, rivals, key, "left").where(is_newer)
 
 
 def upserted(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -56,3 +49,8 @@ def column_changes(stored: DataFrame, model: DataFrame) -> tuple[list[str], list
     """The columns that `model` gained and lost compared with the stored table."""
     old, new = stored.columns, model.columns
     return [name for name in new if name not in old], [name for name in old if name not in new]
+
+
+def _filter_by_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    packed = f"struct({', '.join(key)}) AS _key"
+    return rows.selectExpr("*", packed).join(keys.selectExpr(packed), "_key", how).drop("_key")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlake.operators.joins import lookup
+from chatterlake.operators.joins import lookup, shuffle_join
 from chatterlake.operators.ranking import top_per_key
 from chatterlake.sources.scratch import materialize
 
@@ -73,8 +73,7 @@ def _meetings(probes: DataFrame, tile_size: int) -> DataFrame:
         )
 
     return (
-        side("a", "b")
-        .join(side("b", "a").hint("merge"), ["member", "tile_a", "tile_b"])
+        shuffle_join(side("a", "b"), side("b", "a"), ["member", "tile_a", "tile_b"])
         .where(F.col("set_a") < F.col("set_b"))
         .groupBy("set_a", "set_b")
         .agg(F.count("*").alias("meetings"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatterlake.functions.times import hour_number
+from chatterlake.operators.joins import shuffle_join
 from chatterlake.sources.scratch import materialize
 
 
@@ -33,7 +34,7 @@ def with_neighbours(rows: DataFrame, key: str, time: str, values: Sequence[str]
         )
     )
     within = Window.partitionBy(key, "_hour").orderBy(time)
-    return sliced.join(carried, [key, "_hour"]).select(
+    return shuffle_join(sliced, carried, [key, "_hour"]).select(
         *rows.columns,
         (F.col("_offset") + F.row_number().over(within)).alias("position"),
         F.coalesce(F.lag(entry).over(within), "_before").alias("previous"),
@@ -63,7 +64,7 @@ def as_of(events: DataFrame, readings: DataFrame, key: str, event_time: str, rea
     )
     so_far = Window.partitionBy(key, "_hour").orderBy("_time")
     return (
-        sliced.join(carried, [key, "_hour"])
+        shuffle_join(sliced, carried, [key, "_hour"])
         .withColumn("_match", F.coalesce(F.max("_reading").over(so_far), "_other"))
         .where(F.col("_reading").isNull())
         .select(*events.columns, "_match.*")

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from chatterlake.operators.joins import lookup
+from chatterlake.operators.joins import lookup, shuffle_join
 
 MAX_INLINE_WORDS = 20_000
 
@@ -36,7 +36,7 @@ class WordList:
             .groupBy(key)
             .agg(F.map_from_entries(F.collect_set(F.struct("word", "value"))).alias("_values"))
         )
-        return rows.join(found, key, "left"), lambda word: F.try_element_at("_values", word)
+        return shuffle_join(rows, found, key, "left"), lambda word: F.try_element_at("_values", word)
 
     def _inline_value(self, word: Column) -> Column:
         # Spark searches a map entry by entry, so the list is an array of tiny maps indexed by hash.

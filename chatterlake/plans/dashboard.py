@@ -57,6 +57,7 @@ def refresh_dashboard(
 
 def dataset_sizes(datasets: Mapping[str, DataFrame], filters: DataFrame) -> DataFrame:
     """The number of rows of each dataset for each filter, 0 included."""
-    rows = [stored.select(*_BY, F.lit(name).alias("dataset"), F.lit(1).alias("row")) for name, stored in datasets.items()]
-    expected = filters.select(*_BY, F.explode(F.lit(list(datasets))).alias("dataset"), F.lit(0).alias("row"))
-    return reduce(DataFrame.unionByName, rows, expected).groupBy(*_BY, "dataset").agg(F.sum("row").alias("row_count"))
+    stored = [rows.selectExpr(*_BY, f"'{name}' AS dataset", "1 AS size") for name, rows in datasets.items()]
+    expected = filters.select(*_BY, F.explode(F.lit(list(datasets))).alias("dataset"), F.lit(0).alias("size"))
+    sizes = reduce(DataFrame.unionByName, stored, expected)
+    return sizes.groupBy(*_BY, "dataset").agg(F.sum("size").alias("row_count"))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlake.ingestion.bronze import EVENTS, read_bronze, scratch_bronze
+from chatterlake.ingestion.bronze import EVENTS, open_warehouse, read_bronze
 from chatterlake.ingestion.staged import new_events
 from chatterlake.models.posts import POST_FACTS, post_facts
 from chatterlake.models.summary import SUMMARY
+from chatterlake.operators.joins import shuffle_join
 from chatterlake.plans.dashboard import dataset_sizes, refresh_dashboard
 from chatterlake.plans.refresh import BuiltModel, build_models, ingest, inventory
 from chatterlake.plans.upkeep import update_post_counters, update_summary
@@ -18,7 +19,7 @@ from chatterlake.sources.warehouse import Warehouse
 
 def ingest_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the scrape batches into bronze, build all models for production, and list what is stored."""
-    warehouse = scratch_bronze(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     models = ingest(warehouse, read_input(spark, data_dir, "scrape_batches"), read_lexicon_scorer(spark, data_dir))
     bronze = BuiltModel(EVENTS, "table", read_bronze(warehouse))
     return inventory(warehouse, [bronze, *models]).drop("materialization")
@@ -26,14 +27,14 @@ def ingest_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all silver and gold models in the environment `dev`, and list how each is stored."""
-    warehouse = scratch_bronze(spark, data_dir, "dev")
+    warehouse = open_warehouse(spark, data_dir, environment="dev")
     models = build_models(warehouse, read_lexicon_scorer(spark, data_dir))
     return inventory(warehouse, models).drop("latest_ingested_at")
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the models, store the dashboard's ten datasets for each saved filter, and count their rows."""
-    warehouse = scratch_bronze(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     build_models(warehouse, read_lexicon_scorer(spark, data_dir))
     filters, stop_words = read_input(spark, data_dir, "dashboard_filters"), read_input(spark, data_dir, "stop_words")
     return dataset_sizes(refresh_dashboard(warehouse, filters, stop_words, scratch_folder(spark)), filters)
@@ -47,7 +48,7 @@ def refresh_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     update_summary(warehouse, events, scorer)
     before = summary.read().select(group, F.col("total_comments").alias("previous_total_comments"))
     update_summary(warehouse, new_events(read_input(spark, data_dir, "staged_events"), events), scorer)
-    compared = summary.read().select("*", group).join(before, "group", "left").drop("group")
+    compared = shuffle_join(summary.read().select("*", group), before, "group", "left").drop("group")
     return compared.where("total_comments IS DISTINCT FROM previous_total_comments")
 
 
@@ -59,4 +60,4 @@ def upsert_post_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = update_post_counters(warehouse, read_input(spark, data_dir, "staged_events"))
     counters = ("view_count", "like_count", "comment_count", "share_count", "favorite_count")
     posts = table.read().select("post_key", "platform", "native_post_id", *counters, "ingested_at")
-    return posts.join(changes, "post_key", "left").fillna({"change_type": "kept"})
+    return shuffle_join(posts, changes, "post_key", "left").fillna({"change_type": "kept"})

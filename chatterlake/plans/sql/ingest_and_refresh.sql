@@ -11,8 +11,10 @@ FROM event_versions WHERE loaded
 UNION ALL SELECT 'stg_tiktok_posts', 'silver', count(*), max(ingested_at) FROM posts WHERE platform = 'tiktok'
 UNION ALL SELECT 'stg_instagram_posts', 'silver', count(*), max(ingested_at) FROM posts WHERE platform = 'instagram'
 UNION ALL SELECT 'stg_tiktok_comments', 'silver', count(*), max(ingested_at) FROM comments WHERE platform = 'tiktok'
-UNION ALL SELECT 'stg_instagram_comments', 'silver', count(*), max(ingested_at) FROM comments WHERE platform = 'instagram'
-UNION ALL SELECT 'int_comments_sentiment', 'silver', count(*), max(ingested_at) FROM kept WHERE trim(comment_text, ' ') <> ''
+UNION ALL SELECT 'stg_instagram_comments', 'silver', count(*), max(ingested_at) FROM comments
+    WHERE platform = 'instagram'
+UNION ALL SELECT 'int_comments_sentiment', 'silver', count(*), max(ingested_at) FROM kept
+    WHERE trim(comment_text, ' ') <> ''
 UNION ALL SELECT 'fct_social_posts', 'gold', count(DISTINCT post_key), max(ingested_at) FROM posts
 UNION ALL SELECT 'fct_social_comments', 'gold', count(*), max(ingested_at) FROM kept
 UNION ALL SELECT 'fct_comment_sentiment_summary', 'gold', count(DISTINCT (post_key, created_at::DATE)), NULL FROM kept

@@ -11,7 +11,7 @@ from chatterlake.models.summary import SUMMARY, sentiment_summary
 from chatterlake.operators.merge import newer_than_stored, upserted, with_keys
 from chatterlake.operators.ranking import first_per_key
 from chatterlake.scoring.scores import Scorer, rate_comments
-from chatterlake.sources.scratch import materialize
+from chatterlake.sources.scratch import materialize, materialized
 from chatterlake.sources.warehouse import SILVER, TableSpec, Warehouse
 
 # What each comment currently adds to the summary.
@@ -22,26 +22,29 @@ _COUNTED = ("comment_key", *VERSION, "post_key", "platform", "created_at", "like
 def update_summary(warehouse: Warehouse, events: DataFrame, scorer: Scorer) -> None:
     """Bring the sentiment summary up to date with the comments among `events`, in whatever order they come.
 
-    Only the posts and days that a comment enters or leaves are computed again. They are recounted and not
-    incremented, and the summary is written before its comments are marked as counted, so repeating a stopped
-    update gives the same table.
+    The first call starts the summary afresh. Later ones compute only the posts and days that a comment enters or
+    leaves. These are recounted and not incremented, and the summary is written before its comments are marked
+    as counted, so repeating a stopped update gives the same table.
     """
     summary, counted = warehouse.table(SUMMARY), warehouse.table(COUNTED_COMMENTS)
-    arrivals = materialize(current_comments(events).select(*_COUNTED, "comment_text"))
+    comments = current_comments(events).select(*_COUNTED, "comment_text")
     if not counted.exists():
-        rated = materialize(rate_comments(arrivals, scorer).select(*_COUNTED, *SENTIMENT_COLUMNS))
-        summary.replace(sentiment_summary(rated))
-        counted.replace(rated)
+        with materialized(rate_comments(comments, scorer).select(*_COUNTED, *SENTIMENT_COLUMNS)) as rated:
+            summary.replace(sentiment_summary(rated))
+            counted.replace(rated)
         return
 
     stored = counted.read()
-    changes = materialize(rate_comments(newer_than_stored(arrivals, stored, counted.key, VERSION), scorer))
-    entering = changes.select(*stored.columns)
-    leaving = changes.where(F.col("replaces").isNotNull()).select("replaces.*")
-    touched = _with_day(entering.unionByName(leaving)).select(*summary.key).distinct()
-    members = upserted(with_keys(_with_day(stored), touched, summary.key), entering, counted.key)
-    summary.upsert(sentiment_summary(members), deleted_keys=_with_day(leaving))
-    counted.upsert(entering)
+    with (
+        materialized(comments) as arrivals,
+        materialized(rate_comments(newer_than_stored(arrivals, stored, counted.key, VERSION), scorer)) as changes,
+    ):
+        entering = changes.select(*stored.columns)
+        leaving = changes.where(F.col("replaces").isNotNull()).select("replaces.*")
+        touched = _with_day(entering.unionByName(leaving)).select(*summary.key).distinct()
+        members = upserted(with_keys(_with_day(stored), touched, summary.key), entering, counted.key)
+        summary.upsert(sentiment_summary(members), deleted_keys=_with_day(leaving).select(*summary.key).distinct())
+        counted.upsert(entering)
 
 
 def update_post_counters(warehouse: Warehouse, staged: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatterlake.functions.columns import evaluate_once
 from chatterlake.functions.payloads import json_type
 from chatterlake.models.staging import STAGING_MODELS, TEXT, payload_texts
 from chatterlake.operators.ranking import first_per_key
@@ -12,37 +13,40 @@ from chatterlake.sources.warehouse import BRONZE, TableSpec, Warehouse
 
 UNCONVERTIBLE_EVENTS = TableSpec(BRONZE, "unconvertible_events", key=("event_id", "ingested_at"))
 
+_TYPED_FIELDS = [(model, field) for model in STAGING_MODELS for field in model.fields if field.conversion != TEXT]
+
 
 class CastViolationError(ValueError):
     """Raised in strict mode if a payload holds a value that cannot be converted."""
 
 
 def violating_events(events: DataFrame) -> DataFrame:
-    """Each distinct event with a value that is present but unconvertible, and its `violations` as an array."""
-    typed = [(model, field) for model in STAGING_MODELS for field in model.fields if field.conversion != TEXT]
-    checks = [
-        f"CASE WHEN {model.condition} AND {field.column} IS NOT NULL "
-        f"AND {field.conversion.format(field.column)} IS NULL "
-        f"THEN struct('{field.column}' AS column_name, '{model.name}' AS model_name, '$.{field.path}' AS path) END"
-        for model, field in typed
-    ]
-    checked = payload_texts(events, STAGING_MODELS, [field.column for _, field in typed]).selectExpr(
-        *ENVELOPE, f"array_compact(array({', '.join(checks)})) AS violations"
+    """Each distinct event whose JSON text has a present but unconvertible value, with its `bad_columns`."""
+    conversions = {field.column: field.conversion for _, field in _TYPED_FIELDS}
+    checks = ", ".join(
+        f"IF({column} IS NOT NULL AND {conversion.format(column)} IS NULL, '{column}', NULL)"
+        for column, conversion in conversions.items()
+    )
+    checked = payload_texts(events, STAGING_MODELS, list(conversions)).select(
+        *ENVELOPE, evaluate_once(F.expr(f"concat_ws(',', {checks})")).alias("bad_columns")
     )
-    return first_per_key(checked.where(F.size("violations") > 0), UNCONVERTIBLE_EVENTS.key, ["platform"])
+    return first_per_key(checked.where("bad_columns != ''"), UNCONVERTIBLE_EVENTS.key, ["platform"])
 
 
 def check_casts(warehouse: Warehouse, events: DataFrame, strict: bool = False) -> DataFrame:
     """Quarantine the violating events and return one row per bad value. With `strict`, fail if there is any."""
-    offenders = materialize(violating_events(events))
-    warehouse.table(UNCONVERTIBLE_EVENTS).insert_missing(offenders)
+    offenders, quarantine = materialize(violating_events(events)), warehouse.table(UNCONVERTIBLE_EVENTS)
+    quarantine.insert_missing(offenders)
     if strict and not offenders.isEmpty():
-        raise CastViolationError(
-            f"{offenders.count()} events hold unconvertible values; see {warehouse.table(UNCONVERTIBLE_EVENTS).location}"
-        )
+        raise CastViolationError(f"{offenders.count()} events hold unconvertible values; see {quarantine.location}")
+    fields = ", ".join(
+        f"IF({model.condition} AND find_in_set('{field.column}', bad_columns) > 0, "
+        f"struct('{field.column}' AS column_name, '{model.name}' AS model_name, '$.{field.path}' AS path), NULL)"
+        for model, field in _TYPED_FIELDS
+    )
     value = F.try_variant_get(F.parse_json("raw_payload"), F.col("path"), "variant")
-    return offenders.select("*", F.inline("violations")).select(
-        *UNCONVERTIBLE_EVENTS.key,
+    return offenders.selectExpr("*", f"inline(array_compact(array({fields})))").select(
+        *quarantine.key,
         "column_name",
         "model_name",
         json_type(value).alias("json_type"),

@@ -11,7 +11,7 @@ from chatterlake.functions.keys import surrogate_key
 from chatterlake.functions.sentiment import add_up
 from chatterlake.functions.times import seconds_between
 from chatterlake.models.dates import DEFAULT_CALENDAR, Calendar
-from chatterlake.operators.joins import lookup
+from chatterlake.operators.joins import lookup, shuffle_join
 from chatterlake.vocabulary import PLATFORMS
 
 
@@ -74,7 +74,7 @@ def coverage(posts: DataFrame, comments: DataFrame) -> DataFrame:
     )
     reported = posts.select("post_key", "platform", "comment_count", F.lit(True).alias("known"))
     count = F.coalesce("collected", F.lit(0))
-    return reported.join(collected, ["post_key", "platform"], "full").select(
+    return shuffle_join(reported, collected, ["post_key", "platform"], "full").select(
         "post_key",
         "platform",
         F.col("known").isNotNull().alias("post_known"),

@@ -1,6 +1,7 @@
 -- Every field of every distinct payload that is an object. The payload itself has a null path.
 WITH RECURSIVE fields AS (
-    SELECT event_id, platform, entity_type, ingested_at, NULL::VARCHAR AS json_path, TRY_CAST(raw_payload AS JSON) AS value
+    SELECT event_id, platform, entity_type, ingested_at, NULL::VARCHAR AS json_path,
+        TRY_CAST(raw_payload AS JSON) AS value
     FROM (SELECT DISTINCT * FROM raw_social_events)
     WHERE json_type(TRY_CAST(raw_payload AS JSON)) = 'OBJECT'
     UNION ALL

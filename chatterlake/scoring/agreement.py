@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from chatterlake.functions.columns import percent
 from chatterlake.functions.keys import surrogate_key
+from chatterlake.functions.text import has_text
+from chatterlake.operators.joins import shuffle_join
 from chatterlake.operators.ranking import first_per_key
+from chatterlake.scoring.scores import Scorer, with_labels
 from chatterlake.vocabulary import SENTIMENT_LABELS
 
 
@@ -27,11 +30,11 @@ def majority_labels(verdicts: DataFrame) -> DataFrame:
     return votes.select("comment_key", F.coalesce(*leads).alias("reviewed_label")).dropna()
 
 
-def confusion_matrix(comments: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Per platform, how the scorer labelled the comments of each human label, with both row and column shares."""
+def confusion_matrix(comments: DataFrame, verdicts: DataFrame, scorer: Scorer) -> DataFrame:
+    """Per platform, how `scorer` labels the comments of each human label. Only judged comments are scored."""
+    judged = shuffle_join(comments, majority_labels(verdicts), "comment_key")
     cells = (
-        comments.where(F.col("sentiment_label").isNotNull())
-        .join(majority_labels(verdicts), "comment_key")
+        with_labels(scorer(judged.where(has_text("comment_text"))))
         .groupBy("platform", "reviewed_label", "sentiment_label")
         .agg(F.count("*").alias("comment_count"))
     )

@@ -12,6 +12,7 @@ from chatterlake.functions.sentiment import add_up
 from chatterlake.functions.text import has_text
 from chatterlake.functions.times import EPOCH, timestamp_literal
 from chatterlake.models.comments import current_comments
+from chatterlake.operators.joins import shuffle_join
 from chatterlake.scoring.scores import Scorer, score_comments
 from chatterlake.sources.table import Table
 from chatterlake.vocabulary import PLATFORMS
@@ -44,7 +45,7 @@ def update_scores(table: Table, events: DataFrame, scorer: Scorer) -> None:
 
 def waiting_comments(scores: DataFrame, events: DataFrame) -> DataFrame:
     """The current comments that have a text but no score."""
-    return current_comments(events).where(has_text("comment_text")).join(scores, "comment_key", "left_anti")
+    return shuffle_join(current_comments(events).where(has_text("comment_text")), scores, "comment_key", "left_anti")
 
 
 def backfill_scores(table: Table, events: DataFrame, scorer: Scorer, scored_at: datetime | None = None) -> None:

@@ -80,7 +80,7 @@ def score_with_external_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion matrix of the lexicon scorer against human verdicts, per platform."""
     live = LiveModels(spark, data_dir)
-    return confusion_matrix(live.rated_comments, live.read("comment_labels"))
+    return confusion_matrix(live.comments, live.read("comment_labels"), read_lexicon_scorer(spark, data_dir))
 
 
 def _three_runs(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from chatterlake.functions.sentiment import sentiment_label, sentiment_strength
 from chatterlake.functions.text import has_text
 from chatterlake.functions.times import timestamp_literal, utc_now
-from chatterlake.models.comments import SENTIMENT_COLUMNS
 from chatterlake.sources.warehouse import SILVER, TableSpec
 
 # Takes rows with `comment_key` and `comment_text` and adds `sentiment_score`, between -1 and 1.
@@ -18,7 +17,6 @@ Scorer = Callable[[DataFrame], DataFrame]
 SCORES = TableSpec(SILVER, "int_comments_sentiment", key=("comment_key",))
 
 _COMMENT_COLUMNS = ("comment_key", "platform", "comment_text", "created_at", "ingested_at")
-SCORE_COLUMNS = (*_COMMENT_COLUMNS, *SENTIMENT_COLUMNS, "scored_at")
 
 
 def with_labels(scored: DataFrame) -> DataFrame:
@@ -35,7 +33,7 @@ def score_comments(comments: DataFrame, scorer: Scorer, scored_at: datetime | No
 
 
 def rate_comments(comments: DataFrame, scorer: Scorer) -> DataFrame:
-    """All `comments`, read twice, with sentiment columns and `scored_at`; blank ones bypass the scorer."""
+    """All `comments`, read twice, with their sentiment; blank ones bypass the scorer."""
     written = has_text("comment_text")
-    scored = with_labels(scorer(comments.where(written))).withColumn("scored_at", timestamp_literal(utc_now()))
+    scored = with_labels(scorer(comments.where(written)))
     return scored.unionByName(comments.where(~written), allowMissingColumns=True)

@@ -10,7 +10,8 @@ WITH seen_1 AS (
     SELECT DISTINCT ON (comment_key) *, 2 AS run_no
     FROM rated_versions v
     WHERE stored
-        AND ingested_at > (SELECT coalesce(max(ingested_at), TIMESTAMP '1970-01-01') FROM after_1 WHERE platform = v.platform)
+        AND ingested_at > (SELECT coalesce(max(ingested_at), TIMESTAMP '1970-01-01') FROM after_1
+            WHERE platform = v.platform)
     ORDER BY ingested_at DESC, event_id DESC
 ), after_2 AS (
     SELECT * FROM after_1 UNION ALL SELECT * FROM seen_2 WHERE sentiment_score IS NOT NULL
@@ -18,7 +19,8 @@ WITH seen_1 AS (
     SELECT DISTINCT ON (comment_key) *, 3 AS run_no
     FROM rated_versions v
     WHERE merged
-        AND ingested_at > (SELECT coalesce(max(ingested_at), TIMESTAMP '1970-01-01') FROM after_2 WHERE platform = v.platform)
+        AND ingested_at > (SELECT coalesce(max(ingested_at), TIMESTAMP '1970-01-01') FROM after_2
+            WHERE platform = v.platform)
     ORDER BY ingested_at DESC, event_id DESC
 )
 SELECT comment_key, platform, comment_text, created_at, ingested_at, sentiment_score, sentiment_label,

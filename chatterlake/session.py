@@ -1,19 +1,24 @@
-"""Spark session settings for the jobs, and a way to run independent jobs side by side."""
+"""Spark settings for the jobs, and a way to run independent jobs side by side. No result depends on a setting."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these settings; they only affect speed and memory.
+# Platforms send one field in several types. Shredding such payloads doubles the cost of a load for no gain.
+UNSHREDDED_VARIANTS = {"spark.sql.variant.inferShreddingSchema": "false"}
+
 SETTINGS = {
+    **UNSHREDDED_VARIANTS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Payloads compress well and are costly to parse, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": str(256 * 1024),
     # A refresh compiles several hundred stages, and many of them recur.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
@@ -23,10 +28,21 @@ SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session with `SETTINGS`, overridden by `settings`."""
-    conf = SparkConf().setAppName("chatterlake").setAll(list({**SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("chatterlake").config(map={**SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a `with` block, those `settings` that the session does not set itself."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

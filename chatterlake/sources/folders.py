@@ -1,21 +1,24 @@
 """The few file system calls that the jobs need, on any storage that Spark can reach."""
 
+from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
-def _open(spark: SparkSession, location: str):
+def locate(spark: SparkSession | SparkContext, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    file_system, path = _open(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.exists(path)
 
 
 def children(spark: SparkSession, location: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    file_system, path = _open(spark, location)
+    file_system, path = locate(spark, location)
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
@@ -23,5 +26,5 @@ def children(spark: SparkSession, location: str) -> list[str]:
 
 def absolute(spark: SparkSession, location: str) -> str:
     """The location with its scheme and full path."""
-    file_system, path = _open(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.makeQualified(path).toString()

@@ -33,6 +33,10 @@ SCHEMAS = {
 }
 
 
+def input_location(data_dir: str, name: str) -> str:
+    """Where an input table lies, as a Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(input_location(data_dir, name))

@@ -2,26 +2,34 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from chatterlake.sources import folders
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new location under the shared folder that the cluster names in `spark.checkpoint.dir`."""
-    return f"{_shared_folder(spark).rstrip('/')}/chatterlake/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    """A new location under the shared folder named in `spark.checkpoint.dir`. It lasts until the application ends."""
+    context = spark.sparkContext
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    return f"{_application_folder(context, shared)}/{uuid.uuid4().hex}"
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
+@cache
+def _application_folder(context: SparkContext, shared: str | None) -> str:
+    if not shared and not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="chatterlake-"))
-    return context.getCheckpointDir()
+    folder = f"{(shared or tempfile.gettempdir()).rstrip('/')}/chatterlake-{uuid.uuid4().hex}"
+    file_system, path = folders.locate(context, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -29,9 +37,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, lets several readers share one computation, and tells the planner the true size.
     """
-    location = scratch_folder(rows.sparkSession)
-    rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return _store(rows, scratch_folder(rows.sparkSession))
 
 
 def materialize_measuring(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict]:
@@ -39,3 +45,19 @@ def materialize_measuring(rows: DataFrame, *measures: Column) -> tuple[DataFrame
     observation = Observation()
     stored = materialize(rows.observe(observation, *measures))
     return stored, observation.get
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for the length of a `with` block, so that an endless stream leaves nothing behind."""
+    own_folder = scratch_folder(rows.sparkSession)
+    try:
+        yield _store(rows, own_folder)
+    finally:
+        file_system, path = folders.locate(rows.sparkSession, own_folder)
+        file_system.delete(path, True)
+
+
+def _store(rows: DataFrame, location: str) -> DataFrame:
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)

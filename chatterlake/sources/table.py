@@ -3,14 +3,15 @@
 import logging
 import re
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chatterlake.operators.merge import absent_from, column_changes, upserted, without_keys
+from chatterlake.operators.merge import absent_from, column_changes, without_keys
 from chatterlake.sources import folders
+from chatterlake.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
 
@@ -47,20 +48,38 @@ class Table:
         return bool(self._current())
 
     def read(self) -> DataFrame:
-        """The newest snapshot with the later changes applied."""
+        """The newest snapshot with the later changes applied. Later writes do not show in the returned frame."""
         snapshot, *change_sets = [self._read(folder) for folder in self._current(required=True)]
         if not change_sets:
             return snapshot
         changes = reduce(
-            DataFrame.unionByName,
+            partial(DataFrame.unionByName, allowMissingColumns=True),
             [rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(change_sets)],
         )
         newest = changes
         if len(change_sets) > 1:
             age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
             newest = changes.withColumn("_age", age).where("_age = 1")
-        present = newest.where(~F.col(_DELETED)).select(*snapshot.columns)
-        return without_keys(snapshot, changes, self.key).unionByName(present)
+        rows = without_keys(snapshot, changes, self.key).unionByName(
+            newest.where(~F.col(_DELETED)), allowMissingColumns=True
+        )
+        return rows.select(*[column for column in change_sets[-1].columns if column != _DELETED])
+
+    def query(self) -> str:
+        """`read` as SQL, for a catalog view."""
+        snapshot, *change_sets = [f"parquet.`{folder}`" for folder in self._current(required=True)]
+        if not change_sets:
+            return f"SELECT * FROM {snapshot}"
+        changes = " UNION ALL ".join(f"SELECT *, {n} AS _version FROM {rows}" for n, rows in enumerate(change_sets))
+        return f"""
+            WITH changes AS ({changes})
+            SELECT * FROM {snapshot} AS snapshot
+            ANTI JOIN changes ON {" AND ".join(f"snapshot.{column} <=> changes.{column}" for column in self.key)}
+            UNION ALL
+            SELECT * EXCEPT ({_DELETED}, _version, _age)
+            FROM (SELECT *, rank() OVER (PARTITION BY {", ".join(self.key)} ORDER BY _version DESC) _age FROM changes)
+            WHERE _age = 1 AND NOT {_DELETED}
+        """
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them read back."""
@@ -74,15 +93,12 @@ class Table:
         current = self._current()
         if not current:
             return self.replace(rows).count()
-        missing = absent_from(rows, self.read(), self.key).persist()
-        try:
+        with materialized(absent_from(rows, self.read(), self.key)) as missing:
             inserted = missing.count()
             if inserted and len(current) == 1:
                 missing.write.partitionBy(*self.partition_by).mode("append").parquet(current[0])
             elif inserted:
                 self.upsert(missing)
-        finally:
-            missing.unpersist()
         return inserted
 
     def upsert(self, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
@@ -95,23 +111,23 @@ class Table:
         if not current:
             self.replace(rows)
             return
-        added, removed = column_changes(self._read(current[0]), rows)
-        if added or removed or len(current) > MAX_CHANGE_SETS:
-            log.info("Rewriting %s; columns added: %s, removed: %s", self.location, added, removed)
-            kept = self.read() if deleted_keys is None else without_keys(self.read(), deleted_keys, self.key)
-            self.replace(upserted(kept, rows, self.key))
-            return
         changes = rows.withColumn(_DELETED, F.lit(False))
         if deleted_keys is not None:
             deletions = deleted_keys.select(*self.key, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         self._write(changes, "changes")
 
-    def snapshot_folder(self) -> str:
-        """One plain Parquet folder with the whole table, folding in pending changes first."""
-        if len(self._current(required=True)) > 1:
+        snapshot = self._read(current[0])
+        if snapshot.dtypes != rows.dtypes or len(current) >= MAX_CHANGE_SETS:
+            log.info("Rewriting %s; columns added: %s, removed: %s", self.location, *column_changes(snapshot, rows))
             self.replace(self.read())
-        return self._current()[0]
+
+    def snapshot_folder(self) -> str:
+        """The plain Parquet folder of the newest snapshot. It is the whole table unless `has_changes`."""
+        return self._current(required=True)[0]
+
+    def has_changes(self) -> bool:
+        return len(self._current()) > 1
 
     def expired(self) -> list[str]:
         """The folders older than the newest snapshot."""

@@ -60,29 +60,41 @@ class Warehouse:
         return f"{self.namespace(spec.layer)}.{spec.name}"
 
     def publish(self, spec: TableSpec) -> DataFrame:
-        """Point the table's catalog entry at its newest rows, for readers that use SQL, and return them."""
-        table, name, catalog = self.table(spec), self.catalog_name(spec), self.spark.catalog
-        folder = table.snapshot_folder()
-        rows = table.read()
-        if catalog.tableExists(name):
-            if catalog.getTable(name).tableType != "EXTERNAL":
-                raise RuntimeError(f"{name} exists and is not an external table; it is left as it is.")
-            if not spec.partition_by and self.spark.table(name).dtypes == rows.dtypes:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
-                return rows
-            # Dropping an external table removes its catalog entry only.
-            self.spark.sql(f"DROP TABLE {name}")
-        layout = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {name} ({rows.schema.toDDL()}) USING parquet {layout} LOCATION {_quoted(folder)}"
-        )
-        if spec.partition_by:
-            catalog.recoverPartitions(name)
+        """Point the table's catalog entry at its newest rows, for readers that use SQL, and return them.
+
+        The entry is an external table, or a view while upserts lie beside the snapshot.
+        """
+        table, name = self.table(spec), self.catalog_name(spec)
+        rows, folder = table.read(), _quoted(table.snapshot_folder())
+        kind = self._entry_kind(name)
+        if table.has_changes():
+            self.define_view(spec, table.query())
+        elif kind == "TABLE" and not spec.partition_by and self.spark.table(name).dtypes == rows.dtypes:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {folder}")
+        else:
+            if kind:
+                self.spark.sql(f"DROP {kind} {name}")
+            layout = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
+            self.spark.sql(f"CREATE TABLE {name} ({rows.schema.toDDL()}) USING parquet {layout} LOCATION {folder}")
+            if spec.partition_by:
+                self.spark.catalog.recoverPartitions(name)
         return rows
 
     def define_view(self, spec: TableSpec, query: str) -> DataFrame:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(spec)} AS {query}")
-        return self.spark.table(self.catalog_name(spec))
+        name = self.catalog_name(spec)
+        if self._entry_kind(name) == "TABLE":
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+        return self.spark.table(name)
+
+    def _entry_kind(self, name: str) -> str | None:
+        """TABLE or VIEW for an entry that can be dropped without touching any file, None if there is none."""
+        if not self.spark.catalog.tableExists(name):
+            return None
+        kind = {"EXTERNAL": "TABLE", "VIEW": "VIEW"}.get(self.spark.catalog.getTable(name).tableType)
+        if kind is None:
+            raise RuntimeError(f"{name} is a managed table; replacing it would delete its files.")
+        return kind
 
     def expired_folders(self) -> list[str]:
         """The folders of all tables that newer snapshots have superseded."""

@@ -10,7 +10,7 @@ from chatterlake.models.users import USER_COLUMNS, USERS, preferences, sightings
 from chatterlake.operators.merge import newer_than_stored
 from chatterlake.plans.upkeep import update_summary
 from chatterlake.scoring.scores import SCORES, Scorer, score_comments
-from chatterlake.sources.scratch import materialize
+from chatterlake.sources.scratch import materialized
 from chatterlake.sources.warehouse import SILVER, TableSpec, Warehouse
 
 # The newest version seen of each comment. Blank ones have no score but must still keep older texts out.
@@ -21,15 +21,19 @@ def score_stream(events: DataFrame, warehouse: Warehouse, scorer: Scorer) -> Dat
     """Score each comment version that is newer than the stored one, late arrivals included."""
     scores, versions = warehouse.table(SCORES), warehouse.table(SCORED_VERSIONS)
 
-    def apply(delivery: DataFrame, _: int) -> None:
-        newer = materialize(
-            current_comments(delivery).select("comment_key", "platform", "comment_text", "created_at", *VERSION)
-        )
-        if versions.exists():
-            newer = newer_than_stored(newer, versions.read(), versions.key, VERSION)
+    def store(newer: DataFrame) -> None:
         scores.upsert(score_comments(newer, scorer), deleted_keys=newer.where(~has_text("comment_text")))
         versions.upsert(newer.select(*versions.key, *VERSION))
 
+    def apply(delivery: DataFrame, _: int) -> None:
+        comments = current_comments(delivery).select("comment_key", "platform", "comment_text", "created_at", *VERSION)
+        with materialized(comments) as arrivals:
+            if not versions.exists():
+                store(arrivals)
+                return
+            with materialized(newer_than_stored(arrivals, versions.read(), versions.key, VERSION)) as newer:
+                store(newer)
+
     return events.writeStream.foreachBatch(apply)
 
 
@@ -40,6 +44,7 @@ def summary_stream(events: DataFrame, warehouse: Warehouse, scorer: Scorer) -> D
 
 def user_stream(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Hold the best sighting of each user as streaming state, and upsert the users that a delivery touches."""
-    best = sightings(events).groupBy("user_key").agg(F.max_by(F.struct(*USER_COLUMNS), F.struct(*preferences())).alias("best"))
-    users = warehouse.table(USERS)
-    return best.select("best.*").writeStream.outputMode("update").foreachBatch(lambda touched, _: users.upsert(touched))
+    best = F.max_by(F.struct(*USER_COLUMNS), F.struct(*preferences())).alias("best")
+    users = sightings(events).groupBy("user_key").agg(best).select("best.*")
+    table = warehouse.table(USERS)
+    return users.writeStream.outputMode("update").foreachBatch(lambda touched, _: table.upsert(touched))

@@ -10,7 +10,7 @@ from chatterlake.functions.times import seconds_between
 from chatterlake.models.staging import COMMENT_MODELS, POST_MODELS, flatten
 from chatterlake.operators.merge import with_keys
 from chatterlake.scoring.scores import Scorer
-from chatterlake.sources.scratch import materialize
+from chatterlake.sources.scratch import materialized
 from chatterlake.sources.warehouse import GOLD, SILVER, TableSpec, Warehouse
 
 _POST = ("platform", "post_id")
@@ -39,7 +39,8 @@ def hourly_stream(events: DataFrame, warehouse: Warehouse, scorer: Scorer) -> Da
         marks.dropDuplicates()
         .groupBy("platform", "window")
         .agg(F.count_if(~F.col("negative")).alias("comment_count"), F.count_if("negative").alias("negative_count"))
-        .selectExpr("platform", "window.start AS window_start", "window.end AS window_end", "comment_count", "negative_count")
+        .select("platform", "window.*", "comment_count", "negative_count")
+        .withColumnsRenamed({"start": "window_start", "end": "window_end"})
     )
     table = warehouse.table(HOURLY_COMMENTS)
     return hours.writeStream.outputMode("update").foreachBatch(lambda touched, _: table.upsert(touched))
@@ -62,9 +63,9 @@ def burst_stream(events: DataFrame, warehouse: Warehouse, gap_seconds: int = 30
     slots, bursts = warehouse.table(COMMENT_SLOTS), warehouse.table(COMMENT_BURSTS)
 
     def apply(updates: DataFrame, _: int) -> None:
-        touched = materialize(updates)
-        slots.upsert(touched)
-        bursts.upsert(_join_slots(with_keys(slots.read(), touched, _POST), gap_seconds))
+        with materialized(updates) as touched:
+            slots.upsert(touched)
+            bursts.upsert(_join_slots(with_keys(slots.read(), touched, _POST), gap_seconds))
 
     return slot_counts.writeStream.outputMode("update").foreachBatch(apply)
 

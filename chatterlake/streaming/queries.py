@@ -1,11 +1,12 @@
 """Replay an input table in a folder through one streaming job, and return what the job has stored."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chatterlake.functions.sentiment import LABEL_COUNTS
-from chatterlake.ingestion.bronze import merged_events, scratch_bronze
+from chatterlake.ingestion.bronze import merged_events, open_warehouse
 from chatterlake.models.summary import SUMMARY
 from chatterlake.models.users import USERS
 from chatterlake.scoring.lexicon import read_lexicon_scorer
@@ -17,14 +18,14 @@ from chatterlake.streaming.runner import replay
 
 def stream_bronze_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that bronze gains from the stream of staged events."""
-    warehouse = scratch_bronze(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     replay(spark, data_dir, "staged_events", "staged_id", partial(loads.merge_staged_stream, warehouse=warehouse))
     return merged_events(warehouse)
 
 
 def stream_scrape_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that bronze gains from the stream of scrape batches."""
-    warehouse = scratch_bronze(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     replay(spark, data_dir, "scrape_batches", "scraped_at", partial(loads.load_batch_stream, warehouse=warehouse))
     return merged_events(warehouse)
 
@@ -36,8 +37,8 @@ def stream_comment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment summary per post and day, kept live as comments and their later versions arrive."""
-    summary = _replay_events(spark, data_dir, models.summary_stream, SUMMARY, scorer=read_lexicon_scorer(spark, data_dir))
-    return summary.select(
+    scorer = read_lexicon_scorer(spark, data_dir)
+    return _replay_events(spark, data_dir, models.summary_stream, SUMMARY, scorer=scorer).select(
         *SUMMARY.key, "total_comments", "scored_comments", *LABEL_COUNTS, "avg_sentiment_score", "dominant_sentiment"
     )
 
@@ -63,7 +64,7 @@ def stream_early_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_events(spark, data_dir, monitors.early_comment_stream, monitors.EARLY_COMMENTS)
 
 
-def _replay_events(spark: SparkSession, data_dir: str, job, result: TableSpec, **options) -> DataFrame:
+def _replay_events(spark: SparkSession, data_dir: str, job: Callable, result: TableSpec, **options) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark)
     replay(spark, data_dir, "raw_social_events", "ingested_at", partial(job, warehouse=warehouse, **options))
     return warehouse.table(result).read()

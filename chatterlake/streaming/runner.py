@@ -7,26 +7,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from chatterlake.ingestion.bronze import EVENTS
+from chatterlake.session import default_settings
 from chatterlake.sources.inputs import SCHEMAS, read_input
 from chatterlake.sources.scratch import scratch_folder
+from chatterlake.sources.warehouse import Warehouse
 
 # Describes what to do with a stream; it runs once it is started.
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
+# Without a watermark, state grows with the comments seen. RocksDB keeps it on disk, and checkpoints only changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_inbox(spark: SparkSession, inbox: str, name: str, max_bytes: int | None = None) -> DataFrame:
     """The Parquet files that land in `inbox`, with the schema of the input table `name`.
 
     `max_bytes` bounds a micro-batch; the remaining files wait for the next one.
     """
+    return _file_stream(spark, inbox, SCHEMAS[name], max_bytes)
+
+
+def stream_bronze(warehouse: Warehouse, max_bytes: int | None = None) -> DataFrame:
+    """All events of the bronze table, followed by those that merges add."""
+    return _file_stream(warehouse.spark, warehouse.table(EVENTS).snapshot_folder(), EVENTS.schema, max_bytes)
+
+
+def _file_stream(spark: SparkSession, folder: str, schema: str, max_bytes: int | None) -> DataFrame:
     limit = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
-    return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(inbox)
+    return spark.readStream.schema(schema).options(**limit).parquet(folder)
 
 
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Run at the interval `every`, such as `5 minutes`, or else until everything that has landed is processed."""
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return timed.option("checkpointLocation", checkpoint).start()
+    with default_settings(spark, STATE_SETTINGS):
+        return timed.option("checkpointLocation", checkpoint).start()
 
 
 def replay(spark: SparkSession, data_dir: str, name: str, arrival: str, job: StreamJob, deliveries: int = 3) -> None:
@@ -41,4 +63,4 @@ def replay(spark: SparkSession, data_dir: str, name: str, arrival: str, job: Str
         delivery = rows if after is None else rows.where(F.col(arrival) > after)
         delivery = delivery if until is None else delivery.where(F.col(arrival) <= until)
         delivery.write.mode("append").parquet(f"{folder}/inbox")
-        start(job(read_inbox(spark, f"{folder}/inbox", name)), f"{folder}/checkpoint").awaitTermination()
+        start(spark, job(read_inbox(spark, f"{folder}/inbox", name)), f"{folder}/checkpoint").awaitTermination()
