@@ -20,27 +20,24 @@ def options(posts: DataFrame) -> DataFrame:
     spans = materialize(
         posts.groupBy("platform", "username").agg(F.min("date_day").alias("first"), F.max("date_day").alias("last"))
     )
+    names = spans.select(F.col("username").alias("option_value")).dropna().distinct()
+    accounts = numbered(names, "option_value", "option_no").selectExpr("'account' AS option_kind", "*")
 
-    def choices(kind: str, column: str) -> DataFrame:
-        values = spans.select(F.col(column).alias("option_value")).dropna().distinct()
-        return numbered(values, "option_value", "option_no").select(F.lit(kind).alias("option_kind"), "*")
-
-    presets = [
-        F.struct(
-            F.lit("date_preset").alias("option_kind"),
-            F.lit(name).alias("option_value"),
-            F.lit(number).alias("option_no"),
-            start.alias("start_date"),
-            F.col("last").alias("end_date"),
-        )
-        for number, (name, start) in enumerate(preset_starts(F.col("first"), F.col("last")).items(), start=1)
-    ]
-    span = spans.agg(F.min("first").alias("first"), F.max("last").alias("last")).dropna()
-    return (
-        choices("platform", "platform")
-        .unionByName(choices("account", "username"))
-        .unionByName(span.select(F.inline(F.array(*presets))), allowMissingColumns=True)
+    overall = spans.agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.collect_set("platform").alias("platforms")
+    ).dropna()
+    platforms = overall.select(F.posexplode(F.array_sort("platforms"))).selectExpr(
+        "'platform' AS option_kind", "col AS option_value", "pos + 1 AS option_no"
+    )
+    starts = preset_starts(F.col("first"), F.col("last"))
+    presets = overall.select("*", F.posexplode(F.lit(list(starts)))).select(
+        F.lit("date_preset").alias("option_kind"),
+        F.col("col").alias("option_value"),
+        (F.col("pos") + 1).alias("option_no"),
+        switch(F.col("col"), starts).alias("start_date"),
+        F.col("last").alias("end_date"),
     )
+    return accounts.unionByName(platforms).unionByName(presets, allowMissingColumns=True)
 
 
 def select_posts(posts: DataFrame, filters: DataFrame) -> DataFrame:

@@ -25,7 +25,9 @@ def all_words(text: Column | str) -> Column:
 
 
 def without_links(text: Column | str) -> Column:
-    return F.regexp_replace(text, _LINK, " ")
+    # Few texts have a link, and a substring search is much faster than the pattern.
+    may_have_link = F.contains(text, F.lit("://")) | F.contains(text, F.lit("www."))
+    return F.coalesce(F.when(may_have_link, F.regexp_replace(text, _LINK, " ")), text)
 
 
 def plain_words(text: Column | str) -> Column:

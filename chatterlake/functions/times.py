@@ -36,6 +36,6 @@ def hour_number(timestamp: str) -> Column:
     return F.unix_date(day_of(timestamp)).cast("bigint") * 24 + F.hour(timestamp)
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """Seconds from `start` to `end`, with their fraction."""
-    return F.timestamp_diff("MICROSECOND", start, end) / 1e6
+def seconds_between(start: str, end: str) -> Column:
+    """Seconds from `start` to `end`, with their fraction. `timestamp_diff` would go through the session's zone."""
+    return (F.col(end) - F.col(start)).cast("decimal(18,6)").cast("double")

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from chatterlake.functions.sentiment import LABEL_COUNTS, mean_score, tally
 from chatterlake.sources.scratch import materialize, materialize_measuring
 
-# Online training updates the model from a random batch of about this many posts at a time.
-POSTS_PER_UPDATE = 50_000
+# Online training updates the model batch by batch. It makes this many passes, or more if batches would be tiny.
+PASSES = 4
+MIN_BATCH_POSTS = 1_000
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ def fit_topics(
     )
     spread = documents.repartition(worded.sparkSession.sparkContext.defaultParallelism, "post_key")
     counts = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    batch_share = min(1.0, POSTS_PER_UPDATE / size["posts"])
+    batch_share = min(1.0, max(PASSES / updates, MIN_BATCH_POSTS / size["posts"]))
     learner = LDA(k=topics, maxIter=updates, subsamplingRate=batch_share, learningOffset=0.1, seed=seed)
     weights = learner.fit(counts.transform(spread.sortWithinPartitions("post_key"))).topicsMatrix().toArray()
     return TopicModel(vocabulary, weights / weights.sum(axis=0))

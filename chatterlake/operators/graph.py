@@ -7,7 +7,7 @@ the last write. No node's neighbours are ever gathered into one row.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlake.operators.joins import lookup, shuffle_join
+from chatterlake.operators.joins import broadcast_if_few, lookup, shuffle_join
 from chatterlake.sources.scratch import materialize, materialize_measuring
 
 ROOTED, ORPHANED, CYCLIC = "rooted", "orphaned", "cyclic"
@@ -40,7 +40,8 @@ def find_roots(nodes: DataFrame) -> DataFrame:
             break
         settled = children.where(F.col("status").isNotNull())
         ancestors = children.select(F.col("node").alias("root"), F.struct("root", "depth", "status").alias("_up"))
-        step = lookup(step.where(F.col("status").isNull()), ancestors, "root").select(
+        still_open = broadcast_if_few(step.where(F.col("status").isNull()), counts["all"] - counts["settled"])
+        step = lookup(ancestors, still_open, "root").select(
             *nodes.columns, "_up.root", (F.col("depth") + F.col("_up.depth")).alias("depth"), "_up.status"
         )
     rooted = F.col("status") == ROOTED
@@ -67,14 +68,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     source, target, lowest = F.col("source"), F.col("target"), F.col("lowest")
     downward = edges.select(F.greatest(source, target).alias("source"), F.least(source, target).alias("target"))
+    most_edges = edges.count()
+
+    def lowest_targets(rows: DataFrame, node: str) -> DataFrame:
+        return broadcast_if_few(rows.groupBy(source.alias(node)).agg(F.min(target).alias("lowest")), most_edges)
+
     while True:
         # Large star: every edge moves on to the lowest neighbour of its target.
-        onward = lookup(downward, _lowest_targets(downward).withColumnRenamed("source", "target"), "target", "left")
+        onward = lookup(downward, lowest_targets(downward, "target"), "target", "left")
         moved = onward.select(source, F.coalesce(lowest, target).alias("target"), lowest.isNotNull().alias("moved"))
         # Small star: a node keeps its lowest target and hands its other targets over to that one.
         forks = target != lowest
         downward, changes = materialize_measuring(
-            lookup(moved, _lowest_targets(moved), "source")
+            lookup(moved, lowest_targets(moved, "source"), "source")
             .groupBy(F.when(forks, target).otherwise(source).alias("source"), lowest.alias("target"))
             .agg(F.bool_or(F.col("moved") | forks).alias("changed")),
             F.count_if("changed").alias("edges"),
@@ -85,10 +91,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return downward.selectExpr("source AS node", "target AS component").unionByName(centres)
 
 
-def _lowest_targets(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("source").agg(F.min("target").alias("lowest"))
-
-
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank over `source`, `target` and `weight`, which are read twice.
 
@@ -97,19 +99,22 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     A rank is that even share plus what flows in. The even share is held by one extra node, which stands in as
     the sender for everybody. So an iteration is a single join and sum that involves only the nodes that receive
-    something, and needs no global total. Between two writes the links are shuffled once.
+    something, and needs no global total. Between two writes the links are shuffled at most once.
     """
     ends = edges.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, weight_in, weight_out)")
     weights = ends.groupBy("node").agg(*[F.sum(side).alias(side) for side in ("weight_in", "weight_out")])
     nodes, counts = materialize_measuring(
-        weights.withColumn("id", F.monotonically_increasing_id()), F.count("*").alias("nodes")
+        weights.withColumn("id", F.monotonically_increasing_id()),
+        F.count("*").alias("nodes"),
+        F.count_if(F.col("weight_in") > 0).alias("receivers"),
     )
     size = max(counts["nodes"], 1)
     links = materialize(_transitions(edges, nodes, size, damping))
 
     state = edges.sparkSession.range(_EVERYBODY, 0, numPartitions=1).withColumn("amount", F.lit(1 / size))
     for iteration in range(1, iterations + 1):
-        state = lookup(links, state, "id").groupBy("to").agg(F.expr("sum(amount * share)")).toDF("id", "amount")
+        sent = lookup(links, broadcast_if_few(state, counts["receivers"] + 1), "id")
+        state = sent.groupBy("to").agg(F.expr("sum(amount * share)")).toDF("id", "amount")
         if iteration % ITERATIONS_PER_WRITE == 0 or iteration == iterations:
             state = materialize(state)
 

@@ -1,7 +1,7 @@
 """Joins between tables that both grow with the data.
 
 Spark guesses the size of parsed payloads from their compressed files, and would on that guess broadcast
-millions of comments. So these joins shuffle, unless their right side was measured with `broadcast_if_small`.
+millions of comments. So these joins shuffle, unless their right side was measured and found small.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_BROADCAST_KEYS = 500_000
 
 
 def shuffle_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,3 +39,8 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     """
     size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
     return F.broadcast(rows) if size <= max_bytes else rows
+
+
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Like `broadcast_if_small`, for rows of a few keys and numbers of which there are at most `count`."""
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys

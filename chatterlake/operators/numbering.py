@@ -1,5 +1,8 @@
 """Numbering a long list in sorted order without sending it through one task."""
 
+import json
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,11 +12,12 @@ from chatterlake.sources.scratch import materialize
 def numbered(rows: DataFrame, order: str, number: str) -> DataFrame:
     """Add `number`, counting from 1 in the order of the unique column `order`.
 
-    Rows are cut into ranges that are numbered separately and then offset by the sizes of the earlier ranges.
-    The ranges come from a sample, so they are stored before anything relies on them.
+    Rows are cut into one range per shuffle partition; each is numbered by itself and offset by the sizes of the
+    earlier ones. The ranges come from a sample, so they are stored before anything relies on them.
     """
     ranges = materialize(rows.repartitionByRange(order).withColumn("_range", F.spark_partition_id()))
-    sizes = ranges.groupBy("_range").count()
-    offsets = sizes.select("_range", (F.sum("count").over(Window.orderBy("_range")) - F.col("count")).alias("_offset"))
+    sizes = dict(ranges.groupBy("_range").count().collect())
+    offsets = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0))
+    offset = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), "_range")
     place = F.row_number().over(Window.partitionBy("_range").orderBy(order))
-    return ranges.join(offsets, "_range").select(*rows.columns, (F.col("_offset") + place).alias(number))
+    return ranges.select(*rows.columns, (offset + place).alias(number))

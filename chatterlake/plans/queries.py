@@ -1,4 +1,4 @@
-"""Run one whole job on the input tables in a folder, into a new warehouse in scratch space."""
+"""Run one whole job on the input tables in a folder. Without an `output`, it writes to new scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,35 +9,43 @@ from chatterlake.models.posts import POST_FACTS, post_facts
 from chatterlake.models.summary import SUMMARY
 from chatterlake.operators.joins import shuffle_join
 from chatterlake.plans.dashboard import dataset_sizes, refresh_dashboard
-from chatterlake.plans.refresh import BuiltModel, build_models, ingest, inventory
+from chatterlake.plans.refresh import BuiltModel, build_models, ingest, inventory, store_models
 from chatterlake.plans.upkeep import update_post_counters, update_summary
 from chatterlake.scoring.lexicon import read_lexicon_scorer
 from chatterlake.sources.inputs import read_input
 from chatterlake.sources.scratch import scratch_folder
-from chatterlake.sources.warehouse import Warehouse
+from chatterlake.sources.warehouse import PRODUCTION, Warehouse
 
 
-def ingest_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the scrape batches into bronze, build all models for production, and list what is stored."""
-    warehouse = open_warehouse(spark, data_dir)
+def ingest_and_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, environment: str = PRODUCTION
+) -> DataFrame:
+    """Load the scrape batches into bronze, build all models, and list what is stored."""
+    warehouse = open_warehouse(spark, data_dir, output, environment)
     models = ingest(warehouse, read_input(spark, data_dir, "scrape_batches"), read_lexicon_scorer(spark, data_dir))
     bronze = BuiltModel(EVENTS, "table", read_bronze(warehouse))
     return inventory(warehouse, [bronze, *models]).drop("materialization")
 
 
-def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all silver and gold models in the environment `dev`, and list how each is stored."""
-    warehouse = open_warehouse(spark, data_dir, environment="dev")
+def refresh_models(
+    spark: SparkSession, data_dir: str, output: str | None = None, environment: str = "dev"
+) -> DataFrame:
+    """Build all silver and gold models from bronze, and list how each is stored."""
+    warehouse = open_warehouse(spark, data_dir, output, environment)
     models = build_models(warehouse, read_lexicon_scorer(spark, data_dir))
     return inventory(warehouse, models).drop("latest_ingested_at")
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the models, store the dashboard's ten datasets for each saved filter, and count their rows."""
-    warehouse = open_warehouse(spark, data_dir)
-    build_models(warehouse, read_lexicon_scorer(spark, data_dir))
-    filters, stop_words = read_input(spark, data_dir, "dashboard_filters"), read_input(spark, data_dir, "stop_words")
-    return dataset_sizes(refresh_dashboard(warehouse, filters, stop_words, scratch_folder(spark)), filters)
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, filters: DataFrame | None = None
+) -> DataFrame:
+    """Build the gold tables, store the dashboard's ten datasets for each saved filter, and count their rows."""
+    warehouse = Warehouse.in_scratch(spark)
+    store_models(warehouse, read_input(spark, data_dir, "raw_social_events"), read_lexicon_scorer(spark, data_dir))
+    if filters is None:
+        filters = read_input(spark, data_dir, "dashboard_filters")
+    stop_words = read_input(spark, data_dir, "stop_words")
+    return dataset_sizes(refresh_dashboard(warehouse, filters, stop_words, output or scratch_folder(spark)), filters)
 
 
 def refresh_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

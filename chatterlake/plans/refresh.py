@@ -17,8 +17,11 @@ from chatterlake.models.users import USERS, user_dimension
 from chatterlake.scoring.incremental import update_scores
 from chatterlake.scoring.scores import SCORES, Scorer
 from chatterlake.session import run_together
+from chatterlake.sources.scratch import materialize
 from chatterlake.sources.warehouse import SILVER, TableSpec, Warehouse
 
+GOLD_TABLES = (POST_FACTS, COMMENT_FACTS, SUMMARY, USERS, DATES)
+
 
 class NothingToLoadError(RuntimeError):
     """Raised if there are scrape batches but all of them failed or were skipped."""
@@ -31,38 +34,42 @@ class BuiltModel:
     rows: DataFrame
 
 
-def build_models(warehouse: Warehouse, scorer: Scorer, calendar: Calendar = DEFAULT_CALENDAR) -> list[BuiltModel]:
-    """Build and publish all models from the warehouse's bronze table.
+def store_models(
+    warehouse: Warehouse, events: DataFrame, scorer: Scorer, calendar: Calendar = DEFAULT_CALENDAR
+) -> None:
+    """Bring the score table up to date with `events` and replace each gold table whole.
 
-    Staging models become views, the score table is brought up to date, and gold tables are replaced whole.
-    Scores, comments and summary depend on each other in that order; the rest is built beside them.
+    Scores, comments and summary depend on each other in that order; the other tables are built beside them.
     """
-    warehouse.create_namespaces()
-    events = warehouse.publish(EVENTS)
 
-    def replace(spec: TableSpec, rows: DataFrame) -> BuiltModel:
-        warehouse.table(spec).replace(rows)
-        return BuiltModel(spec, "table", warehouse.publish(spec))
+    def comment_tables() -> None:
+        scores = warehouse.table(SCORES)
+        update_scores(scores, events, scorer)
+        comments = warehouse.table(COMMENT_FACTS).replace(comment_facts(events, scores.read()))
+        warehouse.table(SUMMARY).replace(sentiment_summary(comments))
 
-    def staging_views() -> list[BuiltModel]:
-        queries = {TableSpec(SILVER, m.name): view_query(m, warehouse.catalog_name(EVENTS)) for m in STAGING_MODELS}
-        return [BuiltModel(spec, "view", warehouse.define_view(spec, query)) for spec, query in queries.items()]
+    def other_tables() -> None:
+        warehouse.table(USERS).replace(user_dimension(events))
+        warehouse.table(POST_FACTS).replace(post_facts(events))
+        warehouse.table(DATES).replace(calendar.days(warehouse.spark))
 
-    def comment_models() -> list[BuiltModel]:
-        update_scores(warehouse.table(SCORES), events, scorer)
-        scores = BuiltModel(SCORES, "incremental", warehouse.publish(SCORES))
-        comments = replace(COMMENT_FACTS, comment_facts(events, scores.rows))
-        return [scores, comments, replace(SUMMARY, sentiment_summary(comments.rows))]
+    run_together(warehouse.spark, comment_tables, other_tables)
 
-    def other_models() -> list[BuiltModel]:
-        return [
-            replace(POST_FACTS, post_facts(events)),
-            replace(USERS, user_dimension(events)),
-            replace(DATES, calendar.days(warehouse.spark)),
-        ]
 
-    branches = run_together(warehouse.spark, staging_views, comment_models, other_models)
-    return [model for branch in branches for model in branch]
+def build_models(warehouse: Warehouse, scorer: Scorer, calendar: Calendar = DEFAULT_CALENDAR) -> list[BuiltModel]:
+    """Build all models from the warehouse's bronze table and publish them in the catalog.
+
+    Staging models are views. Tables are published only once all are stored, so a failed build shows no mixture.
+    """
+    warehouse.create_namespaces()
+    store_models(warehouse, warehouse.publish(EVENTS), scorer, calendar)
+    bronze = warehouse.catalog_name(EVENTS)
+    views = {TableSpec(SILVER, model.name): view_query(model, bronze) for model in STAGING_MODELS}
+    return [
+        *[BuiltModel(spec, "view", warehouse.define_view(spec, query)) for spec, query in views.items()],
+        BuiltModel(SCORES, "incremental", warehouse.publish(SCORES)),
+        *[BuiltModel(spec, "table", warehouse.publish(spec)) for spec in GOLD_TABLES],
+    ]
 
 
 def ingest(
@@ -77,7 +84,7 @@ def ingest(
 
 
 def inventory(warehouse: Warehouse, models: list[BuiltModel]) -> DataFrame:
-    """One row per model: where and how it is stored, its rows, and its latest time of ingestion."""
+    """One row per model as it is now: where and how it is stored, its rows, and its latest time of ingestion."""
 
     def describe(model: BuiltModel) -> DataFrame:
         latest = F.max("ingested_at") if "ingested_at" in model.rows.columns else F.lit(None).cast("timestamp_ntz")
@@ -89,4 +96,4 @@ def inventory(warehouse: Warehouse, models: list[BuiltModel]) -> DataFrame:
             latest.alias("latest_ingested_at"),
         )
 
-    return reduce(DataFrame.unionByName, map(describe, models))
+    return materialize(reduce(DataFrame.unionByName, map(describe, models)))

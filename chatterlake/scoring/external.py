@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.operators.joins import lookup
-from chatterlake.operators.merge import absent_from, with_keys
+from chatterlake.operators.merge import with_keys, without_keys
 from chatterlake.scoring.scores import Scorer
 from chatterlake.sources.scratch import materialize
 from chatterlake.sources.table import Table
@@ -25,15 +25,17 @@ def external_scorer(
     load_model: Callable[[], TextModel],
     answers: Table,
     batch_size: int = 256,
+    tasks: int | None = None,
     attempts: int = 3,
     retry_seconds: float = 1.0,
 ) -> Scorer:
     """A scorer that asks a model, for which each call may cost money, about each distinct text once.
 
-    `load_model` runs once per task on the executors. Answers are kept in the table `answers`, one table per
-    model, before anything uses them: a text pasted a million times, a later run and a repeated run all reuse
-    them. Only a task that dies before its answers are stored asks again. A failing call is tried `attempts`
-    times with growing pauses. Unlike other scorers, this one does its work when it is called.
+    `load_model` runs on the executors, once in each of `tasks` tasks (by default one per core). Answers are kept
+    in the table `answers`, one table per model, before anything uses them: a text pasted a million times, a later
+    run and a repeated run all reuse them. Texts are asked about again only if a failure comes before their answers
+    are stored. A call that raises `OSError`, as network errors do, is tried `attempts` times with growing pauses.
+    Unlike other scorers, this one does its work when it is called.
     """
 
     def ask(model: TextModel, texts: list[str]) -> np.ndarray:
@@ -58,11 +60,15 @@ def external_scorer(
 
     def score(comments: DataFrame) -> DataFrame:
         hashed = materialize(comments.withColumn("text_hash", F.sha2("comment_text", 256)))
-        texts = hashed.select("text_hash", "comment_text")
-        unanswered = absent_from(texts, answers.read(), ["text_hash"]) if answers.exists() else texts
-        answers.upsert(unanswered.distinct().mapInPandas(answer, "text_hash string, sentiment_score double"))
-        known = with_keys(answers.read(), hashed, ["text_hash"])
-        return lookup(hashed, known, "text_hash").select(*comments.columns, "sentiment_score")
+
+        def known() -> DataFrame:
+            return with_keys(answers.read(), hashed.select("text_hash").distinct(), answers.key)
+
+        texts = hashed.select("text_hash", "comment_text").distinct()
+        unanswered = without_keys(texts, known(), answers.key) if answers.exists() else texts
+        spread = unanswered.repartition(tasks or comments.sparkSession.sparkContext.defaultParallelism, "text_hash")
+        answers.upsert(spread.mapInPandas(answer, "text_hash string, sentiment_score double"))
+        return lookup(hashed, known(), "text_hash").select(*comments.columns, "sentiment_score")
 
     return score
 

@@ -9,6 +9,7 @@ from functools import cache
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from chatterlake.session import is_local
 from chatterlake.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -23,7 +24,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @cache
 def _application_folder(context: SparkContext, shared: str | None) -> str:
-    if not shared and not context.master.startswith("local"):
+    if not shared and not is_local(context):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     folder = f"{(shared or tempfile.gettempdir()).rstrip('/')}/chatterlake-{uuid.uuid4().hex}"
     file_system, path = folders.locate(context, folder)

@@ -96,7 +96,9 @@ class Table:
         with materialized(absent_from(rows, self.read(), self.key)) as missing:
             inserted = missing.count()
             if inserted and len(current) == 1:
-                missing.write.partitionBy(*self.partition_by).mode("append").parquet(current[0])
+                # The default committer would also publish the finished tasks of an append that was killed.
+                writer = missing.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+                writer.partitionBy(*self.partition_by).mode("append").parquet(current[0])
             elif inserted:
                 self.upsert(missing)
         return inserted

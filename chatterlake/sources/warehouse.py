@@ -27,18 +27,20 @@ class TableSpec:
 class Warehouse:
     """Tables under `<location>/<namespace>/<name>`, and their entries in the Spark catalog."""
 
-    def __init__(self, spark: SparkSession, location: str, environment: str = PRODUCTION):
+    def __init__(self, spark: SparkSession, location: str, environment: str = PRODUCTION, catalog_prefix: str = ""):
         if not re.fullmatch(r"[a-z0-9_]+", environment):
             raise ValueError(f"An environment is named with a-z, 0-9 and underscores, not {environment!r}")
         self.spark = spark
         self.location = folders.absolute(spark, location)
         self.environment = environment
+        self._catalog_prefix = catalog_prefix
         self._tables: dict[TableSpec, Table] = {}
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, environment: str = PRODUCTION) -> "Warehouse":
-        """A new, empty warehouse for a one-off run."""
-        return cls(spark, scratch_folder(spark), environment)
+        """A new, empty warehouse for a one-off run. In a lasting catalog it keeps clear of the real namespaces."""
+        lasting = spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+        return cls(spark, scratch_folder(spark), environment, "scratch_" if lasting else "")
 
     def namespace(self, layer: str) -> str:
         """The layer's name in production; elsewhere it is suffixed, as in `gold_dev`."""
@@ -54,10 +56,10 @@ class Warehouse:
     def create_namespaces(self) -> None:
         for namespace in map(self.namespace, LAYERS):
             location = _quoted(f"{self.location}/{namespace}")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {location}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._catalog_prefix}{namespace} LOCATION {location}")
 
     def catalog_name(self, spec: TableSpec) -> str:
-        return f"{self.namespace(spec.layer)}.{spec.name}"
+        return f"{self._catalog_prefix}{self.namespace(spec.layer)}.{spec.name}"
 
     def publish(self, spec: TableSpec) -> DataFrame:
         """Point the table's catalog entry at its newest rows, for readers that use SQL, and return them.

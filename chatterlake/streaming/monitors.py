@@ -6,9 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chatterlake.functions.keys import surrogate_key
 from chatterlake.functions.sentiment import sentiment_label
+from chatterlake.functions.text import has_text
 from chatterlake.functions.times import seconds_between
 from chatterlake.models.staging import COMMENT_MODELS, POST_MODELS, flatten
 from chatterlake.operators.merge import with_keys
+from chatterlake.operators.repeats import thin_repeats
 from chatterlake.scoring.scores import Scorer
 from chatterlake.sources.scratch import materialized
 from chatterlake.sources.warehouse import GOLD, SILVER, TableSpec, Warehouse
@@ -26,8 +28,12 @@ def hourly_stream(events: DataFrame, warehouse: Warehouse, scorer: Scorer) -> Da
 
     The scorer runs inside the stream, so it must work row by row, as the lexicon and learned scorers do.
     """
-    comments = _comments(events, "comment_text").withColumn("comment_key", surrogate_key("comment_id"))
-    is_negative = sentiment_label(F.col("sentiment_score")).eqNullSafe("negative")
+    comments = (
+        flatten(events, COMMENT_MODELS, ["comment_id", "created_at", "comment_text"])
+        .dropna(subset=["comment_id", "created_at"])
+        .withColumn("comment_key", surrogate_key("comment_id"))
+    )
+    is_negative = has_text("comment_text") & (sentiment_label(F.col("sentiment_score")) == "negative")
     # A comment is counted once as written (false) and, if any version is negative, once more as that (true).
     marks = scorer(comments).select(
         "platform",
@@ -36,11 +42,10 @@ def hourly_stream(events: DataFrame, warehouse: Warehouse, scorer: Scorer) -> Da
         F.explode(F.array_distinct(F.array(F.lit(False), is_negative))).alias("negative"),
     )
     hours = (
-        marks.dropDuplicates()
-        .groupBy("platform", "window")
+        thin_repeats(marks.selectExpr("* EXCEPT (window)", "window.start AS window_start", "window.end AS window_end"))
+        .dropDuplicates()
+        .groupBy("platform", "window_start", "window_end")
         .agg(F.count_if(~F.col("negative")).alias("comment_count"), F.count_if("negative").alias("negative_count"))
-        .select("platform", "window.*", "comment_count", "negative_count")
-        .withColumnsRenamed({"start": "window_start", "end": "window_end"})
     )
     table = warehouse.table(HOURLY_COMMENTS)
     return hours.writeStream.outputMode("update").foreachBatch(lambda touched, _: table.upsert(touched))
@@ -54,8 +59,7 @@ def burst_stream(events: DataFrame, warehouse: Warehouse, gap_seconds: int = 30
     touches are put together again from their slots.
     """
     slot_counts = (
-        _comments(events, "post_id")
-        .dropna(subset="post_id")
+        _comments_on_posts(events)
         .dropDuplicates()
         .groupBy(*_POST, F.window("created_at", f"{gap_seconds} seconds")["start"].alias("slot"))
         .agg(F.min("created_at").alias("first"), F.max("created_at").alias("last"), F.count("*").alias("comments"))
@@ -78,14 +82,13 @@ def early_comment_stream(
     Each post is held `salts` times and a comment meets one of the copies, which spreads the join state of a
     viral post. The number cannot change once the job has a checkpoint.
     """
+    published = flatten(events, POST_MODELS, ["post_id", "created_at"]).selectExpr(*_POST, "created_at AS posted_at")
     posts = (
-        flatten(events, POST_MODELS, ["post_id", "created_at"])
-        .select(*_POST, F.col("created_at").alias("posted_at"))
-        .dropna()
+        thin_repeats(published.dropna())
         .dropDuplicates()
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
-    comments = _comments(events, "post_id").withColumn("salt", F.pmod(F.hash("comment_id"), F.lit(salts)))
+    comments = _comments_on_posts(events).withColumn("salt", F.pmod(F.hash("comment_id"), F.lit(salts)))
     delay = F.col("delay_seconds")
     matches = (
         comments.join(posts, [*_POST, "salt"])
@@ -97,17 +100,17 @@ def early_comment_stream(
     return matches.writeStream.foreachBatch(lambda found, _: table.upsert(found))
 
 
-def _comments(events: DataFrame, *more: str) -> DataFrame:
-    columns = ["comment_id", "created_at", *more]
-    return flatten(events, COMMENT_MODELS, columns).select("platform", *columns).dropna(subset=columns[:2])
+def _comments_on_posts(events: DataFrame) -> DataFrame:
+    columns = ["post_id", "comment_id", "created_at"]
+    return thin_repeats(flatten(events, COMMENT_MODELS, columns).select("platform", *columns).dropna())
 
 
 def _join_slots(slots: DataFrame, gap_seconds: int) -> DataFrame:
     in_order = Window.partitionBy(*_POST).orderBy("slot")
-    after_silence = seconds_between(F.lag("last").over(in_order), "first") > gap_seconds
+    after_silence = seconds_between("previous", "first") > gap_seconds
     return (
-        slots.withColumn("opens", after_silence)
-        .withColumn("burst", F.count_if("opens").over(in_order))
+        slots.withColumn("previous", F.lag("last").over(in_order))
+        .withColumn("burst", F.count_if(after_silence).over(in_order))
         .groupBy(*_POST, "burst")
         .agg(
             F.min("first").alias("burst_start"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chatterlake.ingestion.bronze import EVENTS
-from chatterlake.session import default_settings
+from chatterlake.session import default_settings, is_local
 from chatterlake.sources.inputs import SCHEMAS, read_input
 from chatterlake.sources.scratch import scratch_folder
 from chatterlake.sources.warehouse import Warehouse
@@ -47,7 +47,10 @@ def _file_stream(spark: SparkSession, folder: str, schema: str, max_bytes: int |
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Run at the interval `every`, such as `5 minutes`, or else until everything that has landed is processed."""
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with default_settings(spark, STATE_SETTINGS):
+    # Each shuffle partition is a state store for good, and Spark's 200 are far too many for one machine.
+    context = spark.sparkContext
+    local = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)} if is_local(context) else {}
+    with default_settings(spark, STATE_SETTINGS | local):
         return timed.option("checkpointLocation", checkpoint).start()
 
 

@@ -2,30 +2,23 @@
 
 import json
 import math
-from functools import cache
-from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from chatterlake.catalog import sql_definitions
-from chatterlake.sources.inputs import SCHEMAS
+from chatterlake.sources.inputs import SCHEMAS, input_location
 
 SQL = sql_definitions()
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
-@cache
-def _connection(data_dir: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
-    return connection
-
-
 def run_sql(data_dir: str, name: str) -> duckdb.DuckDBPyRelation:
-    return _connection(data_dir).sql(SQL[name])
+    connection = duckdb.connect()
+    for table in SCHEMAS:
+        connection.read_parquet(input_location(data_dir, table)).create_view(table)
+    return connection.sql(SQL[name])
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:

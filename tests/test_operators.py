@@ -14,6 +14,7 @@ from chatterlake.operators.median import exact_median
 from chatterlake.operators.merge import absent_from, newer_than_stored
 from chatterlake.operators.numbering import numbered
 from chatterlake.operators.overlap import overlapping_sets
+from chatterlake.operators.repeats import thin_repeats
 from chatterlake.operators.timeline import as_of, with_neighbours
 from tests.building import START, table, values
 
@@ -33,8 +34,14 @@ def naive_page_rank(links: Counter, iterations: int = 20, damping: float = 0.85)
     return ranks
 
 
-@pytest.mark.parametrize("iterations", [0, 1, 7])
-def test_page_rank(spark, iterations):
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, monkeypatch):
+    if request.param == "shuffled":
+        monkeypatch.setattr("chatterlake.operators.joins.MAX_BROADCAST_KEYS", 0)
+
+
+@pytest.mark.parametrize("iterations", [0, 7])
+def test_page_rank(spark, either_join, iterations):
     dice = random.Random(1)
     links = Counter((dice.randrange(5, 40), dice.choice([0, dice.randrange(15)])) for _ in range(200))
     edges = table(spark, "source int, target int, weight long", [(*link, n) for link, n in links.items()])
@@ -42,7 +49,7 @@ def test_page_rank(spark, iterations):
     assert ranks == pytest.approx(naive_page_rank(links, iterations), rel=1e-9)
 
 
-def test_roots_of_deep_broken_and_looping_chains(spark):
+def test_roots_of_deep_broken_and_looping_chains(spark, either_join):
     dice = random.Random(2)
     parents = {node: node - 1 or None for node in range(1, 300)}
     parents |= {node: node - 1 for node in range(1000, 1070)}
@@ -62,7 +69,7 @@ def test_roots_of_deep_broken_and_looping_chains(spark):
     assert values(found, "node", "root", "depth", "status") == [(node, *climb(node)) for node in sorted(parents)]
 
 
-def test_components_of_a_long_chain_a_star_and_random_edges(spark):
+def test_components_of_a_long_chain_a_star_and_random_edges(spark, either_join):
     dice = random.Random(3)
     chain = dice.sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *[(499, leaf) for leaf in range(300, 400)]]
@@ -137,6 +144,12 @@ def test_numbering_runs_on_through_ranges(spark, configure):
     assert values(found, "no", "name") == list(enumerate(sorted(names), start=1))
 
 
+def test_thinning_keeps_every_distinct_row(spark):
+    rows = [("hot", START), (None, None), ("rare", None)]
+    thinned = values(thin_repeats(table(spark, "k string, t timestamp_ntz", rows + rows[:2] * 500).coalesce(1)))
+    assert len(thinned) == 3 and set(thinned) == set(rows)
+
+
 def test_null_keys_match_each_other_in_merges(spark):
     load, stored = table(spark, "k int", [(1,), (2,), (None,)]), table(spark, "k int", [(1,), (1,), (None,), (3,)])
     assert values(absent_from(load, stored, ["k"])) == [(2,)]

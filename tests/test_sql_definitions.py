@@ -1,5 +1,7 @@
 """Every query that has a SQL definition must return its rows, on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from chatterlake.catalog import named_queries
@@ -8,11 +10,23 @@ from tests.comparing import SQL, assert_matches_sql
 QUERIES = named_queries()
 
 
-@pytest.mark.parametrize("inputs", ["sample_inputs", "awkward_inputs", "empty_inputs"])
+@pytest.fixture(scope="module", params=["sample_inputs", "awkward_inputs", "empty_inputs"])
+def comparisons(spark, request):
+    """The comparisons of all selected queries, running side by side because each leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, name)
+
+    with ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in SQL])
-def test_query_matches_its_sql(spark, request, name, inputs):
-    data_dir = request.getfixturevalue(inputs)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, name)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in SQL])

@@ -79,6 +79,12 @@ def test_inserting_nothing_new_writes_nothing(things, rows):
     assert values(things.read()) == [(None, "old"), (1, "old"), (2, "old"), (5, "new")]
 
 
+def test_leftovers_of_a_killed_append_are_not_published_by_the_next(things, rows):
+    rows((5, "new")).write.parquet(f"{things.snapshot_folder()}/_temporary/0/task_202401010000_0001_m_000000")
+    things.insert_missing(rows((5, "new")))
+    assert values(things.read()).count((5, "new")) == 1
+
+
 def test_a_deleted_key_can_be_inserted_again(things, rows):
     things.upsert(rows(), deleted_keys=rows((1, "")))
     assert things.insert_missing(rows((1, "back"))) == 1
