@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,18 +15,21 @@ from chatterlake.models.comments import COMMENT_FACTS
 from chatterlake.models.posts import POST_FACTS
 from chatterlake.models.users import USERS
 from chatterlake.plans.dashboard import dataset_sizes, refresh_dashboard
-from chatterlake.plans.refresh import build_models, ingest, inventory
+from chatterlake.plans.refresh import NothingToLoadError, build_models, ingest, inventory
 from chatterlake.plans.upkeep import update_post_counters
-from chatterlake.quality.casts import check_casts
+from chatterlake.quality.casts import CastViolationError, check_casts
 from chatterlake.quality.checks import relationship_tests, source_tests
 from chatterlake.scoring.incremental import backfill_scores, backlog
 from chatterlake.scoring.lexicon import read_lexicon_scorer
 from chatterlake.scoring.scores import SCORES, Scorer
 from chatterlake.session import build_session
 from chatterlake.sources.inputs import SCHEMAS, input_location, read_input
+from chatterlake.sources.warehouse import Warehouse
 from chatterlake.streaming import loads, models, monitors
 from chatterlake.streaming.runner import read_inbox, start, stream_bronze
 
+# The commands that create the bronze table if it is missing.
+STARTING_COMMANDS = ("ingest", "merge", "refresh", "stream")
 STREAMS = ("staged", "batches", "scores", "summary", "users", "hourly", "bursts", "early")
 
 
@@ -35,7 +39,10 @@ class Jobs:
     def __init__(self, spark: SparkSession, options: argparse.Namespace):
         self._spark = spark
         self._options = options
-        self._warehouse = open_warehouse(spark, options.input, options.warehouse, options.environment)
+        if options.command in STARTING_COMMANDS:
+            self._warehouse = open_warehouse(spark, options.input, options.warehouse, options.environment)
+        else:
+            self._warehouse = Warehouse(spark, options.warehouse, options.environment)
 
     def ingest(self) -> None:
         """Load the scrape batches into bronze, then build silver and gold."""
@@ -151,9 +158,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("chatterlake").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    if options.command != "query":
-        getattr(Jobs(spark, options), options.command)()
-        return
+    try:
+        if options.command == "query":
+            _run_query(spark, options)
+        else:
+            getattr(Jobs(spark, options), options.command)()
+    except (FileNotFoundError, NothingToLoadError, CastViolationError) as error:
+        sys.exit(f"chatterlake {options.command}: {error}")
+
+
+def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     result = named_queries()[options.name](spark, options.input)
     if options.output:
         result.write.parquet(options.output)

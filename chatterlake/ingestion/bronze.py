@@ -42,6 +42,8 @@ def open_warehouse(
 
     If it has no bronze table yet, that starts from the `raw_social_events` in `data_dir`, or empty without them.
     """
+    if not folders.exists(spark, data_dir):
+        raise FileNotFoundError(f"There is no input folder {data_dir}")
     warehouse = Warehouse(spark, location, environment) if location else Warehouse.in_scratch(spark, environment)
     if folders.exists(spark, input_location(data_dir, EVENTS.name)):
         create_bronze(warehouse, read_input(spark, data_dir, EVENTS.name))

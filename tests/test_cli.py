@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from chatterlake.cli import main
 from tests.building import batch, comment, post, staged, values, write_file, write_inputs
 
@@ -44,6 +46,14 @@ def test_a_warehouse_from_first_load_to_dashboard(spark, tmp_path, capsys):
     assert "gold_cli/dim_users/000000001-snapshot" in run("expired")
 
 
+@pytest.mark.parametrize(("command", "data_dir"), [("ingest", "mistyped"), ("backlog", "in")])
+def test_a_wrong_folder_does_not_start_a_warehouse(spark, tmp_path, command, data_dir):
+    write_inputs(tmp_path / "in", {})
+    with pytest.raises(SystemExit, match=f"chatterlake {command}: "):
+        main([command, "--input", str(tmp_path / data_dir), "--warehouse", str(tmp_path / "w")])
+    assert not (tmp_path / "w").exists()
+
+
 def test_queries_are_listed_and_run_by_name(spark, tmp_path, capsys):
     main(["list"])
     listing = capsys.readouterr().out
