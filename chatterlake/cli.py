@@ -4,14 +4,16 @@ import argparse
 import logging
 import sys
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chatterlake.catalog import named_queries
 from chatterlake.ingestion.bronze import EVENTS, open_warehouse, read_bronze, with_text_payload
 from chatterlake.ingestion.staged import merge_staged
-from chatterlake.learning.sentiment import learned_scorer
+from chatterlake.learning.sentiment import learned_scorer, train_and_score
 from chatterlake.models.comments import COMMENT_FACTS
+from chatterlake.models.dates import Calendar
 from chatterlake.models.posts import POST_FACTS
 from chatterlake.models.users import USERS
 from chatterlake.plans.dashboard import dataset_sizes, refresh_dashboard
@@ -39,6 +41,7 @@ class Jobs:
     def __init__(self, spark: SparkSession, options: argparse.Namespace):
         self._spark = spark
         self._options = options
+        self._calendar = Calendar(*options.calendar)
         if options.command in STARTING_COMMANDS:
             self._warehouse = open_warehouse(spark, options.input, options.warehouse, options.environment)
         else:
@@ -46,7 +49,8 @@ class Jobs:
 
     def ingest(self) -> None:
         """Load the scrape batches into bronze, then build silver and gold."""
-        _show(inventory(self._warehouse, ingest(self._warehouse, self._read("scrape_batches"), self._scorer())))
+        built = ingest(self._warehouse, self._read("scrape_batches"), self._scorer(), self._calendar)
+        _show(inventory(self._warehouse, built))
 
     def merge(self) -> None:
         """Merge the staged events into bronze and quarantine the invalid ones."""
@@ -54,7 +58,7 @@ class Jobs:
 
     def refresh(self) -> None:
         """Build silver and gold from bronze."""
-        _show(inventory(self._warehouse, build_models(self._warehouse, self._scorer())))
+        _show(inventory(self._warehouse, build_models(self._warehouse, self._scorer(), self._calendar)))
 
     def backlog(self) -> None:
         """Show how many comments await scoring, and how many of them came too late for a refresh."""
@@ -75,16 +79,24 @@ class Jobs:
         """Test bronze, the links between the gold tables and the values in the payloads."""
         events = with_text_payload(read_bronze(self._warehouse))
         _show(source_tests({EVENTS.name: events}))
-        _show(relationship_tests(*[self._warehouse.table(spec).read() for spec in (POST_FACTS, COMMENT_FACTS, USERS)]))
+        posts, comments, users = (self._warehouse.table(spec).read() for spec in (POST_FACTS, COMMENT_FACTS, USERS))
+        _show(relationship_tests(posts, comments, users, self._calendar))
         _show(check_casts(self._warehouse, events, self._options.strict).groupBy("model_name", "column_name").count())
 
     def dashboard(self) -> None:
         """Store the dashboard's datasets for every saved filter."""
         location = self._options.filters or input_location(self._options.input, "dashboard_filters")
         filters = self._spark.read.schema(SCHEMAS["dashboard_filters"]).parquet(location)
-        datasets = refresh_dashboard(self._warehouse, filters, self._read("stop_words"), self._options.output)
+        stop_words = self._read("stop_words")
+        datasets = refresh_dashboard(self._warehouse, filters, stop_words, self._options.output, self._calendar)
         _show(dataset_sizes(datasets, filters).groupBy("filter_id").pivot("dataset").sum("row_count").sort("filter_id"))
 
+    def train(self) -> None:
+        """Learn a sentiment model from the human verdicts on the stored comments, for use with --model."""
+        comments = self._warehouse.table(COMMENT_FACTS).read()
+        _, accuracy = train_and_score(comments, self._read("comment_labels"), self._options.output)
+        print(f"Accuracy on held-out comments: {accuracy}")
+
     def stream(self) -> None:
         """Run a streaming job: `staged` and `batches` load an inbox into bronze, the others follow bronze."""
         spark, options, warehouse = self._spark, self._options, self._warehouse
@@ -132,9 +144,18 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--warehouse", required=True, help="folder of the stored tables")
             command.add_argument("--environment", default="dev", help="prod, or a suffix for the namespaces")
             command.add_argument("--model", help="a stored sentiment model to score with, in place of the lexicon")
+            command.add_argument(
+                "--calendar",
+                nargs=2,
+                type=date.fromisoformat,
+                default=(),
+                metavar=("FROM", "UNTIL"),
+                help=f"the days that reports cover, if not from {Calendar.start} until before {Calendar.end}",
+            )
     jobs["check"].add_argument("--strict", action="store_true", help="fail on any unconvertible payload value")
     jobs["dashboard"].add_argument("--output", required=True, help="folder for the datasets")
     jobs["dashboard"].add_argument("--filters", help="saved filters, if not those in the input folder")
+    jobs["train"].add_argument("--output", required=True, help="a new folder for the model")
     jobs["stream"].add_argument("job", choices=STREAMS)
     jobs["stream"].add_argument("--inbox", help="folder in which files land, if not <input>/<table name>")
     jobs["stream"].add_argument("--every", help="an interval such as '5 minutes'; without it, catch up and stop")

@@ -53,6 +53,7 @@ def select_posts(posts: DataFrame, filters: DataFrame) -> DataFrame:
         day.between(F.coalesce("start_date", day), F.coalesce("end_date", day))
     )
 
+    # Names get a prefix, so that no account can be mistaken for the wildcard.
     def named(account: Column) -> Column:
         return F.concat(F.lit("@"), account)
 

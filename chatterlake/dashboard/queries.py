@@ -89,7 +89,8 @@ def sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def platform_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean comment sentiment of each platform and its band."""
-    return sentiment.platform_mood(LiveDashboard(spark, data_dir).shown_comments)
+    live = LiveDashboard(spark, data_dir)
+    return sentiment.platform_mood(live.shown_posts, live.rated_comments)
 
 
 def post_sentiment_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatterlake.dashboard.posts import on_posts, scored
 from chatterlake.functions.columns import one_row_each, percent
 from chatterlake.functions.display import html_snippet, platform_label
-from chatterlake.functions.sentiment import LABEL_COUNTS, add_up, sentiment_label
+from chatterlake.functions.sentiment import LABEL_COUNTS, add_up, sentiment_label, tally
 from chatterlake.operators.joins import shuffle_join
 from chatterlake.operators.ranking import first_per_key
 from chatterlake.vocabulary import SENTIMENT_LABELS
@@ -30,14 +31,19 @@ def daily_labels(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return summary.dropna(subset="comment_date").groupBy(*by, "comment_date").agg(*add_up(LABEL_COUNTS))
 
 
-def platform_mood(scored_comments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The mean score of each platform, and the label that this mean would get."""
-    mean = F.avg("sentiment_score")
-    return scored_comments.groupBy(*by, "platform").agg(
-        platform_label(),
-        F.count("*").alias("scored_comments"),
-        F.round(mean, 3).alias("avg_sentiment_score"),
-        sentiment_label(mean).alias("score_band"),
+def platform_mood(posts: DataFrame, comments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The mean score of the comments on each platform's posts, and the label that this mean would get."""
+    per_post = scored(comments).groupBy("post_key").agg(*tally())
+    mean = F.sum("score_sum") / F.sum("scored_comments")
+    return (
+        on_posts(per_post, posts, [*by, "platform"])
+        .groupBy(*by, "platform")
+        .agg(
+            platform_label(),
+            *add_up(["scored_comments"]),
+            F.round(mean, 3).alias("avg_sentiment_score"),
+            sentiment_label(mean).alias("score_band"),
+        )
     )
 
 

@@ -1,14 +1,14 @@
 """A sentiment scorer learned from human verdicts.
 
-Naive Bayes on the distinct words and emoji of a text. Training is one pass, and hashing keeps the model at a
-fixed size however large the vocabulary grows.
+Naive Bayes on the distinct words and emoji of a text. Training only counts, and the model's size is bounded by
+its vocabulary of the most frequent words.
 """
 
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,28 +22,26 @@ from chatterlake.sources.scratch import materialize_measuring
 
 log = logging.getLogger(__name__)
 
-HASHED_FEATURES = 2**17
+VOCABULARY_SIZE = 200_000
 
 
-def train_model(examples: DataFrame, location: str, features: int = HASHED_FEATURES) -> None:
+def train_model(examples: DataFrame, location: str, vocabulary_size: int = VOCABULARY_SIZE) -> None:
     """Learn `reviewed_label` from `comment_text` and store the model at a `location` that does not exist yet."""
     stages = [
         StringIndexer(inputCol="reviewed_label", outputCol="label", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True),
+        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary_size, binary=True),
         NaiveBayes(smoothing=1.0, predictionCol=""),
     ]
-    tokenized = examples.select("reviewed_label", words_and_emoji("comment_text").alias("tokens"))
-    Pipeline(stages=stages).fit(tokenized).save(location)
+    Pipeline(stages=stages).fit(_with_tokens(examples)).save(location)
 
 
 def learned_scorer(location: str) -> Scorer:
     """A scorer from a stored model: the probability that a text is positive minus that it is negative."""
-    indexer, hashing, classifier = PipelineModel.load(location).stages
+    indexer, vectorizer, classifier = PipelineModel.load(location).stages
     signs = [{"positive": 1.0, "negative": -1.0}.get(label, 0.0) for label in indexer.labelsArray[0]]
 
     def score(comments: DataFrame) -> DataFrame:
-        tokens = F.coalesce(words_and_emoji("comment_text"), F.array())
-        classified = classifier.transform(hashing.transform(comments.withColumn("tokens", tokens)))
+        classified = classifier.transform(vectorizer.transform(_with_tokens(comments)))
         signed = F.zip_with(vector_to_array("probability"), F.lit(signs), lambda chance, sign: chance * sign)
         balance = F.aggregate(signed, F.lit(0.0), lambda total, part: total + part)
         return classified.select(*comments.columns, balance.alias("sentiment_score"))
@@ -78,3 +76,8 @@ def train_and_score(comments: DataFrame, verdicts: DataFrame, location: str) ->
     accuracy = result.where(testing).agg(F.avg(agrees)).first()[0]
     log.info("Sentiment model trained on %d comments; accuracy on the test comments: %s", sizes["train"], accuracy)
     return result, accuracy
+
+
+def _with_tokens(comments: DataFrame) -> DataFrame:
+    # Every text gets an empty token too, so that the vocabulary is never empty.
+    return comments.withColumn("tokens", F.array_append(F.coalesce(words_and_emoji("comment_text"), F.array()), ""))

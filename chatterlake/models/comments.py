@@ -1,5 +1,7 @@
 """The comment fact: one current row per comment across both platforms."""
 
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +73,11 @@ def current_comments(events: DataFrame) -> DataFrame:
     )
 
 
+def as_versions(stored: DataFrame) -> DataFrame:
+    """Give stored rows, which keep no `event_id`, one that loses only to a version ingested later."""
+    return stored.withColumn("event_id", F.lit(chr(sys.maxunicode)))
+
+
 def comment_facts(events: DataFrame, scores: DataFrame) -> DataFrame:
     """All current comments, with their sentiment from the score table where it has one."""
     sentiment = scores.select("comment_key", *SENTIMENT_COLUMNS, F.col("scored_at").alias("sentiment_scored_at"))

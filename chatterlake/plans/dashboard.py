@@ -45,7 +45,7 @@ def refresh_dashboard(
         "top_posts": performance.ranked_posts(selected, per_post, _BY),
         "sentiment_totals": sentiment.label_totals(selected_summary, _BY),
         "sentiment_trend": sentiment.daily_labels(selected_summary, _BY),
-        "platform_sentiment": sentiment.platform_mood(on_posts(scored(comments), selected, _BY), _BY),
+        "platform_sentiment": sentiment.platform_mood(selected, comments, _BY),
         "top_sentiment_posts": sentiment.label_leaders(selected, per_post, _BY),
     }
     writes = [

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chatterlake.functions.times import day_of
 from chatterlake.ingestion.staged import valid_events
-from chatterlake.models.comments import SENTIMENT_COLUMNS, VERSION, current_comments
+from chatterlake.models.comments import COMMENT_FACTS, SENTIMENT_COLUMNS, VERSION, as_versions, current_comments
 from chatterlake.models.posts import POST_FACT_COLUMNS, POST_FACTS, post_versions
 from chatterlake.models.summary import SUMMARY, sentiment_summary
 from chatterlake.operators.merge import newer_than_stored, upserted, with_keys
@@ -22,17 +22,18 @@ _COUNTED = ("comment_key", *VERSION, "post_key", "platform", "created_at", "like
 def update_summary(warehouse: Warehouse, events: DataFrame, scorer: Scorer) -> None:
     """Bring the sentiment summary up to date with the comments among `events`, in whatever order they come.
 
-    The first call starts the summary afresh. Later ones compute only the posts and days that a comment enters or
-    leaves. These are recounted and not incremented, and the summary is written before its comments are marked
-    as counted, so repeating a stopped update gives the same table.
+    Only the posts and days that a comment enters or leaves are computed. They are recounted and not incremented,
+    and the summary is written before its comments are marked as counted, so repeating a stopped update gives the
+    same table. It can take over from a full refresh, and must from then on be given every load.
     """
     summary, counted = warehouse.table(SUMMARY), warehouse.table(COUNTED_COMMENTS)
     comments = current_comments(events).select(*_COUNTED, "comment_text")
-    if not counted.exists():
-        with materialized(rate_comments(comments, scorer).select(*_COUNTED, *SENTIMENT_COLUMNS)) as rated:
-            summary.replace(sentiment_summary(rated))
-            counted.replace(rated)
+    if not summary.exists():
+        rated = counted.replace(rate_comments(comments, scorer).select(*_COUNTED, *SENTIMENT_COLUMNS))
+        summary.replace(sentiment_summary(rated))
         return
+    if not counted.exists():
+        counted.replace(as_versions(warehouse.table(COMMENT_FACTS).read()).select(*_COUNTED, *SENTIMENT_COLUMNS))
 
     stored = counted.read()
     with (

@@ -14,14 +14,16 @@ UNSHREDDED_VARIANTS = {"spark.sql.variant.inferShreddingSchema": "false"}
 SETTINGS = {
     **UNSHREDDED_VARIANTS,
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Payloads compress well and are costly to parse, so even small files are worth splitting.
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # Payloads and texts compress well and are costly to scan, so even small inputs are worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A refresh compiles several hundred stages, and many of them recur.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
+    # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

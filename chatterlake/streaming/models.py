@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from chatterlake.functions.text import has_text
-from chatterlake.models.comments import VERSION, current_comments
+from chatterlake.models.comments import VERSION, as_versions, current_comments
 from chatterlake.models.users import USER_COLUMNS, USERS, preferences, sightings
 from chatterlake.operators.merge import newer_than_stored
 from chatterlake.plans.upkeep import update_summary
@@ -18,21 +18,23 @@ SCORED_VERSIONS = TableSpec(SILVER, "scored_versions", key=("comment_key",))
 
 
 def score_stream(events: DataFrame, warehouse: Warehouse, scorer: Scorer) -> DataStreamWriter:
-    """Score each comment version that is newer than the stored one, late arrivals included."""
-    scores, versions = warehouse.table(SCORES), warehouse.table(SCORED_VERSIONS)
+    """Score each comment version that is newer than the stored one, late arrivals included.
 
-    def store(newer: DataFrame) -> None:
-        scores.upsert(score_comments(newer, scorer), deleted_keys=newer.where(~has_text("comment_text")))
-        versions.upsert(newer.select(*versions.key, *VERSION))
+    Scores that batch runs have stored before the stream first starts are kept.
+    """
+    scores, versions = warehouse.table(SCORES), warehouse.table(SCORED_VERSIONS)
 
     def apply(delivery: DataFrame, _: int) -> None:
         comments = current_comments(delivery).select("comment_key", "platform", "comment_text", "created_at", *VERSION)
-        with materialized(comments) as arrivals:
-            if not versions.exists():
-                store(arrivals)
-                return
-            with materialized(newer_than_stored(arrivals, versions.read(), versions.key, VERSION)) as newer:
-                store(newer)
+        if not versions.exists():
+            known = as_versions(scores.read()) if scores.exists() else comments.limit(0)
+            versions.replace(known.select(*versions.key, *VERSION))
+        with (
+            materialized(comments) as arrivals,
+            materialized(newer_than_stored(arrivals, versions.read(), versions.key, VERSION)) as newer,
+        ):
+            scores.upsert(score_comments(newer, scorer), deleted_keys=newer.where(~has_text("comment_text")))
+            versions.upsert(newer.select(*versions.key, *VERSION))
 
     return events.writeStream.foreachBatch(apply)
 

@@ -57,7 +57,8 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every:
 def replay(spark: SparkSession, data_dir: str, name: str, arrival: str, job: StreamJob, deliveries: int = 3) -> None:
     """Catch a streaming job up on a whole input table, in deliveries of about equal size in `arrival` order.
 
-    The job stops after each delivery and resumes from its checkpoint for the next, as a scheduled job does.
+    The `arrival` column must be filled. The job stops after each delivery and resumes from its checkpoint for the
+    next, as a scheduled job does.
     """
     rows, folder = read_input(spark, data_dir, name), scratch_folder(spark)
     fractions = [number / deliveries for number in range(1, deliveries + 1)]

@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms4g",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving and a half-hour offset exposes any result that depends on the zone.
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -16,6 +16,7 @@ def test_a_warehouse_from_first_load_to_dashboard(spark, tmp_path, capsys):
         "staged_events": staged(comment("2", "late but good", 1), post("p", 9, stats={"diggCount": 8})),
         "sentiment_lexicon": [{"term": "good", "weight": 2.0}],
         "stop_words": [],
+        "comment_labels": [{"platform": "tiktok", "comment_id": cid, "human_label": "negative"} for cid in "12"],
         "dashboard_filters": [{"filter_id": 1, "date_preset": "All Time"}],
     }
     for name, rows in inputs.items():
@@ -33,9 +34,11 @@ def test_a_warehouse_from_first_load_to_dashboard(spark, tmp_path, capsys):
     run("refresh")
     assert labels() == [(None,), ("positive",)]
     assert "late_comments" in run("backlog")
-    run("backfill")
-    run("refresh")
-    assert labels() == [("positive",), ("positive",)]
+    run("train", "--output", str(tmp_path / "model"))
+    run("backfill", "--model", str(tmp_path / "model"))
+    run("refresh", "--calendar", "2024-06-01", "2024-07-01")
+    assert labels() == [("negative",), ("positive",)]
+    assert spark.table("gold_cli.dim_date").count() == 30
     assert "updated" in run("counters")
     assert values(spark.table("gold_cli.fct_social_posts"), "like_count") == [(8,)]
     assert "comment_parent" in run("check", "--strict")

@@ -18,7 +18,7 @@ from tests.building import table, values
 from tests.comparing import run_sql
 
 
-@pytest.mark.parametrize(("inputs", "margin"), [("sample_inputs", 0.15), ("large_inputs", 0.3)])
+@pytest.mark.parametrize(("inputs", "margin"), [("sample_inputs", 0.15), ("large_inputs", 0.38)])
 def test_the_sentiment_model_beats_the_commonest_label(spark, request, tmp_path, inputs, margin):
     live = LiveDashboard(spark, request.getfixturevalue(inputs))
     scores, accuracy = train_and_score(live.comments, live.read("comment_labels"), str(tmp_path / "model"))
@@ -40,7 +40,7 @@ def test_without_verdicts_every_score_is_zero(spark, awkward_inputs, tmp_path):
     [
         ([("great 😍", "positive"), ("awful 👎", "negative")], [1, -1]),
         ([("great 😍", "neutral"), ("awful 👎", "positive")], [1, 1]),
-        ([("awful", "negative")], [-1, -1]),
+        ([("?!", "negative")], [-1, -1]),
     ],
 )
 def test_a_stored_model_scores_whichever_labels_it_saw(spark, tmp_path, examples, signs):

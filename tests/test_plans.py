@@ -8,7 +8,7 @@ from chatterlake.models.comments import current_comments
 from chatterlake.models.posts import POST_FACTS, post_facts
 from chatterlake.models.summary import SUMMARY, sentiment_summary
 from chatterlake.plans.dashboard import refresh_dashboard
-from chatterlake.plans.refresh import NothingToLoadError, build_models, ingest
+from chatterlake.plans.refresh import NothingToLoadError, build_models, ingest, store_models
 from chatterlake.plans.upkeep import update_post_counters, update_summary
 from chatterlake.scoring.lexicon import read_lexicon_scorer
 from chatterlake.scoring.scores import SCORES, rate_comments
@@ -96,6 +96,14 @@ def test_a_summary_update_writes_only_the_groups_that_it_touches(spark, warehous
     assert values(written, "post_key", "total_comments") == [(key("p"), 2)]
 
 
+def test_summary_updates_take_over_from_a_full_refresh(spark, warehouse, scorer):
+    spy = RecordingScorer(scorer)
+    store_models(warehouse, events(spark, comment("1", "good"), comment("2", "good", post="q")), scorer)
+    update_summary(warehouse, events(spark, comment("1", "good"), comment("3", "bad")), spy)
+    counts = values(warehouse.table(SUMMARY).read(), "positive_count", "negative_count")
+    assert (counts, spy.texts) == ([(1, 0), (1, 1)], ["bad"])
+
+
 def test_only_strictly_later_rescrapes_update_a_post(spark, warehouse):
     def liked(post_id, ingested, likes):
         return post(post_id, ingested, stats={"diggCount": likes})

@@ -11,6 +11,7 @@ from chatterlake.ingestion.bronze import create_bronze, merged_events
 from chatterlake.ingestion.staged import REJECTED_EVENTS, merge_staged
 from chatterlake.models.summary import SUMMARY
 from chatterlake.models.users import USERS
+from chatterlake.scoring.incremental import update_scores
 from chatterlake.scoring.lexicon import read_lexicon_scorer
 from chatterlake.scoring.scores import SCORES
 from chatterlake.streaming import loads, models, monitors
@@ -66,6 +67,13 @@ def test_a_blank_version_keeps_older_texts_unscored(warehouse, deliver, scorer):
     assert spy.texts == ["good", "kept"]
 
 
+def test_the_score_stream_keeps_what_batch_runs_scored(spark, warehouse, deliver, scorer):
+    spy = RecordingScorer(scorer)
+    update_scores(warehouse.table(SCORES), events(spark, comment("1", "scored", 5)), scorer)
+    deliver(partial(models.score_stream, warehouse=warehouse, scorer=spy), comment("1", "scored", 5), comment("2"))
+    assert (warehouse.table(SCORES).read().count(), spy.texts) == (2, ["fine"])
+
+
 def test_a_late_comment_joins_two_bursts(warehouse, deliver):
     job, bursts = partial(monitors.burst_stream, warehouse=warehouse), warehouse.table(monitors.COMMENT_BURSTS)
     deliver(job, comment("1", at=10), comment("2", at=3610), comment("3", at=5411))
