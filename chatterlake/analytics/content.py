@@ -1,24 +1,29 @@
 """What kind of content works: hashtags, posting times, formats, languages and words on the rise."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatterlake.analytics.accounts import with_comment_tally
-from chatterlake.functions.columns import first_filled
+from chatterlake.functions.columns import evaluate_once, first_filled, percent
 from chatterlake.functions.sentiment import TALLY, add_up, mean_score, tally
 from chatterlake.functions.text import hashtags
-from chatterlake.functions.times import day_of, week_of
+from chatterlake.functions.times import day_of, seconds_between, week_of
 from chatterlake.operators.joins import lookup, shuffle_join
 from chatterlake.operators.median import exact_median
 from chatterlake.operators.ranking import top_per_key
 from chatterlake.sources.scratch import materialize
 from chatterlake.vocabulary import INSTAGRAM, TIKTOK
 
+ARRIVAL_HOURS = (1, 6, 24, 72, 168, 720)
+
 
 def by_hashtag(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Use, likes, engagement and comment sentiment of each hashtag in the captions; it counts once per post."""
+    tagged = posts.withColumn("hashtags", evaluate_once(hashtags("post_description")))
     return (
-        with_comment_tally(posts.withColumn("hashtags", hashtags("post_description")), comments)
+        with_comment_tally(tagged, comments)
         .withColumn("hashtag", F.explode("hashtags"))
         .groupBy("platform", "hashtag")
         .agg(
@@ -69,6 +74,23 @@ def by_calendar_week(posts: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
+def comment_arrival(posts: DataFrame, comments: DataFrame, hours: Sequence[int] = ARRIVAL_HOURS) -> DataFrame:
+    """Per platform, the share of comments written less than each number of `hours` after their post.
+
+    Comments without a time, without a known post, or dated before it take no part.
+    """
+    delay = seconds_between("posted_at", "created_at") / 3600
+    timed = lookup(comments, posts.selectExpr("post_key", "created_at AS posted_at"), "post_key").where(delay >= 0)
+    counts = F.map_from_arrays(F.lit(list(hours)), F.array(*[F.count_if(delay < limit) for limit in hours]))
+    return (
+        timed.groupBy("platform")
+        .agg(F.count("*").alias("total"), counts.alias("counts"))
+        .select("platform", "total", F.explode("counts").alias("within_hours", "comment_count"))
+        .withColumn("comment_pct", percent(F.col("comment_count"), F.col("total")))
+        .drop("total")
+    )
+
+
 def by_instagram_format(posts: DataFrame) -> DataFrame:
     """Instagram posts by type and paid partnership, with subtotals that `group_level` tells apart."""
     level = F.get(F.lit(["both", "type", "paid", "total"]), F.grouping_id().cast("int"))

@@ -68,19 +68,16 @@ def response_times(posts: DataFrame, comments: DataFrame) -> DataFrame:
         .groupBy("comment_key", *group)
         .agg(F.min(F.when(wait >= 0, wait)).alias("seconds"))
     )
-    answers = F.coalesce("count", F.lit(0))
-    return (
-        received.groupBy(*group)
-        .agg(F.count("*").alias("received_comments"))
-        .join(answered.groupBy(*group).count(), group, "left")
-        .select(
-            *group,
-            "received_comments",
-            answers.alias("answered_comments"),
-            percent(answers, F.col("received_comments")).alias("answered_pct"),
+    counts = (
+        received.select(*group, F.lit(False).alias("answered"))
+        .unionByName(answered.select(*group, F.lit(True).alias("answered")))
+        .groupBy(*group)
+        .agg(
+            F.count_if(~F.col("answered")).alias("received_comments"), F.count_if("answered").alias("answered_comments")
         )
-        .join(exact_median(answered, group, "seconds", "median_response_seconds"), group, "left")
+        .withColumn("answered_pct", percent(F.col("answered_comments"), F.col("received_comments")))
     )
+    return shuffle_join(counts, exact_median(answered, group, "seconds", "median_response_seconds"), group, "left")
 
 
 def influence(posts: DataFrame, comments: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

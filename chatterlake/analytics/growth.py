@@ -8,8 +8,8 @@ from chatterlake.functions.engagement import engagement_rate, total
 from chatterlake.functions.times import month_of, seconds_between
 from chatterlake.models.posts import post_versions
 from chatterlake.models.users import sightings
+from chatterlake.operators.ordering import as_of, with_neighbours
 from chatterlake.operators.ranking import first_per_key
-from chatterlake.operators.timeline import as_of, with_neighbours
 
 _GAINS = {"view_count": "views_gained", "like_count": "likes_gained", "comment_count": "comments_gained"}
 

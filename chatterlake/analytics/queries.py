@@ -52,6 +52,12 @@ def weekly_posting_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.by_calendar_week(LiveDashboard(spark, data_dir).shown_posts, DEFAULT_CALENDAR.days(spark))
 
 
+def comment_arrival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon after a post its comments are written, to decide how long posts are worth scraping again."""
+    live = LiveModels(spark, data_dir)
+    return content.comment_arrival(live.posts, live.comments)
+
+
 def instagram_format_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instagram photos, videos and carousels, paid and unpaid, with subtotals."""
     return content.by_instagram_format(LiveDashboard(spark, data_dir).shown_posts)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chatterlake.functions.columns import switch
 from chatterlake.operators.joins import broadcast_if_small, lookup
-from chatterlake.operators.numbering import numbered
+from chatterlake.operators.ordering import with_neighbours
 from chatterlake.sources.scratch import materialize
 from chatterlake.vocabulary import PLATFORMS
 
@@ -20,8 +20,8 @@ def options(posts: DataFrame) -> DataFrame:
     spans = materialize(
         posts.groupBy("platform", "username").agg(F.min("date_day").alias("first"), F.max("date_day").alias("last"))
     )
-    names = spans.select(F.col("username").alias("option_value")).dropna().distinct()
-    accounts = numbered(names, "option_value", "option_no").selectExpr("'account' AS option_kind", "*")
+    names = spans.selectExpr("'account' AS option_kind", "username AS option_value").dropna().distinct()
+    accounts = with_neighbours(names, "option_kind", "option_value").selectExpr(*names.columns, "position AS option_no")
 
     overall = spans.agg(
         F.min("first").alias("first"), F.max("last").alias("last"), F.collect_set("platform").alias("platforms")

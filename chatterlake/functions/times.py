@@ -31,11 +31,6 @@ def month_of(timestamp: str) -> Column:
     return F.trunc(day_of(timestamp), "month")
 
 
-def hour_number(timestamp: str) -> Column:
-    """Whole hours since 1970."""
-    return F.unix_date(day_of(timestamp)).cast("bigint") * 24 + F.hour(timestamp)
-
-
 def seconds_between(start: str, end: str) -> Column:
     """Seconds from `start` to `end`, with their fraction. `timestamp_diff` would go through the session's zone."""
     return (F.col(end) - F.col(start)).cast("decimal(18,6)").cast("double")

@@ -1 +1 @@
-"""Data quality: tests of bronze and gold, payload checks and comment coverage. Findings are reported as rows."""
+"""Data quality: tests of bronze and gold, payload checks and the health of scraping. Findings come as rows."""

@@ -8,6 +8,7 @@ from chatterlake.models.live import LiveModels
 from chatterlake.quality.casts import check_casts
 from chatterlake.quality.checks import coverage, relationship_tests, source_tests
 from chatterlake.quality.drift import path_profile
+from chatterlake.quality.scraping import request_health, target_freshness
 from chatterlake.session import run_together
 from chatterlake.sources.inputs import read_input
 from chatterlake.sources.scratch import materialize
@@ -46,3 +47,13 @@ def payload_cast_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path in the payloads with its type, frequency and first and last appearance."""
     return path_profile(read_input(spark, data_dir, "raw_social_events"))
+
+
+def scrape_request_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed responses and lost pages per platform, endpoint and day, to see when a platform blocks the scraper."""
+    return request_health(read_input(spark, data_dir, "api_responses"))
+
+
+def scrape_target_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each account was last scraped with success, and how often scraping it has failed since."""
+    return target_freshness(read_input(spark, data_dir, "scrape_batches"))

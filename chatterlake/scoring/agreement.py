@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from chatterlake.functions.columns import percent
 from chatterlake.functions.keys import surrogate_key
-from chatterlake.functions.text import has_text
+from chatterlake.functions.text import all_words, has_text
 from chatterlake.operators.joins import shuffle_join
 from chatterlake.operators.ranking import first_per_key
 from chatterlake.scoring.scores import Scorer, with_labels
+from chatterlake.sources.scratch import materialize_measuring
 from chatterlake.vocabulary import SENTIMENT_LABELS
 
 
@@ -45,3 +46,27 @@ def confusion_matrix(comments: DataFrame, verdicts: DataFrame, scorer: Scorer) -
             for share, label in {"pct_of_reviewed": "reviewed_label", "pct_of_scored": "sentiment_label"}.items()
         }
     )
+
+
+def missing_terms(comments: DataFrame, verdicts: DataFrame, lexicon: DataFrame, min_z: float = 3.5) -> DataFrame:
+    """Words that the lexicon lacks although people judge the comments that use them unusually well or badly.
+
+    A verdict counts as 1, 0 or -1. `z_score` is by how many standard errors the mean verdict of a word's comments
+    differs from that of all judged comments.
+    """
+    verdict = F.when(F.col("reviewed_label") == "positive", 1).when(F.col("reviewed_label") == "negative", -1)
+    judged, overall = materialize_measuring(
+        shuffle_join(comments, majority_labels(verdicts), "comment_key").select(
+            F.array_distinct(all_words("comment_text")).alias("words"), verdict.otherwise(0).alias("verdict")
+        ),
+        F.avg("verdict").alias("mean"),
+        F.stddev_pop("verdict").alias("spread"),
+    )
+    distance = (F.col("mean_verdict") - F.lit(overall["mean"])) * F.sqrt("comment_count")
+    terms = (
+        judged.select(F.explode("words").alias("term"), "verdict")
+        .groupBy("term")
+        .agg(F.count("*").alias("comment_count"), F.avg("verdict").alias("mean_verdict"))
+        .withColumn("z_score", F.try_divide(distance, F.lit(overall["spread"])))
+    )
+    return shuffle_join(terms.where(F.abs("z_score") >= min_z), lexicon, "term", "left_anti")

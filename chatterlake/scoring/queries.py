@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chatterlake.functions.times import timestamp_literal, utc_now
 from chatterlake.ingestion.staged import new_events
 from chatterlake.models.live import LiveModels
-from chatterlake.scoring.agreement import confusion_matrix
+from chatterlake.scoring.agreement import confusion_matrix, missing_terms
 from chatterlake.scoring.external import MODEL_ANSWERS, emoji_model_loader, external_scorer
 from chatterlake.scoring.incremental import backfill_scores, backlog, due_scores, update_scores
 from chatterlake.scoring.lexicon import read_lexicon_scorer
@@ -83,6 +83,12 @@ def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion_matrix(live.comments, live.read("comment_labels"), read_lexicon_scorer(spark, data_dir))
 
 
+def lexicon_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that carry feeling, going by human verdicts, but are missing from the lexicon."""
+    live = LiveModels(spark, data_dir)
+    return missing_terms(live.comments, live.read("comment_labels"), live.read("sentiment_lexicon"))
+
+
 def _three_runs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     events = read_input(spark, data_dir, "raw_social_events")
     return [_first_run(events), events, _with_staged(spark, data_dir)]

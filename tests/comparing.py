@@ -1,7 +1,8 @@
-"""Comparing Spark results with their SQL definitions, which DuckDB evaluates."""
+"""Comparing Spark results with their SQL definitions, which DuckDB evaluates, and with brute force."""
 
 import json
 import math
+from collections import Counter
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -30,6 +31,21 @@ def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
     assert_same_rows(rows, expected.fetchall(), expected.columns)
 
 
+def naive_page_rank(links: Counter, iterations: int = 20, damping: float = 0.85) -> dict:
+    nodes = {node for link in links for node in link}
+    out = Counter()
+    for (source, _), weight in links.items():
+        out[source] += weight
+    ranks = dict.fromkeys(nodes, 1 / len(nodes))
+    for _ in range(iterations):
+        stranded = sum(rank for node, rank in ranks.items() if not out[node])
+        updated = dict.fromkeys(nodes, (1 - damping + damping * stranded) / len(nodes))
+        for (source, target), weight in links.items():
+            updated[target] += damping * ranks[source] * weight / out[source]
+        ranks = updated
+    return ranks
+
+
 def assert_same_frames(actual: DataFrame, expected: DataFrame) -> None:
     assert actual.columns == expected.columns
     assert_same_rows(actual.collect(), expected.collect(), expected.columns)

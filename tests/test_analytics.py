@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from chatterlake.analytics import estimates, queries
 from tests.building import values
-from tests.comparing import run_sql
-from tests.test_operators import naive_page_rank
+from tests.comparing import naive_page_rank, run_sql
 
 
 @pytest.fixture(params=["large_inputs", "awkward_inputs"])

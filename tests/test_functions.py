@@ -117,4 +117,3 @@ def test_time_arithmetic_ignores_daylight_saving(check):
     before, skipped, after = [datetime(2024, 3, 10, *time) for time in [(1,), (2, 30), (4, 0, 0, 500_000)]]
     cases = {(before, after): 10_800.5, (skipped, before): -5400.0, (datetime.min, datetime.max): 315_537_897_600.0}
     check(times.seconds_between("a", "b"), "a timestamp_ntz, b timestamp_ntz", cases)
-    check(times.hour_number("x"), "x timestamp_ntz", {datetime(1969, 12, 31, 23, 59): -1, datetime(1970, 1, 2, 1): 25})

@@ -12,26 +12,11 @@ from pyspark.sql import functions as F
 from chatterlake.operators.graph import connected_components, find_roots, page_rank
 from chatterlake.operators.median import exact_median
 from chatterlake.operators.merge import absent_from, newer_than_stored
-from chatterlake.operators.numbering import numbered
+from chatterlake.operators.ordering import as_of, with_neighbours
 from chatterlake.operators.overlap import overlapping_sets
 from chatterlake.operators.repeats import thin_repeats
-from chatterlake.operators.timeline import as_of, with_neighbours
 from tests.building import START, table, values
-
-
-def naive_page_rank(links: Counter, iterations: int = 20, damping: float = 0.85) -> dict:
-    nodes = {node for link in links for node in link}
-    out = Counter()
-    for (source, _), weight in links.items():
-        out[source] += weight
-    ranks = dict.fromkeys(nodes, 1 / len(nodes))
-    for _ in range(iterations):
-        stranded = sum(rank for node, rank in ranks.items() if not out[node])
-        updated = dict.fromkeys(nodes, (1 - damping + damping * stranded) / len(nodes))
-        for (source, target), weight in links.items():
-            updated[target] += damping * ranks[source] * weight / out[source]
-        ranks = updated
-    return ranks
+from tests.comparing import naive_page_rank
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])
@@ -109,13 +94,18 @@ def test_exact_median(spark, accuracy):
     assert dict(values(found)) == pytest.approx({k: statistics.median(v) for k, v in groups.items()}, rel=1e-12)
 
 
+@pytest.fixture
+def many_slices(configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 def histories(seed: int) -> dict[str, list]:
     dice = random.Random(seed)
     sizes = {"hot": 200, "rare": 3, f"only{seed}": 1}
     return {k: [START + timedelta(minutes=5 * m) for m in sorted(dice.sample(range(900), n))] for k, n in sizes.items()}
 
 
-def test_neighbours_within_and_across_hours(spark):
+def test_neighbours_within_and_across_slices(spark, many_slices):
     entries = {k: [(time, None if n % 3 else n) for n, time in enumerate(times)] for k, times in histories(6).items()}
     rows = table(spark, "k string, t timestamp_ntz, v int", [(k, *entry) for k in entries for entry in entries[k]])
     expected = [
@@ -126,22 +116,24 @@ def test_neighbours_within_and_across_hours(spark):
     assert values(with_neighbours(rows, "k", "t", ["v"]), "k", "position", "previous", "next") == expected
 
 
-def test_as_of_falls_back_to_the_first_reading(spark):
+def test_as_of_falls_back_to_the_first_reading(spark, many_slices):
     event_times, reading_times = histories(7), defaultdict(list, histories(8))
     events = [(k, time) for k in sorted(event_times) for time in [START - timedelta(days=1), *event_times[k]]]
+    events = sorted([*events, *[("hot", reading_times["hot"][50])] * 200])
     readings = table(spark, "k string, read_at timestamp_ntz", [(k, t) for k, ts in reading_times.items() for t in ts])
     expected = [
         (k, time, max((t for t in reading_times[k] if t <= time), default=min(reading_times[k], default=None)))
         for k, time in events
     ]
-    assert values(as_of(table(spark, "k string, at timestamp_ntz", events), readings, "k", "at", "read_at")) == expected
+    numbered = table(spark, "k string, at timestamp_ntz, no int", [(*event, no) for no, event in enumerate(events)])
+    assert values(as_of(numbered, readings, "k", "at", "read_at").drop("no")) == expected
 
 
-def test_numbering_runs_on_through_ranges(spark, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_one_key_is_spread_over_all_slices_in_code_point_order(spark, many_slices):
     names = ["", "𝒵", "ｚ", *(f"name{number}" for number in range(500))]
-    found = numbered(table(spark, "name string", [(name,) for name in names]), "name", "no")
-    assert values(found, "no", "name") == list(enumerate(sorted(names), start=1))
+    found = with_neighbours(table(spark, "k int, name string", [(1, name) for name in names]), "k", "name")
+    assert values(found, "position", "name") == list(enumerate(sorted(names), start=1))
+    assert len(found.inputFiles()) == 8
 
 
 def test_thinning_keeps_every_distinct_row(spark):

@@ -1,6 +1,9 @@
 """Whole jobs: what they store, and that stopping and repeating them does no harm."""
 
+import os
+
 import pytest
+from pyspark import TaskContext
 
 from chatterlake.catalog import named_queries
 from chatterlake.ingestion.bronze import create_bronze, open_warehouse, read_bronze
@@ -68,6 +71,21 @@ def test_a_stopped_ingestion_is_completed_by_the_next(spark, warehouse, scorer,
     assert spark.table("gold.dim_date").count() == 2556
 
 
+def test_tasks_that_die_halfway_lose_and_double_nothing(spark, warehouse, awkward_inputs):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+
+    def fragile(rows):
+        return rows.mapInArrow(die_once, rows.schema)
+
+    bronze, lexicon = read_input(spark, awkward_inputs, "raw_social_events"), read_lexicon_scorer(spark, awkward_inputs)
+    store_models(warehouse, fragile(bronze), lambda texts: lexicon(fragile(texts)))
+    for spec in (SCORES, SUMMARY, POST_FACTS):
+        assert_matches_sql(warehouse.table(spec).read(), awkward_inputs, spec.name)
+
+
 def test_ingestion_fails_before_any_model_if_no_batch_is_loadable(spark, warehouse, scorer):
     create_bronze(warehouse, events(spark, post("p")))
     batches = frame(spark, "scrape_batches", [batch(1, None), batch(2, {}, target_account="")])
