@@ -1,77 +1,79 @@
-"""Run one analysis on the input tables in a folder."""
+"""Run one analysis on the input tables in a folder, or on the stored tables of a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chatterlake.analytics import accounts, audience, content, conversations, estimates, growth
-from chatterlake.dashboard.live import LiveDashboard
 from chatterlake.dashboard.sentiment import post_sentiment
+from chatterlake.dashboard.source import DashboardSource
 from chatterlake.ingestion.staged import valid_events
-from chatterlake.models.dates import DEFAULT_CALENDAR
-from chatterlake.models.live import LiveModels
+from chatterlake.models.source import ModelSource
 from chatterlake.sources.inputs import read_input
 from chatterlake.sources.warehouse import Warehouse
+from chatterlake.vocabulary import INSTAGRAM, TIKTOK
 
 
-def account_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_scorecard(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Key figures and comment sentiment of every account."""
-    live = LiveDashboard(spark, data_dir)
-    return accounts.scorecard(live.shown_posts, live.rated_comments)
+    source = DashboardSource(spark, data_dir, warehouse)
+    return accounts.scorecard(source.shown_posts, source.rated_comments)
 
 
-def account_top_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_top_posts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The ten most liked posts of every account, with their prevailing comment sentiment."""
-    live = LiveDashboard(spark, data_dir)
-    return accounts.most_liked_posts(live.shown_posts, post_sentiment(live.summary))
+    source = DashboardSource(spark, data_dir, warehouse)
+    return accounts.most_liked_posts(source.shown_posts, post_sentiment(source.summary))
 
 
-def rolling_account_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_account_sentiment(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each account's daily comment sentiment, smoothed over seven calendar days."""
-    live = LiveDashboard(spark, data_dir)
-    return accounts.rolling_sentiment(live.shown_posts, live.rated_comments)
+    source = DashboardSource(spark, data_dir, warehouse)
+    return accounts.rolling_sentiment(source.shown_posts, source.rated_comments)
 
 
-def negative_sentiment_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def negative_sentiment_spikes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The days on which an account drew far more negative comments than usual, and the post behind them."""
-    live = LiveDashboard(spark, data_dir)
-    return accounts.negative_spikes(live.shown_posts, live.rated_comments)
+    source = DashboardSource(spark, data_dir, warehouse)
+    return accounts.negative_spikes(source.shown_posts, source.rated_comments)
 
 
-def hashtag_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def hashtag_performance(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The hashtags of captions by use, likes, engagement and the sentiment that they draw."""
-    live = LiveDashboard(spark, data_dir)
-    return content.by_hashtag(live.shown_posts, live.rated_comments)
+    source = DashboardSource(spark, data_dir, warehouse)
+    return content.by_hashtag(source.shown_posts, source.rated_comments)
 
 
-def posting_time_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def posting_time_performance(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """How posts perform by the weekday and hour of publishing."""
-    return content.by_posting_time(LiveDashboard(spark, data_dir).shown_posts)
+    return content.by_posting_time(DashboardSource(spark, data_dir, warehouse, details=True).shown_posts)
 
 
-def weekly_posting_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_posting_activity(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Posts, posting days and likes per calendar week, with the weeks in which nothing was posted."""
-    return content.by_calendar_week(LiveDashboard(spark, data_dir).shown_posts, DEFAULT_CALENDAR.days(spark))
+    source = DashboardSource(spark, data_dir, warehouse)
+    return content.by_calendar_week(source.shown_posts, source.calendar.days(spark))
 
 
-def comment_arrival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_arrival_curve(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """How soon after a post its comments are written, to decide how long posts are worth scraping again."""
-    live = LiveModels(spark, data_dir)
-    return content.comment_arrival(live.posts, live.comments)
+    source = ModelSource(spark, data_dir, warehouse, details=True)
+    return content.comment_arrival(source.posts, source.comments)
 
 
-def instagram_format_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def instagram_format_performance(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Instagram photos, videos and carousels, paid and unpaid, with subtotals."""
-    return content.by_instagram_format(LiveDashboard(spark, data_dir).shown_posts)
+    source = DashboardSource(spark, data_dir, warehouse, details=True, platform=INSTAGRAM)
+    return content.by_instagram_format(source.shown_posts)
 
 
-def sentiment_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_by_language(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """TikTok comment sentiment by the language of the comment and of its post."""
-    live = LiveModels(spark, data_dir)
-    return content.by_language(live.posts, live.rated_comments)
+    source = ModelSource(spark, data_dir, warehouse, details=True, platform=TIKTOK)
+    return content.by_language(source.posts, source.rated_comments)
 
 
-def rising_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def rising_words(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """For each week, the ten words whose use grew most over the week before."""
-    return content.words_on_the_rise(LiveDashboard(spark, data_dir).shown_words)
+    return content.words_on_the_rise(DashboardSource(spark, data_dir, warehouse).shown_words)
 
 
 def post_counter_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,90 +82,90 @@ def post_counter_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.counter_growth(read_input(spark, data_dir, "raw_social_events"), staged)
 
 
-def follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def follower_growth(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each author's followers at every month's end and their change."""
-    return growth.monthly_followers(growth.follower_readings(read_input(spark, data_dir, "raw_social_events")))
+    return growth.monthly_followers(growth.follower_readings(ModelSource(spark, data_dir, warehouse).events))
 
 
-def engagement_at_post_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_at_post_time(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each post rated against the followers that its author had when it was published."""
-    live = LiveModels(spark, data_dir)
-    return growth.engagement_when_published(live.posts, growth.follower_readings(live.events))
+    source = ModelSource(spark, data_dir, warehouse, details=True)
+    return growth.engagement_when_published(source.posts, growth.follower_readings(source.events))
 
 
-def user_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_name_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The handles of every user as periods of validity, to follow renamed accounts."""
-    return growth.name_history(read_input(spark, data_dir, "raw_social_events"))
+    return growth.name_history(ModelSource(spark, data_dir, warehouse).events)
 
 
-def top_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_commenters(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The ten most active commenters of each account and how they feel about it."""
-    live = LiveDashboard(spark, data_dir)
-    return audience.most_active(audience.audience_comments(live.shown_posts, live.rated_comments), live.users)
+    source = DashboardSource(spark, data_dir, warehouse)
+    return audience.most_active(audience.audience_comments(source.shown_posts, source.rated_comments), source.users)
 
 
-def commenter_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def commenter_retention(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Monthly cohorts of each account's commenters and how many of them come back."""
-    live = LiveDashboard(spark, data_dir)
-    return audience.retention(audience.audience_comments(live.shown_posts, live.comments))
+    source = DashboardSource(spark, data_dir, warehouse)
+    return audience.retention(audience.audience_comments(source.shown_posts, source.comments))
 
 
-def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_overlap(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The pairs of accounts that share at least three commenters, and how alike their audiences are."""
-    live = LiveDashboard(spark, data_dir)
-    return audience.overlap(audience.audience_comments(live.shown_posts, live.comments))
+    source = DashboardSource(spark, data_dir, warehouse)
+    return audience.overlap(audience.audience_comments(source.shown_posts, source.comments))
 
 
-def mentioned_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def mentioned_users(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Who is mentioned in comments, by how many people and in what mood."""
-    live = LiveModels(spark, data_dir)
-    return audience.mentions(live.rated_comments, live.users)
+    source = ModelSource(spark, data_dir, warehouse)
+    return audience.mentions(source.rated_comments, source.users)
 
 
-def comment_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_thread_roots(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The thread root and depth of every comment on both platforms."""
-    return conversations.threads(LiveModels(spark, data_dir).comments)
+    return conversations.threads(ModelSource(spark, data_dir, warehouse, details=True).comments)
 
 
-def thread_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def thread_sentiment(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Size, depth, participants and mood of each discussion thread, to find heated ones."""
-    return conversations.thread_summaries(LiveModels(spark, data_dir).rated_comments)
+    return conversations.thread_summaries(ModelSource(spark, data_dir, warehouse, details=True).rated_comments)
 
 
-def owner_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def owner_response_times(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """How often and how fast each account answers positive, neutral and negative comments."""
-    live = LiveDashboard(spark, data_dir)
-    return conversations.response_times(live.shown_posts, live.rated_comments)
+    source = DashboardSource(spark, data_dir, warehouse, details=True)
+    return conversations.response_times(source.shown_posts, source.rated_comments)
 
 
-def user_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_influence_rank(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Users ranked by the attention that they draw, with attention from influential users weighing more."""
-    live = LiveModels(spark, data_dir)
-    return conversations.influence(live.posts, live.comments)
+    source = ModelSource(spark, data_dir, warehouse, details=True)
+    return conversations.influence(source.posts, source.comments)
 
 
-def reply_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def reply_communities(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Circles of commenters who talk with each other, directly or through others."""
-    return conversations.communities(LiveModels(spark, data_dir).comments)
+    return conversations.communities(ModelSource(spark, data_dir, warehouse, details=True).comments)
 
 
-def approx_unique_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_unique_commenters(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """An estimate of the different people who comment on each account, per month and over all time."""
-    live = LiveDashboard(spark, data_dir)
-    return estimates.unique_commenters(live.shown_posts, live.comments)
+    source = DashboardSource(spark, data_dir, warehouse)
+    return estimates.unique_commenters(source.shown_posts, source.comments)
 
 
-def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rolling_reach(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """For every day, an estimate of the commenters of the last thirty days, from stored daily sketches."""
-    sketches = estimates.daily_commenter_sketches(LiveModels(spark, data_dir).comments)
+    sketches = estimates.daily_commenter_sketches(ModelSource(spark, data_dir, warehouse).comments)
     return estimates.rolling_reach(Warehouse.in_scratch(spark).table(estimates.DAILY_REACH).replace(sketches))
 
 
-def approx_engagement_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_engagement_percentiles(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Monthly benchmarks of likes, views, comments and engagement per platform."""
-    return estimates.metric_percentiles(LiveDashboard(spark, data_dir).shown_posts)
+    return estimates.metric_percentiles(DashboardSource(spark, data_dir, warehouse).shown_posts)
 
 
-def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_words(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The frequent words of each sentiment, for vocabularies too large to count in full."""
-    return estimates.frequent_words(LiveDashboard(spark, data_dir).shown_words)
+    return estimates.frequent_words(DashboardSource(spark, data_dir, warehouse).shown_words)

@@ -24,6 +24,11 @@ def named_queries() -> dict[str, Query]:
     }
 
 
+def reads_warehouse(query: Query) -> bool:
+    """Whether the query can take its posts, comments and users from a `warehouse`."""
+    return "warehouse" in inspect.signature(query).parameters
+
+
 def sql_definitions() -> dict[str, str]:
     """Each `<package>/sql/<name>.sql` as one DuckDB statement over the input tables.
 

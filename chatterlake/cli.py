@@ -8,12 +8,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatterlake.catalog import named_queries
-from chatterlake.ingestion.bronze import EVENTS, open_warehouse, read_bronze, with_text_payload
+from chatterlake.catalog import named_queries, reads_warehouse
+from chatterlake.ingestion.bronze import EVENTS, open_warehouse, read_bronze
 from chatterlake.ingestion.staged import merge_staged
 from chatterlake.learning.sentiment import learned_scorer, train_and_score
 from chatterlake.models.comments import COMMENT_FACTS
-from chatterlake.models.dates import Calendar
+from chatterlake.models.dates import Calendar, stored_calendar
 from chatterlake.models.posts import POST_FACTS
 from chatterlake.models.users import USERS
 from chatterlake.plans.dashboard import dataset_sizes, refresh_dashboard
@@ -41,7 +41,6 @@ class Jobs:
     def __init__(self, spark: SparkSession, options: argparse.Namespace):
         self._spark = spark
         self._options = options
-        self._calendar = Calendar(*options.calendar)
         if options.command in STARTING_COMMANDS:
             self._warehouse = open_warehouse(spark, options.input, options.warehouse, options.environment)
         else:
@@ -49,7 +48,7 @@ class Jobs:
 
     def ingest(self) -> None:
         """Load the scrape batches into bronze, then build silver and gold."""
-        built = ingest(self._warehouse, self._read("scrape_batches"), self._scorer(), self._calendar)
+        built = ingest(self._warehouse, self._read("scrape_batches"), self._scorer(), self._calendar())
         _show(inventory(self._warehouse, built))
 
     def merge(self) -> None:
@@ -58,7 +57,7 @@ class Jobs:
 
     def refresh(self) -> None:
         """Build silver and gold from bronze."""
-        _show(inventory(self._warehouse, build_models(self._warehouse, self._scorer(), self._calendar)))
+        _show(inventory(self._warehouse, build_models(self._warehouse, self._scorer(), self._calendar())))
 
     def backlog(self) -> None:
         """Show how many comments await scoring, and how many of them came too late for a refresh."""
@@ -77,18 +76,17 @@ class Jobs:
 
     def check(self) -> None:
         """Test bronze, the links between the gold tables and the values in the payloads."""
-        events = with_text_payload(read_bronze(self._warehouse))
+        events = read_bronze(self._warehouse)
         _show(source_tests({EVENTS.name: events}))
         posts, comments, users = (self._warehouse.table(spec).read() for spec in (POST_FACTS, COMMENT_FACTS, USERS))
-        _show(relationship_tests(posts, comments, users, self._calendar))
+        _show(relationship_tests(posts, comments, users, stored_calendar(self._warehouse)))
         _show(check_casts(self._warehouse, events, self._options.strict).groupBy("model_name", "column_name").count())
 
     def dashboard(self) -> None:
         """Store the dashboard's datasets for every saved filter."""
         location = self._options.filters or input_location(self._options.input, "dashboard_filters")
         filters = self._spark.read.schema(SCHEMAS["dashboard_filters"]).parquet(location)
-        stop_words = self._read("stop_words")
-        datasets = refresh_dashboard(self._warehouse, filters, stop_words, self._options.output, self._calendar)
+        datasets = refresh_dashboard(self._warehouse, filters, self._read("stop_words"), self._options.output)
         _show(dataset_sizes(datasets, filters).groupBy("filter_id").pivot("dataset").sum("row_count").sort("filter_id"))
 
     def train(self) -> None:
@@ -126,6 +124,9 @@ class Jobs:
     def _read(self, name: str) -> DataFrame:
         return read_input(self._spark, self._options.input, name)
 
+    def _calendar(self) -> Calendar:
+        return Calendar(*self._options.calendar)
+
     def _scorer(self) -> Scorer:
         if self._options.model:
             return learned_scorer(self._options.model)
@@ -143,15 +144,17 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--input", required=True, help="folder with the input tables")
             command.add_argument("--warehouse", required=True, help="folder of the stored tables")
             command.add_argument("--environment", default="dev", help="prod, or a suffix for the namespaces")
-            command.add_argument("--model", help="a stored sentiment model to score with, in place of the lexicon")
-            command.add_argument(
-                "--calendar",
-                nargs=2,
-                type=date.fromisoformat,
-                default=(),
-                metavar=("FROM", "UNTIL"),
-                help=f"the days that reports cover, if not from {Calendar.start} until before {Calendar.end}",
-            )
+    for name in ("ingest", "refresh", "backfill", "stream"):
+        jobs[name].add_argument("--model", help="a stored sentiment model to score with, in place of the lexicon")
+    for name in ("ingest", "refresh"):
+        jobs[name].add_argument(
+            "--calendar",
+            nargs=2,
+            type=date.fromisoformat,
+            default=(),
+            metavar=("FROM", "UNTIL"),
+            help=f"the days that reports cover, if not from {Calendar.start} until before {Calendar.end}",
+        )
     jobs["check"].add_argument("--strict", action="store_true", help="fail on any unconvertible payload value")
     jobs["dashboard"].add_argument("--output", required=True, help="folder for the datasets")
     jobs["dashboard"].add_argument("--filters", help="saved filters, if not those in the input folder")
@@ -161,9 +164,11 @@ def build_parser() -> argparse.ArgumentParser:
     jobs["stream"].add_argument("--every", help="an interval such as '5 minutes'; without it, catch up and stop")
     jobs["stream"].add_argument("--max-bytes", type=int, help="the most bytes of files to take at a time")
 
-    query = commands.add_parser("query", help="Run one named query on the input tables.")
+    query = commands.add_parser("query", help="Run one named query.")
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--input", required=True, help="folder with the input tables")
+    query.add_argument("--warehouse", help="read the stored tables here in place of the raw events")
+    query.add_argument("--environment", default="dev", help="the environment of that warehouse")
     query.add_argument("--output", help="a new folder for the result as Parquet; without it, show the first rows")
     commands.add_parser("list", help="List the named queries.")
     return parser
@@ -189,7 +194,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = named_queries()[options.name](spark, options.input)
+    query = named_queries()[options.name]
+    if not options.warehouse:
+        result = query(spark, options.input)
+    elif reads_warehouse(query):
+        result = query(spark, options.input, Warehouse(spark, options.warehouse, options.environment))
+    else:
+        sys.exit(f"chatterlake query: {options.name} works on the input tables only")
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -1,23 +1,24 @@
-"""Compute one dashboard dataset from the input tables in a folder."""
+"""Compute one dashboard dataset from the input tables in a folder, or from the gold tables of a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlake.dashboard import performance, sentiment, words
 from chatterlake.dashboard.filters import options, select_posts
-from chatterlake.dashboard.live import LiveDashboard
 from chatterlake.dashboard.posts import POST_COLUMNS, on_posts
+from chatterlake.dashboard.source import DashboardSource
+from chatterlake.sources.warehouse import Warehouse
 from chatterlake.vocabulary import SENTIMENT_STRENGTHS
 
 
-def dashboard_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_posts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each post within the calendar, with its author's name and followers and its engagement rate."""
-    return LiveDashboard(spark, data_dir).rated_posts.select(*POST_COLUMNS)
+    return DashboardSource(spark, data_dir, warehouse).rated_posts.select(*POST_COLUMNS)
 
 
-def dashboard_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_comments(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The scored comments on the shown posts."""
-    return LiveDashboard(spark, data_dir).shown_comments.select(
+    return DashboardSource(spark, data_dir, warehouse).shown_comments.select(
         "comment_key",
         "post_key",
         "platform",
@@ -31,83 +32,83 @@ def dashboard_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_summary(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The daily sentiment summary of the shown posts, in the columns that the dashboard reads."""
     strengths = [f"{strength}_sentiment_count" for strength in SENTIMENT_STRENGTHS]
-    summary = LiveDashboard(spark, data_dir).shown_summary
+    summary = DashboardSource(spark, data_dir, warehouse).shown_summary
     return summary.drop("pending_score_count", *strengths, "total_comment_likes", "total_replies")
 
 
-def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_options(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The choices of the filter bar: platforms, accounts and date presets with their bounds."""
-    return options(LiveDashboard(spark, data_dir).rated_posts)
+    return options(DashboardSource(spark, data_dir, warehouse).rated_posts)
 
 
-def filtered_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def filtered_posts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The posts that each saved filter selects."""
-    live = LiveDashboard(spark, data_dir)
-    selected = select_posts(live.rated_posts, live.read("dashboard_filters"))
+    source = DashboardSource(spark, data_dir, warehouse)
+    selected = select_posts(source.rated_posts, source.read("dashboard_filters"))
     return selected.select("filter_id", "post_key", "platform", "username", "date_day", "engagement_rate")
 
 
-def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_cards(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Total views, likes and comments and the blended engagement rate for each saved filter."""
-    live = LiveDashboard(spark, data_dir)
-    return performance.key_figures(select_posts(live.rated_posts, live.read("dashboard_filters")), ["filter_id"])
+    source = DashboardSource(spark, data_dir, warehouse)
+    return performance.key_figures(select_posts(source.rated_posts, source.read("dashboard_filters")), ["filter_id"])
 
 
-def metric_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_trend(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Likes, views, comments and engagement per day and platform, with each day's top post."""
-    return performance.trend(LiveDashboard(spark, data_dir).shown_posts)
+    return performance.trend(DashboardSource(spark, data_dir, warehouse).shown_posts)
 
 
-def platform_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def platform_split(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each metric split between the platforms, with its overall value."""
-    return performance.split_by_platform(LiveDashboard(spark, data_dir).shown_posts)
+    return performance.split_by_platform(DashboardSource(spark, data_dir, warehouse).shown_posts)
 
 
-def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def scatter_points(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """One point per post for the chart of likes against engagement rate."""
-    return performance.scatter(LiveDashboard(spark, data_dir).shown_posts)
+    return performance.scatter(DashboardSource(spark, data_dir, warehouse).shown_posts)
 
 
-def top_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_posts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The ten best posts by likes, by comments and by views, with their prevailing comment sentiment."""
-    live = LiveDashboard(spark, data_dir)
-    return performance.ranked_posts(live.shown_posts, sentiment.post_sentiment(live.summary))
+    source = DashboardSource(spark, data_dir, warehouse)
+    return performance.ranked_posts(source.shown_posts, sentiment.post_sentiment(source.summary))
 
 
-def sentiment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_totals(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The number and share of positive, neutral and negative comments on the shown posts."""
-    return sentiment.label_totals(LiveDashboard(spark, data_dir).shown_summary)
+    return sentiment.label_totals(DashboardSource(spark, data_dir, warehouse).shown_summary)
 
 
-def sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_trend(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Positive, neutral and negative comments on the shown posts per day of writing."""
-    return sentiment.daily_labels(LiveDashboard(spark, data_dir).shown_summary)
+    return sentiment.daily_labels(DashboardSource(spark, data_dir, warehouse).shown_summary)
 
 
-def platform_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def platform_sentiment(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The mean comment sentiment of each platform and its band."""
-    live = LiveDashboard(spark, data_dir)
-    return sentiment.platform_mood(live.shown_posts, live.rated_comments)
+    source = DashboardSource(spark, data_dir, warehouse)
+    return sentiment.platform_mood(source.shown_posts, source.rated_comments)
 
 
-def post_sentiment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_sentiment_totals(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The sentiment summary rolled up to each shown post, with its most frequent daily verdict."""
-    live = LiveDashboard(spark, data_dir)
-    return on_posts(sentiment.post_sentiment(live.summary), live.shown_posts)
+    source = DashboardSource(spark, data_dir, warehouse)
+    return on_posts(sentiment.post_sentiment(source.summary), source.shown_posts)
 
 
-def top_sentiment_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_sentiment_posts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The posts with the most positive, the most neutral and the most negative comments."""
-    live = LiveDashboard(spark, data_dir)
-    return sentiment.label_leaders(live.shown_posts, sentiment.post_sentiment(live.summary))
+    source = DashboardSource(spark, data_dir, warehouse)
+    return sentiment.label_leaders(source.shown_posts, sentiment.post_sentiment(source.summary))
 
 
-def clean_comment_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_comment_text(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each shown comment reduced to its meaningful words."""
-    return LiveDashboard(spark, data_dir).shown_words.select(
+    return DashboardSource(spark, data_dir, warehouse).shown_words.select(
         "comment_key",
         "sentiment_label",
         F.array_join("words", " ").alias("clean_text"),
@@ -115,11 +116,11 @@ def clean_comment_text(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_frequency(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """How often each cleaned word occurs in the shown comments, overall and by sentiment."""
-    return words.word_counts(LiveDashboard(spark, data_dir).shown_words)
+    return words.word_counts(DashboardSource(spark, data_dir, warehouse).shown_words)
 
 
-def word_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_cloud(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The hundred most frequent words of all comments and of each sentiment."""
-    return words.cloud(word_frequency(spark, data_dir))
+    return words.cloud(word_frequency(spark, data_dir, warehouse))

@@ -1,4 +1,4 @@
-"""What the dashboard shows, computed on demand from the input tables."""
+"""What the dashboard shows before any filter is applied."""
 
 from functools import cached_property
 
@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame
 
 from chatterlake.dashboard.posts import on_posts, rated_posts, scored, shown_posts
 from chatterlake.dashboard.words import with_clean_words
-from chatterlake.models.live import LiveModels
+from chatterlake.models.source import ModelSource
 
 
-class LiveDashboard(LiveModels):
-    """Adds the unfiltered dashboard's posts, comments, summary and words to the live models."""
+class DashboardSource(ModelSource):
+    """Adds the dashboard's posts, comments, summary and words to the models."""
 
     @cached_property
     def rated_posts(self) -> DataFrame:
-        return rated_posts(self.posts, self.users)
+        return rated_posts(self.posts, self.users, self.calendar)
 
     @cached_property
     def shown_posts(self) -> DataFrame:
-        return shown_posts(self.posts, self.users)
+        return shown_posts(self.posts, self.users, self.calendar)
 
     @cached_property
     def shown_comments(self) -> DataFrame:

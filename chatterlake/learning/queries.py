@@ -1,40 +1,41 @@
-"""Train one model on the input tables in a folder and return what it finds."""
+"""Train one model on the input tables in a folder, or on those of a warehouse, and return what it finds."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatterlake.dashboard.live import LiveDashboard
+from chatterlake.dashboard.source import DashboardSource
 from chatterlake.learning.likes import forecast_likes
 from chatterlake.learning.segments import commenter_profiles, segment
 from chatterlake.learning.sentiment import train_and_score
 from chatterlake.learning.topics import fit_topics, topic_report
-from chatterlake.models.live import LiveModels
+from chatterlake.models.source import ModelSource
 from chatterlake.sources.scratch import materialize, scratch_folder
+from chatterlake.sources.warehouse import Warehouse
 
 FORECAST_FROM = date(2025, 1, 1)
 
 
-def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_sentiment_model(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every non-blank comment, scored by a model that was learned from human verdicts."""
-    live = LiveModels(spark, data_dir)
-    scores, _ = train_and_score(live.comments, live.read("comment_labels"), scratch_folder(spark))
+    source = ModelSource(spark, data_dir, warehouse)
+    scores, _ = train_and_score(source.comments, source.read("comment_labels"), scratch_folder(spark))
     return scores
 
 
-def predict_post_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_post_likes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The likes that each post from `FORECAST_FROM` on could expect, learned from the posts before."""
-    forecast, _ = forecast_likes(LiveDashboard(spark, data_dir).rated_posts, FORECAST_FROM)
+    forecast, _ = forecast_likes(DashboardSource(spark, data_dir, warehouse, details=True).rated_posts, FORECAST_FROM)
     return forecast
 
 
-def commenter_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def commenter_segments(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each commenter's activity, popularity and mood, and which of five segments they fall into."""
-    return segment(commenter_profiles(LiveModels(spark, data_dir).rated_comments))
+    return segment(commenter_profiles(ModelSource(spark, data_dir, warehouse).rated_comments))
 
 
-def comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_topics(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The topics of the shown comments, each with its top words, volume and sentiment."""
-    shown = LiveDashboard(spark, data_dir).shown_words
+    shown = DashboardSource(spark, data_dir, warehouse).shown_words
     worded = materialize(shown.select("post_key", "words", "sentiment_score", "sentiment_label"))
     return topic_report(worded, fit_topics(worded))

@@ -78,7 +78,11 @@ def as_versions(stored: DataFrame) -> DataFrame:
     return stored.withColumn("event_id", F.lit(chr(sys.maxunicode)))
 
 
-def comment_facts(events: DataFrame, scores: DataFrame) -> DataFrame:
-    """All current comments, with their sentiment from the score table where it has one."""
+def with_stored_sentiment(comments: DataFrame, scores: DataFrame) -> DataFrame:
+    """All `comments`, with their sentiment from the score table where it has one."""
     sentiment = scores.select("comment_key", *SENTIMENT_COLUMNS, F.col("scored_at").alias("sentiment_scored_at"))
-    return shuffle_join(current_comments(events), sentiment, "comment_key", "left").select(*COMMENT_FACT_COLUMNS)
+    return shuffle_join(comments, sentiment, "comment_key", "left")
+
+
+def comment_facts(events: DataFrame, scores: DataFrame) -> DataFrame:
+    return with_stored_sentiment(current_comments(events), scores).select(*COMMENT_FACT_COLUMNS)

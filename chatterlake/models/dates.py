@@ -1,12 +1,12 @@
 """The date dimension."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlake.sources.warehouse import GOLD, TableSpec
+from chatterlake.sources.warehouse import GOLD, TableSpec, Warehouse
 
 DATES = TableSpec(GOLD, "dim_date", key=("date_day",))
 
@@ -18,13 +18,17 @@ class Calendar:
     start: date = date(2024, 1, 1)
     end: date = date(2030, 12, 31)
 
+    def __post_init__(self) -> None:
+        if self.end <= self.start:
+            raise ValueError(f"A calendar from {self.start} until {self.end} has no days.")
+
     def contains(self, day: Column) -> Column:
         """Whether the dimension has this day. As it has no gaps, a range check stands in for a join."""
         return day.isNotNull() & (day >= self.start) & (day < self.end)
 
     def days(self, spark: SparkSession) -> DataFrame:
         """One row per day. Plain weeks start on Sunday, ISO weeks on Monday."""
-        offsets = spark.range(0, max((self.end - self.start).days, 0), numPartitions=1)
+        offsets = spark.range(0, (self.end - self.start).days, numPartitions=1)
         day = F.col("date_day")
         sunday, monday = F.date_sub(day, F.dayofweek(day) - 1), F.trunc(day, "week")
         quarter_start, year_start = F.trunc(day, "quarter"), F.trunc(day, "year")
@@ -60,3 +64,9 @@ class Calendar:
 
 
 DEFAULT_CALENDAR = Calendar()
+
+
+def stored_calendar(warehouse: Warehouse) -> Calendar:
+    """The calendar that the warehouse's date dimension was built for."""
+    first, last = warehouse.table(DATES).read().agg(F.min("date_day"), F.max("date_day")).first()
+    return Calendar(first, last + timedelta(days=1))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatterlake.models import staging
 from chatterlake.models.comments import COMMENT_FACTS, comment_facts
-from chatterlake.models.live import LiveModels
 from chatterlake.models.posts import POST_FACTS, post_facts
+from chatterlake.models.source import ModelSource
 from chatterlake.models.summary import SUMMARY
 from chatterlake.models.users import USERS, user_dimension
 from chatterlake.scoring.incremental import update_scores
@@ -52,7 +52,7 @@ def fct_social_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_comment_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comment volume, sentiment and engagement per post and day."""
-    return Warehouse.in_scratch(spark).table(SUMMARY).replace(LiveModels(spark, data_dir).summary)
+    return Warehouse.in_scratch(spark).table(SUMMARY).replace(ModelSource(spark, data_dir).summary)
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:

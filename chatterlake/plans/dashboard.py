@@ -10,7 +10,7 @@ from chatterlake.dashboard import performance, sentiment, words
 from chatterlake.dashboard.filters import select_posts
 from chatterlake.dashboard.posts import POST_COLUMNS, on_posts, rated_posts, scored
 from chatterlake.models.comments import COMMENT_FACTS
-from chatterlake.models.dates import DEFAULT_CALENDAR, Calendar
+from chatterlake.models.dates import stored_calendar
 from chatterlake.models.posts import POST_FACTS
 from chatterlake.models.summary import SUMMARY
 from chatterlake.models.users import USERS
@@ -23,7 +23,7 @@ _BY = ("filter_id",)
 
 
 def refresh_dashboard(
-    warehouse: Warehouse, filters: DataFrame, stop_words: DataFrame, output: str, calendar: Calendar = DEFAULT_CALENDAR
+    warehouse: Warehouse, filters: DataFrame, stop_words: DataFrame, output: str
 ) -> dict[str, DataFrame]:
     """Compute the datasets from the gold tables and replace `<output>/<dataset>`, partitioned by `filter_id`.
 
@@ -32,7 +32,8 @@ def refresh_dashboard(
     posts, users, comments, summary = (
         warehouse.table(spec).read() for spec in (POST_FACTS, USERS, COMMENT_FACTS, SUMMARY)
     )
-    selected = materialize(select_posts(rated_posts(posts, users, calendar).select(*POST_COLUMNS), filters))
+    rated = rated_posts(posts, users, stored_calendar(warehouse)).select(*POST_COLUMNS)
+    selected = materialize(select_posts(rated, filters))
     per_post = sentiment.post_sentiment(summary)
     selected_summary = on_posts(summary, selected, _BY)
     selected_words = on_posts(words.with_clean_words(scored(comments), stop_words), selected, _BY)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from chatterlake.functions.columns import evaluate_once
 from chatterlake.functions.payloads import json_type
 from chatterlake.models.staging import STAGING_MODELS, TEXT, payload_texts
-from chatterlake.operators.ranking import first_per_key
 from chatterlake.sources.inputs import ENVELOPE
 from chatterlake.sources.scratch import materialize
 from chatterlake.sources.warehouse import BRONZE, TableSpec, Warehouse
@@ -21,7 +20,7 @@ class CastViolationError(ValueError):
 
 
 def violating_events(events: DataFrame) -> DataFrame:
-    """Each distinct event whose JSON text has a present but unconvertible value, with its `bad_columns`."""
+    """Each distinct event with a present but unconvertible value, as an envelope row with its `bad_columns`."""
     conversions = {field.column: field.conversion for _, field in _TYPED_FIELDS}
     checks = ", ".join(
         f"IF({column} IS NOT NULL AND {conversion.format(column)} IS NULL, '{column}', NULL)"
@@ -30,7 +29,8 @@ def violating_events(events: DataFrame) -> DataFrame:
     checked = payload_texts(events, STAGING_MODELS, list(conversions)).select(
         *ENVELOPE, evaluate_once(F.expr(f"concat_ws(',', {checks})")).alias("bad_columns")
     )
-    return first_per_key(checked.where("bad_columns != ''"), UNCONVERTIBLE_EVENTS.key, ["platform"])
+    offenders = checked.where("bad_columns != ''").withColumn("raw_payload", F.col("raw_payload").cast("string"))
+    return offenders.dropDuplicates(list(UNCONVERTIBLE_EVENTS.key))
 
 
 def check_casts(warehouse: Warehouse, events: DataFrame, strict: bool = False) -> DataFrame:

@@ -29,7 +29,8 @@ def path_profile(events: DataFrame) -> DataFrame:
 
     totals = shapes.groupBy(*_FEED).agg(F.sum("payload_count").alias("payloads"))
     # A name with a dot can spell the same path as a nested field; the payload still counts once.
-    paths = fields.drop("value").distinct().groupBy(*_FEED, "json_path", "json_type").agg(
+    distinct_fields = fields.drop("value").distinct()
+    paths = distinct_fields.groupBy(*_FEED, "json_path", "json_type").agg(
         F.sum("payload_count").alias("payload_count"),
         F.min("first_seen_at").alias("first_seen_at"),
         F.max("last_seen_at").alias("last_seen_at"),

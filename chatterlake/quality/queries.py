@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatterlake.models.live import LiveModels
+from chatterlake.models.source import ModelSource
 from chatterlake.quality.casts import check_casts
 from chatterlake.quality.checks import coverage, relationship_tests, source_tests
 from chatterlake.quality.drift import path_profile
@@ -20,23 +20,23 @@ def bronze_source_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_tests({name: read_input(spark, data_dir, name) for name in ("raw_social_events", "staged_events")})
 
 
-def gold_relationship_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_relationship_tests(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """How many fact rows lack their post, parent, author or calendar day."""
-    live = LiveModels(spark, data_dir)
+    source = ModelSource(spark, data_dir, warehouse)
     links = (
-        live.posts.select("platform", "post_key", "author_user_key", "created_date_key"),
-        live.comments.select(
+        source.posts.select("platform", "post_key", "author_user_key", "created_date_key"),
+        source.comments.select(
             "platform", "comment_key", "post_key", "commenter_user_key", "native_comment_id", "parent_comment_id"
         ),
-        live.users.select("user_key", "username", "native_user_id"),
+        source.users.select("user_key", "username", "native_user_id"),
     )
-    return relationship_tests(*run_together(spark, *[partial(materialize, rows) for rows in links]))
+    return relationship_tests(*run_together(spark, *[partial(materialize, rows) for rows in links]), source.calendar)
 
 
-def comment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_coverage(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The comments collected for each post against the number that the platform reports."""
-    live = LiveModels(spark, data_dir)
-    return coverage(live.posts, live.comments)
+    source = ModelSource(spark, data_dir, warehouse)
+    return coverage(source.posts, source.comments)
 
 
 def payload_cast_violations(spark: SparkSession, data_dir: str) -> DataFrame:

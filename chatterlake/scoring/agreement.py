@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from chatterlake.functions.columns import percent
 from chatterlake.functions.keys import surrogate_key
-from chatterlake.functions.text import all_words, has_text
+from chatterlake.functions.text import all_words
 from chatterlake.operators.joins import shuffle_join
 from chatterlake.operators.ranking import first_per_key
-from chatterlake.scoring.scores import Scorer, with_labels
 from chatterlake.sources.scratch import materialize_measuring
 from chatterlake.vocabulary import SENTIMENT_LABELS
 
@@ -31,11 +30,15 @@ def majority_labels(verdicts: DataFrame) -> DataFrame:
     return votes.select("comment_key", F.coalesce(*leads).alias("reviewed_label")).dropna()
 
 
-def confusion_matrix(comments: DataFrame, verdicts: DataFrame, scorer: Scorer) -> DataFrame:
-    """Per platform, how `scorer` labels the comments of each human label. Only judged comments are scored."""
-    judged = shuffle_join(comments, majority_labels(verdicts), "comment_key")
+def judged_comments(comments: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The comments that have a majority label, with it as `reviewed_label`."""
+    return shuffle_join(comments, majority_labels(verdicts), "comment_key")
+
+
+def confusion_matrix(judged: DataFrame) -> DataFrame:
+    """Per platform, how the scorer labelled the judged comments of each human label, with shares both ways."""
     cells = (
-        with_labels(scorer(judged.where(has_text("comment_text"))))
+        judged.where(F.col("sentiment_label").isNotNull())
         .groupBy("platform", "reviewed_label", "sentiment_label")
         .agg(F.count("*").alias("comment_count"))
     )
@@ -48,23 +51,22 @@ def confusion_matrix(comments: DataFrame, verdicts: DataFrame, scorer: Scorer) -
     )
 
 
-def missing_terms(comments: DataFrame, verdicts: DataFrame, lexicon: DataFrame, min_z: float = 3.5) -> DataFrame:
+def missing_terms(judged: DataFrame, lexicon: DataFrame, min_z: float = 3.5) -> DataFrame:
     """Words that the lexicon lacks although people judge the comments that use them unusually well or badly.
 
     A verdict counts as 1, 0 or -1. `z_score` is by how many standard errors the mean verdict of a word's comments
     differs from that of all judged comments.
     """
     verdict = F.when(F.col("reviewed_label") == "positive", 1).when(F.col("reviewed_label") == "negative", -1)
-    judged, overall = materialize_measuring(
-        shuffle_join(comments, majority_labels(verdicts), "comment_key").select(
-            F.array_distinct(all_words("comment_text")).alias("words"), verdict.otherwise(0).alias("verdict")
-        ),
+    words = F.array_distinct(all_words("comment_text"))
+    worded, overall = materialize_measuring(
+        judged.select(words.alias("words"), verdict.otherwise(0).alias("verdict")),
         F.avg("verdict").alias("mean"),
         F.stddev_pop("verdict").alias("spread"),
     )
     distance = (F.col("mean_verdict") - F.lit(overall["mean"])) * F.sqrt("comment_count")
     terms = (
-        judged.select(F.explode("words").alias("term"), "verdict")
+        worded.select(F.explode("words").alias("term"), "verdict")
         .groupBy("term")
         .agg(F.count("*").alias("comment_count"), F.avg("verdict").alias("mean_verdict"))
         .withColumn("z_score", F.try_divide(distance, F.lit(overall["spread"])))

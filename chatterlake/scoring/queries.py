@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from chatterlake.functions.times import timestamp_literal, utc_now
 from chatterlake.ingestion.staged import new_events
-from chatterlake.models.live import LiveModels
-from chatterlake.scoring.agreement import confusion_matrix, missing_terms
+from chatterlake.models.source import ModelSource
+from chatterlake.scoring.agreement import confusion_matrix, judged_comments, missing_terms
 from chatterlake.scoring.external import MODEL_ANSWERS, emoji_model_loader, external_scorer
 from chatterlake.scoring.incremental import backfill_scores, backlog, due_scores, update_scores
 from chatterlake.scoring.lexicon import read_lexicon_scorer
@@ -77,16 +77,17 @@ def score_with_external_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The confusion matrix of the lexicon scorer against human verdicts, per platform."""
-    live = LiveModels(spark, data_dir)
-    return confusion_matrix(live.comments, live.read("comment_labels"), read_lexicon_scorer(spark, data_dir))
+def scorer_agreement(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The confusion matrix of the scorer against human verdicts, per platform."""
+    source = ModelSource(spark, data_dir, warehouse)
+    return confusion_matrix(source.with_sentiment(judged_comments(source.comments, source.read("comment_labels"))))
 
 
-def lexicon_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def lexicon_gaps(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Words that carry feeling, going by human verdicts, but are missing from the lexicon."""
-    live = LiveModels(spark, data_dir)
-    return missing_terms(live.comments, live.read("comment_labels"), live.read("sentiment_lexicon"))
+    source = ModelSource(spark, data_dir, warehouse)
+    judged = judged_comments(source.comments, source.read("comment_labels"))
+    return missing_terms(judged, source.read("sentiment_lexicon"))
 
 
 def _three_runs(spark: SparkSession, data_dir: str) -> list[DataFrame]:

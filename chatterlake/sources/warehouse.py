@@ -66,20 +66,12 @@ class Warehouse:
 
         The entry is an external table, or a view while upserts lie beside the snapshot.
         """
-        table, name = self.table(spec), self.catalog_name(spec)
-        rows, folder = table.read(), _quoted(table.snapshot_folder())
-        kind = self._entry_kind(name)
+        table = self.table(spec)
+        rows = table.read()
         if table.has_changes():
             self.define_view(spec, table.query())
-        elif kind == "TABLE" and not spec.partition_by and self.spark.table(name).dtypes == rows.dtypes:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {folder}")
         else:
-            if kind:
-                self.spark.sql(f"DROP {kind} {name}")
-            layout = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
-            self.spark.sql(f"CREATE TABLE {name} ({rows.schema.toDDL()}) USING parquet {layout} LOCATION {folder}")
-            if spec.partition_by:
-                self.spark.catalog.recoverPartitions(name)
+            self._define_table(spec, rows, table.snapshot_folder())
         return rows
 
     def define_view(self, spec: TableSpec, query: str) -> DataFrame:
@@ -89,15 +81,6 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
         return self.spark.table(name)
 
-    def _entry_kind(self, name: str) -> str | None:
-        """TABLE or VIEW for an entry that can be dropped without touching any file, None if there is none."""
-        if not self.spark.catalog.tableExists(name):
-            return None
-        kind = {"EXTERNAL": "TABLE", "VIEW": "VIEW"}.get(self.spark.catalog.getTable(name).tableType)
-        if kind is None:
-            raise RuntimeError(f"{name} is a managed table; replacing it would delete its files.")
-        return kind
-
     def expired_folders(self) -> list[str]:
         """The folders of all tables that newer snapshots have superseded."""
         return [
@@ -107,6 +90,32 @@ class Warehouse:
             for folder in Table(self.spark, self.folder(layer, name)).expired()
         ]
 
+    def _define_table(self, spec: TableSpec, rows: DataFrame, folder: str) -> None:
+        name, sql = self.catalog_name(spec), self.spark.sql
+        kind = self._entry_kind(name)
+        reusable = kind == "TABLE" and self.spark.table(name).dtypes == rows.dtypes
+        if reusable and spec.partition_by:
+            # Known partitions would not move along with the table.
+            reusable = ("Location", folder) in [row[:2] for row in sql(f"DESCRIBE EXTENDED {name}").collect()]
+        if reusable:
+            sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
+        else:
+            if kind:
+                sql(f"DROP {kind} {name}")
+            layout = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
+            sql(f"CREATE TABLE {name} ({rows.schema.toDDL()}) USING parquet {layout} LOCATION {_quoted(folder)}")
+        if spec.partition_by:
+            self.spark.catalog.recoverPartitions(name)
+
+    def _entry_kind(self, name: str) -> str | None:
+        """TABLE or VIEW for an entry that can be dropped without touching any file, None if there is none."""
+        if not self.spark.catalog.tableExists(name):
+            return None
+        kind = {"EXTERNAL": "TABLE", "VIEW": "VIEW"}.get(self.spark.catalog.getTable(name).tableType)
+        if kind is None:
+            raise RuntimeError(f"{name} is a managed table; replacing it would delete its files.")
+        return kind
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

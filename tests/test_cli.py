@@ -44,6 +44,7 @@ def test_a_warehouse_from_first_load_to_dashboard(spark, tmp_path, capsys):
     assert "comment_parent" in run("check", "--strict")
     run("dashboard", "--output", str(tmp_path / "out"))
     assert values(spark.read.parquet(str(tmp_path / "out/kpi_cards/000000001-snapshot")), "total_likes") == [(8,)]
+    assert "total_likes" in run("query", "account_scorecard")
     run("stream", "bursts")
     assert values(spark.read.parquet(str(tmp_path / "w/gold_cli/comment_bursts/*")), "comment_count") == [(2,)]
     assert "gold_cli/dim_users/000000001-snapshot" in run("expired")

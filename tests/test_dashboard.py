@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from chatterlake.dashboard.filters import select_posts
-from chatterlake.dashboard.live import LiveDashboard
 from chatterlake.dashboard.performance import key_figures
 from chatterlake.dashboard.sentiment import post_sentiment
+from chatterlake.dashboard.source import DashboardSource
 from chatterlake.dashboard.words import with_clean_words, word_counts
 from chatterlake.functions.sentiment import LABEL_COUNTS
 from tests.building import frame, table, values
@@ -57,6 +57,6 @@ def test_days_vote_on_a_posts_verdict_and_ties_go_by_alphabet(spark):
 
 
 def test_a_stop_list_too_long_to_inline_gives_the_same_words(spark, awkward_inputs):
-    live = LiveDashboard(spark, awkward_inputs)
-    worded = with_clean_words(live.shown_comments, live.read("stop_words"), max_inline=1)
+    source = DashboardSource(spark, awkward_inputs)
+    worded = with_clean_words(source.shown_comments, source.read("stop_words"), max_inline=1)
     assert_matches_sql(word_counts(worded), awkward_inputs, "word_frequency")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chatterlake.dashboard.live import LiveDashboard
+from chatterlake.dashboard.source import DashboardSource
 from chatterlake.learning import queries
 from chatterlake.learning.likes import forecast_likes
 from chatterlake.learning.segments import segment
@@ -20,8 +20,8 @@ from tests.comparing import run_sql
 
 @pytest.mark.parametrize(("inputs", "margin"), [("sample_inputs", 0.15), ("large_inputs", 0.38)])
 def test_the_sentiment_model_beats_the_commonest_label(spark, request, tmp_path, inputs, margin):
-    live = LiveDashboard(spark, request.getfixturevalue(inputs))
-    scores, accuracy = train_and_score(live.comments, live.read("comment_labels"), str(tmp_path / "model"))
+    source = DashboardSource(spark, request.getfixturevalue(inputs))
+    scores, accuracy = train_and_score(source.comments, source.read("comment_labels"), str(tmp_path / "model"))
     rows = scores.collect()
     held_out = [row for row in rows if row.data_split == "test"]
     assert accuracy == pytest.approx(np.mean([row.sentiment_label == row.reviewed_label for row in held_out]))
@@ -30,8 +30,8 @@ def test_the_sentiment_model_beats_the_commonest_label(spark, request, tmp_path,
 
 
 def test_without_verdicts_every_score_is_zero(spark, awkward_inputs, tmp_path):
-    live = LiveDashboard(spark, awkward_inputs)
-    scores, accuracy = train_and_score(live.comments, live.read("comment_labels").limit(0), str(tmp_path / "model"))
+    source = DashboardSource(spark, awkward_inputs)
+    scores, accuracy = train_and_score(source.comments, source.read("comment_labels").limit(0), str(tmp_path / "model"))
     assert (set(values(scores, "sentiment_score", "sentiment_label")), accuracy) == ({(0.0, "neutral")}, None)
 
 
@@ -53,7 +53,7 @@ def test_a_stored_model_scores_whichever_labels_it_saw(spark, tmp_path, examples
 
 @pytest.mark.parametrize("inputs", ["sample_inputs", "large_inputs"])
 def test_the_likes_forecast_beats_the_mean(spark, request, inputs):
-    posts = LiveDashboard(spark, request.getfixturevalue(inputs)).rated_posts
+    posts = DashboardSource(spark, request.getfixturevalue(inputs)).rated_posts
     forecast, errors = forecast_likes(posts, queries.FORECAST_FROM)
     actual, predicted = np.log1p(values(forecast, "like_count", "predicted_likes")).T
     assert errors.model == pytest.approx(np.sqrt(np.mean((actual - predicted) ** 2)))
@@ -61,7 +61,7 @@ def test_the_likes_forecast_beats_the_mean(spark, request, inputs):
 
 
 def test_the_forecast_does_not_see_the_counters_that_it_predicts(spark, awkward_inputs):
-    posts, later = LiveDashboard(spark, awkward_inputs).rated_posts, F.col("date_day") >= queries.FORECAST_FROM
+    posts, later = DashboardSource(spark, awkward_inputs).rated_posts, F.col("date_day") >= queries.FORECAST_FROM
     counters = ("like_count", "view_count", "comment_count", "share_count", "favorite_count", "engagement_rate")
     inflated = posts.withColumns({name: F.col(name) * F.when(later, 7).otherwise(1) for name in counters})
     plain, other = (
@@ -73,7 +73,7 @@ def test_the_forecast_does_not_see_the_counters_that_it_predicts(spark, awkward_
 
 
 def test_without_earlier_posts_the_forecast_is_zero(spark, awkward_inputs):
-    forecast, _ = forecast_likes(LiveDashboard(spark, awkward_inputs).rated_posts, date(2000, 1, 1))
+    forecast, _ = forecast_likes(DashboardSource(spark, awkward_inputs).rated_posts, date(2000, 1, 1))
     assert set(values(forecast, "predicted_likes")) == {(0.0,)}
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chatterlake.catalog import named_queries
 from chatterlake.ingestion.bronze import open_warehouse, read_bronze
-from chatterlake.models.live import LiveModels
+from chatterlake.models.source import ModelSource
 from chatterlake.operators.joins import broadcast_if_small, lookup
 from chatterlake.operators.merge import absent_from
 from chatterlake.operators.ranking import first_per_key
@@ -49,7 +49,7 @@ def test_only_a_side_that_measured_small_is_broadcast(spark):
 
 
 def test_the_summary_parses_once_and_shuffles_twice(spark, sample_inputs):
-    plan = final_plan(LiveModels(spark, sample_inputs).summary)
+    plan = final_plan(ModelSource(spark, sample_inputs).summary)
     assert [plan.count(step) for step in ("FileScan", "from_json(", "regexp_extract_all(", "Exchange ")] == [1, 1, 1, 2]
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 

@@ -4,31 +4,60 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from chatterlake.catalog import named_queries
+from chatterlake.catalog import named_queries, reads_warehouse
+from chatterlake.ingestion.bronze import open_warehouse, read_bronze
+from chatterlake.plans.refresh import store_models
+from chatterlake.scoring.lexicon import read_lexicon_scorer
 from tests.comparing import SQL, assert_matches_sql
 
 QUERIES = named_queries()
+DEFINED = [name for name in QUERIES if name in SQL]
 
 
-@pytest.fixture(scope="module", params=["sample_inputs", "awkward_inputs", "empty_inputs"])
-def comparisons(spark, request):
-    """The comparisons of all selected queries, running side by side because each leaves most cores idle."""
-    data_dir = request.getfixturevalue(request.param)
-    selected = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
+def compare_selected(spark, request, data_dir, *arguments):
+    """Start the comparisons of all selected tests of a fixture side by side, since each leaves most cores idle."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
 
     def compare(name: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, name)
+        assert_matches_sql(QUERIES[name](spark, data_dir, *arguments), data_dir, name)
 
     with ThreadPoolExecutor(5) as pool:
-        yield {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}
+        yield {name: pool.submit(compare, name) for name in dict.fromkeys(t.callspec.params["name"] for t in tests)}
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in SQL])
-def test_query_matches_its_sql(comparisons, name):
-    comparisons[name].result()
+@pytest.fixture(scope="module", params=["sample_inputs", "awkward_inputs", "empty_inputs"])
+def on_inputs(spark, request):
+    yield from compare_selected(spark, request, request.getfixturevalue(request.param))
+
+
+@pytest.fixture(scope="module")
+def awkward_warehouse(spark, awkward_inputs):
+    warehouse = open_warehouse(spark, awkward_inputs)
+    store_models(warehouse, read_bronze(warehouse), read_lexicon_scorer(spark, awkward_inputs))
+    return warehouse
+
+
+@pytest.fixture(scope="module")
+def on_warehouse(spark, request, awkward_inputs, awkward_warehouse):
+    yield from compare_selected(spark, request, awkward_inputs, awkward_warehouse)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_matches_its_sql(on_inputs, name):
+    on_inputs[name].result()
+
+
+@pytest.mark.parametrize("name", [name for name in DEFINED if reads_warehouse(QUERIES[name])])
+def test_query_on_a_warehouse_matches_its_sql(on_warehouse, name):
+    on_warehouse[name].result()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in SQL])
 def test_query_without_sql_copes_with_empty_tables(spark, empty_inputs, name):
     assert QUERIES[name](spark, empty_inputs).collect() == []
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in SQL and reads_warehouse(QUERIES[name])])
+def test_query_without_sql_runs_on_a_warehouse(spark, empty_inputs, awkward_warehouse, name):
+    assert QUERIES[name](spark, empty_inputs, awkward_warehouse).collect()

@@ -131,6 +131,20 @@ def test_the_catalog_follows_every_kind_of_write(spark, tmp_path, rows):
         assert values(spark.table("gold_follow.things")) == values(things.read())
 
 
+def test_the_catalog_follows_new_partitions_and_a_new_snapshot(spark, tmp_path, rows):
+    warehouse, spec = Warehouse(spark, str(tmp_path), "parts"), TableSpec(GOLD, "things", ("k",), partition_by=("v",))
+    warehouse.create_namespaces()
+    things = warehouse.table(spec)
+    for write, content in [
+        (things.replace, rows((1, "a"))),
+        (things.insert_missing, rows((2, "a"), (3, "b"))),
+        (things.replace, rows((4, "a"))),
+    ]:
+        write(content)
+        warehouse.publish(spec)
+        assert values(spark.table("gold_parts.things")) == values(things.read())
+
+
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, tmp_path, rows):
     warehouse = Warehouse(spark, str(tmp_path), "managed")
     spark.sql("CREATE DATABASE gold_managed")
