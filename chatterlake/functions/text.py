@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A word character is a Unicode letter, a number or the underscore; combining marks are not.
-_WORD_CHARS = r"\p{L}\p{N}_"
+# Naming a-z first spares most characters the Unicode lookup.
+_WORD_CHARS = r"a-z\p{L}\p{N}_"
 _LINK = r"(?:https?://|www\.)\P{IsWhite_Space}+"
 _MENTION_OR_HASHTAG = rf"[@#][{_WORD_CHARS}]+"
 # Enclosed letters and pictographs. The range also covers Chinese, Japanese and Korean script.

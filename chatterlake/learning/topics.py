@@ -50,7 +50,7 @@ class TopicModel:
 
 
 def fit_topics(
-    worded: DataFrame, topics: int = 16, vocabulary_size: int = 5_000, updates: int = 12, seed: int = 1
+    worded: DataFrame, topics: int = 24, vocabulary_size: int = 2_000, updates: int = 8, seed: int = 1
 ) -> TopicModel:
     """Learn topics from comments with `words`. The model knows the words that occur under the most posts."""
     uses = materialize(worded.select("post_key", F.explode("words").alias("word")).groupBy("post_key", "word").count())

@@ -1,8 +1,9 @@
 """Learned models, judged on rows that they did not learn from or on structure that the test plants."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -116,6 +117,20 @@ def test_planted_topics_are_found(spark):
     }
 
 
+def test_the_top_words_of_most_topics_occur_together(spark, large_inputs):
+    users_of = defaultdict(set)
+    for comment_key, word in run_sql(large_inputs, "word_uses").select("comment_key, word").fetchall():
+        users_of[word].add(comment_key)
+    comments = len(set().union(*users_of.values()))
+
+    def lift(a: str, b: str) -> float:
+        return len(users_of[a] & users_of[b]) * comments / (len(users_of[a]) * len(users_of[b]))
+
+    topics = [row.top_words.split() for row in queries.comment_topics(spark, large_inputs).dropna().collect()]
+    coherent = [np.median([lift(*pair) for pair in combinations(words, 2)]) > 3 for words in topics]
+    assert sum(coherent) > len(topics) / 2
+
+
 def test_topics_account_for_every_shown_comment(spark, awkward_inputs):
     report = queries.comment_topics(spark, awkward_inputs).collect()
     assert sum(row.comment_count for row in report) == len(run_sql(awkward_inputs, "dashboard_comments"))
