@@ -4,6 +4,8 @@ Progress is written to shared scratch space, so plans stay short and a lost exec
 the last write. No node's neighbours are ever gathered into one row.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,39 +26,52 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     nodes jump to their ancestor's ancestor, so chains of length n take log n iterations. `nodes` is read
     several times; its other columns are kept.
     """
-    parents = nodes.select(F.col("node").alias("parent"), F.col("parent").isNull().alias("_is_root"))
-    step = lookup(nodes.where(F.col("parent").isNotNull()), parents, "parent", "left").select(
+    parents = nodes.selectExpr("node AS parent", "parent IS NULL AS _is_root")
+    step = lookup(nodes.where("parent IS NOT NULL"), parents, "parent", "left").select(
         *nodes.columns,
         F.col("parent").alias("root"),
         F.lit(1).cast("bigint").alias("depth"),
         F.when(F.col("_is_root"), ROOTED).when(F.col("_is_root").isNull(), ORPHANED).alias("status"),
+        F.lit(False).alias("_reported"),
     )
-    settled = None
+    finished = []
     while True:
-        step, counts = materialize_measuring(step, F.count("status").alias("settled"), F.count("*").alias("all"))
-        children = step if settled is None else settled.unionByName(step)
-        # While any chain has an end, the open node nearest to that end settles.
-        if counts["settled"] in (0, counts["all"]):
-            break
-        settled = children.where(F.col("status").isNotNull())
-        ancestors = children.select(F.col("node").alias("root"), F.struct("root", "depth", "status").alias("_up"))
-        still_open = broadcast_if_few(step.where(F.col("status").isNull()), counts["all"] - counts["settled"])
-        step = lookup(ancestors, still_open, "root").select(
-            *nodes.columns, "_up.root", (F.col("depth") + F.col("_up.depth")).alias("depth"), "_up.status"
+        step, counts = materialize_measuring(
+            step,
+            F.expr("count_if(status IS NOT NULL AND NOT _reported) AS settled"),
+            F.expr("count_if(status IS NULL) AS open"),
         )
+        # While any open chain has an end, the open node nearest to that end settles.
+        if not counts["settled"] or not counts["open"]:
+            break
+        finished.append(step.where("status IS NOT NULL"))
+        step = _jump(step, nodes.columns, counts["open"])
+    children = reduce(DataFrame.unionByName, finished, step).where("NOT _reported").drop("_reported")
+
     rooted = F.col("status") == ROOTED
-    roots = nodes.where(F.col("parent").isNull()).withColumns(
-        {"root": F.col("node"), "depth": F.lit(0), "status": F.lit(ROOTED)}
-    )
-    return roots.unionByName(
-        children.withColumns(
-            {
-                "root": F.when(rooted, F.col("root")),
-                "depth": F.when(rooted, F.col("depth").cast("int")),
-                "status": F.coalesce("status", F.lit(CYCLIC)),
-            }
-        )
+    outcome = {
+        "root": F.when(rooted, F.col("root")),
+        "depth": F.when(rooted, F.col("depth").cast("int")),
+        "status": F.coalesce("status", F.lit(CYCLIC)),
+    }
+    roots = nodes.where("parent IS NULL").selectExpr("*", "node AS root", "0 AS depth", f"'{ROOTED}' AS status")
+    return roots.unionByName(children.withColumns(outcome))
+
+
+def _jump(step: DataFrame, columns: list[str], open_nodes: int) -> DataFrame:
+    """Move each open node's `root` on to that of its `root`.
+
+    Later jumps can only land where an open node points now. So the other settled nodes are left behind, and the
+    work shrinks with every iteration.
+    """
+    still_open = step.where("status IS NULL")
+    ancestors = step.selectExpr("node AS root", "struct(root, depth, status) AS _up")
+    advanced = lookup(ancestors, broadcast_if_few(still_open, open_nodes), "root").selectExpr(
+        *columns, "_up.root", "depth + _up.depth AS depth", "_up.status", "_reported"
     )
+    targets = broadcast_if_few(still_open.selectExpr("root AS node").distinct(), open_nodes)
+    landmarks = shuffle_join(step.where("status IS NOT NULL"), targets, "node", "left_semi")
+    return advanced.unionByName(landmarks.withColumn("_reported", F.lit(True)))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
