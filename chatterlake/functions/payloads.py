@@ -1,10 +1,14 @@
-"""Reading and amending JSON documents, held as text or as variants."""
+"""Reading and amending JSON documents, held as text or as variants.
+
+One rule holds everywhere. A text is readable if it is exactly one JSON value, with nothing after it. If an object
+repeats a key, the last value wins.
+"""
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from chatterlake.functions.columns import let
 
@@ -14,39 +18,54 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _MISFIT,
 }
+# Spark's parsers stop after the first value. A text is whole if this mark, put right behind it, is what comes next.
+_END = "end of the text"
 
 
-def parse_object(text: Column | str) -> Column:
-    """The variant of a text that is exactly one JSON object, else null."""
-    return _parse_whole(text, r"\{", "variant")
+def allowing_repeated_keys(rows: DataFrame) -> DataFrame:
+    """Prepare `rows` for the parsers below, which otherwise take an object with a repeated key for no JSON.
 
-
-def parse_array(text: Column | str) -> Column:
-    """The elements, as variants, of a text that is exactly one JSON array, else null."""
-    return _parse_whole(text, r"\[", "array<variant>")
+    Spark has only a session setting for this. It stays set, since it is read when a lazy result is finally run.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows
 
 
-def _parse_whole(text: Column | str, opening: str, result_type: str) -> Column:
-    # The parser stops after the first value. Within brackets, whatever trails that value is noticed.
-    bracketed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    only_value = let(
-        bracketed,
+def parse_value(text: Column | str, result_type: str = "variant") -> Column:
+    """The variant of a text that is exactly one JSON value, else null."""
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return let(
+        marked,
         lambda values: F.when(
-            F.try_variant_get(values, "$[1]", "variant").isNull(),
-            F.try_variant_get(values, "$[0]", result_type),
+            F.try_variant_get(values, "$[1]", "string") == _END, F.try_variant_get(values, "$[0]", result_type)
         ),
     )
-    return F.when(F.regexp_like(text, F.lit(rf"^\s*{opening}")), only_value)
+
+
+def parse_object(text: Column | str) -> Column:
+    """The variant of a text that is exactly one JSON object, else null."""
+    return F.when(F.regexp_like(text, F.lit(r"^\s*\{")), parse_value(text))
+
+
+def parse_array(text: Column | str) -> Column:
+    """The elements, as variants, of a text that is exactly one JSON array, else null."""
+    return F.when(F.regexp_like(text, F.lit(r"^\s*\[")), parse_value(text, "array<variant>"))
 
 
 def parse_paths(text: Column | str, paths: Iterable[str]) -> Column:
-    """A nested struct with the text at each dotted path; null if `text` is not JSON.
+    """A nested struct with the text at each dotted path; null if `text` is not exactly one JSON object.
 
     About twice as fast as building a variant, because the parser skips every other field. A document whose
     shape does not fit, say a string where an object belongs, keeps the paths that it does have.
     """
-    fields = F.from_json(text, _text_schema(paths).add(_MISFIT, StringType()), _STANDARD_JSON)
-    return let(fields, lambda f: F.when(f[_MISFIT].isNull() | F.try_parse_json(f[_MISFIT]).isNotNull(), f))
+
+    def if_whole(parsed: Column) -> Column:
+        fits = parsed[_MISFIT].isNull() & (parsed["end"] == _END) & (F.size(parsed["values"]) == 1)
+        return F.when(fits | parse_object(text).isNotNull(), F.get(parsed["values"], 0))
+
+    schema = StructType().add("values", ArrayType(_text_schema(paths))).add("end", "string").add(_MISFIT, "string")
+    marked = F.concat(F.lit('{"values":['), text, F.lit(f'],"end":"{_END}"}}'))
+    return let(F.from_json(marked, schema, _STANDARD_JSON), if_whole)
 
 
 def _text_schema(paths: Iterable[str]) -> StructType:

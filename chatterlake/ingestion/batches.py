@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.functions.columns import evaluate_once, first_filled, switch
-from chatterlake.functions.payloads import parse_object, text_at, value_at
+from chatterlake.functions.payloads import allowing_repeated_keys, parse_object, text_at, value_at
 from chatterlake.ingestion.bronze import merge_events
 from chatterlake.operators.ranking import first_per_key
 from chatterlake.session import run_together
@@ -87,7 +87,8 @@ def classify(batches: DataFrame) -> DataFrame:
     wanted = (F.col("platform").isin(*FORMATS) & (F.col("target_account") != "")).eqNullSafe(True)
     document = F.when(wanted & F.col("error_message").isNull(), parse_object("batch_json"))
     outcome = F.when(~wanted, SKIPPED).when(F.col("document").isNull(), FAILED).otherwise(LOADABLE)
-    return batches.withColumn("document", evaluate_once(document)).withColumn("outcome", outcome)
+    parsed = allowing_repeated_keys(batches).withColumn("document", evaluate_once(document))
+    return parsed.withColumn("outcome", outcome)
 
 
 def distinct_batches(batches: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.functions.columns import evaluate_once
-from chatterlake.functions.payloads import parse_object
+from chatterlake.functions.payloads import allowing_repeated_keys, parse_object
 from chatterlake.ingestion.bronze import merge_events
 from chatterlake.operators.joins import shuffle_join
 from chatterlake.operators.merge import absent_from
@@ -32,7 +32,7 @@ def with_rejection_reason(staged: DataFrame) -> DataFrame:
         "bad_payload": parse_object("raw_payload").isNotNull(),
     }
     failures = [F.when(~met.eqNullSafe(True), reason) for reason, met in requirements.items()]
-    return staged.withColumn("reason", evaluate_once(F.coalesce(*failures)))
+    return allowing_repeated_keys(staged).withColumn("reason", evaluate_once(F.coalesce(*failures)))
 
 
 def valid_events(staged: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import VariantType
 
 from chatterlake.functions.columns import evaluate_once
-from chatterlake.functions.payloads import parse_paths
+from chatterlake.functions.payloads import allowing_repeated_keys, parse_paths
 from chatterlake.vocabulary import INSTAGRAM, TIKTOK
 
 # Conversions from the text of a JSON value, as SQL templates. Times are epoch seconds of the years 1 to 9999.
@@ -192,7 +192,7 @@ def payload_texts(events: DataFrame, models: Sequence[StagingModel], columns: Se
         read = _read_variant
     else:
         payload = parse_paths("raw_payload", [field.path for _, field in fields])
-        rows, read = rows.withColumn("_payload", evaluate_once(payload)), "_payload.{}".format
+        rows, read = allowing_repeated_keys(rows).withColumn("_payload", evaluate_once(payload)), "_payload.{}".format
     cases: dict[str, list[str]] = {}
     for model, field in fields:
         cases.setdefault(field.column, []).append(f"WHEN {model.condition} THEN {field.text_sql(read)}")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.functions.columns import evaluate_once
-from chatterlake.functions.payloads import json_type
+from chatterlake.functions.payloads import json_type, parse_object
 from chatterlake.models.staging import STAGING_MODELS, TEXT, payload_texts
 from chatterlake.sources.inputs import ENVELOPE
 from chatterlake.sources.scratch import materialize
@@ -44,7 +44,7 @@ def check_casts(warehouse: Warehouse, events: DataFrame, strict: bool = False) -
         f"struct('{field.column}' AS column_name, '{model.name}' AS model_name, '$.{field.path}' AS path), NULL)"
         for model, field in _TYPED_FIELDS
     )
-    value = F.try_variant_get(F.parse_json("raw_payload"), F.col("path"), "variant")
+    value = F.try_variant_get(parse_object("raw_payload"), F.col("path"), "variant")
     return offenders.selectExpr("*", f"inline(array_compact(array({fields})))").select(
         *quarantine.key,
         "column_name",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.functions.columns import evaluate_once
-from chatterlake.functions.payloads import json_type
+from chatterlake.functions.payloads import allowing_repeated_keys, json_type, parse_object
 from chatterlake.operators.joins import lookup
 from chatterlake.sources.scratch import materialize, materialize_measuring
 
@@ -48,9 +48,8 @@ def path_profile(events: DataFrame) -> DataFrame:
 
 def _shapes(events: DataFrame) -> DataFrame:
     """Per feed and payload shape: how many distinct events have it, when, and one example as `value`."""
-    shaped = events.withColumn("shape", evaluate_once(F.schema_of_variant(F.try_parse_json("raw_payload")))).where(
-        F.col("shape").startswith("OBJECT")
-    )
+    shape = evaluate_once(F.schema_of_variant(parse_object("raw_payload")))
+    shaped = allowing_repeated_keys(events).withColumn("shape", shape).dropna(subset="shape")
     # Each event splits into its identity, to drop repeats, and its payload, which collapses to one example
     # before the shuffle. So one scan serves both, and payloads stay where they are.
     halves = shaped.select(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.functions.columns import percent
-from chatterlake.functions.payloads import parse_array, parse_object
+from chatterlake.functions.payloads import allowing_repeated_keys, parse_array, parse_object
 from chatterlake.functions.times import day_of
 from chatterlake.ingestion.batches import FAILED, LOADABLE, SKIPPED, batch_outcomes
 from chatterlake.operators.joins import lookup
@@ -21,7 +21,7 @@ def request_health(responses: DataFrame) -> DataFrame:
     readable = F.when(F.col("endpoint") == "profile", parse_object("response_json").isNotNull()).otherwise(
         parse_array("response_json").isNotNull()
     )
-    pages = responses.groupBy("scrape_id", "platform", "endpoint", "post_ref", "page_no").agg(
+    pages = allowing_repeated_keys(responses).groupBy("scrape_id", "platform", "endpoint", "post_ref", "page_no").agg(
         F.min(day_of("fetched_at")).alias("fetch_date"),
         F.count("*").alias("attempts"),
         F.count_if(~readable).alias("failures"),
