@@ -1,8 +1,8 @@
 """Comparing a load with the much larger table that it goes into.
 
-A plain join would shuffle the whole table. Here only the load's keys meet the table, and Spark broadcasts them
-into its scan if the load's files are under `spark.sql.autoBroadcastJoinThreshold`. So pass stored loads, which
-are also read more than once. Nulls in a key match each other.
+A plain join would shuffle the whole table. Here only the load's keys meet the table: they are counted, and
+broadcast into its scan if they are few. So pass stored loads, which are read more than once. Nulls in a key match
+each other.
 """
 
 from collections.abc import Sequence
@@ -10,22 +10,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlake.operators.joins import shuffle_join
+from chatterlake.operators.joins import broadcast_if_few, shuffle_join
 
 
-def with_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `keys`."""
-    return _filter_by_keys(rows, keys, key, "left_semi")
+def with_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], count: int | None = None) -> DataFrame:
+    """The rows whose key occurs in `keys`. Give their `count`, or a bound on it, if it is known."""
+    return _filter_by_keys(rows, keys, key, count, "left_semi")
 
 
-def without_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in `keys`."""
-    return _filter_by_keys(rows, keys, key, "left_anti")
+def without_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], count: int | None = None) -> DataFrame:
+    """The rows whose key does not occur in `keys`. Give their `count`, or a bound on it, if it is known."""
+    return _filter_by_keys(rows, keys, key, count, "left_anti")
 
 
 def absent_from(load: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of `load` whose key is not stored."""
-    return without_keys(load, with_keys(stored.select(*key), load, key).distinct(), key)
+    count = load.count()
+    return without_keys(load, with_keys(stored.select(*key), load, key, count).distinct(), key, count)
 
 
 def newer_than_stored(load: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -51,6 +52,7 @@ def column_changes(stored: DataFrame, model: DataFrame) -> tuple[list[str], list
     return [name for name in new if name not in old], [name for name in old if name not in new]
 
 
-def _filter_by_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+def _filter_by_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], count: int | None, how: str) -> DataFrame:
     packed = f"struct({', '.join(key)}) AS _key"
-    return rows.selectExpr("*", packed).join(keys.selectExpr(packed), "_key", how).drop("_key")
+    wanted = broadcast_if_few(keys.selectExpr(packed), keys.count() if count is None else count)
+    return shuffle_join(rows.selectExpr("*", packed), wanted, "_key", how).drop("_key")

@@ -28,3 +28,9 @@ def absolute(spark: SparkSession, location: str) -> str:
     """The location with its scheme and full path."""
     file_system, path = locate(spark, location)
     return file_system.makeQualified(path).toString()
+
+
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes of all files in a folder."""
+    file_system, path = locate(spark, location)
+    return file_system.getContentSummary(path).getLength()

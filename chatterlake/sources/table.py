@@ -16,8 +16,10 @@ from chatterlake.sources.scratch import materialized
 log = logging.getLogger(__name__)
 
 MAX_CHANGE_SETS = 16
+# Piled-up changes lead to a new snapshot only once they have this share of the old one's bytes.
+REWRITE_SHARE = 0.1
 
-_FOLDER = re.compile(r"(\d+)-(snapshot|changes)")
+_FOLDER = re.compile(r"(\d+)-(snapshot|changes|all-changes)")
 _DELETED = "_deleted"
 
 
@@ -43,27 +45,20 @@ class Table:
         self.partition_by = list(partition_by)
         self._declared_schema = schema
         self._written_schemas: dict[str, StructType] = {}
+        self._counts: dict[str, int] = {}
 
     def exists(self) -> bool:
         return bool(self._current())
 
     def read(self) -> DataFrame:
         """The newest snapshot with the later changes applied. Later writes do not show in the returned frame."""
-        snapshot, *change_sets = [self._read(folder) for folder in self._current(required=True)]
+        snapshot, *change_sets = self._current(required=True)
         if not change_sets:
-            return snapshot
-        changes = reduce(
-            partial(DataFrame.unionByName, allowMissingColumns=True),
-            [rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(change_sets)],
-        )
-        newest = changes
-        if len(change_sets) > 1:
-            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-            newest = changes.withColumn("_age", age).where("_age = 1")
-        rows = without_keys(snapshot, changes, self.key).unionByName(
-            newest.where(~F.col(_DELETED)), allowMissingColumns=True
-        )
-        return rows.select(*[column for column in change_sets[-1].columns if column != _DELETED])
+            return self._read(snapshot)
+        changes = self._newest(change_sets)
+        unchanged = without_keys(self._read(snapshot), changes, self.key, sum(map(self._count, change_sets)))
+        changed = changes.where(~F.col(_DELETED)).drop(_DELETED)
+        return unchanged.unionByName(changed, allowMissingColumns=True).select(*changed.columns)
 
     def query(self) -> str:
         """`read` as SQL, for a catalog view."""
@@ -88,7 +83,8 @@ class Table:
     def insert_missing(self, rows: DataFrame) -> int:
         """Append the rows whose key is not stored yet and return their number; keys in `rows` are unique.
 
-        Nothing is written if nothing is new. If the append is stopped, repeating it adds the rest.
+        Nothing is written if nothing is new. The rows go into the current snapshot, so a reader may see only some
+        of them meanwhile. If the append is stopped, repeating it adds the rest.
         """
         current = self._current()
         if not current:
@@ -107,22 +103,38 @@ class Table:
         """Replace all stored rows of each key in `rows`, add new keys, and remove other `deleted_keys`.
 
         The table follows the columns of `rows`. If they changed it is rewritten, with nulls in the new columns
-        of old rows. It is also rewritten once `MAX_CHANGE_SETS` have piled up, to keep reads cheap.
+        of old rows. Otherwise nothing is written if there is no change. Once `MAX_CHANGE_SETS` have piled up they
+        are folded into one, or into a new snapshot if they have grown to `REWRITE_SHARE` of the table.
         """
         current = self._current()
         if not current:
             self.replace(rows)
             return
+        snapshot, change_sets = self._read(current[0]), current[1:]
         changes = rows.withColumn(_DELETED, F.lit(False))
         if deleted_keys is not None:
             deletions = deleted_keys.select(*self.key, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        self._write(changes, "changes")
-
-        snapshot = self._read(current[0])
-        if snapshot.dtypes != rows.dtypes or len(current) >= MAX_CHANGE_SETS:
+        with materialized(changes) as pending:
+            count = pending.count()
+            if not count and snapshot.dtypes == rows.dtypes:
+                return
+            change_sets.append(self._write(pending, "changes"))
+            self._counts[change_sets[-1]] = count
+
+        if snapshot.dtypes != rows.dtypes:
             log.info("Rewriting %s; columns added: %s, removed: %s", self.location, *column_changes(snapshot, rows))
             self.replace(self.read())
+        elif len(change_sets) >= MAX_CHANGE_SETS:
+            size = partial(folders.size, self.spark)
+            if sum(map(size, change_sets)) >= REWRITE_SHARE * size(current[0]):
+                self.replace(self.read())
+            else:
+                self._write(self._newest(change_sets), "all-changes")
+
+    def version(self) -> str:
+        """The name of the newest complete folder. Every write but an append gives a new one."""
+        return self._current(required=True)[-1].rpartition("/")[2]
 
     def snapshot_folder(self) -> str:
         """The plain Parquet folder of the newest snapshot. It is the whole table unless `has_changes`."""
@@ -132,19 +144,20 @@ class Table:
         return len(self._current()) > 1
 
     def expired(self) -> list[str]:
-        """The folders older than the newest snapshot."""
+        """The folders that a newer snapshot or folded change set has superseded."""
         current = self._current()
-        return [folder for folder in self._folders() if current and folder < current[0]]
+        return [folder for folder in self._folders() if current and folder < current[-1] and folder not in current]
 
     def _folders(self) -> list[str]:
         names = folders.children(self.spark, self.location)
         return [f"{self.location}/{name}" for name in names if _FOLDER.fullmatch(name)]
 
     def _current(self, required: bool = False) -> list[str]:
-        """The newest complete snapshot, followed by the complete change sets after it."""
+        """The newest complete snapshot, followed by the complete change sets after it that still count."""
         current = []
         for folder in reversed(self._folders()):
-            if folders.exists(self.spark, f"{folder}/_SUCCESS"):
+            is_folded = current and current[0].endswith("all-changes") and folder.endswith("changes")
+            if not is_folded and folders.exists(self.spark, f"{folder}/_SUCCESS"):
                 current.insert(0, folder)
                 if folder.endswith("snapshot"):
                     return current
@@ -152,6 +165,23 @@ class Table:
             raise FileNotFoundError(f"No table is stored at {self.location}")
         return []
 
+    def _newest(self, change_sets: list[str]) -> DataFrame:
+        """For each key, its rows in the last of these change sets that has it."""
+        sets = [self._read(folder) for folder in change_sets]
+        if len(sets) == 1:
+            return sets[0]
+        changes = reduce(
+            partial(DataFrame.unionByName, allowMissingColumns=True),
+            [rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(sets)],
+        )
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+        return changes.withColumn("_age", age).where("_age = 1").select(*sets[-1].columns)
+
+    def _count(self, change_set: str) -> int:
+        if change_set not in self._counts:
+            self._counts[change_set] = self._read(change_set).count()
+        return self._counts[change_set]
+
     def _read(self, folder: str) -> DataFrame:
         schema = self._written_schemas.get(folder)
         if schema is None and self._declared_schema:

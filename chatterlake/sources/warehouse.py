@@ -42,6 +42,11 @@ class Warehouse:
         lasting = spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
         return cls(spark, scratch_folder(spark), environment, "scratch_" if lasting else "")
 
+    @classmethod
+    def at(cls, spark: SparkSession, location: str | None, environment: str = PRODUCTION) -> "Warehouse":
+        """The warehouse at `location`, or without one a new warehouse in scratch space."""
+        return cls(spark, location, environment) if location else cls.in_scratch(spark, environment)
+
     def namespace(self, layer: str) -> str:
         """The layer's name in production; elsewhere it is suffixed, as in `gold_dev`."""
         return layer if self.environment == PRODUCTION else f"{layer}_{self.environment}"

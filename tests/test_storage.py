@@ -180,3 +180,24 @@ def test_default_settings_yield_to_the_session_and_do_not_last(spark):
     with default_settings(spark, {chosen: "3", open_setting: "5"}):
         assert (spark.conf.get(chosen), spark.conf.get(open_setting)) == ("8", "5")
     assert spark.conf.get(open_setting, None) is None
+
+
+def test_idle_upserts_write_nothing(things, rows):
+    before = files_of(things)
+    for _ in range(20):
+        things.upsert(rows())
+    assert files_of(things) == before
+
+
+def test_small_changes_are_folded_into_each_other_and_leave_the_snapshot_alone(spark, things, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_CHANGE_SETS", 2)
+    things.replace(spark.range(20_000).selectExpr("int(id) AS k", "md5(string(id)) AS v"))
+    snapshot = things.snapshot_folder()
+    things.upsert(rows((0, "a"), (2, "a")), deleted_keys=rows((1, "")))
+    things.upsert(rows((2, "b")))
+    things.upsert(rows((3, "c")))
+    assert things.snapshot_folder() == snapshot
+    assert len({Path(file).parent for file in things.read().inputFiles()}) == 2
+    for stored in (Table(spark, things.location, ["k"]).read(), spark.sql(things.query())):
+        assert values(stored.where("k < 4")) == [(0, "a"), (2, "b"), (3, "c")]
+    assert len(things.expired()) == 5 and snapshot not in things.expired()
