@@ -2,33 +2,64 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatterlake.operators.joins import lookup
+from chatterlake.operators.joins import broadcast_if_few, lookup
+from chatterlake.sources.scratch import materialize_measuring
 
 ACCURACY = 20_000
 
+_STEPS = 1_000
+# A bracket spans a few steps, so it holds less than this share of the values in the bracket before it.
+_SHRINKAGE = 0.01
+
 
 def exact_median(
     rows: DataFrame, keys: Sequence[str], value: str, result: str, accuracy: int = ACCURACY
 ) -> DataFrame:
-    """One row per non-null key with the median of its non-null values. `rows` is read twice.
+    """One row per non-null key with the median of its non-null values. `rows` is read several times.
 
     Spark's `median` holds every distinct value of a group in one task. So a quantile sketch first finds two
-    values that are sure to enclose the middle, and everything outside them is clamped to them. That leaves the
-    median unchanged, and only a few in every `accuracy` values distinct. A group of at most `accuracy` values is
-    small enough as it is.
+    values that are sure to enclose the middle, and everything outside them is clamped to them, which leaves the
+    median unchanged. The brackets are narrowed until none holds more than about `accuracy` values.
     """
     values = rows.select(*keys, value).where(F.col(value).isNotNull())
-    margin = min(0.5, 3 / accuracy)
-    brackets = (
-        values.groupBy(*keys)
-        .agg(
-            F.count("*").alias("_size"),
-            F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("_bracket"),
+    unbounded = F.lit(None).cast(values.schema[value].dataType)
+    bracketed = values.withColumns({"_low": unbounded, "_high": unbounded})
+    while True:
+        brackets, measured = materialize_measuring(
+            _narrowed(bracketed, keys, F.col(value), accuracy),
+            F.count("*").alias("groups"),
+            F.max("_inside").alias("inside"),
         )
-        .where(F.col("_size") > accuracy)
+        bracketed = lookup(values, broadcast_if_few(brackets, measured["groups"]), keys, "left")
+        if (measured["inside"] or 0) * _SHRINKAGE <= accuracy:
+            return bracketed.groupBy(*keys).agg(F.median(F.least(F.greatest(value, "_low"), "_high")).alias(result))
+
+
+def _narrowed(bracketed: DataFrame, keys: Sequence[str], value: Column, accuracy: int) -> DataFrame:
+    """For each large group, a closer `_low` and `_high`, and how many values were `_inside` the old ones."""
+    below, above = (value <= F.col("_low")).eqNullSafe(True), (value >= F.col("_high")).eqNullSafe(True)
+    inside = F.when(~below & ~above, value)
+    fractions = F.expr("array({})".format(", ".join(f"{step / _STEPS}D" for step in range(_STEPS + 1))))
+    groups = bracketed.groupBy(*keys, "_low", "_high").agg(
+        F.count("*").alias("_size"),
+        F.count_if(below).alias("_below"),
+        F.count(inside).alias("_inside"),
+        F.percentile_approx(inside, fractions, 10 * _STEPS).alias("_steps"),
+    )
+
+    def step_at(offset: int) -> Column:
+        """The step of the value that lies `offset` ranks from the middle, rounded down."""
+        return F.floor(F.try_divide(F.col("_size") / 2 + offset - F.col("_below"), "_inside") * _STEPS)
+
+    def value_at(step: Column, lowest: int, highest: int) -> Column:
+        return F.get("_steps", F.least(F.greatest(step, F.lit(lowest)), F.lit(highest)).cast("int"))
+
+    return groups.where(F.col("_size") > accuracy).select(
+        *keys,
+        F.coalesce(value_at(step_at(-2) - 1, -1, _STEPS), "_low").alias("_low"),
+        F.coalesce(value_at(step_at(2) + 2, 0, _STEPS + 1), "_high").alias("_high"),
+        "_inside",
     )
-    clamped = F.least(F.greatest(value, F.col("_bracket")[0]), F.col("_bracket")[1])
-    return lookup(values, brackets, keys, "left").groupBy(*keys).agg(F.median(clamped).alias(result))
