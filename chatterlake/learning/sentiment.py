@@ -1,50 +1,54 @@
 """A sentiment scorer learned from human verdicts.
 
-Naive Bayes on the distinct words and emoji of a text. Training only counts, and the model's size is bounded by
-its vocabulary of the most frequent words.
+Naive Bayes on the distinct words and emoji of a text. Training only counts. Every word is hashed to one of a fixed
+number of features, which bounds the model without leaving any out.
 """
 
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlake.functions.sentiment import sentiment_label
 from chatterlake.functions.text import has_text, words_and_emoji
+from chatterlake.learning.mixtures import class_probabilities
 from chatterlake.operators.joins import shuffle_join
 from chatterlake.scoring.agreement import majority_labels
 from chatterlake.scoring.scores import Scorer
 from chatterlake.sources.scratch import materialize_measuring
+from chatterlake.vocabulary import SENTIMENT_LABELS
 
 log = logging.getLogger(__name__)
 
-VOCABULARY_SIZE = 200_000
+FEATURES = 1 << 20
+# Every example is also counted under this number, which gives the sizes of the classes.
+_EXAMPLES = FEATURES
 
 
-def train_model(examples: DataFrame, location: str, vocabulary_size: int = VOCABULARY_SIZE) -> None:
+def train_model(examples: DataFrame, location: str) -> None:
     """Learn `reviewed_label` from `comment_text` and store the model at a `location` that does not exist yet."""
-    stages = [
-        StringIndexer(inputCol="reviewed_label", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary_size, binary=True),
-        NaiveBayes(smoothing=1.0, predictionCol=""),
-    ]
-    Pipeline(stages=stages).fit(_with_tokens(examples)).save(location)
+    uses = examples.select("reviewed_label", F.explode(F.array_append(_features(), _EXAMPLES)).alias("feature"))
+    counts = [F.count_if(F.col("reviewed_label") == label).alias(label) for label in SENTIMENT_LABELS]
+    uses.groupBy("feature").agg(*counts).write.parquet(location)
 
 
 def learned_scorer(location: str) -> Scorer:
     """A scorer from a stored model: the probability that a text is positive minus that it is negative."""
-    indexer, vectorizer, classifier = PipelineModel.load(location).stages
-    signs = [{"positive": 1.0, "negative": -1.0}.get(label, 0.0) for label in indexer.labelsArray[0]]
+    stored = SparkSession.active().read.parquet(location).toArrow()
+    counts = np.zeros((len(SENTIMENT_LABELS), FEATURES + 1), np.float32)
+    counts[:, stored["feature"].to_numpy()] = [stored[label].to_numpy() for label in SENTIMENT_LABELS]
+    counts, examples = counts[:, :FEATURES], counts[:, _EXAMPLES]
+    # Laplace smoothing over the features that occurred. The others tell nothing.
+    seen, log_chances = counts.any(axis=0), np.zeros_like(counts)
+    smoothed = counts[:, seen] + 1
+    log_chances[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+    log_priors = np.log(examples, out=np.full_like(examples, -np.inf), where=examples > 0)
+    positive, negative = (F.col("_shares")[SENTIMENT_LABELS.index(label)] for label in ("positive", "negative"))
 
     def score(comments: DataFrame) -> DataFrame:
-        classified = classifier.transform(vectorizer.transform(_with_tokens(comments)))
-        signed = F.zip_with(vector_to_array("probability"), F.lit(signs), lambda chance, sign: chance * sign)
-        balance = F.aggregate(signed, F.lit(0.0), lambda total, part: total + part)
-        return classified.select(*comments.columns, balance.alias("sentiment_score"))
+        classified = comments.withColumn("_shares", class_probabilities(_features(), log_chances, log_priors))
+        return classified.select(*comments.columns, (positive - negative).alias("sentiment_score"))
 
     return score
 
@@ -78,6 +82,6 @@ def train_and_score(comments: DataFrame, verdicts: DataFrame, location: str) ->
     return result, accuracy
 
 
-def _with_tokens(comments: DataFrame) -> DataFrame:
-    # Every text gets an empty token too, so that the vocabulary is never empty.
-    return comments.withColumn("tokens", F.array_append(F.coalesce(words_and_emoji("comment_text"), F.array()), ""))
+def _features() -> Column:
+    tokens = F.coalesce(words_and_emoji("comment_text"), F.array())
+    return F.array_distinct(F.transform(tokens, lambda token: F.pmod(F.hash(token), F.lit(FEATURES))))

@@ -2,92 +2,66 @@
 
 Single comments are too short to learn from, so the comments of a post are pooled into one document, as Mehrotra
 et al. (2013) do for short messages. Each comment is then given the topic under which its words are most likely.
+Words are hashed into a fixed number of features, so the model does not grow and no word is left out.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatterlake.functions.sentiment import LABEL_COUNTS, mean_score, tally
-from chatterlake.sources.scratch import materialize, materialize_measuring
-
-# Online training updates the model batch by batch. It makes this many passes, or more if batches would be tiny.
-PASSES = 4
-MIN_BATCH_POSTS = 1_000
-
-
-@dataclass(frozen=True)
-class TopicModel:
-    """`chances[w, t]` is the probability that topic t uses the word `vocabulary[w]`."""
-
-    vocabulary: list[str]
-    chances: np.ndarray
-
-    def top_words(self, n: int) -> list[str]:
-        """For each topic, the `n` words that it uses often and other topics do not, joined by spaces."""
-        relevance = self.chances**2 / self.chances.sum(axis=1, keepdims=True)
-        return [" ".join(self.vocabulary[index] for index in np.argsort(-topic)[:n]) for topic in relevance.T]
-
-    def likeliest_topic(self, words: str) -> Column:
-        """The topic number for an array column of words; null if the model knows none of them."""
-        vocabulary, log_chances = pa.array(self.vocabulary, pa.string()), np.log(self.chances)
-
-        @F.arrow_udf("int")
-        def assign(texts: pa.Array) -> pa.Array:
-            known = pc.index_in(texts.flatten(), vocabulary)
-            rows = pc.list_parent_indices(texts).filter(known.is_valid()).to_numpy()
-            word_ids = known.drop_null().to_numpy()
-            likelihoods = [np.bincount(rows, topic[word_ids], len(texts)) for topic in log_chances.T]
-            return pa.array(np.argmax(likelihoods, axis=0), pa.int32(), np.bincount(rows, minlength=len(texts)) == 0)
-
-        return assign(words)
-
-
-def fit_topics(
-    worded: DataFrame, topics: int = 24, vocabulary_size: int = 2_000, updates: int = 8, seed: int = 1
-) -> TopicModel:
-    """Learn topics from comments with `words`. The model knows the words that occur under the most posts."""
-    uses = materialize(worded.select("post_key", F.explode("words").alias("word")).groupBy("post_key", "word").count())
-    common = uses.groupBy("word").count().orderBy(F.desc("count"), "word").limit(vocabulary_size)
-    vocabulary = sorted(row.word for row in common.collect())
-    if not vocabulary:
-        return TopicModel([], np.ones((0, topics)))
-
-    # A word is repeated by the logarithm of its count. That bounds a document and keeps viral posts from ruling.
-    damped = F.array_repeat("word", F.floor(F.log2("count")).cast("int") + 1)
-    documents, size = materialize_measuring(
-        uses.join(F.broadcast(common), "word", "left_semi")
-        .groupBy("post_key")
-        .agg(F.flatten(F.collect_list(damped)).alias("words")),
-        F.count("*").alias("posts"),
+from chatterlake.learning.mixtures import class_probabilities
+from chatterlake.operators.joins import shuffle_join
+from chatterlake.operators.ranking import top_per_key
+from chatterlake.sources.scratch import materialize
+
+FEATURES = 1 << 15
+
+
+def fit_topics(worded: DataFrame, topics: int = 24, passes: int = 12, seed: int = 1) -> np.ndarray:
+    """Learn from all comments with `words`. Element `[t, f]` is the probability that topic t uses feature f."""
+    uses = worded.select("post_key", F.explode(F.transform("words", _feature)).alias("feature"))
+    # A feature is repeated by the logarithm of its count. That bounds a document and keeps viral posts from ruling.
+    damped = F.array_repeat(F.col("feature").cast("string"), F.floor(F.log2("count")).cast("int") + 1)
+    terms = F.flatten(F.collect_list(damped)).alias("terms")
+    documents = materialize(uses.groupBy("post_key", "feature").count().groupBy("post_key").agg(terms))
+    # Features that no word has would only add the prior's weight to every topic.
+    used = sorted(row[0] for row in documents.select(F.explode("terms")).distinct().collect())
+    chances = np.full((topics, FEATURES), 1 / FEATURES)
+    if used:
+        spread = documents.repartition(worded.sparkSession.sparkContext.defaultParallelism, "post_key")
+        counts = CountVectorizerModel.from_vocabulary(used, inputCol="terms", outputCol="features")
+        learner = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=0.1, seed=seed)
+        weights = learner.fit(counts.transform(spread.sortWithinPartitions("post_key"))).topicsMatrix().toArray()
+        chances[:, list(map(int, used))] = (weights / weights.sum(axis=0)).T
+    return chances
+
+
+def topic_report(worded: DataFrame, chances: np.ndarray, top_words: int = 10) -> DataFrame:
+    """Per topic, the number and sentiment of its comments, and the words that they use often and others do not.
+
+    The comments without any word make up a row with a null topic.
+    """
+    likeliest = F.array_position("shares", F.array_max("shares")).cast("int") - 1
+    assigned = materialize(
+        worded.withColumn("shares", class_probabilities(F.transform("words", _feature), np.log(chances)))
+        .withColumn("topic_no", F.when(F.size("words") > 0, likeliest))
+        .drop("shares")
+    )
+    uses = assigned.select("topic_no", F.explode("words").alias("word")).groupBy("topic_no", "word").count()
+    relevant = uses.withColumn("relevance", F.col("count") ** 2 / F.sum("count").over(Window.partitionBy("word")))
+    in_order = F.array_sort(F.collect_list(F.struct("word_rank", "word")))["word"]
+    described = (
+        top_per_key(relevant, ["topic_no"], [F.desc("relevance"), "word"], top_words, "word_rank")
+        .groupBy("topic_no")
+        .agg(F.array_join(in_order, " ").alias("top_words"))
+    )
+    return shuffle_join(assigned.groupBy("topic_no").agg(*tally()), described, "topic_no", "left").select(
+        "topic_no", "top_words", F.col("scored_comments").alias("comment_count"), *LABEL_COUNTS, mean_score()
     )
-    spread = documents.repartition(worded.sparkSession.sparkContext.defaultParallelism, "post_key")
-    counts = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    batch_share = min(1.0, max(PASSES / updates, MIN_BATCH_POSTS / size["posts"]))
-    learner = LDA(k=topics, maxIter=updates, subsamplingRate=batch_share, learningOffset=0.1, seed=seed)
-    weights = learner.fit(counts.transform(spread.sortWithinPartitions("post_key"))).topicsMatrix().toArray()
-    return TopicModel(vocabulary, weights / weights.sum(axis=0))
-
 
-def topic_report(worded: DataFrame, model: TopicModel, top_words: int = 10) -> DataFrame:
-    """Per topic, its top words and the number and sentiment of its comments.
 
-    The comments without a word that the model knows make up a row with a null topic.
-    """
-    return (
-        worded.groupBy(model.likeliest_topic("words").alias("topic_no"))
-        .agg(*tally())
-        .select(
-            "topic_no",
-            F.get(F.lit(model.top_words(top_words)), "topic_no").alias("top_words"),
-            F.col("scored_comments").alias("comment_count"),
-            *LABEL_COUNTS,
-            mean_score(),
-        )
-    )
+def _feature(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(FEATURES))

@@ -134,3 +134,14 @@ def test_the_top_words_of_most_topics_occur_together(spark, large_inputs):
 def test_topics_account_for_every_shown_comment(spark, awkward_inputs):
     report = queries.comment_topics(spark, awkward_inputs).collect()
     assert sum(row.comment_count for row in report) == len(run_sql(awkward_inputs, "dashboard_comments"))
+    wordless = run_sql(awkward_inputs, "clean_comment_text").filter("word_count = 0")
+    assert sum(row.comment_count for row in report if row.topic_no is None) == len(wordless)
+
+
+def test_rare_words_are_learned_beside_very_many_commoner_ones(spark, tmp_path):
+    common = spark.range(500_000).selectExpr("concat('w', id % 250000) AS comment_text", "id % 2 AS kind")
+    rare = spark.range(200).selectExpr("concat('rare', id) AS comment_text", "0 AS kind")
+    examples = common.union(rare).selectExpr("*", "IF(kind = 0, 'positive', 'negative') AS reviewed_label")
+    train_model(examples, str(tmp_path / "model"))
+    scores = values(learned_scorer(str(tmp_path / "model"))(rare), "sentiment_score")
+    assert np.median(scores) == pytest.approx(1 / 3, abs=0.01)
