@@ -34,10 +34,10 @@ def sightings(events: DataFrame) -> DataFrame:
 def preferences() -> list[Column]:
     """What makes a sighting better, greater first: each known profile value, and only then being newer."""
     known = [F.col(column).isNotNull() for column in PROFILE_COLUMNS]
-    return [*known, F.col("last_seen_at"), F.col("event_id")]
+    return [*known, F.col("last_seen_at")]
 
 
 def user_dimension(events: DataFrame) -> DataFrame:
-    """One row per user, taken whole from the best sighting."""
-    order = [preference.desc() for preference in preferences()]
+    """One row per user, taken whole from the best sighting; of equal ones, that with the greatest `event_id`."""
+    order = [F.desc(preference) for preference in (*preferences(), "event_id")]
     return first_per_key(sightings(events), ["user_key"], order).select(*USER_COLUMNS)

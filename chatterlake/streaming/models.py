@@ -7,7 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from chatterlake.functions.text import has_text
 from chatterlake.models.comments import VERSION, as_versions, current_comments
 from chatterlake.models.users import USER_COLUMNS, USERS, preferences, sightings
-from chatterlake.operators.merge import newer_than_stored
+from chatterlake.operators.joins import shuffle_join
+from chatterlake.operators.merge import newer_than_stored, with_keys
 from chatterlake.plans.upkeep import update_summary
 from chatterlake.scoring.scores import SCORES, Scorer, score_comments
 from chatterlake.sources.scratch import materialized
@@ -45,8 +46,15 @@ def summary_stream(events: DataFrame, warehouse: Warehouse, scorer: Scorer) -> D
 
 
 def user_stream(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Hold the best sighting of each user as streaming state, and upsert the users that a delivery touches."""
-    best = F.max_by(F.struct(*USER_COLUMNS), F.struct(*preferences())).alias("best")
+    """Hold the best sighting of each user as streaming state, and store it unless the stored row is better."""
+    best = F.max_by(F.struct(*USER_COLUMNS), F.struct(*preferences(), "event_id")).alias("best")
     users = sightings(events).groupBy("user_key").agg(best).select("best.*")
-    table = warehouse.table(USERS)
-    return users.writeStream.outputMode("update").foreachBatch(lambda touched, _: table.upsert(touched))
+    table, rank = warehouse.table(USERS), F.struct(*preferences())
+
+    def apply(updates: DataFrame, _: int) -> None:
+        with materialized(updates) as touched:
+            stored = with_keys(table.read(), touched, table.key) if table.exists() else touched.limit(0)
+            compared = shuffle_join(touched, stored.select(*table.key, rank.alias("stored")), table.key, "left")
+            table.upsert(compared.where(F.col("stored").isNull() | (rank >= F.col("stored"))).drop("stored"))
+
+    return users.writeStream.outputMode("update").foreachBatch(apply)

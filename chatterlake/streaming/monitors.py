@@ -5,50 +5,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from chatterlake.functions.keys import surrogate_key
-from chatterlake.functions.sentiment import sentiment_label
-from chatterlake.functions.text import has_text
 from chatterlake.functions.times import seconds_between
 from chatterlake.models.staging import COMMENT_MODELS, POST_MODELS, flatten
+from chatterlake.operators.joins import broadcast_if_few, lookup
 from chatterlake.operators.merge import with_keys
 from chatterlake.operators.repeats import thin_repeats
-from chatterlake.scoring.scores import Scorer
+from chatterlake.scoring.scores import Scorer, rate_comments
 from chatterlake.sources.scratch import materialized
 from chatterlake.sources.warehouse import GOLD, SILVER, TableSpec, Warehouse
 
 _POST = ("platform", "post_id")
 
+HOURLY_MARKS = TableSpec(SILVER, "hourly_marks", key=("window_start", "comment_key", "negative"))
 HOURLY_COMMENTS = TableSpec(GOLD, "hourly_comments", key=("platform", "window_start"))
 COMMENT_SLOTS = TableSpec(SILVER, "comment_slots", key=(*_POST, "slot"))
 COMMENT_BURSTS = TableSpec(GOLD, "comment_bursts", key=_POST)
+POST_TIMES = TableSpec(SILVER, "post_times", key=(*_POST, "posted_at"))
+COMMENT_TIMES = TableSpec(SILVER, "comment_times", key=(*_POST, "comment_id", "created_at"))
 EARLY_COMMENTS = TableSpec(GOLD, "early_comments", key=(*_POST, "comment_id", "delay_seconds"))
 
 
 def hourly_stream(events: DataFrame, warehouse: Warehouse, scorer: Scorer) -> DataStreamWriter:
     """Count the distinct comments, and those with a negative version, per platform and hour.
 
-    The scorer runs inside the stream, so it must work row by row, as the lexicon and learned scorers do.
+    Each delivery is scored as a batch, so any scorer will do. Its comments leave marks in a stored table, from
+    which the hours that it touches are counted again.
     """
-    comments = (
-        flatten(events, COMMENT_MODELS, ["comment_id", "created_at", "comment_text"])
-        .dropna(subset=["comment_id", "created_at"])
-        .withColumn("comment_key", surrogate_key("comment_id"))
-    )
-    is_negative = has_text("comment_text") & (sentiment_label(F.col("sentiment_score")) == "negative")
-    # A comment is counted once as written (false) and, if any version is negative, once more as that (true).
-    marks = scorer(comments).select(
-        "platform",
-        "comment_id",
-        F.window("created_at", "1 hour"),
-        F.explode(F.array_distinct(F.array(F.lit(False), is_negative))).alias("negative"),
-    )
-    hours = (
-        thin_repeats(marks.selectExpr("* EXCEPT (window)", "window.start AS window_start", "window.end AS window_end"))
-        .dropDuplicates()
-        .groupBy("platform", "window_start", "window_end")
-        .agg(F.count_if(~F.col("negative")).alias("comment_count"), F.count_if("negative").alias("negative_count"))
-    )
-    table = warehouse.table(HOURLY_COMMENTS)
-    return hours.writeStream.outputMode("update").foreachBatch(lambda touched, _: table.upsert(touched))
+    marks, hours = warehouse.table(HOURLY_MARKS), warehouse.table(HOURLY_COMMENTS)
+
+    def apply(delivery: DataFrame, _: int) -> None:
+        with materialized(_hourly_marks(delivery, scorer)) as arrivals:
+            marks.insert_missing(arrivals)
+            hours.upsert(
+                with_keys(marks.read(), arrivals.select(*hours.key).distinct(), hours.key)
+                .groupBy(*hours.key, F.expr("window_start + INTERVAL 1 HOUR").alias("window_end"))
+                .agg(F.expr("count_if(NOT negative) AS comment_count"), F.count_if("negative").alias("negative_count"))
+            )
+
+    return events.writeStream.foreachBatch(apply)
 
 
 def burst_stream(events: DataFrame, warehouse: Warehouse, gap_seconds: int = 30 * 60) -> DataStreamWriter:
@@ -59,7 +53,7 @@ def burst_stream(events: DataFrame, warehouse: Warehouse, gap_seconds: int = 30
     touches are put together again from their slots.
     """
     slot_counts = (
-        _comments_on_posts(events)
+        thin_repeats(_comments_on_posts(events))
         .dropDuplicates()
         .groupBy(*_POST, F.window("created_at", f"{gap_seconds} seconds")["start"].alias("slot"))
         .agg(F.min("created_at").alias("first"), F.max("created_at").alias("last"), F.count("*").alias("comments"))
@@ -74,35 +68,53 @@ def burst_stream(events: DataFrame, warehouse: Warehouse, gap_seconds: int = 30
     return slot_counts.writeStream.outputMode("update").foreachBatch(apply)
 
 
-def early_comment_stream(
-    events: DataFrame, warehouse: Warehouse, within_seconds: int = 24 * 3600, salts: int = 8
-) -> DataStreamWriter:
+def early_comment_stream(events: DataFrame, warehouse: Warehouse, within_seconds: int = 24 * 3600) -> DataStreamWriter:
     """Match comments with their posts, whichever arrives first, and store those written soon after the post.
 
-    Each post is held `salts` times and a comment meets one of the copies, which spreads the join state of a
-    viral post. The number cannot change once the job has a checkpoint.
+    A join of two streams would keep all comments of a viral post in one task's state. So the distinct times of
+    posts and comments are stored, and each delivery meets them in batch joins, which spread over the whole cluster.
     """
-    published = flatten(events, POST_MODELS, ["post_id", "created_at"]).selectExpr(*_POST, "created_at AS posted_at")
-    posts = (
-        thin_repeats(published.dropna())
-        .dropDuplicates()
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    posts, comments, early = (warehouse.table(spec) for spec in (POST_TIMES, COMMENT_TIMES, EARLY_COMMENTS))
+    delay = seconds_between("posted_at", "created_at").cast("bigint")
+
+    def apply(delivery: DataFrame, _: int) -> None:
+        published = flatten(delivery, POST_MODELS, ["post_id", "created_at"])
+        with (
+            materialized(published.selectExpr(*_POST, "created_at AS posted_at").dropna().distinct()) as new_posts,
+            materialized(_comments_on_posts(delivery).distinct()) as new_comments,
+        ):
+            posts.insert_missing(new_posts)
+            comments.insert_missing(new_comments)
+            commented = with_keys(posts.read(), new_comments.select(*_POST).distinct(), _POST)
+            waiting = lookup(comments.read(), broadcast_if_few(new_posts, new_posts.count()), _POST)
+            pairs = lookup(new_comments, commented, _POST).unionByName(waiting)
+            soon = pairs.where((delay >= 0) & (delay < within_seconds)).withColumn("delay_seconds", delay)
+            early.upsert(soon.select(*early.key).distinct())
+
+    return events.writeStream.foreachBatch(apply)
+
+
+def _hourly_marks(events: DataFrame, scorer: Scorer) -> DataFrame:
+    """A comment is marked once as written (`negative` false) and, if any version is negative, once more as that."""
+    comments = (
+        flatten(events, COMMENT_MODELS, ["comment_id", "created_at", "comment_text"])
+        .dropna(subset=["comment_id", "created_at"])
+        .select(surrogate_key("comment_id").alias("comment_key"), "platform", "created_at", "comment_text")
+        .distinct()
     )
-    comments = _comments_on_posts(events).withColumn("salt", F.pmod(F.hash("comment_id"), F.lit(salts)))
-    delay = F.col("delay_seconds")
-    matches = (
-        comments.join(posts, [*_POST, "salt"])
-        .select(*_POST, "comment_id", seconds_between("posted_at", "created_at").cast("bigint").alias("delay_seconds"))
-        .where((delay >= 0) & (delay < within_seconds))
-        .dropDuplicates()
+    kinds = F.array(F.lit(False), F.col("sentiment_label").eqNullSafe("negative"))
+    hour = F.window("created_at", "1 hour")["start"]
+    return (
+        rate_comments(comments, scorer)
+        .withColumn("negative", F.explode(kinds))
+        .select("platform", hour.alias("window_start"), "comment_key", "negative")
+        .distinct()
     )
-    table = warehouse.table(EARLY_COMMENTS)
-    return matches.writeStream.foreachBatch(lambda found, _: table.upsert(found))
 
 
 def _comments_on_posts(events: DataFrame) -> DataFrame:
     columns = ["post_id", "comment_id", "created_at"]
-    return thin_repeats(flatten(events, COMMENT_MODELS, columns).select("platform", *columns).dropna())
+    return flatten(events, COMMENT_MODELS, columns).select("platform", *columns).dropna()
 
 
 def _join_slots(slots: DataFrame, gap_seconds: int) -> DataFrame:

@@ -10,10 +10,11 @@ import pytest
 from chatterlake.ingestion.bronze import create_bronze, merged_events
 from chatterlake.ingestion.staged import REJECTED_EVENTS, merge_staged
 from chatterlake.models.summary import SUMMARY
-from chatterlake.models.users import USERS
+from chatterlake.models.users import USERS, user_dimension
 from chatterlake.scoring.incremental import update_scores
-from chatterlake.scoring.lexicon import read_lexicon_scorer
+from chatterlake.scoring.lexicon import lexicon_scorer, read_lexicon_scorer
 from chatterlake.scoring.scores import SCORES
+from chatterlake.sources.inputs import read_input
 from chatterlake.streaming import loads, models, monitors
 from chatterlake.streaming.runner import read_inbox, start, stream_bronze
 from tests.building import batch, comment, events, frame, post, staged, values, write_file
@@ -74,6 +75,32 @@ def test_the_score_stream_keeps_what_batch_runs_scored(spark, warehouse, deliver
     assert (warehouse.table(SCORES).read().count(), spy.texts) == (2, ["fine"])
 
 
+def test_hourly_counts_do_not_depend_on_the_length_of_the_lexicon(spark, warehouse, deliver, awkward_inputs):
+    unused = spark.range(20_001).selectExpr("concat('unused', id) AS term", "-3D AS weight", "'xx' AS lang")
+    scorer = lexicon_scorer(read_input(spark, awkward_inputs, "sentiment_lexicon").union(unused))
+    rows = pq.read_table(f"{awkward_inputs}/raw_social_events.parquet").to_pylist()
+    deliver(partial(monitors.hourly_stream, warehouse=warehouse, scorer=scorer), *rows)
+    assert_matches_sql(warehouse.table(monitors.HOURLY_COMMENTS).read(), awkward_inputs, "stream_hourly_comments")
+
+
+def test_a_more_complete_stored_user_survives_the_stream(spark, warehouse, deliver):
+    users, job = warehouse.table(USERS), partial(models.user_stream, warehouse=warehouse)
+    users.replace(user_dimension(events(spark, post("p", authorStats={"followerCount": 10}))))
+    deliver(job, comment("1", ingested=5, user={"uid": "a", "unique_id": "renamed"}))
+    assert values(users.read(), "username", "author_followers") == [("ann", 10)]
+    deliver(job, post("q", 3, authorStats={"followerCount": 11}))
+    assert values(users.read(), "username", "author_followers") == [("ann", 11)]
+
+
+def test_versions_of_a_comment_are_remembered_once_and_outside_the_stream_state(warehouse, deliver, tmp_path):
+    job = partial(monitors.early_comment_stream, warehouse=warehouse)
+    deliver(job, post("p"), comment("1", "first", 1), comment("1", "edited", 2))
+    deliver(job, comment("1", "edited again", 3))
+    for spec in (monitors.COMMENT_TIMES, monitors.EARLY_COMMENTS):
+        assert warehouse.table(spec).read().count() == 1
+    assert not (tmp_path / "state" / "state").exists()
+
+
 def test_a_late_comment_joins_two_bursts(warehouse, deliver):
     job, bursts = partial(monitors.burst_stream, warehouse=warehouse), warehouse.table(monitors.COMMENT_BURSTS)
     deliver(job, comment("1", at=10), comment("2", at=3610), comment("3", at=5411))
