@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlake.functions.times import timestamp_literal, utc_now
+from chatterlake.functions.payloads import allowing_repeated_keys, parse_value
+from chatterlake.functions.times import day_of, month_of, timestamp_literal, utc_now
 from chatterlake.operators.ranking import first_per_key
 from chatterlake.session import UNSHREDDED_VARIANTS, default_settings
 from chatterlake.sources import folders
@@ -15,14 +16,15 @@ from chatterlake.sources.warehouse import BRONZE, PRODUCTION, TableSpec, Warehou
 
 log = logging.getLogger(__name__)
 
+# Parquet scans cannot skip by a time without zone, so the month and day of `ingested_at` are stored as dates too.
 EVENTS = TableSpec(
     BRONZE,
     "raw_social_events",
     key=("event_id",),
-    partition_by=("platform", "entity_type"),
+    partition_by=("platform", "entity_type", "ingested_month"),
     schema=(
-        "event_id string, username string, raw_payload variant, unreadable_payload string, "
-        "ingested_at timestamp_ntz, merged_at timestamp_ntz, platform string, entity_type string"
+        "event_id string, username string, raw_payload variant, unreadable_payload string, ingested_at timestamp_ntz, "
+        "ingested_on date, merged_at timestamp_ntz, platform string, entity_type string, ingested_month date"
     ),
 )
 
@@ -44,7 +46,7 @@ def open_warehouse(
     """
     if not folders.exists(spark, data_dir):
         raise FileNotFoundError(f"There is no input folder {data_dir}")
-    warehouse = Warehouse(spark, location, environment) if location else Warehouse.in_scratch(spark, environment)
+    warehouse = Warehouse.at(spark, location, environment)
     if folders.exists(spark, input_location(data_dir, EVENTS.name)):
         create_bronze(warehouse, read_input(spark, data_dir, EVENTS.name))
     else:
@@ -74,17 +76,20 @@ def with_text_payload(stored: DataFrame) -> DataFrame:
     """Stored events as plain envelope rows, with the payload as JSON text."""
     text = F.coalesce(F.to_json("raw_payload"), "unreadable_payload")
     # Partition folders read an empty string back as null.
-    return stored.withColumn("raw_payload", text).select(*ENVELOPE).fillna("", list(EVENTS.partition_by))
+    return stored.withColumn("raw_payload", text).select(*ENVELOPE).fillna("", ["platform", "entity_type"])
 
 
 def _as_stored(events: DataFrame, merged_at: Column) -> DataFrame:
     """Envelope rows as bronze stores them. Text that is not JSON is kept beside the empty variant."""
-    return events.withColumn("_parsed", F.try_parse_json("raw_payload")).select(
+    return allowing_repeated_keys(events).withColumn("_parsed", parse_value("raw_payload")).select(
         "event_id",
         "username",
         F.col("_parsed").alias("raw_payload"),
         F.when(F.col("_parsed").isNull(), F.col("raw_payload")).alias("unreadable_payload"),
         "ingested_at",
+        day_of("ingested_at").alias("ingested_on"),
         merged_at.alias("merged_at"),
-        *EVENTS.partition_by,
+        "platform",
+        "entity_type",
+        month_of("ingested_at").alias("ingested_month"),
     )

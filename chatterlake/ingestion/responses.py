@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.functions.columns import evaluate_once, switch
-from chatterlake.functions.payloads import json_text, json_with_field, parse_array, parse_object, text_at
+from chatterlake.functions.payloads import (
+    allowing_repeated_keys,
+    json_text,
+    json_with_field,
+    parse_array,
+    parse_object,
+    text_at,
+)
 from chatterlake.operators.joins import shuffle_join
 from chatterlake.operators.ranking import first_per_key, top_per_key
 from chatterlake.sources.scratch import materialize
@@ -17,6 +24,11 @@ COMMENTS_PER_POST = 10
 
 SCRAPE = ("scrape_id", "platform")
 
+# Gathered batches have negative ids, in the order of their responses, so that none collides with a delivered batch.
+GATHERED_ID_OFFSET = -(2**62)
+
+_BATCH = '{"posts":[%s],"comments":[%s]}'
+
 # Per platform: the post field that comment requests name, the comment's id, and the field that links it back.
 _POST_REF = {TIKTOK: "post_id", INSTAGRAM: "shortcode"}
 _COMMENT_ID = {TIKTOK: "cid", INSTAGRAM: "id"}
@@ -76,7 +88,8 @@ def gathered_batches(
 ) -> DataFrame:
     """One scrape batch per scrape, ready to be loaded, named after the scrape's last response.
 
-    A scrape that yields no post is marked as failed. The two limits bound the size of a batch.
+    A scrape is marked as failed if none of its post pages is readable, or on Instagram no profile. An account
+    without posts gives an empty batch. The two limits bound the size of a batch.
     """
     posts = materialize(collected_posts(responses, posts_per_scrape))
     items = posts.unionByName(collected_comments(responses, posts, comments_per_post), allowMissingColumns=True)
@@ -86,17 +99,36 @@ def gathered_batches(
         return F.array_join(in_order["payload"], ",")
 
     is_post = F.col("comment_no").isNull()
-    document = F.format_string('{"posts":[%s],"comments":[%s]}', json_array(is_post), json_array(~is_post))
-    scrapes = first_per_key(responses, SCRAPE, [F.desc("response_id")])
-    return shuffle_join(scrapes, items.groupBy(*SCRAPE).agg(document.alias("batch_json")), SCRAPE, "left").select(
-        F.col("response_id").alias("batch_id"),
+    document = F.format_string(_BATCH, json_array(is_post), json_array(~is_post))
+    return shuffle_join(
+        _scrapes(responses), items.groupBy(*SCRAPE).agg(document.alias("batch_json")), SCRAPE, "left"
+    ).select(
+        (F.col("last.response_id") + GATHERED_ID_OFFSET).alias("batch_id"),
         F.col("scrape_id").alias("run_id"),
         "platform",
-        "target_account",
-        F.col("fetched_at").alias("scraped_at"),
-        F.when(F.col("batch_json").isNull(), "no posts collected").alias("error_message"),
-        "batch_json",
+        "last.target_account",
+        F.col("last.fetched_at").alias("scraped_at"),
+        "error_message",
+        F.when(F.col("error_message").isNull(), F.coalesce("batch_json", F.lit(_BATCH % ("", "")))).alias("batch_json"),
+    )
+
+
+def _scrapes(responses: DataFrame) -> DataFrame:
+    """Each scrape with its `last` response, and an `error_message` if it lacks a response that it needs."""
+
+    def readable(endpoint: str, parse: Callable[[str], Column]) -> Column:
+        return ((F.col("endpoint") == endpoint) & parse("response_json").isNotNull()).alias(endpoint)
+
+    checked = allowing_repeated_keys(responses).select(
+        *SCRAPE,
+        F.struct("response_id", "target_account", "fetched_at").alias("response"),
+        readable("posts", parse_array),
+        readable("profile", parse_object),
+    )
+    error = F.when(~F.bool_or("posts"), "no readable post page").when(
+        (F.col("platform") == INSTAGRAM) & ~F.bool_or("profile"), "no readable profile"
     )
+    return checked.groupBy(*SCRAPE).agg(F.max("response").alias("last"), error.alias("error_message"))
 
 
 def _first_items(responses: DataFrame, endpoint: str, listing: Sequence[str], n: int, number: str) -> DataFrame:
@@ -111,7 +143,8 @@ def _last_readable(
 ) -> DataFrame:
     """For each request, the last response that `parse` can read, with the result as `content`."""
     readable = (
-        responses.where(F.col("platform").isin(*PLATFORMS) & (F.col("endpoint") == endpoint))
+        allowing_repeated_keys(responses)
+        .where(F.col("platform").isin(*PLATFORMS) & (F.col("endpoint") == endpoint))
         .withColumn("content", evaluate_once(parse("response_json")))
         .where(F.col("content").isNotNull())
     )

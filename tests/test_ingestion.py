@@ -63,7 +63,8 @@ def test_gathered_batches_hold_exactly_what_was_collected(spark, request, inputs
     batches = gathered_batches(pages)
     assert batches.dtypes == read_input(spark, data_dir, "scrape_batches").dtypes
     rows = batches.collect()
-    assert {(row.run_id, row.platform): json.loads(row.batch_json) for row in rows if not row.error_message} == expected
+    loadable = {(row.run_id, row.platform): json.loads(row.batch_json) for row in rows if not row.error_message}
+    assert loadable == dict.fromkeys(loadable, {"posts": [], "comments": []}) | expected
     assert len({row.batch_id for row in rows}) == len(set(values(pages, "scrape_id", "platform")))
 
 
@@ -133,3 +134,17 @@ def test_bronze_keeps_odd_envelopes_and_unreadable_payloads(spark, warehouse):
     create_bronze(warehouse, history)
     create_bronze(warehouse, events(spark, comment("ignored")))
     assert values(with_text_payload(read_bronze(warehouse))) == values(history)
+
+
+@pytest.mark.parametrize(
+    ("pages", "error"),
+    [
+        ([("profile", 1, None, {"pk": 1}), ("posts", 1, None, [])], None),
+        ([("profile", 1, None, {"pk": 1}), ("posts", 1, None, "blocked")], "no readable post page"),
+        ([("posts", 1, None, [{"id": 1}])], "no readable profile"),
+    ],
+)
+def test_only_a_scrape_that_lacks_a_response_fails(spark, pages, error):
+    gathered = gathered_batches(responses(spark, *pages)).first()
+    assert (gathered.error_message, gathered.batch_json) == (error, None if error else '{"posts":[],"comments":[]}')
+    assert gathered.batch_id < 0
