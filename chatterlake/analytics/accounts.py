@@ -7,7 +7,7 @@ over one row per account and day.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatterlake.dashboard.performance import TOP_POSTS, TOTALS, post_totals, with_dominant_sentiment
+from chatterlake.dashboard.performance import TOP_POSTS, TOTALS, SentimentOf, post_totals, with_dominant_sentiment
 from chatterlake.dashboard.posts import ACCOUNT, on_posts, scored
 from chatterlake.functions.columns import percent
 from chatterlake.functions.sentiment import LABEL_COUNTS, TALLY, add_up, mean_score, tally
@@ -38,12 +38,11 @@ def scorecard(posts: DataFrame, comments: DataFrame) -> DataFrame:
     )
 
 
-def most_liked_posts(posts: DataFrame, post_sentiment: DataFrame, n: int = TOP_POSTS) -> DataFrame:
+def most_liked_posts(posts: DataFrame, sentiment_of: SentimentOf, n: int = TOP_POSTS) -> DataFrame:
     """The `n` most liked posts of each account, with the prevailing sentiment of their comments."""
     best = top_per_key(posts.dropna(subset="like_count"), ACCOUNT, [F.desc("like_count"), "post_key"], n, "post_rank")
-    return with_dominant_sentiment(best, post_sentiment).select(
-        *ACCOUNT, "post_rank", "post_key", "date_day", "like_count", "engagement_rate", "dominant_sentiment"
-    )
+    shown = [*ACCOUNT, "post_rank", "post_key", "date_day", "like_count", "engagement_rate"]
+    return with_dominant_sentiment(best.select(*shown), sentiment_of).select(*shown, "dominant_sentiment")
 
 
 def rolling_sentiment(posts: DataFrame, comments: DataFrame, days: int = 7) -> DataFrame:

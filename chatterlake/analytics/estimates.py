@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from chatterlake.dashboard.posts import ACCOUNT, each_metric, on_posts
 from chatterlake.functions.times import day_of, month_of
-from chatterlake.sources.warehouse import GOLD, TableSpec
+from chatterlake.models.comments import COMMENT_FACTS
+from chatterlake.operators.merge import with_keys, without_keys
+from chatterlake.sources.scratch import materialize
+from chatterlake.sources.warehouse import GOLD, SILVER, TableSpec, Warehouse
 
 DAILY_REACH = TableSpec(GOLD, "daily_commenter_sketches", key=("platform", "comment_date"))
+# The version of the comment fact that the stored sketches describe.
+REACH_BASIS = TableSpec(SILVER, "sketched_comments_version")
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch, for a standard error of 0.8 percent.
 LOG2_REGISTERS = 14
@@ -36,10 +41,31 @@ def daily_commenter_sketches(comments: DataFrame) -> DataFrame:
     return (
         _signed_and_dated(comments)
         .groupBy("platform", day_of("created_at").alias("comment_date"))
-        .agg(F.count("*").alias("day_comments"), _commenter_sketch())
+        .agg(*_day_state(), _commenter_sketch())
     )
 
 
+def stored_commenter_sketches(warehouse: Warehouse) -> DataFrame:
+    """The warehouse's daily sketches, brought up to date with its comment fact.
+
+    If the fact has not been replaced since the last call, it is not read. Otherwise only those days are sketched
+    again whose comments changed in number or in their times of ingestion.
+    """
+    facts, sketches, basis = (warehouse.table(spec) for spec in (COMMENT_FACTS, DAILY_REACH, REACH_BASIS))
+    version = facts.version()
+    if basis.exists() and basis.read().first().version == version:
+        return sketches.read()
+    comments = _signed_and_dated(facts.read()).withColumn("comment_date", day_of("created_at"))
+    if sketches.exists():
+        days, stored = materialize(comments.groupBy(*sketches.key).agg(*_day_state())), sketches.read()
+        touched = with_keys(comments, days.subtract(stored.select(*days.columns)), sketches.key)
+        sketches.upsert(daily_commenter_sketches(touched), deleted_keys=without_keys(stored, days, sketches.key))
+    else:
+        sketches.replace(daily_commenter_sketches(comments))
+    basis.replace(warehouse.spark.range(1, numPartitions=1).select(F.lit(version).alias("version")))
+    return sketches.read()
+
+
 def rolling_reach(sketches: DataFrame, days_back: int = 30) -> DataFrame:
     """From the daily sketches alone, the distinct commenters of each day and of it with the days before."""
     same_day = F.col("later") == 0
@@ -88,6 +114,10 @@ def _signed_and_dated(comments: DataFrame) -> DataFrame:
     return comments.where(F.col("commenter_id").isNotNull() & F.col("created_at").isNotNull())
 
 
+def _day_state() -> list[Column]:
+    return [F.count("*").alias("day_comments"), F.sum(F.hash("ingested_at")).alias("ingestion_checksum")]
+
+
 def _commenter_sketch() -> Column:
     return F.hll_sketch_agg(F.xxhash64("commenter_id"), LOG2_REGISTERS).alias("commenters")
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chatterlake.analytics import accounts, audience, content, conversations, estimates, growth
-from chatterlake.dashboard.sentiment import post_sentiment
 from chatterlake.dashboard.source import DashboardSource
 from chatterlake.ingestion.staged import valid_events
 from chatterlake.models.source import ModelSource
@@ -21,7 +20,7 @@ def account_scorecard(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 def account_top_posts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The ten most liked posts of every account, with their prevailing comment sentiment."""
     source = DashboardSource(spark, data_dir, warehouse)
-    return accounts.most_liked_posts(source.shown_posts, post_sentiment(source.summary))
+    return accounts.most_liked_posts(source.shown_posts, source.sentiment_of)
 
 
 def rolling_account_sentiment(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -157,7 +156,9 @@ def approx_unique_commenters(spark: SparkSession, data_dir: str, warehouse: Ware
 
 def approx_rolling_reach(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """For every day, an estimate of the commenters of the last thirty days, from stored daily sketches."""
-    sketches = estimates.daily_commenter_sketches(ModelSource(spark, data_dir, warehouse).comments)
+    if warehouse:
+        return estimates.rolling_reach(estimates.stored_commenter_sketches(warehouse))
+    sketches = estimates.daily_commenter_sketches(ModelSource(spark, data_dir).comments)
     return estimates.rolling_reach(Warehouse.in_scratch(spark).table(estimates.DAILY_REACH).replace(sketches))
 
 

@@ -9,23 +9,28 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chatterlake.catalog import named_queries, reads_warehouse
+from chatterlake.dashboard.filters import DATE_PRESETS, Selection
 from chatterlake.ingestion.bronze import EVENTS, open_warehouse, read_bronze
+from chatterlake.ingestion.responses import gathered_batches
 from chatterlake.ingestion.staged import merge_staged
 from chatterlake.learning.sentiment import learned_scorer, train_and_score
 from chatterlake.models.comments import COMMENT_FACTS
 from chatterlake.models.dates import Calendar, stored_calendar
 from chatterlake.models.posts import POST_FACTS
 from chatterlake.models.users import USERS
-from chatterlake.plans.dashboard import dataset_sizes, refresh_dashboard
+from chatterlake.plans.dashboard import DATASETS, answer_report, dataset_sizes, refresh_dashboard
 from chatterlake.plans.refresh import NothingToLoadError, build_models, ingest, inventory
+from chatterlake.plans.rescoring import rescore
 from chatterlake.plans.upkeep import update_post_counters
 from chatterlake.quality.casts import CastViolationError, check_casts
 from chatterlake.quality.checks import relationship_tests, source_tests
-from chatterlake.scoring.incremental import backfill_scores, backlog
+from chatterlake.scoring.external import TEXT_MODEL_SETTING, text_model_scorer
+from chatterlake.scoring.incremental import backfill_scores, backlog, update_scores
 from chatterlake.scoring.lexicon import read_lexicon_scorer
 from chatterlake.scoring.scores import SCORES, Scorer
 from chatterlake.session import build_session
 from chatterlake.sources.inputs import SCHEMAS, input_location, read_input
+from chatterlake.sources.scratch import materialize
 from chatterlake.sources.warehouse import Warehouse
 from chatterlake.streaming import loads, models, monitors
 from chatterlake.streaming.runner import read_inbox, start, stream_bronze
@@ -47,9 +52,11 @@ class Jobs:
             self._warehouse = Warehouse(spark, options.warehouse, options.environment)
 
     def ingest(self) -> None:
-        """Load the scrape batches into bronze, then build silver and gold."""
-        built = ingest(self._warehouse, self._read("scrape_batches"), self._scorer(), self._calendar())
-        _show(inventory(self._warehouse, built))
+        """Load the scrape batches or paged responses into bronze, then build silver and gold."""
+        batches = self._read(self._options.table)
+        if self._options.table == "api_responses":
+            batches = materialize(gathered_batches(batches))
+        _show(inventory(self._warehouse, ingest(self._warehouse, batches, self._scorer(), self._calendar())))
 
     def merge(self) -> None:
         """Merge the staged events into bronze and quarantine the invalid ones."""
@@ -59,6 +66,14 @@ class Jobs:
         """Build silver and gold from bronze."""
         _show(inventory(self._warehouse, build_models(self._warehouse, self._scorer(), self._calendar())))
 
+    def score(self) -> None:
+        """Score the newly ingested comments, reading only those; the next refresh takes them into gold."""
+        update_scores(self._warehouse.table(SCORES), read_bronze(self._warehouse), self._scorer())
+
+    def rescore(self) -> None:
+        """Score all comments again after a change of scorer, and switch the gold tables to the new scores."""
+        rescore(self._warehouse, self._scorer(), self._options.change)
+
     def backlog(self) -> None:
         """Show how many comments await scoring, and how many of them came too late for a refresh."""
         _show(backlog(self._warehouse.table(SCORES).read(), read_bronze(self._warehouse)))
@@ -89,6 +104,12 @@ class Jobs:
         datasets = refresh_dashboard(self._warehouse, filters, self._read("stop_words"), self._options.output)
         _show(dataset_sizes(datasets, filters).groupBy("filter_id").pivot("dataset").sum("row_count").sort("filter_id"))
 
+    def report(self) -> None:
+        """Answer one dashboard report for the given dates, platforms and accounts."""
+        options = self._options
+        selection = Selection(options.preset, options.start, options.end, options.platforms, options.accounts)
+        _deliver(answer_report(self._warehouse, options.name, selection, self._read("stop_words")), options.output)
+
     def train(self) -> None:
         """Learn a sentiment model from the human verdicts on the stored comments, for use with --model."""
         comments = self._warehouse.table(COMMENT_FACTS).read()
@@ -130,6 +151,8 @@ class Jobs:
     def _scorer(self) -> Scorer:
         if self._options.model:
             return learned_scorer(self._options.model)
+        if self._options.text_model or self._spark.conf.get(TEXT_MODEL_SETTING, None):
+            return text_model_scorer(self._warehouse, self._options.text_model)
         return read_lexicon_scorer(self._spark, self._options.input)
 
 
@@ -144,8 +167,21 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--input", required=True, help="folder with the input tables")
             command.add_argument("--warehouse", required=True, help="folder of the stored tables")
             command.add_argument("--environment", default="dev", help="prod, or a suffix for the namespaces")
-    for name in ("ingest", "refresh", "backfill", "stream"):
-        jobs[name].add_argument("--model", help="a stored sentiment model to score with, in place of the lexicon")
+    for name in ("ingest", "refresh", "score", "rescore", "backfill", "stream"):
+        scorer = jobs[name].add_mutually_exclusive_group()
+        scorer.add_argument("--model", help="a stored sentiment model to score with, in place of the lexicon")
+        scorer.add_argument("--text-model", help="the loader of your own model, as package.module:function")
+    jobs["ingest"].add_argument(
+        "--table", choices=("scrape_batches", "api_responses"), default="scrape_batches", help="the table to load"
+    )
+    jobs["rescore"].add_argument("--change", required=True, help="a name under which the old scores are kept")
+    jobs["report"].add_argument("name", choices=DATASETS)
+    jobs["report"].add_argument("--preset", choices=DATE_PRESETS, default="Custom", help="overrides the two dates")
+    jobs["report"].add_argument("--start", type=date.fromisoformat, help="the first day of posting")
+    jobs["report"].add_argument("--end", type=date.fromisoformat, help="the last day of posting")
+    jobs["report"].add_argument("--platforms", nargs="+", help="only these platforms")
+    jobs["report"].add_argument("--accounts", nargs="+", help="only these handles")
+    jobs["report"].add_argument("--output", help="a new folder for the result; without it, show the first rows")
     for name in ("ingest", "refresh"):
         jobs[name].add_argument(
             "--calendar",
@@ -201,10 +237,14 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
         result = query(spark, options.input, Warehouse(spark, options.warehouse, options.environment))
     else:
         sys.exit(f"chatterlake query: {options.name} works on the input tables only")
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(result, options.output)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
     else:
-        _show(result)
+        _show(rows)
 
 
 def _show(rows: DataFrame) -> None:

@@ -1,6 +1,10 @@
 """The filter bar: what can be chosen, and which posts a saved choice selects."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlake.functions.columns import switch
@@ -9,6 +13,36 @@ from chatterlake.operators.ordering import with_neighbours
 from chatterlake.sources.scratch import materialize
 from chatterlake.vocabulary import PLATFORMS
 
+DATE_PRESETS = ("All Time", "Year to Date", "Last 30 Days", "Custom")
+
+
+@dataclass(frozen=True)
+class Selection:
+    """A choice in the filter bar that is not saved. Its values mean what they do in `select_posts`."""
+
+    date_preset: str = "Custom"
+    start_date: date | None = None
+    end_date: date | None = None
+    platforms: Sequence[str] | None = None
+    accounts: Sequence[str] | None = None
+
+    def __post_init__(self):
+        if self.date_preset not in DATE_PRESETS:
+            raise ValueError(f"The date preset must be one of {', '.join(DATE_PRESETS)}, not {self.date_preset!r}.")
+
+    def as_filter(self, spark: SparkSession) -> DataFrame:
+        def names(chosen: Sequence[str] | None) -> Column:
+            return F.lit(None if chosen is None else list(chosen)).cast("array<string>")
+
+        return spark.range(1, numPartitions=1).select(
+            F.col("id").alias("filter_id"),
+            F.lit(self.date_preset).alias("date_preset"),
+            F.lit(self.start_date).cast("date").alias("start_date"),
+            F.lit(self.end_date).cast("date").alias("end_date"),
+            names(self.platforms).alias("platforms"),
+            names(self.accounts).alias("accounts"),
+        )
+
 
 def preset_starts(first: Column, last: Column) -> dict[str, Column]:
     """The first day of each date preset. All end on the day of the latest post, never today."""
@@ -40,15 +74,15 @@ def options(posts: DataFrame) -> DataFrame:
     return accounts.unionByName(platforms).unionByName(presets, allowMissingColumns=True)
 
 
-def select_posts(posts: DataFrame, filters: DataFrame) -> DataFrame:
+def select_posts(posts: DataFrame, filters: DataFrame, last_day: Column | None = None) -> DataFrame:
     """One row, with `filter_id`, for each saved filter and each of the rated posts that it selects.
 
     A preset overrides any left-over dates; otherwise a null date is open. A null list allows every value, and
     an empty one none. Filters are spelled out per platform and account, so that a post meets only the filters
-    that name its account or name none.
+    that name its account or name none. Without `last_day`, the day of the latest post, `posts` is read twice.
     """
     preset, day = F.col("date_preset"), F.col("date_day")
-    starts = preset_starts(first=day, last=posts.agg(F.max("date_day")).scalar())
+    starts = preset_starts(first=day, last=posts.agg(F.max("date_day")).scalar() if last_day is None else last_day)
     in_range = F.when(preset.isin(*starts), day >= switch(preset, starts)).otherwise(
         day.between(F.coalesce("start_date", day), F.coalesce("end_date", day))
     )

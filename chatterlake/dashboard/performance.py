@@ -1,20 +1,24 @@
 """Reports on how posts perform. All take shown posts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatterlake.dashboard.posts import COUNTERS, each_metric
+from chatterlake.dashboard.posts import COUNTERS, POST_COLUMNS, each_metric
 from chatterlake.functions.columns import one_row_each, percent
 from chatterlake.functions.display import MISSING, compact_number, html_snippet, platform_label, shortened, teaser
 from chatterlake.functions.engagement import audience, reactions
-from chatterlake.operators.joins import shuffle_join
+from chatterlake.operators.joins import broadcast_if_few, shuffle_join
 from chatterlake.operators.ranking import top_per_key
+from chatterlake.sources.scratch import materialize_measuring
 from chatterlake.vocabulary import UNSCORED
 
 TOP_POSTS = 10
 
+# Gives the `post_sentiment` of the posts whose `post_key` it is given.
+SentimentOf = Callable[[DataFrame], DataFrame]
+
 _CARDS = ("views", "likes", "comments")
 TOTALS = ("total_posts", *(f"total_{card}" for card in _CARDS))
 
@@ -96,11 +100,11 @@ def scatter(posts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def ranked_posts(posts: DataFrame, post_sentiment: DataFrame, by: Sequence[str] = (), n: int = TOP_POSTS) -> DataFrame:
+def ranked_posts(posts: DataFrame, sentiment_of: SentimentOf, by: Sequence[str] = (), n: int = TOP_POSTS) -> DataFrame:
     """The `n` best posts by each counter, with the prevailing sentiment of their comments."""
-    measured = posts.select("*", one_row_each(COUNTERS, "rank_by", "value")).where(F.col("value").isNotNull())
+    measured = posts.select(*by, *POST_COLUMNS, one_row_each(COUNTERS, "rank_by", "value")).dropna(subset="value")
     best = top_per_key(measured, [*by, "rank_by"], [F.desc("value"), "post_key"], n, "post_rank")
-    return with_dominant_sentiment(best, post_sentiment).select(
+    return with_dominant_sentiment(best, sentiment_of).select(
         *by,
         "rank_by",
         "post_rank",
@@ -116,6 +120,9 @@ def ranked_posts(posts: DataFrame, post_sentiment: DataFrame, by: Sequence[str]
     )
 
 
-def with_dominant_sentiment(posts: DataFrame, post_sentiment: DataFrame) -> DataFrame:
-    verdicts = post_sentiment.select("post_key", "dominant_sentiment")
-    return shuffle_join(posts, verdicts, "post_key", "left").fillna({"dominant_sentiment": UNSCORED})
+def with_dominant_sentiment(posts: DataFrame, sentiment_of: SentimentOf) -> DataFrame:
+    """Add each post's verdict. The posts are settled first, so that no other post's comments need to be scored."""
+    winners, counted = materialize_measuring(posts, F.count("*").alias("posts"))
+    verdicts = sentiment_of(broadcast_if_few(winners.select("post_key"), counted["posts"]))
+    verdicts = broadcast_if_few(verdicts.select("post_key", "dominant_sentiment"), counted["posts"])
+    return shuffle_join(winners, verdicts, "post_key", "left").fillna({"dominant_sentiment": UNSCORED})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlake.dashboard import performance, sentiment, words
-from chatterlake.dashboard.filters import options, select_posts
+from chatterlake.dashboard.filters import options
 from chatterlake.dashboard.posts import POST_COLUMNS, on_posts
 from chatterlake.dashboard.source import DashboardSource
 from chatterlake.sources.warehouse import Warehouse
@@ -47,14 +47,14 @@ def filter_options(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
 def filtered_posts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The posts that each saved filter selects."""
     source = DashboardSource(spark, data_dir, warehouse)
-    selected = select_posts(source.rated_posts, source.read("dashboard_filters"))
+    selected = source.selected_posts(source.read("dashboard_filters"))
     return selected.select("filter_id", "post_key", "platform", "username", "date_day", "engagement_rate")
 
 
 def kpi_cards(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Total views, likes and comments and the blended engagement rate for each saved filter."""
     source = DashboardSource(spark, data_dir, warehouse)
-    return performance.key_figures(select_posts(source.rated_posts, source.read("dashboard_filters")), ["filter_id"])
+    return performance.key_figures(source.selected_posts(source.read("dashboard_filters")), ["filter_id"])
 
 
 def metric_trend(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -75,7 +75,7 @@ def scatter_points(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
 def top_posts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The ten best posts by likes, by comments and by views, with their prevailing comment sentiment."""
     source = DashboardSource(spark, data_dir, warehouse)
-    return performance.ranked_posts(source.shown_posts, sentiment.post_sentiment(source.summary))
+    return performance.ranked_posts(source.shown_posts, source.sentiment_of)
 
 
 def sentiment_totals(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

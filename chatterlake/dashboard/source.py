@@ -3,10 +3,15 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chatterlake.dashboard.posts import on_posts, rated_posts, scored, shown_posts
+from chatterlake.dashboard.filters import select_posts
+from chatterlake.dashboard.posts import POST_COLUMNS, on_posts, rated_posts, scored, shown_posts
+from chatterlake.dashboard.sentiment import post_sentiment
 from chatterlake.dashboard.words import with_clean_words
 from chatterlake.models.source import ModelSource
+from chatterlake.models.summary import sentiment_summary
+from chatterlake.operators.joins import lookup
 
 
 class DashboardSource(ModelSource):
@@ -31,3 +36,16 @@ class DashboardSource(ModelSource):
     @cached_property
     def shown_words(self) -> DataFrame:
         return with_clean_words(self.shown_comments, self.read("stop_words"))
+
+    def selected_posts(self, filters: DataFrame) -> DataFrame:
+        """The posts that each of the `filters` selects. Their last day is found without looking up their authors."""
+        day = F.col("created_date_key")
+        last_day = self.posts.where(self.calendar.contains(day)).agg(F.max(day)).scalar()
+        return select_posts(self.rated_posts.select(*POST_COLUMNS), filters, last_day)
+
+    def sentiment_of(self, post_keys: DataFrame) -> DataFrame:
+        """The `post_sentiment` of some posts. Without a warehouse, only their comments are scored."""
+        if self.warehouse:
+            return post_sentiment(lookup(self.summary, post_keys, "post_key", "left_semi"))
+        comments = lookup(self.comments, post_keys, "post_key", "left_semi")
+        return post_sentiment(sentiment_summary(self.with_sentiment(comments)))

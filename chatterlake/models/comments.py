@@ -79,10 +79,10 @@ def as_versions(stored: DataFrame) -> DataFrame:
 
 
 def with_stored_sentiment(comments: DataFrame, scores: DataFrame) -> DataFrame:
-    """All `comments`, with their sentiment from the score table where it has one."""
+    """All `comments`, with their sentiment from the score table, in place of any that they had."""
     sentiment = scores.select("comment_key", *SENTIMENT_COLUMNS, F.col("scored_at").alias("sentiment_scored_at"))
-    return shuffle_join(comments, sentiment, "comment_key", "left")
+    return shuffle_join(comments.drop(*SENTIMENT_COLUMNS, "sentiment_scored_at"), sentiment, "comment_key", "left")
 
 
-def comment_facts(events: DataFrame, scores: DataFrame) -> DataFrame:
-    return with_stored_sentiment(current_comments(events), scores).select(*COMMENT_FACT_COLUMNS)
+def comment_facts(comments: DataFrame, scores: DataFrame) -> DataFrame:
+    return with_stored_sentiment(comments, scores).select(*COMMENT_FACT_COLUMNS)

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chatterlake.models import staging
-from chatterlake.models.comments import COMMENT_FACTS, comment_facts
 from chatterlake.models.posts import POST_FACTS, post_facts
 from chatterlake.models.source import ModelSource
 from chatterlake.models.summary import SUMMARY
 from chatterlake.models.users import USERS, user_dimension
-from chatterlake.scoring.incremental import update_scores
+from chatterlake.scoring.incremental import refresh_comment_facts
 from chatterlake.scoring.lexicon import read_lexicon_scorer
-from chatterlake.scoring.scores import SCORES
 from chatterlake.sources.inputs import read_input
 from chatterlake.sources.warehouse import Warehouse
 
@@ -44,10 +42,7 @@ def fct_social_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def fct_social_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each comment on both platforms, with its sentiment from the score table."""
     events = read_input(spark, data_dir, "raw_social_events")
-    warehouse = Warehouse.in_scratch(spark)
-    scores = warehouse.table(SCORES)
-    update_scores(scores, events, read_lexicon_scorer(spark, data_dir))
-    return warehouse.table(COMMENT_FACTS).replace(comment_facts(events, scores.read()))
+    return refresh_comment_facts(Warehouse.in_scratch(spark), events, read_lexicon_scorer(spark, data_dir))
 
 
 def fct_comment_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,59 +1,91 @@
-"""Storing every dataset of the dashboard for every saved filter."""
+"""The dashboard's datasets from the gold tables: all of them for every saved filter, or one for any selection."""
 
-from collections.abc import Mapping
-from functools import partial, reduce
+from collections.abc import Callable, Mapping
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.dashboard import performance, sentiment, words
-from chatterlake.dashboard.filters import select_posts
-from chatterlake.dashboard.posts import POST_COLUMNS, on_posts, rated_posts, scored
-from chatterlake.models.comments import COMMENT_FACTS
-from chatterlake.models.dates import stored_calendar
-from chatterlake.models.posts import POST_FACTS
-from chatterlake.models.summary import SUMMARY
-from chatterlake.models.users import USERS
+from chatterlake.dashboard.filters import Selection
+from chatterlake.dashboard.posts import on_posts, scored
+from chatterlake.dashboard.source import DashboardSource
+from chatterlake.functions.sentiment import LABEL_COUNTS, add_up
+from chatterlake.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_few, lookup
 from chatterlake.session import run_together
-from chatterlake.sources.scratch import materialize
+from chatterlake.sources.scratch import materialize, materialize_measuring
 from chatterlake.sources.table import Table
 from chatterlake.sources.warehouse import Warehouse
 
 _BY = ("filter_id",)
 
 
+class _Filtered:
+    """What some filters select. Comments follow their post into a filter, whatever their own date.
+
+    What several datasets share is stored when the first of them asks for it.
+    """
+
+    def __init__(self, warehouse: Warehouse, filters: DataFrame, stop_words: DataFrame):
+        self.gold = DashboardSource(warehouse.spark, warehouse.location, warehouse)
+        selected, counted = materialize_measuring(self.gold.selected_posts(filters), F.count("*").alias("posts"))
+        self.posts = selected
+        self._count = counted["posts"]
+        self._stop_words = stop_words
+
+    @property
+    def memberships(self) -> DataFrame:
+        return broadcast_if_few(self.posts.select("post_key", *_BY), self._count)
+
+    @cached_property
+    def daily_counts(self) -> DataFrame:
+        summary = on_posts(self.gold.summary, self.memberships, _BY)
+        return materialize(summary.groupBy(*_BY, "comment_date").agg(*add_up(["scored_comments", *LABEL_COUNTS])))
+
+    @property
+    def word_counts(self) -> DataFrame:
+        """Words are counted per post before they meet the filters, so that no comment is handled once per filter."""
+        comments = scored(self.gold.comments)
+        if self._count <= MAX_BROADCAST_KEYS:
+            comments = lookup(comments, self.memberships, "post_key", "left_semi")
+        per_post = words.word_counts(words.with_clean_words(comments, self._stop_words), ["post_key"])
+        counts = add_up(["total_count", *LABEL_COUNTS])
+        return on_posts(per_post, self.memberships, _BY).groupBy(*_BY, "word").agg(*counts)
+
+
+DATASETS: Mapping[str, Callable[[_Filtered], DataFrame]] = {
+    "word_cloud": lambda chosen: words.cloud(chosen.word_counts, _BY),
+    "kpi_cards": lambda chosen: performance.key_figures(chosen.posts, _BY),
+    "metric_trend": lambda chosen: performance.trend(chosen.posts, _BY),
+    "platform_split": lambda chosen: performance.split_by_platform(chosen.posts, _BY),
+    "scatter_points": lambda chosen: performance.scatter(chosen.posts, _BY),
+    "top_posts": lambda chosen: performance.ranked_posts(chosen.posts, chosen.gold.sentiment_of, _BY),
+    "sentiment_totals": lambda chosen: sentiment.label_totals(chosen.daily_counts, _BY),
+    "sentiment_trend": lambda chosen: sentiment.daily_labels(chosen.daily_counts, _BY),
+    "platform_sentiment": lambda chosen: sentiment.platform_mood(chosen.posts, chosen.gold.comments, _BY),
+    "top_sentiment_posts": lambda chosen: sentiment.label_leaders(
+        chosen.posts, chosen.gold.sentiment_of(chosen.memberships), _BY
+    ),
+}
+
+
 def refresh_dashboard(
     warehouse: Warehouse, filters: DataFrame, stop_words: DataFrame, output: str
 ) -> dict[str, DataFrame]:
-    """Compute the datasets from the gold tables and replace `<output>/<dataset>`, partitioned by `filter_id`.
-
-    Each dataset is one job for all filters. Comments follow their post into a filter, whatever their own date.
-    """
-    posts, users, comments, summary = (
-        warehouse.table(spec).read() for spec in (POST_FACTS, USERS, COMMENT_FACTS, SUMMARY)
-    )
-    rated = rated_posts(posts, users, stored_calendar(warehouse)).select(*POST_COLUMNS)
-    selected = materialize(select_posts(rated, filters))
-    per_post = sentiment.post_sentiment(summary)
-    selected_summary = on_posts(summary, selected, _BY)
-    selected_words = on_posts(words.with_clean_words(scored(comments), stop_words), selected, _BY)
-    datasets = {
-        "word_cloud": words.cloud(words.word_counts(selected_words, _BY), _BY),
-        "kpi_cards": performance.key_figures(selected, _BY),
-        "metric_trend": performance.trend(selected, _BY),
-        "platform_split": performance.split_by_platform(selected, _BY),
-        "scatter_points": performance.scatter(selected, _BY),
-        "top_posts": performance.ranked_posts(selected, per_post, _BY),
-        "sentiment_totals": sentiment.label_totals(selected_summary, _BY),
-        "sentiment_trend": sentiment.daily_labels(selected_summary, _BY),
-        "platform_sentiment": sentiment.platform_mood(selected, comments, _BY),
-        "top_sentiment_posts": sentiment.label_leaders(selected, per_post, _BY),
-    }
+    """Compute each dataset in one job for all filters, and replace `<output>/<dataset>`, partitioned by `filter_id`."""
+    chosen = _Filtered(warehouse, filters, stop_words)
     writes = [
-        partial(Table(warehouse.spark, f"{output}/{name}", partition_by=_BY).replace, rows)
-        for name, rows in datasets.items()
+        partial(Table(warehouse.spark, f"{output}/{name}", partition_by=_BY).replace, dataset(chosen))
+        for name, dataset in DATASETS.items()
     ]
-    return dict(zip(datasets, run_together(warehouse.spark, *writes)))
+    return dict(zip(DATASETS, run_together(warehouse.spark, *writes)))
+
+
+def answer_report(warehouse: Warehouse, name: str, selection: Selection, stop_words: DataFrame) -> DataFrame:
+    """The one of the `DATASETS` that a saved filter with this `selection` would get. Nothing stored changes."""
+    if name not in DATASETS:
+        raise ValueError(f"The report must be one of {', '.join(DATASETS)}, not {name!r}.")
+    return DATASETS[name](_Filtered(warehouse, selection.as_filter(warehouse.spark), stop_words)).drop(*_BY)
 
 
 def dataset_sizes(datasets: Mapping[str, DataFrame], filters: DataFrame) -> DataFrame:

@@ -1,20 +1,29 @@
 """Run one whole job on the input tables in a folder. Without an `output`, it writes to new scratch space."""
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatterlake.dashboard.filters import Selection
 from chatterlake.ingestion.bronze import EVENTS, open_warehouse, read_bronze
+from chatterlake.ingestion.responses import gathered_batches
 from chatterlake.ingestion.staged import new_events
 from chatterlake.models.posts import POST_FACTS, post_facts
 from chatterlake.models.summary import SUMMARY
 from chatterlake.operators.joins import shuffle_join
-from chatterlake.plans.dashboard import dataset_sizes, refresh_dashboard
-from chatterlake.plans.refresh import BuiltModel, build_models, ingest, inventory, store_models
+from chatterlake.plans.dashboard import answer_report, dataset_sizes, refresh_dashboard
+from chatterlake.plans.refresh import BuiltModel, build_models, ingest, inventory, post_overview, store_models
+from chatterlake.plans.rescoring import rescore, scores_before
 from chatterlake.plans.upkeep import update_post_counters, update_summary
-from chatterlake.scoring.lexicon import read_lexicon_scorer
+from chatterlake.scoring.external import TextModel, text_model_scorer
+from chatterlake.scoring.lexicon import lexicon_scorer, read_lexicon_scorer
+from chatterlake.scoring.scores import Scorer
 from chatterlake.sources.inputs import read_input
-from chatterlake.sources.scratch import scratch_folder
+from chatterlake.sources.scratch import materialize, scratch_folder
 from chatterlake.sources.warehouse import PRODUCTION, Warehouse
+from chatterlake.vocabulary import TIKTOK
 
 
 def ingest_and_refresh(
@@ -27,6 +36,16 @@ def ingest_and_refresh(
     return inventory(warehouse, [bronze, *models]).drop("materialization")
 
 
+def collect_and_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, environment: str = PRODUCTION
+) -> DataFrame:
+    """Gather the paged responses into batches, load them, build all models, and list the posts with their comments."""
+    warehouse = open_warehouse(spark, data_dir, output, environment)
+    batches = materialize(gathered_batches(read_input(spark, data_dir, "api_responses")))
+    ingest(warehouse, batches, read_lexicon_scorer(spark, data_dir))
+    return post_overview(warehouse)
+
+
 def refresh_models(
     spark: SparkSession, data_dir: str, output: str | None = None, environment: str = "dev"
 ) -> DataFrame:
@@ -36,12 +55,51 @@ def refresh_models(
     return inventory(warehouse, models).drop("latest_ingested_at")
 
 
+def refresh_with_external_model(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    environment: str = PRODUCTION,
+    text_model: Callable[[], TextModel] | str | None = None,
+) -> DataFrame:
+    """Build all silver and gold models with sentiment from a text model, and list how each is stored."""
+    warehouse = open_warehouse(spark, data_dir, output, environment)
+    models = build_models(warehouse, text_model_scorer(warehouse, text_model))
+    return inventory(warehouse, models).drop("latest_ingested_at")
+
+
+def rescore_comments(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    environment: str = PRODUCTION,
+    scorer: Scorer | None = None,
+) -> DataFrame:
+    """Each comment's sentiment before and after the models move from the English terms to the whole lexicon."""
+    warehouse, change = open_warehouse(spark, data_dir, output, environment), "all_languages"
+    lexicon = read_input(spark, data_dir, "sentiment_lexicon")
+    if not warehouse.table(scores_before(change)).exists():
+        build_models(warehouse, lexicon_scorer(lexicon.where("lang = 'en'")))
+    return rescore(warehouse, scorer or lexicon_scorer(lexicon), change)
+
+
+def report_on_demand(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    report: str = "word_cloud",
+    selection: Selection = Selection(start_date=date(2024, 7, 1), platforms=(TIKTOK,)),
+) -> DataFrame:
+    """One dashboard report for any selection; by default the word cloud of TikTok posts from July 2024 on."""
+    stop_words = read_input(spark, data_dir, "stop_words")
+    return answer_report(warehouse or _gold_in_scratch(spark, data_dir), report, selection, stop_words)
+
+
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, filters: DataFrame | None = None
 ) -> DataFrame:
     """Build the gold tables, store the dashboard's ten datasets for each saved filter, and count their rows."""
-    warehouse = Warehouse.in_scratch(spark)
-    store_models(warehouse, read_input(spark, data_dir, "raw_social_events"), read_lexicon_scorer(spark, data_dir))
+    warehouse = _gold_in_scratch(spark, data_dir)
     if filters is None:
         filters = read_input(spark, data_dir, "dashboard_filters")
     stop_words = read_input(spark, data_dir, "stop_words")
@@ -69,3 +127,9 @@ def upsert_post_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     counters = ("view_count", "like_count", "comment_count", "share_count", "favorite_count")
     posts = table.read().select("post_key", "platform", "native_post_id", *counters, "ingested_at")
     return shuffle_join(posts, changes, "post_key", "left").fillna({"change_type": "kept"})
+
+
+def _gold_in_scratch(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.in_scratch(spark)
+    store_models(warehouse, read_input(spark, data_dir, "raw_social_events"), read_lexicon_scorer(spark, data_dir))
+    return warehouse

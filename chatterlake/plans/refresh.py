@@ -6,15 +6,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatterlake.functions.sentiment import add_up
 from chatterlake.ingestion.batches import load_batches
-from chatterlake.ingestion.bronze import EVENTS
-from chatterlake.models.comments import COMMENT_FACTS, comment_facts
+from chatterlake.ingestion.bronze import EVENTS, read_bronze
+from chatterlake.models.comments import COMMENT_FACTS
 from chatterlake.models.dates import DATES, DEFAULT_CALENDAR, Calendar
 from chatterlake.models.posts import POST_FACTS, post_facts
 from chatterlake.models.staging import STAGING_MODELS, view_query
 from chatterlake.models.summary import SUMMARY, sentiment_summary
 from chatterlake.models.users import USERS, user_dimension
-from chatterlake.scoring.incremental import update_scores
+from chatterlake.operators.joins import lookup, shuffle_join
+from chatterlake.scoring.incremental import refresh_comment_facts
 from chatterlake.scoring.scores import SCORES, Scorer
 from chatterlake.session import run_together
 from chatterlake.sources.scratch import materialize
@@ -43,10 +45,7 @@ def store_models(
     """
 
     def comment_tables() -> None:
-        scores = warehouse.table(SCORES)
-        update_scores(scores, events, scorer)
-        comments = warehouse.table(COMMENT_FACTS).replace(comment_facts(events, scores.read()))
-        warehouse.table(SUMMARY).replace(sentiment_summary(comments))
+        warehouse.table(SUMMARY).replace(sentiment_summary(refresh_comment_facts(warehouse, events, scorer)))
 
     def other_tables() -> None:
         warehouse.table(USERS).replace(user_dimension(events))
@@ -97,3 +96,17 @@ def inventory(warehouse: Warehouse, models: list[BuiltModel]) -> DataFrame:
         )
 
     return materialize(reduce(DataFrame.unionByName, map(describe, models)))
+
+
+def post_overview(warehouse: Warehouse) -> DataFrame:
+    """Each stored post with its author and comment counts. It `is_new` if a merge brought its event into bronze."""
+    posts, users, summary = (warehouse.table(spec).read() for spec in (POST_FACTS, USERS, SUMMARY))
+    merged = read_bronze(warehouse).where("entity_type = 'post' AND merged_at IS NOT NULL")
+    authors = users.selectExpr("user_key AS author_user_key", "username", "author_followers")
+    counts = ["total_comments", "scored_comments", "positive_count", "negative_count"]
+    posts = shuffle_join(posts, merged.selectExpr("event_id", "true AS is_new"), "event_id", "left")
+    posts = lookup(posts, authors, "author_user_key", "left")
+    posts = shuffle_join(posts, summary.groupBy("post_key").agg(*add_up(counts)), "post_key", "left")
+    return posts.fillna({"is_new": False, **dict.fromkeys(counts, 0)}).select(
+        "post_key", "platform", "like_count", "ingested_at", "is_new", "username", "author_followers", *counts
+    )

@@ -1,5 +1,7 @@
 """Checking a scorer against the verdicts that people gave on comments."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from chatterlake.functions.keys import surrogate_key
 from chatterlake.functions.text import all_words
 from chatterlake.operators.joins import shuffle_join
 from chatterlake.operators.ranking import first_per_key
+from chatterlake.scoring.lexicon import lexicon_scorer
 from chatterlake.sources.scratch import materialize_measuring
 from chatterlake.vocabulary import SENTIMENT_LABELS
 
@@ -51,24 +54,34 @@ def confusion_matrix(judged: DataFrame) -> DataFrame:
     )
 
 
-def missing_terms(judged: DataFrame, lexicon: DataFrame, min_z: float = 3.5) -> DataFrame:
-    """Words that the lexicon lacks although people judge the comments that use them unusually well or badly.
+def missing_terms(judged: DataFrame, lexicon: DataFrame, min_z: float = 3.5, min_effect: float = 0.25) -> DataFrame:
+    """Words that the lexicon lacks although people judge the comments that use them clearly better or worse.
 
-    A verdict counts as 1, 0 or -1. `z_score` is by how many standard errors the mean verdict of a word's comments
-    differs from that of all judged comments.
+    A verdict counts as 1, 0 or -1, and a straight line is fitted from the lexicon's scores to the verdicts. `effect`
+    is the mean of what that leaves unexplained in a word's comments, and `z_score` is that mean in standard errors.
+    Both must be large: with enough comments, any word's slightest leaning is significant.
     """
     verdict = F.when(F.col("reviewed_label") == "positive", 1).when(F.col("reviewed_label") == "negative", -1)
-    words = F.array_distinct(all_words("comment_text"))
+    texts = judged.select("comment_key", "comment_text", verdict.otherwise(0).alias("verdict"))
+    scored = lexicon_scorer(lexicon)(texts)
     worded, overall = materialize_measuring(
-        judged.select(words.alias("words"), verdict.otherwise(0).alias("verdict")),
-        F.avg("verdict").alias("mean"),
-        F.stddev_pop("verdict").alias("spread"),
+        scored.select(F.array_distinct(all_words("comment_text")).alias("words"), "verdict", "sentiment_score"),
+        F.avg("verdict").alias("verdict"),
+        F.avg("sentiment_score").alias("score"),
+        F.var_pop("verdict").alias("variance"),
+        F.covar_pop("verdict", "sentiment_score").alias("covariance"),
+        F.regr_slope("verdict", "sentiment_score").alias("slope"),
     )
-    distance = (F.col("mean_verdict") - F.lit(overall["mean"])) * F.sqrt("comment_count")
+    fit = {name: value or 0.0 for name, value in overall.items()}
+    unexplained = F.col("verdict") - fit["verdict"] - fit["slope"] * (F.col("sentiment_score") - fit["score"])
+    spread = math.sqrt(max(fit["variance"] - fit["slope"] * fit["covariance"], 0))
     terms = (
-        worded.select(F.explode("words").alias("term"), "verdict")
+        worded.select(F.explode("words").alias("term"), "verdict", unexplained.alias("effect"))
         .groupBy("term")
-        .agg(F.count("*").alias("comment_count"), F.avg("verdict").alias("mean_verdict"))
-        .withColumn("z_score", F.try_divide(distance, F.lit(overall["spread"])))
+        .agg(
+            F.count("*").alias("comment_count"), F.avg("verdict").alias("mean_verdict"), F.avg("effect").alias("effect")
+        )
+        .withColumn("z_score", F.try_divide(F.col("effect") * F.sqrt("comment_count"), F.lit(spread)))
+        .where((F.abs("z_score") >= min_z) & (F.abs("effect") >= min_effect))
     )
-    return shuffle_join(terms.where(F.abs("z_score") >= min_z), lexicon, "term", "left_anti")
+    return shuffle_join(terms, lexicon, "term", "left_anti")

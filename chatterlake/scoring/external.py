@@ -1,7 +1,12 @@
 """Scoring with a text model of your own, or with a client of a hosted one."""
 
+import math
+import re
 import time
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
+from itertools import pairwise
+from pkgutil import resolve_name
 
 import numpy as np
 import pandas as pd
@@ -11,15 +16,29 @@ from pyspark.sql import functions as F
 from chatterlake.operators.joins import lookup
 from chatterlake.operators.merge import with_keys, without_keys
 from chatterlake.scoring.scores import Scorer
-from chatterlake.sources.scratch import materialize
+from chatterlake.sources.scratch import materialize, materialize_measuring
 from chatterlake.sources.table import Table
-from chatterlake.sources.warehouse import SILVER, TableSpec
+from chatterlake.sources.warehouse import SILVER, TableSpec, Warehouse
 
 # Gives one score between -1 and 1 for each text of a batch.
 TextModel = Callable[[list[str]], Sequence[float]]
 
 MODEL_ANSWERS = TableSpec(SILVER, "model_answers", key=("text_hash",))
 
+TEXT_MODEL_SETTING = "spark.chatterlake.textModel"
+
+
+def text_model_scorer(warehouse: Warehouse, model: Callable[[], TextModel] | str | None = None) -> Scorer:
+    """An `external_scorer` that keeps its answers in the warehouse, in a table named after the model's loader.
+
+    `model` is the loader, or its name as `package.module:function`. Without one, the session's `TEXT_MODEL_SETTING`
+    names it, and without that the example model reads the emoji.
+    """
+    model = model or warehouse.spark.conf.get(TEXT_MODEL_SETTING, None) or emoji_model_loader()
+    load_model = resolve_name(model) if isinstance(model, str) else model
+    name = "_".join(re.findall(r"\w+", f"{MODEL_ANSWERS.name} {load_model.__module__} {load_model.__qualname__}"))
+    return external_scorer(load_model, warehouse.table(replace(MODEL_ANSWERS, name=name)))
+
 
 def external_scorer(
     load_model: Callable[[], TextModel],
@@ -28,14 +47,15 @@ def external_scorer(
     tasks: int | None = None,
     attempts: int = 3,
     retry_seconds: float = 1.0,
+    texts_per_task: int = 10_000,
 ) -> Scorer:
     """A scorer that asks a model, for which each call may cost money, about each distinct text once.
 
-    `load_model` runs on the executors, once in each of `tasks` tasks (by default one per core). Answers are kept
-    in the table `answers`, one table per model, before anything uses them: a text pasted a million times, a later
-    run and a repeated run all reuse them. Texts are asked about again only if a failure comes before their answers
-    are stored. A call that raises `OSError`, as network errors do, is tried `attempts` times with growing pauses.
-    Unlike other scorers, this one does its work when it is called.
+    Answers are kept in the table `answers`, one table per model, before anything uses them: a text pasted a million
+    times, a later run and a repeated run all reuse them. They are stored in chunks, each of `tasks` tasks (by default
+    one per core) with about `texts_per_task` texts, so a failure costs at most one chunk's calls. `load_model` runs
+    on the executors, once in each task. A call that raises `OSError`, as network errors do, is tried `attempts` times
+    with growing pauses. Unlike other scorers, this one does its work when it is called.
     """
 
     def ask(model: TextModel, texts: list[str]) -> np.ndarray:
@@ -66,8 +86,14 @@ def external_scorer(
 
         texts = hashed.select("text_hash", "comment_text").distinct()
         unanswered = without_keys(texts, known(), answers.key) if answers.exists() else texts
-        spread = unanswered.repartition(tasks or comments.sparkSession.sparkContext.defaultParallelism, "text_hash")
-        answers.upsert(spread.mapInPandas(answer, "text_hash string, sentiment_score double"))
+        # Sorted, so that the scan for a chunk, which is a range of hashes, skips the rest.
+        waiting, counted = materialize_measuring(unanswered.sort("text_hash"), F.count("*").alias("texts"))
+        width = tasks or comments.sparkSession.sparkContext.defaultParallelism
+        chunks = max(math.ceil(counted["texts"] / (width * texts_per_task)), 1)
+        for first, end in pairwise([*(f"{16**8 * number // chunks:08x}" for number in range(chunks)), "g"]):
+            chunk = waiting.where((F.col("text_hash") >= first) & (F.col("text_hash") < end))
+            spread = chunk.repartition(width, "text_hash")
+            answers.upsert(spread.mapInPandas(answer, "text_hash string, sentiment_score double"))
         return lookup(hashed, known(), "text_hash").select(*comments.columns, "sentiment_score")
 
     return score

@@ -11,10 +11,11 @@ from chatterlake.functions.columns import switch
 from chatterlake.functions.sentiment import add_up
 from chatterlake.functions.text import has_text
 from chatterlake.functions.times import EPOCH, timestamp_literal
-from chatterlake.models.comments import current_comments
+from chatterlake.models.comments import COMMENT_FACT_COLUMNS, COMMENT_FACTS, comment_facts, current_comments
 from chatterlake.operators.joins import shuffle_join
-from chatterlake.scoring.scores import Scorer, score_comments
+from chatterlake.scoring.scores import SCORES, Scorer, score_comments
 from chatterlake.sources.table import Table
+from chatterlake.sources.warehouse import Warehouse
 from chatterlake.vocabulary import PLATFORMS
 
 
@@ -24,18 +25,20 @@ def high_water_marks(scores: DataFrame) -> dict[str, datetime]:
     return {platform: mark or EPOCH for platform, mark in scores.agg(*latest).first().asDict().items()}
 
 
-def past_marks(marks: dict[str, datetime]) -> Column:
-    """Whether a row was ingested after its platform's mark. Plain comparisons, so the scan skips old files."""
-    return reduce(
-        or_,
-        [(F.col("platform") == name) & (F.col("ingested_at") > timestamp_literal(at)) for name, at in marks.items()],
-    )
+def past_marks(marks: dict[str, datetime], in_bronze: bool = False) -> Column:
+    """Whether a row was ingested after its platform's mark. `in_bronze`, the scan skips earlier months and days."""
+
+    def past(platform: str, mark: datetime) -> Column:
+        later = (F.col("platform") == platform) & (F.col("ingested_at") > timestamp_literal(mark))
+        recent = (F.col("ingested_month") >= mark.date().replace(day=1)) & (F.col("ingested_on") >= mark.date())
+        return later & recent if in_bronze else later
+
+    return reduce(or_, [past(platform, mark) for platform, mark in marks.items()])
 
 
 def due_scores(table: Table, events: DataFrame, scorer: Scorer) -> DataFrame:
     """The rows that the next run writes: all comments at first, later those past the stored table's marks."""
-    due = events.where(past_marks(high_water_marks(table.read()))) if table.exists() else events
-    return score_comments(current_comments(due), scorer)
+    return score_comments(current_comments(_due(table, events)), scorer)
 
 
 def update_scores(table: Table, events: DataFrame, scorer: Scorer) -> None:
@@ -43,6 +46,21 @@ def update_scores(table: Table, events: DataFrame, scorer: Scorer) -> None:
     table.upsert(due_scores(table, events, scorer))
 
 
+def refresh_comment_facts(warehouse: Warehouse, events: DataFrame, scorer: Scorer) -> DataFrame:
+    """Do one scoring run, replace the comment fact with sentiment from the score table, and return it.
+
+    Comments are parsed and deduplicated once for both. They are cached and not written, which keeps them
+    partitioned by key, so that only the scores are shuffled to meet them.
+    """
+    scores, comments = warehouse.table(SCORES), current_comments(events)
+    comments = comments.select(*[name for name in COMMENT_FACT_COLUMNS if name in comments.columns]).persist()
+    try:
+        scores.upsert(score_comments(_due(scores, comments), scorer))
+        return warehouse.table(COMMENT_FACTS).replace(comment_facts(comments, scores.read()))
+    finally:
+        comments.unpersist()
+
+
 def waiting_comments(scores: DataFrame, events: DataFrame) -> DataFrame:
     """The current comments that have a text but no score."""
     return shuffle_join(current_comments(events).where(has_text("comment_text")), scores, "comment_key", "left_anti")
@@ -75,3 +93,10 @@ def backlog(scores: DataFrame, events: DataFrame) -> DataFrame:
         .agg(*add_up(["scored_comments", *measures]))
         .select("platform", "scored_comments", mark.alias("high_water_mark"), *measures)
     )
+
+
+def _due(table: Table, rows: DataFrame) -> DataFrame:
+    """The events or comments past the marks of the score table; all of them if there is none yet."""
+    if not table.exists():
+        return rows
+    return rows.where(past_marks(high_water_marks(table.read()), in_bronze="ingested_month" in rows.columns))

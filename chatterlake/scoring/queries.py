@@ -4,6 +4,7 @@ The incremental ones replay three runs: on the events ingested before `FIRST_RUN
 bronze with the staged events merged in.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,12 @@ from chatterlake.functions.times import timestamp_literal, utc_now
 from chatterlake.ingestion.staged import new_events
 from chatterlake.models.source import ModelSource
 from chatterlake.scoring.agreement import confusion_matrix, judged_comments, missing_terms
-from chatterlake.scoring.external import MODEL_ANSWERS, emoji_model_loader, external_scorer
+from chatterlake.scoring.external import TextModel, text_model_scorer
 from chatterlake.scoring.incremental import backfill_scores, backlog, due_scores, update_scores
 from chatterlake.scoring.lexicon import read_lexicon_scorer
 from chatterlake.scoring.scores import SCORES
 from chatterlake.sources.inputs import read_input
-from chatterlake.sources.warehouse import Warehouse
+from chatterlake.sources.warehouse import PRODUCTION, Warehouse
 
 FIRST_RUN_UNTIL = datetime(2025, 1, 1)
 
@@ -67,13 +68,17 @@ def backfill_late_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().where(F.col("scored_at") == timestamp_literal(now))
 
 
-def score_with_external_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The score table after two runs with a Python text model, which is asked once about each distinct text."""
-    warehouse = Warehouse.in_scratch(spark)
-    table, scorer = warehouse.table(SCORES), external_scorer(emoji_model_loader(), warehouse.table(MODEL_ANSWERS))
-    events = read_input(spark, data_dir, "raw_social_events")
-    for seen in (_first_run(events), events):
-        backfill_scores(table, seen, scorer)
+def score_with_external_model(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    environment: str = PRODUCTION,
+    text_model: Callable[[], TextModel] | str | None = None,
+) -> DataFrame:
+    """The score table of the warehouse at `output`, once a text model has scored the comments that it lacked."""
+    warehouse = Warehouse.at(spark, output, environment)
+    table, events = warehouse.table(SCORES), read_input(spark, data_dir, "raw_social_events")
+    backfill_scores(table, events, text_model_scorer(warehouse, text_model))
     return table.read()
 
 

@@ -1,10 +1,4 @@
--- Which comments get a score. The first run's version of a comment stays.
-SELECT DISTINCT ON (comment_key) comment_key, platform, comment_text, created_at, ingested_at
-FROM (
-    (SELECT DISTINCT ON (comment_key) * FROM comment_versions
-        WHERE stored AND ingested_at < TIMESTAMP '2025-01-01' ORDER BY ingested_at DESC, event_id DESC)
-    UNION ALL
-    SELECT * FROM current_comments
-)
+-- Which comments get a score.
+SELECT comment_key, platform, comment_text, created_at, ingested_at
+FROM current_comments
 WHERE trim(comment_text, ' ') <> ''
-ORDER BY ingested_at

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from chatterlake.cli import main
-from tests.building import batch, comment, post, staged, values, write_file, write_inputs
+from tests.building import batch, comment, day, post, staged, values, write_file, write_inputs
 
 
 def test_a_warehouse_from_first_load_to_dashboard(spark, tmp_path, capsys):
@@ -15,6 +15,10 @@ def test_a_warehouse_from_first_load_to_dashboard(spark, tmp_path, capsys):
         "scrape_batches": [batch(5, document)],
         "staged_events": staged(comment("2", "late but good", 1), post("p", 9, stats={"diggCount": 8})),
         "sentiment_lexicon": [{"term": "good", "weight": 2.0}],
+        "api_responses": [
+            dict(response_id=1, scrape_id=1, platform="tiktok", target_account="ann", fetched_at=day(6))
+            | dict(endpoint="posts", page_no=1, response_json='[{"id": "q"}]')
+        ],
         "stop_words": [],
         "comment_labels": [{"platform": "tiktok", "comment_id": cid, "human_label": "negative"} for cid in "12"],
         "dashboard_filters": [{"filter_id": 1, "date_preset": "All Time"}],
@@ -45,6 +49,13 @@ def test_a_warehouse_from_first_load_to_dashboard(spark, tmp_path, capsys):
     run("dashboard", "--output", str(tmp_path / "out"))
     assert values(spark.read.parquet(str(tmp_path / "out/kpi_cards/000000001-snapshot")), "total_likes") == [(8,)]
     assert "total_likes" in run("query", "account_scorecard")
+    assert "|          8|" in run("report", "kpi_cards", "--start", "2024-06-01", "--accounts", "ann", "bob")
+    assert "8" not in run("report", "kpi_cards", "--platforms", "instagram")
+    run("rescore", "--change", "lexicon")
+    assert labels() == [("positive",), ("positive",)]
+    run("ingest", "--table", "api_responses")
+    assert spark.table("gold_cli.fct_social_posts").count() == 2
+    run("score")
     run("stream", "bursts")
     assert values(spark.read.parquet(str(tmp_path / "w/gold_cli/comment_bursts/*")), "comment_count") == [(2,)]
     assert "gold_cli/dim_users/000000001-snapshot" in run("expired")

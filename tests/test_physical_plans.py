@@ -7,15 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.catalog import named_queries
-from chatterlake.ingestion.bronze import open_warehouse, read_bronze
+from chatterlake.dashboard.filters import Selection
+from chatterlake.ingestion.bronze import create_bronze, open_warehouse, read_bronze
+from chatterlake.ingestion.staged import merge_staged
 from chatterlake.models.source import ModelSource
 from chatterlake.operators.joins import broadcast_if_small, lookup
 from chatterlake.operators.merge import absent_from
 from chatterlake.operators.ranking import first_per_key
-from chatterlake.scoring.incremental import due_scores, update_scores
+from chatterlake.plans.dashboard import answer_report
+from chatterlake.plans.refresh import store_models
+from chatterlake.scoring.incremental import due_scores, refresh_comment_facts
 from chatterlake.scoring.scores import SCORES
 from chatterlake.sources.scratch import materialize
-from tests.building import comment, events
+from chatterlake.sources.table import Table
+from tests.building import comment, event, events, frame, post, staged, write_inputs
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -23,6 +28,26 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def metrics(rows: DataFrame, operator: str, *names: str) -> list[tuple[int, ...]]:
+    """Run `rows` and give these metrics of each such operator, from the top of the plan down, cached parts aside."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return [node.executedPlan()]
+        if node.nodeName().endswith("QueryStage"):
+            return [node.plan()]
+        return [node.children().apply(at) for at in range(node.children().size())]
+
+    def walk(node):
+        if node.nodeName().strip() == operator:
+            yield tuple(node.metrics().apply(name).value() for name in names)
+        for child in below(node):
+            yield from walk(child)
+
+    rows.collect()
+    return list(walk(rows._jdf.queryExecution().executedPlan()))
+
+
 @pytest.fixture(autouse=True)
 def whole_scan_descriptions(configure):
     configure({"spark.sql.maxMetadataStringLength": "5000"})
@@ -56,7 +81,7 @@ def test_the_summary_parses_once_and_shuffles_twice(spark, sample_inputs):
 
 @pytest.mark.parametrize(
     "name",
-    ["dashboard_comments", "word_cloud", "top_posts", "top_commenters", "hashtag_performance", "mentioned_users"],
+    ["dashboard_comments", "word_cloud", "top_commenters", "hashtag_performance", "mentioned_users"],
 )
 def test_reports_broadcast_nothing_and_stay_in_the_jvm(spark, sample_inputs, name):
     plan = final_plan(named_queries()[name](spark, sample_inputs))
@@ -64,12 +89,54 @@ def test_reports_broadcast_nothing_and_stay_in_the_jvm(spark, sample_inputs, nam
     assert plan.count("from_json(") == plan.count("FileScan")
 
 
-def test_a_scoring_run_reads_only_recent_comment_files(spark, warehouse, sample_inputs, scorer):
-    scores = warehouse.table(SCORES)
-    update_scores(scores, events(spark, comment("1")), scorer)
-    plan = final_plan(due_scores(scores, read_bronze(open_warehouse(spark, sample_inputs)), scorer))
-    assert re.search(r"PartitionFilters: \[[^\]]*entity_type#\d+ = comment", plan)
-    assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(ingested_at", plan)
+def test_a_scoring_run_reads_nothing_from_before_the_day_of_its_mark(spark, warehouse, scorer):
+    scores, history = warehouse.table(SCORES), [comment(str(number), ingested=number) for number in range(70)]
+    create_bronze(warehouse, events(spark, *history))
+    at_the_marks = [comment("mark", ingested=75), event("comment", "i", {"id": "i", "text": "mark"}, 75, "instagram")]
+    for load in (at_the_marks, [comment("new", ingested=76), post("p", ingested=76)]):
+        merge_staged(warehouse, frame(spark, "staged_events", staged(*load)))
+        due = due_scores(scores, read_bronze(warehouse), scorer)
+        scores.upsert(due)
+    assert metrics(due, "Scan parquet", "numOutputRows", "numPartitions") == [(3, 2)]
+
+
+def test_a_build_parses_and_shuffles_the_comments_once(spark, warehouse, scorer, monkeypatch):
+    rows_read, plans, replace = spark.sparkContext.accumulator(0), [], Table.replace
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def explained(table, rows):
+        plans.append(metrics(rows, "Exchange", "shuffleRecordsWritten"))
+        return replace(table, rows)
+
+    monkeypatch.setattr(Table, "replace", explained)
+    bronze = events(spark, comment("1"), comment("1", ingested=1), comment("2", " "))
+    assert refresh_comment_facts(warehouse, bronze.mapInArrow(counted, bronze.schema), scorer).count() == 2
+    # Beyond the deduplication, only the one score is shuffled.
+    assert (rows_read.value, plans) == (3, [[], [(1,)]])
+
+
+def test_only_the_comments_of_top_posts_are_scored(spark, tmp_path):
+    posts = [post(str(likes), stats={"diggCount": likes}) for likes in range(25)]
+    rows = posts + [comment(f"c{likes}", post=str(likes)) for likes in range(25)]
+    data_dir = write_inputs(tmp_path, {"raw_social_events": rows})
+    for name in ("top_posts", "account_top_posts"):
+        # One generator parses each comment, and the one above it scores.
+        assert metrics(named_queries()[name](spark, data_dir), "Generate", "numOutputRows") == [(10,), (25,)]
+
+
+def test_the_key_figures_read_the_comments_for_their_authors_once(spark, sample_inputs):
+    plan = named_queries()["kpi_cards"](spark, sample_inputs)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"FileScan .*entity_type#\d+ = comment", plan)) == 1
+
+
+def test_words_are_counted_before_they_meet_the_filters(spark, warehouse, scorer):
+    store_models(warehouse, events(spark, post("p"), *[comment(str(n), "same words") for n in range(20)]), scorer)
+    cloud = answer_report(warehouse, "word_cloud", Selection(), frame(spark, "stop_words", []))
+    assert metrics(cloud, "BroadcastHashJoin", "numOutputRows") == [(2,), (20,)]
 
 
 def test_a_small_load_is_merged_without_shuffling_bronze(spark, sample_inputs):

@@ -1,23 +1,31 @@
 """Whole jobs: what they store, and that stopping and repeating them does no harm."""
 
+import json
 import os
+from dataclasses import asdict
+from datetime import date
 
 import pytest
 from pyspark import TaskContext
 
+from chatterlake.analytics.estimates import DAILY_REACH, rolling_reach, stored_commenter_sketches
 from chatterlake.catalog import named_queries
+from chatterlake.dashboard.filters import Selection
 from chatterlake.ingestion.bronze import create_bronze, open_warehouse, read_bronze
-from chatterlake.models.comments import current_comments
+from chatterlake.models.comments import COMMENT_FACTS, current_comments
 from chatterlake.models.posts import POST_FACTS, post_facts
 from chatterlake.models.summary import SUMMARY, sentiment_summary
-from chatterlake.plans.dashboard import refresh_dashboard
+from chatterlake.plans import queries
+from chatterlake.plans.dashboard import answer_report, refresh_dashboard
 from chatterlake.plans.refresh import NothingToLoadError, build_models, ingest, store_models
 from chatterlake.plans.upkeep import update_post_counters, update_summary
+from chatterlake.scoring.external import TEXT_MODEL_SETTING
+from chatterlake.scoring.incremental import refresh_comment_facts
 from chatterlake.scoring.lexicon import read_lexicon_scorer
 from chatterlake.scoring.scores import SCORES, rate_comments
 from chatterlake.sources.inputs import read_input
 from chatterlake.sources.warehouse import Warehouse
-from tests.building import batch, comment, events, frame, key, post, staged, values
+from tests.building import batch, comment, day, events, frame, key, post, staged, values, write_inputs
 from tests.comparing import SQL, assert_matches_sql, assert_same_frames
 from tests.spying import RecordingScorer, stop_after_writing
 
@@ -44,15 +52,18 @@ def test_a_second_build_scores_nothing_and_changes_no_score(spark, built, scorer
     assert_same_frames(spark.table("silver_built.int_comments_sentiment"), before)
 
 
-def test_a_filter_gets_the_same_datasets_beside_others_as_alone(spark, built, awkward_inputs, tmp_path):
-    choices = [{"filter_id": 1}, {"filter_id": 2, "platforms": ["tiktok"]}, {"filter_id": 3, "accounts": ["ann"]}]
-    filters = frame(spark, "dashboard_filters", [choice | {"date_preset": "All Time"} for choice in choices])
+def test_a_filter_gets_the_same_datasets_beside_others_alone_and_unsaved(spark, built, awkward_inputs, tmp_path):
+    unsaved = Selection("Custom", date(2024, 3, 1), date(2025, 6, 1), ["tiktok"], ["ann", "bob"])
+    choices = [{"filter_id": 1}, {"filter_id": 2, **asdict(unsaved)}, {"filter_id": 3, "accounts": ["ann"]}]
+    filters = frame(spark, "dashboard_filters", [{"date_preset": "All Time"} | choice for choice in choices])
     stop_words = read_input(spark, awkward_inputs, "stop_words")
     together = refresh_dashboard(built[0], filters, stop_words, str(tmp_path))
     alone = refresh_dashboard(built[0], filters.where("filter_id = 3"), stop_words, str(tmp_path))
-    assert together.keys() < named_queries().keys()
+    assert together.keys() < named_queries().keys() and together["kpi_cards"].count() == 3
     for name, rows in together.items():
         assert_same_frames(alone[name], rows.where("filter_id = 3"))
+        on_demand = answer_report(built[0], name, unsaved, stop_words)
+        assert_same_frames(on_demand, rows.where("filter_id = 2").drop("filter_id"))
         if name != "kpi_cards":
             assert_matches_sql(rows.where("filter_id = 1"), awkward_inputs, name)
 
@@ -133,3 +144,70 @@ def test_only_strictly_later_rescrapes_update_a_post(spark, warehouse):
     assert dict(values(changes)) == {key("2"): "updated", key("3"): "inserted"}
     assert update_post_counters(warehouse, frame(spark, "staged_events", rescrapes)).isEmpty()
     assert values(posts.read(), "native_post_id", "like_count") == [("1", 10), ("2", None), ("3", 1)]
+
+
+def test_paged_responses_reach_gold_across_a_stop(spark, tmp_path):
+    def page(response_id, scrape_id, endpoint, *items, **more):
+        request = {"platform": "tiktok", "target_account": "ann", "page_no": 1, "fetched_at": day(9), **more}
+        content = json.dumps([json.loads(item["raw_payload"]) for item in items])
+        return dict(response_id=response_id, scrape_id=scrape_id, endpoint=endpoint, response_json=content) | request
+
+    fresh = post("q", stats={"diggCount": 5}, authorStats={"followerCount": 7})
+    inputs = {
+        "raw_social_events": [post("p", stats={"diggCount": 1})],
+        "sentiment_lexicon": [{"term": "good", "weight": 2.0}],
+        "api_responses": [
+            page(0, 1, "posts", post("p", stats={"diggCount": 99}), fresh),
+            page(1, 1, "comments", comment("1", "good", post="q"), comment("2", " ", post="q"), post_ref="q"),
+            page(2, 2, "posts", response_json="<html>"),
+        ],
+    }
+    places = write_inputs(tmp_path / "in", inputs), str(tmp_path / "out")
+    stop_after_writing("raw_social_events", lambda: queries.collect_and_refresh(spark, *places))
+    stop_after_writing("int_comments_sentiment", lambda: queries.collect_and_refresh(spark, *places))
+    assert set(values(queries.collect_and_refresh(spark, *places))) == {
+        (key("p"), "tiktok", 1, day(0), False, "ann", 7, 0, 0, 0, 0),
+        (key("q"), "tiktok", 5, day(9), True, "ann", 7, 2, 1, 1, 0),
+    }
+
+
+def test_a_stopped_rescoring_still_knows_the_old_scores(spark, tmp_path):
+    inputs = {
+        "raw_social_events": [comment("1", "good"), comment("2", "good jelek"), comment("3", " ")],
+        "sentiment_lexicon": [{"term": "good", "weight": 1.0, "lang": "en"}, {"term": "jelek", "weight": -2.0}],
+    }
+    places = write_inputs(tmp_path / "in", inputs), str(tmp_path / "out"), "rescored"
+    stop_after_writing("scores_before_all_languages", lambda: queries.rescore_comments(spark, *places))
+    stop_after_writing("int_comments_sentiment", lambda: queries.rescore_comments(spark, *places))
+    assert values(queries.rescore_comments(spark, *places).drop("comment_key", "post_key", "platform")) == [
+        (0.25, "positive", -0.25, "negative", "moderate", True),
+        (0.25, "positive", 0.25, "positive", "moderate", False),
+    ]
+    summary = spark.table("gold_rescored.fct_comment_sentiment_summary")
+    assert values(summary, "total_comments", "positive_count", "negative_count") == [(3, 1, 1)]
+
+
+def test_the_settings_name_the_text_model_of_a_refresh(spark, tmp_path, configure):
+    module = tmp_path / "gloomy_model.py"
+    module.write_text("def load():\n    return lambda texts: [-0.9] * len(texts)\n")
+    spark.sparkContext.addPyFile(str(module))
+    configure({TEXT_MODEL_SETTING: "gloomy_model:load"})
+    data_dir = write_inputs(tmp_path / "in", {"raw_social_events": [comment("1", "good")]})
+    assert queries.refresh_with_external_model(spark, data_dir, environment="gloomy").count() == 10
+    assert values(spark.table("gold_gloomy.fct_social_comments"), "sentiment_score") == [(-0.9,)]
+
+
+def test_reach_sketches_are_kept_and_only_touched_days_are_sketched_again(spark, warehouse, scorer, monkeypatch):
+    history = [comment("1"), comment("2", at=86400), comment("3", at=2 * 86400, user={"uid": "v"})]
+    refresh_comment_facts(warehouse, events(spark, *history), scorer)
+    before = set(stored_commenter_sketches(warehouse).inputFiles())
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse.table(COMMENT_FACTS), "read", None)
+        assert set(stored_commenter_sketches(warehouse).inputFiles()) == before
+
+    moved = comment("3", ingested=1, at=86400, user={"uid": "v"})
+    refresh_comment_facts(warehouse, events(spark, *history, moved), scorer)
+    reach = rolling_reach(stored_commenter_sketches(warehouse)).drop("platform")
+    assert values(reach) == [(date(2024, 6, 1), 1, 1, 1), (date(2024, 6, 2), 2, 2, 2)]
+    written = spark.read.parquet(*set(warehouse.table(DAILY_REACH).read().inputFiles()) - before)
+    assert values(written, "comment_date") == [(date(2024, 6, 2),), (date(2024, 6, 3),)]

@@ -1,17 +1,20 @@
 """Scorers and the incremental score table."""
 
+import hashlib
 import math
 
 import pytest
 from pyspark.errors import PythonException
 
 from chatterlake.models.comments import current_comments
+from chatterlake.scoring.agreement import missing_terms
 from chatterlake.scoring.external import MODEL_ANSWERS, emoji_model_loader, external_scorer
 from chatterlake.scoring.incremental import backfill_scores, backlog, update_scores
 from chatterlake.scoring.lexicon import lexicon_scorer
+from chatterlake.scoring.queries import score_with_external_model
 from chatterlake.scoring.scores import SCORES, score_comments
 from chatterlake.sources.inputs import read_input
-from tests.building import comment, day, event, events, table, values
+from tests.building import comment, day, event, events, frame, table, values, write_inputs
 from tests.comparing import assert_matches_sql
 from tests.spying import RecordingScorer
 
@@ -99,3 +102,55 @@ def test_impossible_answers_are_not_stored(spark, warehouse, answer):
 
 def test_the_example_model_reads_emoji():
     assert emoji_model_loader()()(["bagus 😍", "плохо 👎👎👎", "ok"]) == [0.5, -0.75, 0.0]
+
+
+def test_a_stopped_run_asks_again_only_about_the_chunks_that_are_not_stored(spark, warehouse):
+    asked, answers = spark.sparkContext.accumulator(0), warehouse.table(MODEL_ANSWERS)
+    contents = [f"text {number}" for number in range(30)]
+    last = max(contents, key=lambda text: hashlib.sha256(text.encode()).digest())
+
+    def run(refused):
+        def model(batch):
+            if refused in batch:
+                raise RuntimeError("stopped by the test")
+            asked.add(len(batch))
+            return [0.5] * len(batch)
+
+        return external_scorer(lambda: model, answers, tasks=2, texts_per_task=5)(texts(spark, *contents))
+
+    with pytest.raises(PythonException, match="stopped by the test"):
+        run(refused=last)
+    stored, asked.value = answers.read().count(), 0
+    assert run(refused=None).count() == 30
+    assert 10 < stored == 30 - asked.value
+
+
+def test_a_lasting_warehouse_spares_the_model_a_second_call(spark, tmp_path):
+    asked = spark.sparkContext.accumulator(0)
+
+    def load_model():
+        return lambda batch: [asked.add(1) or 0.9 for _ in batch]
+
+    data_dir = write_inputs(tmp_path / "in", {"raw_social_events": [comment("1"), comment("2"), comment("3", "other")]})
+    first, second = (
+        values(score_with_external_model(spark, data_dir, str(tmp_path / "kept"), text_model=load_model)) for _ in "12"
+    )
+    assert (len(first), second, asked.value) == (3, first, 2)
+
+
+def test_a_missing_feeling_word_is_found_and_a_common_near_neutral_word_never_is(spark):
+    # Made-up verdicts: "the" leans positive by 0.04, and "really" only ever stands beside a known term.
+    kinds = {
+        ("the", "positive"): 52_000,
+        ("the", "negative"): 48_000,
+        ("a", "positive"): 48_000,
+        ("a", "negative"): 52_000,
+        ("really good", "positive"): 5_000,
+        ("superb", "positive"): 50,
+    }
+    rows = [(*kind, n) for kind, n in kinds.items()]
+    judged = table(spark, "comment_text string, reviewed_label string, n int", rows)
+    judged = judged.selectExpr("*", "explode(sequence(1, n)) AS comment_key")
+    lexicon = frame(spark, "sentiment_lexicon", [{"term": "good", "weight": 2.0}])
+    assert values(missing_terms(judged, lexicon), "term", "comment_count", "mean_verdict") == [("superb", 50, 1.0)]
+    assert values(missing_terms(judged, lexicon.limit(0)), "term") == [("good",), ("really",), ("superb",)]
