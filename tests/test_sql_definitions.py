@@ -1,6 +1,10 @@
 """Every query that has a SQL definition must return its rows, on realistic, awkward and empty tables."""
 
+import tomllib
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from pathlib import Path
+from threading import Lock
 
 import pytest
 
@@ -12,6 +16,19 @@ from tests.comparing import SQL, assert_matches_sql
 
 QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if name in SQL]
+COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text(encoding="utf-8"))
+
+# These publish their tables under the same names, so they must take turns.
+PUBLISHERS = ("ingest_and_refresh", "collect_and_refresh", "refresh_with_external_model", "rescore_comments")
+CATALOG = Lock()
+
+
+def run_query(name, *arguments):
+    """The query's result, which must have the columns that it promises."""
+    with CATALOG if name in PUBLISHERS else nullcontext():
+        result = QUERIES[name](*arguments)
+    assert result.dtypes == [tuple(column.split()) for column in COLUMNS[name].split(",")]
+    return result
 
 
 def compare_selected(spark, request, data_dir, *arguments):
@@ -19,7 +36,7 @@ def compare_selected(spark, request, data_dir, *arguments):
     tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
 
     def compare(name: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, data_dir, *arguments), data_dir, name)
+        assert_matches_sql(run_query(name, spark, data_dir, *arguments), data_dir, name)
 
     with ThreadPoolExecutor(5) as pool:
         yield {name: pool.submit(compare, name) for name in dict.fromkeys(t.callspec.params["name"] for t in tests)}
@@ -55,9 +72,9 @@ def test_query_on_a_warehouse_matches_its_sql(on_warehouse, name):
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in SQL])
 def test_query_without_sql_copes_with_empty_tables(spark, empty_inputs, name):
-    assert QUERIES[name](spark, empty_inputs).collect() == []
+    assert run_query(name, spark, empty_inputs).collect() == []
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in SQL and reads_warehouse(QUERIES[name])])
 def test_query_without_sql_runs_on_a_warehouse(spark, empty_inputs, awkward_warehouse, name):
-    assert QUERIES[name](spark, empty_inputs, awkward_warehouse).collect()
+    assert run_query(name, spark, empty_inputs, awkward_warehouse).collect()
