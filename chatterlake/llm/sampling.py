@@ -1,17 +1,20 @@
 """Bounded samples of labelled texts, for fitting small classifiers."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from chatterlake.llm.arrays import bounds_of, byte_strings
 from chatterlake.llm.columns import text_or_empty
 from chatterlake.operators.joins import broadcast_if_few, lookup
 from chatterlake.sources.scratch import materialize_measuring
 
+_FETCHES = 8
+
 
 @dataclass(frozen=True)
 class Sample:
@@ -24,7 +27,7 @@ class Sample:
 
 def text_reference(text: str) -> Column:
     """The struct `reference`, which stands in for a text until that is drawn."""
-    content = text_or_empty(text)
+    content = _utf8(text)
     return F.struct(F.xxhash64(content).alias("hash"), F.octet_length(content).alias("bytes")).alias("reference")
 
 
@@ -47,13 +50,28 @@ def draw_sample(documents: DataFrame, text: str, labelled: DataFrame, max_rows:
             room -= row.bytes
     drawn.sort(key=lambda row: (row.hash % 2**32, row.hash, row.label))
 
-    hashes = pa.table({"hash": pa.array([row.hash for row in drawn], pa.int64())})
-    content = documents.select(text_or_empty(text).alias("text")).withColumn("hash", F.xxhash64("text"))
-    found = content.join(F.broadcast(documents.sparkSession.createDataFrame(hashes)), "hash", "left_semi").distinct()
-    texts = dict(found.select("hash", F.make_valid_utf8("text")).collect())
     per_label = Counter(row.label for row in drawn)
     return Sample(
-        pa.array([texts[row.hash] for row in drawn], pa.string()),
+        _fetch(documents, text, drawn),
         np.array([row.label for row in drawn]),
         np.array([row["count"] / per_label[row.label] for row in drawn]),
     )
+
+
+def _fetch(documents: DataFrame, text: str, drawn: list[Row]) -> pa.Array:
+    """The texts of these references. They arrive a portion at a time, straight into their place in one buffer."""
+    bounds, starts = bounds_of([row.bytes for row in drawn]), defaultdict(list)
+    for row, start in zip(drawn, bounds):
+        starts[row.hash].append(start)
+    hashes = documents.sparkSession.createDataFrame(pa.table({"hash": pa.array(list(starts), pa.int64())}))
+    contents = documents.select(F.xxhash64(_utf8(text)).alias("hash"), _utf8(text))
+    found = contents.join(F.broadcast(hashes), "hash", "left_semi").distinct()
+    data = np.empty(bounds[-1], np.uint8)
+    for reference, content in found.coalesce(_FETCHES).toLocalIterator():
+        for start in starts[reference]:
+            data[start : start + len(content)] = np.frombuffer(content, np.uint8)
+    return byte_strings(data, bounds, pa.string())
+
+
+def _utf8(text: str) -> Column:
+    return F.make_valid_utf8(text_or_empty(text)).cast("binary")

@@ -1,5 +1,6 @@
 """Toxicity by multiple-instance learning: a document is toxic if any of its sentences is."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,7 @@ STEM_BYTES = (4, 6, 8)
 # The log-odds that a sentence is toxic, before any label is seen.
 PRIOR_BIAS = -7.0
 
+_TRAINING_SLICE_BYTES = 256 << 10
 _SENTENCE_END = byte_class(rb"[.!?\n]")
 _FIELDS = "score double, offending array<struct<start int, sentence string, score double>>"
 
@@ -123,7 +125,7 @@ def fit_noisy_or(sample: Sample, min_evidence: float = 4.0, steps: int = 200, ra
     if not len(features):
         return ToxicityModel(features, np.zeros(0), -np.inf)
     sentence_counts, has_words, use_counts, columns = map(
-        np.concatenate, zip(*[_instances(texts, features) for texts in slices(sample.texts)])
+        np.concatenate, zip(*[_instances(texts, features) for texts in slices(sample.texts, _TRAINING_SLICE_BYTES)])
     )
     bounds, sentence = bounds_of(sentence_counts), owners(bounds_of(use_counts))
     document, importance = owners(bounds), sample.weights / sample.weights.min()
@@ -151,17 +153,31 @@ def fit_noisy_or(sample: Sample, min_evidence: float = 4.0, steps: int = 200, ra
 def _suspects(texts: pa.Array, toxic: np.ndarray, min_evidence: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The features that toxic texts hold more often than others, with the log-likelihood ratio and log-odds of that."""
 
-    def once_per_text(chosen: np.ndarray) -> np.ndarray:
-        distinct = [np.zeros(0, np.uint64)]
-        for features, bounds in map(sentence_features, slices(texts.filter(chosen))):
-            ordered = (np.sort(own) for own in np.split(features, bounds[1:-1]))
-            distinct.append(np.concatenate([own[run_starts(own)] for own in ordered]))
-        return np.concatenate(distinct)
-
-    features, in_toxic = np.unique(once_per_text(toxic), return_counts=True)
-    clean = np.sort(once_per_text(~toxic))
-    in_clean = np.searchsorted(clean, features, "right") - np.searchsorted(clean, features)
-    expected = (in_toxic.sum() + 1) / (in_toxic.sum() + len(clean) + 2)
+    def texts_holding(some: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        features, bounds = sentence_features(some)
+        ordered = (np.sort(own) for own in np.split(features, bounds[1:-1]))
+        return np.unique(np.concatenate([own[run_starts(own)] for own in ordered]), return_counts=True)
+
+    def counted(chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The counts of one slice after another, so that the features of all texts are never held at once."""
+        for some in slices(texts, _TRAINING_SLICE_BYTES):
+            yield texts_holding(some.filter(chosen[: len(some)]))
+            chosen = chosen[len(some) :]
+
+    def add_up(counts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, int]:
+        totals, all_uses = np.zeros(len(features), np.int32), 0
+        for found, uses in counts:
+            first, end = np.searchsorted(features, found), np.searchsorted(features, found, "right")
+            totals[first[first < end]] += uses[first < end]
+            all_uses += uses.sum()
+        return totals, all_uses
+
+    features = np.zeros(0, np.uint64)
+    for found, _ in counted(toxic):
+        features = np.sort(np.concatenate([features, found]), kind="stable")
+        features = features[run_starts(features)]
+    (in_toxic, toxic_uses), (in_clean, clean_uses) = add_up(counted(toxic)), add_up(counted(~toxic))
+    expected = (toxic_uses + 1) / (toxic_uses + clean_uses + 2)
     share = in_toxic / (in_toxic + in_clean)
     evidence = in_toxic * np.log(share / expected) + in_clean * np.log(np.maximum(1 - share, 1e-12) / (1 - expected))
     log_odds = np.log((in_toxic + 0.5) / (in_clean + 0.5) * (1 - expected) / expected)
