@@ -17,7 +17,7 @@ from chatterlake.llm.tokenizing import TOKEN_ID, encoder_for
 from chatterlake.sources.scratch import materialize
 
 # The larger a slice of texts, the more of its words repeat.
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _PIECES = "pieces array<struct<piece int, start bigint, length bigint, ids binary>>"
 _SEAT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 

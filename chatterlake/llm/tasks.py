@@ -31,8 +31,11 @@ def map_texts(
     Null arrives as the empty text. No other column passes through Python.
     """
 
-    def run(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(part) for part in slices(texts.cast(pa.string()), slice_bytes)])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in slices(texts.cast(pa.string()), slice_bytes):
+                yield work(part)
+                pa.default_memory_pool().release_unused()
 
     ship_library(rows.sparkSession.sparkContext)
     # Otherwise Catalyst would run the work once more for a filter on its result.

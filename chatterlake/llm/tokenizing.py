@@ -12,8 +12,8 @@ from chatterlake.llm.arrays import bounds_of, byte_strings, string_bytes
 
 TOKEN_ID = np.dtype("<u4")
 
-# About 90 MB in each Python worker.
-REMEMBERED_SEGMENTS = 600_000
+# About 50 MB in each Python worker.
+REMEMBERED_SEGMENTS = 340_000
 
 _SEGMENTS_PER_CALL = 500
 # The first UTF-8 bytes of all white space.
