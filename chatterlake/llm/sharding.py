@@ -19,6 +19,8 @@ LOADS = ("bytes", "tokens", "rows")
 HEAVY_SHARE = 1 / 20_000
 # How many groups a lane has for each shard.
 LANE_DEPTH = 256
+# In how many orders a lane tries its groups.
+ATTEMPTS = 4
 # Into how many parts for each shard a group is cut that no shard can hold.
 PARTS_PER_SHARD = 16
 
@@ -136,11 +138,23 @@ def _pack_lanes(groups: DataFrame, lanes: int, room: np.ndarray) -> DataFrame:
     def pack(lane_key: tuple, lane: pa.Table) -> pa.Table:
         lane = lane.sort_by("group").drop_columns("lane")
         loads = np.column_stack([lane[load].to_numpy() for load in LOADS])
-        # Lanes list the shards in different orders, so that ties do not always favour the same ones.
-        order = np.random.default_rng(lane_key[0].as_py()).permutation(len(shares)).astype(np.int32)
-        bins = place_by_dot_product(loads, shares[order] * loads.sum(axis=0))
-        return lane.append_column("shard", pa.array(order[bins]))
+        random = np.random.default_rng(lane_key[0].as_py())
+        return lane.append_column("shard", pa.array(_most_even(loads, shares * loads.sum(axis=0), random)))
 
     ship_library(groups.sparkSession.sparkContext)
     dealt = groups.withColumn("lane", F.pmod("group", F.lit(max(lanes, 1))))
     return dealt.groupBy("lane").applyInArrow(pack, "group bigint, bytes bigint, tokens bigint, rows bigint, shard int")
+
+
+def _most_even(loads: np.ndarray, room: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """The best of a few placements. Each lists items and bins in another order, so ties favour no bin either."""
+
+    def attempt() -> np.ndarray:
+        items, bins = random.permutation(len(loads)), random.permutation(len(room)).astype(np.int32)
+        return bins[place_by_dot_product(loads[items], room[bins])][np.argsort(items)]
+
+    def unevenness(bins: np.ndarray) -> float:
+        placed = np.column_stack([np.bincount(bins, load, len(room)) for load in loads.T])
+        return (np.abs(placed - room).max(axis=0) / np.maximum(loads.sum(axis=0), 1)).sum()
+
+    return min((attempt() for _ in range(ATTEMPTS)), key=unevenness)
