@@ -54,16 +54,19 @@ def confusion_matrix(judged: DataFrame) -> DataFrame:
     )
 
 
-def missing_terms(judged: DataFrame, lexicon: DataFrame, min_z: float = 3.5, min_effect: float = 0.25) -> DataFrame:
+def missing_terms(
+    judged: DataFrame, lexicon: DataFrame, min_z: float = 3.5, min_effect: float = 0.25, min_comments: int = 5
+) -> DataFrame:
     """Words that the lexicon lacks although people judge the comments that use them clearly better or worse.
 
     A verdict counts as 1, 0 or -1, and a straight line is fitted from the lexicon's scores to the verdicts. `effect`
     is the mean of what that leaves unexplained in a word's comments, and `z_score` is that mean in standard errors.
-    Both must be large: with enough comments, any word's slightest leaning is significant.
+    Both must be large: with enough comments, any word's slightest leaning is significant. And a word needs
+    `min_comments`, since a single odd verdict can be that far off.
     """
     verdict = F.when(F.col("reviewed_label") == "positive", 1).when(F.col("reviewed_label") == "negative", -1)
     texts = judged.select("comment_key", "comment_text", verdict.otherwise(0).alias("verdict"))
-    scored = lexicon_scorer(lexicon)(texts)
+    scored = lexicon_scorer(lexicon)(texts).fillna({"sentiment_score": 0.0})
     worded, overall = materialize_measuring(
         scored.select(F.array_distinct(all_words("comment_text")).alias("words"), "verdict", "sentiment_score"),
         F.avg("verdict").alias("verdict"),
@@ -82,6 +85,6 @@ def missing_terms(judged: DataFrame, lexicon: DataFrame, min_z: float = 3.5, min
             F.count("*").alias("comment_count"), F.avg("verdict").alias("mean_verdict"), F.avg("effect").alias("effect")
         )
         .withColumn("z_score", F.try_divide(F.col("effect") * F.sqrt("comment_count"), F.lit(spread)))
-        .where((F.abs("z_score") >= min_z) & (F.abs("effect") >= min_effect))
+        .where((F.abs("z_score") >= min_z) & (F.abs("effect") >= min_effect) & (F.col("comment_count") >= min_comments))
     )
     return shuffle_join(terms, lexicon, "term", "left_anti")

@@ -15,4 +15,4 @@ SELECT term, count(*) AS comment_count, avg(verdict) AS mean_verdict, avg(unexpl
     avg(unexplained) / nullif(sqrt((SELECT var_pop(unexplained) FROM residuals) / count(*)), 0) AS z_score
 FROM uses ANTI JOIN sentiment_lexicon USING (term)
 GROUP BY term
-HAVING abs(z_score) >= 3.5 AND abs(effect) >= 0.25
+HAVING abs(z_score) >= 3.5 AND abs(effect) >= 0.25 AND comment_count >= 5
