@@ -61,8 +61,8 @@ def read_bronze(warehouse: Warehouse) -> DataFrame:
 
 def merge_events(warehouse: Warehouse, events: DataFrame, arrival: Sequence[str]) -> int:
     """Insert the first of `events`, in `arrival` order, for each id that bronze lacks; return their number."""
-    first_writes = first_per_key(events, ["event_id"], arrival)
-    inserted = warehouse.table(EVENTS).insert_missing(_as_stored(first_writes, timestamp_literal(utc_now())))
+    first_writes = _as_stored(first_per_key(events, ["event_id"], arrival), timestamp_literal(utc_now()))
+    inserted = warehouse.table(EVENTS).insert_missing(first_writes, at_most=events.count())
     log.info("Inserted %d events into %s", inserted, warehouse.catalog_name(EVENTS))
     return inserted
 

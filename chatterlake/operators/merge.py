@@ -23,9 +23,9 @@ def without_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], count: in
     return _filter_by_keys(rows, keys, key, count, "left_anti")
 
 
-def absent_from(load: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of `load` whose key is not stored."""
-    count = load.count()
+def absent_from(load: DataFrame, stored: DataFrame, key: Sequence[str], count: int | None = None) -> DataFrame:
+    """The rows of `load` whose key is not stored. Give the load's `count`, or a bound on it, if it is known."""
+    count = load.count() if count is None else count
     return without_keys(load, with_keys(stored.select(*key), load, key, count).distinct(), key, count)
 
 

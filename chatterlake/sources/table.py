@@ -80,20 +80,23 @@ class Table:
         """Make `rows` the whole table and return them read back."""
         return self._read(self._write(rows, "snapshot"))
 
-    def insert_missing(self, rows: DataFrame) -> int:
+    def insert_missing(self, rows: DataFrame, at_most: int | None = None) -> int:
         """Append the rows whose key is not stored yet and return their number; keys in `rows` are unique.
 
         Nothing is written if nothing is new. The rows go into the current snapshot, so a reader may see only some
-        of them meanwhile. If the append is stopped, repeating it adds the rest.
+        of them meanwhile. If the append is stopped, repeating it adds the rest. A known bound on the number of `rows`,
+        `at_most`, saves counting them.
         """
         current = self._current()
         if not current:
             return self.replace(rows).count()
-        with materialized(absent_from(rows, self.read(), self.key)) as missing:
+        with materialized(absent_from(rows, self.read(), self.key, at_most)) as missing:
             inserted = missing.count()
             if inserted and len(current) == 1:
+                # Otherwise every task would leave a small file in every partition.
+                gathered = missing.hint("rebalance", *self.partition_by) if self.partition_by else missing
                 # The default committer would also publish the finished tasks of an append that was killed.
-                writer = missing.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+                writer = gathered.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
                 writer.partitionBy(*self.partition_by).mode("append").parquet(current[0])
             elif inserted:
                 self.upsert(missing)
