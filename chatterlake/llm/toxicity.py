@@ -28,6 +28,9 @@ from chatterlake.operators.joins import lookup
 STEM_BYTES = (4, 6, 8)
 # The log-odds that a sentence is toxic, before any label is seen.
 PRIOR_BIAS = -7.0
+# Features that the first fit weighs less are dropped. The second fit applies this share of the penalty to the others.
+MIN_WEIGHT = 1.0
+RELAXED_PENALTY = 0.2
 
 _TRAINING_SLICE_BYTES = 256 << 10
 _SENTENCE_END = byte_class(rb"[.!?\n]")
@@ -36,7 +39,10 @@ _FIELDS = "score double, offending array<struct<start int, sentence string, scor
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence is toxic with probability sigmoid(`bias` + the `weights` of its hashed `features`)."""
+    """A sentence is toxic with probability sigmoid(`bias` + the `weights` of its hashed `features`).
+
+    A sentence with none of them is harmless for certain. Otherwise mere length would make a book toxic.
+    """
 
     features: np.ndarray
     weights: np.ndarray
@@ -72,18 +78,18 @@ def score_toxicity(
     A sentence ends after full stops, exclamation marks, question marks or line feeds. It offends if its own score
     reaches `sentence_threshold`, and is listed with its `start` in characters from 0.
 
-    A null or empty text, or one without words, scores 0. Texts of any length are scored whole, and equal texts
-    equally. Every row keeps its other columns, except that the two new ones replace any of their names. An empty
-    table gives an empty result.
+    A null or empty text scores 0, and so does one of any length in which the model suspects no word. Texts are
+    scored whole, and equal texts equally. Every row keeps its other columns, except that the two new ones replace
+    any of their names. An empty table gives an empty result.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> pa.StructArray:
         sentences, bounds = split_sentences(texts)
-        has_words, use_counts, columns = _known_features(sentences, shared.value.features)
+        use_counts, columns = _known_features(sentences, shared.value.features)
         logits = shared.value.bias + reduce_each(shared.value.weights[columns], bounds_of(use_counts))
         # A hazard is -log(1 - p), so that the noisy-or becomes a sum.
-        hazards = np.logaddexp(0, logits) * has_words
+        hazards = np.logaddexp(0, logits) * (use_counts > 0)
         offending = np.flatnonzero(-np.expm1(-hazards) >= sentence_threshold)
         starts = bounds_of(pc.utf8_length(sentences).to_numpy())
         found = struct_array(
@@ -114,40 +120,65 @@ def sentence_features(sentences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return features[present], bounds_of(present.sum(axis=1))[words.bounds]
 
 
-def fit_noisy_or(sample: Sample, min_evidence: float = 4.0, steps: int = 200, rate: float = 0.3) -> ToxicityModel:
+def fit_noisy_or(sample: Sample, min_evidence: float = 4.0) -> ToxicityModel:
     """Maximize the likelihood of the documents' labels, where P(toxic) = 1 - ∏ (1 - P(sentence is toxic)).
 
     The weights are never negative, so that harmless words cannot hide an insult. An L1 penalty, which is higher
-    where the evidence is weaker, lets the true offenders explain away the words that merely stand near them.
+    where the evidence is weaker, lets the true offenders explain away the words that merely stand near them. It also
+    shrinks the offenders' weights, so those are fitted again under a lighter one (the relaxed lasso).
     """
-    toxic = sample.labels.astype(bool)
-    features, evidence, log_odds = _suspects(sample.texts, toxic, min_evidence)
+    features, evidence, log_odds = _suspects(sample.texts, sample.labels.astype(bool), min_evidence)
     if not len(features):
-        return ToxicityModel(features, np.zeros(0), -np.inf)
-    sentence_counts, has_words, use_counts, columns = map(
+        return ToxicityModel(features, np.zeros(0), PRIOR_BIAS)
+    sentence_counts, use_counts, columns = map(
         np.concatenate, zip(*[_instances(texts, features) for texts in slices(sample.texts, _TRAINING_SLICE_BYTES)])
     )
-    bounds, sentence = bounds_of(sentence_counts), owners(bounds_of(use_counts))
-    document, importance = owners(bounds), sample.weights / sample.weights.min()
+    bounds, sentences, penalties = bounds_of(sentence_counts), owners(bounds_of(use_counts)), min_evidence / evidence
+
+    weights, bias = _descend(sample, bounds, sentences, columns, log_odds, PRIOR_BIAS, penalties)
+    strong = weights > MIN_WEIGHT
+    used = strong[columns]
+    weights, bias = _descend(
+        sample, bounds, sentences[used], columns[used], weights * strong, bias, RELAXED_PENALTY * penalties
+    )
+    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
+
+
+def _descend(
+    sample: Sample,
+    bounds: np.ndarray,
+    sentences: np.ndarray,
+    columns: np.ndarray,
+    weights: np.ndarray,
+    bias: float,
+    penalties: np.ndarray,
+    steps: int = 200,
+    rate: float = 0.3,
+) -> tuple[np.ndarray, float]:
+    """Improve `weights` and `bias` by Adam (Kingma and Ba, 2015), with a rate that falls to zero.
+
+    `sentences` and `columns` tell where which feature is used, and `bounds` which sentences each text has.
+    """
+    holders, sentence = np.unique(sentences, return_inverse=True)
+    document = np.searchsorted(bounds, holders, "right") - 1
+    toxic, importance = sample.labels.astype(bool), sample.weights / sample.weights.min()
 
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        hazards = np.logaddexp(0, bias + np.bincount(sentence, weights[columns], len(document))) * has_words
+        hazards = np.logaddexp(0, bias + np.bincount(sentence, weights[columns]))
         # The floor stands for labels that no sentence can explain.
-        totals = np.clip(reduce_each(hazards, bounds), 1e-4, 50)
+        totals = np.clip(np.bincount(document, hazards, len(toxic)), 1e-4, 50)
         by_logit = (importance * np.where(toxic, -1 / np.expm1(totals), 1))[document] * -np.expm1(-hazards)
-        by_weight = np.bincount(columns, by_logit[sentence], len(weights)) + min_evidence / evidence
+        by_weight = np.bincount(columns, by_logit[sentence], len(weights)) + penalties
         return np.append(by_weight, by_logit.sum() + bias - PRIOR_BIAS)
 
-    # Adam (Kingma and Ba, 2015), with a rate that falls to zero.
-    values = np.append(log_odds, PRIOR_BIAS)
+    values = np.append(weights, bias)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
         slope = gradient(values[:-1], values[-1])
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         values -= rate * (1 - step / steps) * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         values[:-1] = np.maximum(values[:-1], 0)
-    used = np.flatnonzero(values[:-1])
-    return ToxicityModel(features[used], values[used], values[-1])
+    return values[:-1], values[-1]
 
 
 def _suspects(texts: pa.Array, toxic: np.ndarray, min_evidence: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -185,14 +216,14 @@ def _suspects(texts: pa.Array, toxic: np.ndarray, min_evidence: float) -> tuple[
     return features[suspect], evidence[suspect], log_odds[suspect]
 
 
-def _instances(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The sentences of each text, then for each sentence: if it has words, how many `known` features, and which."""
+def _instances(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many sentences each text has, then for each sentence how many `known` features, and which."""
     sentences, bounds = split_sentences(texts)
     return np.diff(bounds), *_known_features(sentences, known)
 
 
-def _known_features(sentences: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _known_features(sentences: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     features, bounds = sentence_features(sentences)
     columns = pc.index_in(features, pa.array(known)).fill_null(-1).to_numpy()
     at = np.flatnonzero(columns >= 0)
-    return np.diff(bounds) > 0, np.diff(np.searchsorted(at, bounds)), columns[at]
+    return np.diff(np.searchsorted(at, bounds)), columns[at]

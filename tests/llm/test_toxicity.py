@@ -44,6 +44,14 @@ def test_the_score_is_the_noisy_or_of_the_sentences(spark, model):
     assert row.score == pytest.approx(1 - math.prod(1 - sentence.score for sentence in row.offending))
 
 
+def test_length_alone_makes_no_text_toxic(spark, model):
+    book = "Ba de. " * 300_000
+    scored = score_toxicity(documents(spark, [(0, book), (1, f"{book}Grobnik!")]), model)
+    clean, toxic = scored.drop("text").sort("doc_id").collect()
+    assert clean.score == 0 and toxic.score > 0.8
+    assert [found.sentence for found in toxic.offending] == [" Grobnik!"]
+
+
 def test_odd_rows_are_all_scored(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, "grobnik"), (9, "ba " * 700_000 + "grobnik"), (9, "grobnik"), (9, "grobnik")]
     scored = score_toxicity(with_clashing_columns(documents(spark, rows)), model).drop("text").collect()
