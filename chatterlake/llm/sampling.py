@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chatterlake.llm.arrays import bounds_of, byte_strings
 from chatterlake.llm.columns import text_or_empty
 from chatterlake.operators.joins import broadcast_if_few, lookup
-from chatterlake.sources.scratch import materialize_measuring
+from chatterlake.sources.scratch import materialize, materialize_measuring
 
 _FETCHES = 8
 
@@ -38,10 +38,9 @@ def draw_sample(documents: DataFrame, text: str, labelled: DataFrame, max_rows:
     once, and a rare label gives all the texts that it has. The draw depends on nothing but texts and labels, and
     only the drawn texts are ever shuffled or collected.
     """
-    references, counted = materialize_measuring(
-        labelled.where("label IS NOT NULL").select("reference.*", "label").distinct(), F.count("*").alias("texts")
-    )
-    counts = broadcast_if_few(references.groupBy("label").count(), counted["texts"])
+    references = materialize(labelled.where("label IS NOT NULL").select("reference.*", "label").distinct())
+    counts, counted = materialize_measuring(references.groupBy("label").count(), F.count("*").alias("labels"))
+    counts = broadcast_if_few(counts, counted["labels"])
     rank_in_label = (F.col("hash") / 2.0**64 + 0.5) * F.col("count")
     drawn, room = [], max_bytes
     for row in lookup(references, counts, "label").orderBy(rank_in_label, "label").limit(max_rows).collect():
