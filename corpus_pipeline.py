@@ -19,7 +19,8 @@ from chatterlake.llm.secret_examples import starter_findings
 from chatterlake.llm.secret_scan import scan_secrets, train_secret_model
 from chatterlake.llm.toxicity import score_toxicity, train_toxicity
 from chatterlake.session import build_session
-from chatterlake.sources.scratch import materialize
+from chatterlake.sources.scratch import scratch_folder
+from chatterlake.sources.table import Table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -65,11 +66,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each stage's result is written to shared scratch space and read again."""
-    docs = read_table(spark, data_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir))
+def run(spark: SparkSession, data_dir: str, stages_dir: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`. Each stage's result is written as Parquet and read again.
+
+    The results go to shared scratch space, or to `stages_dir`, where they last: a stopped run that is started again
+    with that folder goes on after its last finished stage. So give each corpus a folder of its own.
+    """
+    docs, folder = read_table(spark, data_dir, "documents"), stages_dir or scratch_folder(spark)
+    for name, stage in STAGES:
+        result = Table(spark, f"{folder}/{name}")
+        docs = result.read() if result.exists() else result.replace(stage(spark, docs, data_dir))
     return docs
 
 
@@ -77,5 +83,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("--input", required=True, help="folder with the tables documents, labels and benchmark")
     parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
+    parser.add_argument("--stages", help="a folder that keeps each stage's result, so that a stopped run can go on")
     options = parser.parse_args()
-    run(build_session(), options.input).write.parquet(options.output)
+    run(build_session(), options.input, options.stages).write.parquet(options.output)
