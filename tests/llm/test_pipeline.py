@@ -1,6 +1,7 @@
 """The insult, the credential and all other texts here are made up for the test."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -63,3 +64,21 @@ def test_each_stage_acts_on_what_is_planted_for_it_and_on_nothing_else(spark, wr
 
 def test_empty_tables_pass_through_all_stages(spark, write_inputs):
     assert corpus_pipeline.run(spark, write_inputs([], [], [])).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, write_inputs, tmp_path, monkeypatch):
+    data_dir, stages_dir = write_inputs([(0, "ba"), (1, "de"), (2, "fi")], [], []), str(tmp_path / "stages")
+    started = []
+
+    def run_with(**conditions: str) -> list[int]:
+        def stage(name, spark, docs, data_dir):
+            started.append(name)
+            return docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(stage, name)) for name in conditions])
+        return [row.doc_id for row in corpus_pipeline.run(spark, data_dir, stages_dir).collect()]
+
+    with pytest.raises(Exception, match="stopped by the test"):
+        run_with(first="doc_id > 0", second="assert_true(doc_id < 2, 'stopped by the test') IS NULL")
+    assert run_with(first="doc_id > 0", second="doc_id < 2") == [1]
+    assert started == ["first", "second", "second"]
