@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlake.functions.columns import switch
-from chatterlake.operators.joins import broadcast_if_small, lookup
+from chatterlake.operators.joins import fits_broadcast, lookup
 from chatterlake.operators.ordering import with_neighbours
 from chatterlake.sources.scratch import materialize
 from chatterlake.vocabulary import PLATFORMS
@@ -91,14 +91,20 @@ def select_posts(posts: DataFrame, filters: DataFrame, last_day: Column | None =
     def named(account: Column) -> Column:
         return F.concat(F.lit("@"), account)
 
-    everybody, platforms = F.lit("*"), F.lit(list(PLATFORMS))
-    accounts = F.coalesce(F.array_distinct(F.transform("accounts", named)), F.array(everybody))
+    def wildcard(salt: Column) -> Column:
+        return F.concat(F.lit("*"), salt.cast("string"))
+
+    # Every post meets the wildcard. So where filters are shuffled, it comes in one spelling for each task.
+    is_small, platforms = fits_broadcast(filters), F.lit(list(PLATFORMS))
+    salts = F.lit(1 if is_small else int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    everybody = F.transform(F.sequence(F.lit(0), salts - 1), wildcard)
+    accounts = F.coalesce(F.array_distinct(F.transform("accounts", named)), everybody)
     choices = (
-        broadcast_if_small(filters)
+        (F.broadcast(filters) if is_small else filters)
         .withColumn("platform", F.explode(F.array_intersect(platforms, F.coalesce("platforms", platforms))))
         .withColumn("account", F.explode(accounts))
     )
     candidates = posts.dropna(subset="username").withColumn(
-        "account", F.explode(F.array(named(F.col("username")), everybody))
+        "account", F.explode(F.array(named(F.col("username")), wildcard(F.pmod(F.xxhash64("post_key"), salts))))
     )
     return lookup(candidates, choices, ["platform", "account"]).where(in_range).select("filter_id", *posts.columns)

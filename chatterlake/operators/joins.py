@@ -32,13 +32,14 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     return shuffle_join(left, right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure `rows` as JSON text and mark them for broadcast if they fit; otherwise leave them to be shuffled.
+def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether `rows`, measured as JSON text, are small enough. This reads them once more, so pass stored ones."""
+    return (rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0) <= max_bytes
 
-    This reads `rows` once more, so pass stored ones.
-    """
-    size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-    return F.broadcast(rows) if size <= max_bytes else rows
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark stored `rows` for broadcast if they fit; otherwise leave them to be shuffled."""
+    return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
 
 
 def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:

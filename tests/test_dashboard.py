@@ -1,5 +1,6 @@
 """Dashboard rules on hand-made posts."""
 
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -37,6 +38,18 @@ def test_presets_end_at_the_latest_post_even_if_it_cannot_be_shown(spark):
     assert values(select_posts(posts, filters), "filter_id", "post_key") == expected
 
 
+def test_filters_too_large_to_broadcast_spread_the_posts_over_all_tasks(spark, configure, monkeypatch):
+    monkeypatch.setattr("chatterlake.dashboard.filters.fits_broadcast", lambda filters: False)
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    rows = [(str(number), date(2025, 1, 1), f"user{number}", "tiktok") for number in range(600)]
+    posts = table(spark, "post_key string, date_day date, username string, platform string", rows)
+    choices = [{"filter_id": 0, "accounts": None}, {"filter_id": 1, "accounts": ["user7", "*0"]}]
+    filters = frame(spark, "dashboard_filters", [choice | {"date_preset": "All Time"} for choice in choices])
+    selected = select_posts(posts, filters).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.filter_id, row.post_key) for row in selected) == sorted([*((0, r[0]) for r in rows), (1, "7")])
+    assert max(Counter(row.task for row in selected).values()) < len(rows) / 4
+
+
 def test_the_blended_rate_leaves_out_a_platform_without_audience(spark):
     posts = table(
         spark,
