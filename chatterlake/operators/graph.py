@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.operators.joins import broadcast_if_few, lookup, shuffle_join
-from chatterlake.sources.scratch import materialize, materialize_measuring
+from chatterlake.sources.scratch import LoopState, materialize, materialize_measuring
 
 ROOTED, ORPHANED, CYCLIC = "rooted", "orphaned", "cyclic"
 
@@ -83,7 +83,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     source, target, lowest = F.col("source"), F.col("target"), F.col("lowest")
     downward = edges.select(F.greatest(source, target).alias("source"), F.least(source, target).alias("target"))
-    most_edges = edges.count()
+    most_edges, progress = edges.count(), LoopState()
 
     def lowest_targets(rows: DataFrame, node: str) -> DataFrame:
         return broadcast_if_few(rows.groupBy(source.alias(node)).agg(F.min(target).alias("lowest")), most_edges)
@@ -94,7 +94,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         moved = onward.select(source, F.coalesce(lowest, target).alias("target"), lowest.isNotNull().alias("moved"))
         # Small star: a node keeps its lowest target and hands its other targets over to that one.
         forks = target != lowest
-        downward, changes = materialize_measuring(
+        downward, changes = progress.materialize_measuring(
             lookup(moved, lowest_targets(moved, "source"), "source")
             .groupBy(F.when(forks, target).otherwise(source).alias("source"), lowest.alias("target"))
             .agg(F.bool_or(F.col("moved") | forks).alias("changed")),
@@ -124,14 +124,14 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         F.count_if(F.col("weight_in") > 0).alias("receivers"),
     )
     size = max(counts["nodes"], 1)
-    links = materialize(_transitions(edges, nodes, size, damping))
+    links, progress = materialize(_transitions(edges, nodes, size, damping)), LoopState()
 
     state = edges.sparkSession.range(_EVERYBODY, 0, numPartitions=1).withColumn("amount", F.lit(1 / size))
     for iteration in range(1, iterations + 1):
         sent = lookup(links, broadcast_if_few(state, counts["receivers"] + 1), "id")
         state = sent.groupBy("to").agg(F.expr("sum(amount * share)")).toDF("id", "amount")
         if iteration % ITERATIONS_PER_WRITE == 0 or iteration == iterations:
-            state = materialize(state)
+            state = progress.materialize(state)
 
     rank = state.where(F.col("id") == _EVERYBODY).select("amount").scalar() + F.coalesce("amount", F.lit(0.0))
     return shuffle_join(nodes, state, "id", "left").select(*weights.columns, rank.alias("rank"))

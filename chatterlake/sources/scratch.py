@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
 
@@ -43,9 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measuring(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict]:
     """Like `materialize`, also returning named aggregates that are taken while the rows are written."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *measures))
-    return stored, observation.get
+    return _store_measuring(rows, measures, materialize)
 
 
 @contextmanager
@@ -55,8 +53,41 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield _store(rows, own_folder)
     finally:
-        file_system, path = folders.locate(rows.sparkSession, own_folder)
-        file_system.delete(path, True)
+        _give_back(rows.sparkSession, own_folder)
+
+
+class LoopState:
+    """Scratch space for a loop in which each result replaces the one before, so that at most two take up room.
+
+    A frame that it returned can no longer be read once the next one is stored.
+    """
+
+    def __init__(self):
+        self._own_folder: str | None = None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        new_folder = scratch_folder(rows.sparkSession)
+        stored = _store(rows, new_folder)
+        if self._own_folder:
+            _give_back(rows.sparkSession, self._own_folder)
+        self._own_folder = new_folder
+        return stored
+
+    def materialize_measuring(self, rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict]:
+        return _store_measuring(rows, measures, self.materialize)
+
+
+def _store_measuring(
+    rows: DataFrame, measures: Sequence[Column], store: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, dict]:
+    observation = Observation()
+    stored = store(rows.observe(observation, *measures))
+    return stored, observation.get
+
+
+def _give_back(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = folders.locate(spark, own_folder)
+    file_system.delete(path, True)
 
 
 def _store(rows: DataFrame, location: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chatterlake.session import default_settings
 from chatterlake.sources import table as table_module
-from chatterlake.sources.scratch import materialize, materialized, scratch_folder
+from chatterlake.sources.scratch import LoopState, materialize, materialized, scratch_folder
 from chatterlake.sources.table import Table
 from chatterlake.sources.warehouse import GOLD, TableSpec, Warehouse
 from tests.building import table, values
@@ -175,6 +175,15 @@ def test_a_block_of_scratch_space_is_given_back(rows):
     assert folder.parent.exists()
 
 
+def test_a_loop_keeps_only_its_latest_result(rows):
+    progress = LoopState()
+    first = progress.materialize(rows((1, "a")))
+    folder = Path(urlparse(first.inputFiles()[0]).path).parent
+    second, measured = progress.materialize_measuring(first.withColumn("k", F.col("k") + 1), F.sum("k").alias("sum"))
+    assert not folder.exists()
+    assert (values(second), measured) == ([(2, "a")], {"sum": 2})
+
+
 def test_default_settings_yield_to_the_session_and_do_not_last(spark):
     chosen, open_setting = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
     with default_settings(spark, {chosen: "3", open_setting: "5"}):
