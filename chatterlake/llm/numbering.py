@@ -3,12 +3,17 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatterlake.operators.joins import shuffle_join
 
 
+def stand_in_for(key: str) -> Column:
+    """A number of its own for each row whose `key` is null, so that such rows do not hash alike. Store it first."""
+    return F.when(F.col(key).isNull(), F.monotonically_increasing_id())
+
+
 def number_within(rows: DataFrame, count: int, key: str, identity: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each `key` from 0, in a pseudo-random order that `identity` and `count` alone decide.
 

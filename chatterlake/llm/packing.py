@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chatterlake.llm.arrays import bounds_of, byte_strings, list_array, owners, struct_array
 from chatterlake.llm.columns import unwrap, wrap
-from chatterlake.llm.numbering import number_within
+from chatterlake.llm.numbering import number_within, stand_in_for
 from chatterlake.llm.tasks import map_texts
 from chatterlake.llm.tokenizing import TOKEN_ID, encoder_for
 from chatterlake.sources.scratch import materialize
@@ -61,20 +61,23 @@ def pack_pieces(pieces: DataFrame, capacity: int, *, key: str = "doc_id") -> Dat
 
     Pieces of one length are interchangeable, so the whole corpus is planned at once from the number of pieces of
     each length. That count and the plan have sizes that depend on `capacity` alone. Each piece then takes the seat
-    of its rank among the pieces of its length, in a pseudo-random order that does not depend on partitioning.
+    of its rank among the pieces of its length, in a pseudo-random order. If all pieces have keys, that order does
+    not depend on partitioning.
 
     Repeated pieces get seats of their own, and no pieces give no rows. A length that is not from 1 to `capacity` is
     an error. Other columns are carried along, so drop `ids` to plan without moving them; the two new columns
     replace any of their names.
     """
-    rows = materialize(wrap(pieces, id=F.col(key), piece=F.col("piece"), length=F.col("length")))
+    rows = materialize(
+        wrap(pieces, id=F.col(key), stand_in=stand_in_for(key), piece=F.col("piece"), length=F.col("length"))
+    )
     is_valid = F.col("length").between(1, capacity)
     counts = dict(rows.groupBy(F.when(is_valid, F.col("length"))).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces do not have from 1 to {capacity} tokens.")
 
     seats = pieces.sparkSession.createDataFrame(_seats(counts, capacity))
-    ranked = number_within(rows, sum(counts.values()), "length", ["id", "piece"], "rank")
+    ranked = number_within(rows, sum(counts.values()), "length", ["id", "stand_in", "piece"], "rank")
     seated = (
         ranked.join(F.broadcast(seats), "length")
         .where("rank >= first_rank AND rank < end_rank")

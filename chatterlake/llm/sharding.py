@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.llm.columns import text_or_empty, unwrap, wrap
-from chatterlake.llm.numbering import number_within
+from chatterlake.llm.numbering import number_within, stand_in_for
 from chatterlake.llm.tasks import ship_library
 from chatterlake.operators.joins import lookup
 from chatterlake.sources.scratch import materialize, materialize_measuring
@@ -59,8 +59,9 @@ def assign_shards(
 
     Nulls in `size` and `tokens` count as 0, and null group keys form one group. Every row gets a slot of its own,
     repeated rows and rows without a `key` too. A document is never cut, however long. Ties are broken by hashes, so
-    the result does not depend on partitioning. An empty table gives an empty result. Other columns are carried
-    along, so drop the text to plan without moving it; `shard` and `slot` replace columns of those names.
+    the result does not depend on partitioning if all rows have keys. An empty table gives an empty result. Other
+    columns are carried along, so drop the text to plan without moving it; `shard` and `slot` replace columns of
+    those names.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -68,6 +69,7 @@ def assign_shards(
         wrap(
             weighed,
             id=F.col(key),
+            stand_in=stand_in_for(key),
             group=F.xxhash64("group_key"),
             bytes=F.coalesce("size", F.lit(0)),
             tokens=F.coalesce("tokens", F.lit(0)),
@@ -77,7 +79,7 @@ def assign_shards(
     groups, totals, count = _groups(rows)
     oversized = groups.where((F.col("bytes") > totals[0] / shards) & (F.col("rows") >= shards)).collect()
     if oversized:
-        part = F.xxhash64("group", F.pmod(F.xxhash64("id"), F.lit(shards * PARTS_PER_SHARD)))
+        part = F.xxhash64("group", F.pmod(F.xxhash64("id", "stand_in"), F.lit(shards * PARTS_PER_SHARD)))
         is_cut = F.col("group").isin([row.group for row in oversized])
         rows = rows.withColumn("group", F.when(is_cut, part).otherwise(F.col("group")))
         groups, totals, count = _groups(rows)
@@ -91,7 +93,7 @@ def assign_shards(
     light = _pack_lanes(groups.where(~is_heavy), math.ceil(count / (shards * lane_depth)), np.maximum(room - used, 0))
 
     placed = materialize(lookup(rows.drop(*LOADS), heavy.union(light).select("group", "shard"), "group"))
-    return unwrap(number_within(placed, totals[2], "shard", ["id", "group"], "slot"), "shard", "slot")
+    return unwrap(number_within(placed, totals[2], "shard", ["id", "stand_in", "group"], "slot"), "shard", "slot")
 
 
 def write_shards(placed: DataFrame, location: str) -> None:

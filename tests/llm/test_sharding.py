@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from chatterlake.llm import queries
@@ -47,9 +48,10 @@ def test_lanes_balance_all_loads_and_keep_copies_together(spark):
     assert sorted(again) == sorted(rows)
 
 
-def test_a_group_that_no_shard_can_hold_is_spread(spark):
+@pytest.mark.parametrize("keys", [range(3_000), [None] * 3_000], ids=["with keys", "without keys"])
+def test_a_group_that_no_shard_can_hold_is_spread(spark, keys):
     texts = ["the hot text" if number % 3 == 0 else f"text {number:07}" for number in range(3_000)]
-    rows = assign_shards(weigh_documents(documents(spark, enumerate(texts))), 16).collect()
+    rows = assign_shards(weigh_documents(documents(spark, zip(keys, texts))), 16).collect()
     assert imbalance(rows, 16)[0] < 0.01 and len(shards_by_text(rows)["the hot text"]) > 4
     assert_gapless_slots(rows)
 
