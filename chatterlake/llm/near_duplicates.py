@@ -153,9 +153,10 @@ def _with_sets(candidates: DataFrame, texts: DataFrame, shingle_words: int) -> D
         return struct_array(payload=pa.array([items.tobytes() for items in shingle_sets(batch, shingle_words)]))
 
     wanted, counted = materialize_measuring(
-        candidates.groupBy("node").agg(F.collect_list("group").alias("groups")), F.count("*").alias("nodes")
+        candidates.groupBy("node").agg(F.collect_list("group").alias("groups")),
+        F.sum(F.size("groups")).alias("memberships"),
     )
-    found = shuffle_join(texts, broadcast_if_few(wanted, counted["nodes"]), "node")
+    found = shuffle_join(texts, broadcast_if_few(wanted, counted["memberships"] or 0), "node")
     sets = map_texts(found, "text", payloads, "payload binary")
     return sets.select(F.explode("groups").alias("group"), "node", "payload")
 
