@@ -9,6 +9,8 @@ from chatterlake.llm.arrays import run_starts
 
 # Ends a text, or stands for a word that cannot match. No match runs across it.
 BREAK = 0
+# After this many words, a suffix is given up if it only ever matches inside the match of an earlier one.
+INNER_WORDS = 16
 
 
 class Matches(NamedTuple):
@@ -44,7 +46,9 @@ def suffix_array(words: np.ndarray) -> np.ndarray:
 def search(words: np.ndarray, suffixes: np.ndarray, queries: np.ndarray) -> Iterator[Matches]:
     """Binary-search every suffix of `queries`, which end with a break, one word further at a time.
 
-    Yields, for the lengths 1, 2 and so on, the query suffixes that still match.
+    Yields, for the lengths 1, 2 and so on, the query suffixes that still match. Beyond `INNER_WORDS`, a suffix is
+    left out if each of its matches is the tail of a longer one from the suffix before it. So a copied passage is
+    followed once to its end, and not once from each of its words.
     """
 
     def first_above(low: np.ndarray, high: np.ndarray, depth: int, limits: np.ndarray) -> np.ndarray:
@@ -59,10 +63,13 @@ def search(words: np.ndarray, suffixes: np.ndarray, queries: np.ndarray) -> Iter
     starts = np.flatnonzero(queries != BREAK)
     low, high, depth = np.zeros_like(starts), np.full_like(starts, len(suffixes)), 0
     while True:
-        wanted = queries[starts + depth]
+        wanted, occurrences = queries[starts + depth], high - low
         low = first_above(low, high, depth, wanted - 1)
         high = first_above(low, high, depth, wanted)
         matching = (low < high) & (wanted != BREAK)
+        if depth == INNER_WORDS:
+            follows_match = matching[:-1] & (np.diff(starts) == 1)
+            matching[1:] &= ~(follows_match & (occurrences[1:] == (high - low)[:-1]))
         if not matching.any():
             return
         starts, low, high, depth = starts[matching], low[matching], high[matching], depth + 1

@@ -7,7 +7,7 @@ import pytest
 
 from chatterlake.llm import queries
 from chatterlake.llm.decontamination import find_contamination, longest_matches
-from chatterlake.llm.suffix_array import suffix_array
+from chatterlake.llm.suffix_array import INNER_WORDS, search, suffix_array
 from tests.llm.corpus import ODD_TEXTS, assert_matches_sql, documents, physical_plan, table, with_clashing_columns
 
 
@@ -70,6 +70,26 @@ def test_hits_equal_brute_force(spark, case, sizes):
     assert [row[-6:] for row in rows] == [brute_force(row.text, items, 6) for row in rows]
 
 
+@pytest.mark.parametrize("window", [13, INNER_WORDS + 1, 30])
+def test_overlapping_excerpts_of_long_items_equal_brute_force(spark, window):
+    rng = random.Random(3)
+    passages = [rng.choices("abc", k=60), rng.choices("abc", k=20) * 3]
+    items = list(enumerate(map(" ".join, [*passages, passages[0][25:] + passages[1][:25]])))
+
+    def excerpt() -> str:
+        return " ".join(rng.choice(items)[1].split()[rng.randrange(40) :][: rng.randint(10, 60)])
+
+    corpus = documents(spark, enumerate(f"{excerpt()} {excerpt()}" for _ in range(25)))
+    rows = find_contamination(corpus, benchmark(spark, items), window).collect()
+    assert [row[-6:] for row in rows] == [brute_force(row.text, items, window) for row in rows]
+
+
+def test_a_copied_passage_is_followed_to_its_end_only_once():
+    words = np.append(np.random.default_rng(4).integers(1, 50, 500), 0)
+    followed = [matches.starts.tolist() for matches in search(words, suffix_array(words), words)]
+    assert followed[INNER_WORDS:] == [[0]] * (500 - INNER_WORDS)
+
+
 def test_each_item_gets_its_longest_match_and_where_it_is(spark, case):
     texts, items = case
     corpus = documents(spark, enumerate(texts))
