@@ -56,9 +56,7 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     host = _ascii_lower(F.substring_index("pattern", "/", 1))
     path = F.substr("pattern", F.length(host) + 1)
     literals = F.regexp_extract_all(F.concat(host, F.lit("/"), path), F.lit(_LITERAL_TOKEN), 0)
-    regex = F.concat(
-        F.lit(r"(?s)\A(?:[^/]*\.)?"), _translated(host, "[^/]*"), F.lit("(?![^/])"), _translated(path, ".*")
-    )
+    regex = _regex(host, path)
     choices = (
         rules.select("pattern", "verdict", "priority")
         .dropna(subset=["pattern", "verdict"])
@@ -70,6 +68,20 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     return first_per_key(counted, ["pattern", "verdict", "priority"], rarest).drop("count").withColumn("regex", regex)
 
 
+def _regex(host: Column, path: Column) -> Column:
+    """Each stretch between two `*` is an atomic group that settles on its first fit, which leaves most for the rest.
+
+    So a match takes time in proportion to the URL's length, however many `*` the pattern has.
+    """
+    return F.concat(
+        F.lit(r"(?s)\A(?>[^/]*?(?<![^.])"),
+        _translated(host, ")(?>[^/]*?"),
+        F.lit("(?![^/]))(?>"),
+        _translated(path, ")(?>.*?"),
+        F.lit(")"),
+    )
+
+
 def _translated(part: Column, anything: str) -> Column:
     quoted = F.regexp_replace(part, r"[\p{Punct}&&[^*^]]", r"\\$0")
     return F.replace(F.replace(quoted, F.lit("^"), F.lit(_BETWEEN_TOKENS)), F.lit("*"), F.lit(anything))

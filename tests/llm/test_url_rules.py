@@ -62,6 +62,13 @@ def test_odd_urls_and_rules(spark):
     assert judged.sort("page_id").select("url", "host", "path", "rule", "verdict").collect() == expected
 
 
+def test_long_urls_that_almost_fit_many_wildcards_are_judged_without_backtracking(spark):
+    host, path = "a." * 100_000, "/a" * 100_000
+    urls = pages(spark, [f"http://b.{host}c/", f"http://{host}b/", f"http://c/b{path}", f"http://c{path}/b"])
+    judged = judge_urls(urls, rules(spark, [("*a*a*a*b/", "block", 0), ("*/*a*a*a*b", "block", 0)]))
+    assert [row.rule for row in judged.sort("page_id").collect()] == [None, "*a*a*a*b/", None, "*/*a*a*a*b"]
+
+
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     tokens = table(spark, {"token": pa.string()}, [("com",)] * 5 + [("shop",)] * 3 + [("en",)] * 2)
     filed = {"shop.com/en/1": "en", "shop.com/en": "shop", "rare*.com": "com", "*/*x": ""}
