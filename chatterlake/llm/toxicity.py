@@ -63,10 +63,10 @@ def train_toxicity(
 
     The model is fitted on a sample of at most `max_rows` whole texts and `max_bytes` bytes, drawn evenly from both
     classes and weighted back to their true shares. Null labels, and labels without a document, are passed over.
-    Without examples of both classes, the model finds nothing toxic.
+    A repeated label counts once. Without examples of both classes, the model finds nothing toxic.
     """
     references = documents.select(F.col(key).alias("id"), text_reference(text))
-    verdicts = labels.select(F.col(key).alias("id"), F.col(label).cast("boolean").alias("label"))
+    verdicts = labels.select(F.col(key).alias("id"), F.col(label).cast("boolean").alias("label")).distinct()
     return fit_noisy_or(draw_sample(documents, text, lookup(references, verdicts, "id"), max_rows, max_bytes))
 
 

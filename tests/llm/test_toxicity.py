@@ -68,6 +68,11 @@ def test_without_both_classes_nothing_is_toxic(spark, verdicts):
     assert score_toxicity(documents(spark, []), untaught).collect() == []
 
 
+def test_repeats_of_a_document_and_of_its_label_are_not_paired_up(spark):
+    corpus, verdicts = documents(spark, [(0, "ba de")] * 100_000), labels(spark, [(0, 0)] * 100_000)
+    assert len(train_toxicity(corpus, verdicts).features) == 0
+
+
 def test_the_sample_is_bounded_even_and_weighted(spark):
     corpus = documents(spark, [(number, f"{min(number, 2_000):010}") for number in range(3_000)])
     labelled = corpus.select(text_reference("text"), (F.col("doc_id") < 20).alias("label"))
