@@ -75,8 +75,11 @@ def near_duplicate_classes(
         originals = materialize(linkable.groupBy("digest", "signature").agg(F.min("node").alias("node")))
         copies = lookup(linkable.select("digest", "node"), originals.selectExpr("digest", "node AS root"), "digest")
 
-        candidates = hamming_groups(originals.drop("digest"), index, block_bytes)
-        confirmed = link_groups(_with_sets(candidates, texts, shingle_words), _jaccard(similarity), block_bytes)
+        candidates = _with_sets(hamming_groups(originals.drop("digest"), index, block_bytes), texts, shingle_words)
+        # The repeats of a row share its key, and would all land in one tile. Without any, this shuffle is saved.
+        if _has_repeats(linkable.select("node", "digest")):
+            candidates = candidates.distinct()
+        confirmed = link_groups(candidates, _jaccard(similarity), block_bytes)
         links = copies.select("node", "root").union(confirmed.select("node", "root")).where("node != root")
         components = connected_components(materialize(links.toDF("source", "target")))
 
@@ -146,6 +149,10 @@ def _sketch(texts: DataFrame, shingle_words: int, index: MultiIndex) -> DataFram
     return map_texts(texts, "text", sketch, "n_shingles bigint, digest binary, signature binary").drop("text")
 
 
+def _has_repeats(rows: DataFrame) -> bool:
+    return not rows.groupBy(*rows.columns).count().where("count > 1").isEmpty()
+
+
 def _with_sets(candidates: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
     """Add each candidate's set as `payload`. Sets are larger than texts, so only the candidates' are ever stored."""
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from chatterlake.llm import queries
+from chatterlake.llm import near_duplicates, queries
 from chatterlake.llm.hamming import SYMBOL, MultiIndex, hamming_groups
 from chatterlake.llm.linking import Overlap, link_groups
 from chatterlake.llm.near_duplicates import index_for, keep_one_per_class, minhash, near_duplicate_classes
@@ -73,6 +73,20 @@ def test_one_row_of_each_class_stays(spark):
     ]
 
 
+def test_a_row_that_is_repeated_often_is_compared_once(spark, monkeypatch):
+    compared = []
+
+    def recording(members, *options):
+        compared.extend(row.node for row in members.select("node").collect())
+        return link_groups(members, *options)
+
+    monkeypatch.setattr(near_duplicates, "link_groups", recording)
+    text = " ".join(random_words(random.Random(4), 100))
+    classes = near_duplicate_classes(documents(spark, [(1, text)] * 2_000 + [(2, f"{text} more")]))
+    assert sorted(classes.groupBy("doc_id", "component_id").count().collect()) == [(1, 1, 2_000), (2, 1, 1)]
+    assert sorted(compared) == [1, 2]
+
+
 @pytest.mark.parametrize("index", [MultiIndex(6, 3, 1, 7), MultiIndex(3, 6, 2, 8), MultiIndex(9, 2, 0, 6)], ids=str)
 def test_every_pair_within_the_distance_shares_a_group(spark, index):
     rng = np.random.default_rng(2)
