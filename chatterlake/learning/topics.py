@@ -6,12 +6,11 @@ Words are hashed into a fixed number of features, so the model does not grow and
 """
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatterlake.functions.sentiment import LABEL_COUNTS, mean_score, tally
+from chatterlake.learning.lda import fit_lda
 from chatterlake.learning.mixtures import class_probabilities
 from chatterlake.operators.joins import shuffle_join
 from chatterlake.operators.ranking import top_per_key
@@ -23,19 +22,28 @@ FEATURES = 1 << 15
 def fit_topics(worded: DataFrame, topics: int = 24, passes: int = 12, seed: int = 1) -> np.ndarray:
     """Learn from all comments with `words`. Element `[t, f]` is the probability that topic t uses feature f."""
     uses = worded.select("post_key", F.explode(F.transform("words", _feature)).alias("feature"))
-    # A feature is repeated by the logarithm of its count. That bounds a document and keeps viral posts from ruling.
-    damped = F.array_repeat(F.col("feature").cast("string"), F.floor(F.log2("count")).cast("int") + 1)
-    terms = F.flatten(F.collect_list(damped)).alias("terms")
-    documents = materialize(uses.groupBy("post_key", "feature").count().groupBy("post_key").agg(terms))
-    # Features that no word has would only add the prior's weight to every topic.
-    used = sorted(row[0] for row in documents.select(F.explode("terms")).distinct().collect())
+    # A feature counts by the logarithm of its uses. That bounds a document and keeps viral posts from ruling.
+    damped = F.struct("feature", (F.floor(F.log2("count")).cast("int") + 1).alias("count"))
+    documents = (
+        uses.groupBy("post_key", "feature")
+        .count()
+        .repartition(worded.sparkSession.sparkContext.defaultParallelism, "post_key")
+        .groupBy("post_key")
+        .agg(F.collect_list(damped).alias("used"))
+        .sortWithinPartitions("post_key")
+        .selectExpr("used.feature AS terms", "used.count AS counts")
+        .persist()
+    )
     chances = np.full((topics, FEATURES), 1 / FEATURES)
-    if used:
-        spread = documents.repartition(worded.sparkSession.sparkContext.defaultParallelism, "post_key")
-        counts = CountVectorizerModel.from_vocabulary(used, inputCol="terms", outputCol="features")
-        learner = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=0.1, seed=seed)
-        weights = learner.fit(counts.transform(spread.sortWithinPartitions("post_key"))).topicsMatrix().toArray()
-        chances[:, list(map(int, used))] = (weights / weights.sum(axis=0)).T
+    try:
+        # Features that no word has would only add the prior's weight to every topic.
+        # Their order decides which random start each one gets, and so which topics a seed gives.
+        used = sorted((row[0] for row in documents.select(F.explode("terms")).distinct().collect()), key=str)
+        if used:
+            weights = fit_lda(documents, used, topics, passes, seed)
+            chances[:, used] = (weights / weights.sum(axis=0)).T
+    finally:
+        documents.unpersist()
     return chances
 
 

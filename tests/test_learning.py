@@ -6,11 +6,14 @@ from datetime import date
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import functions as F
 
 from chatterlake.dashboard.source import DashboardSource
-from chatterlake.learning import queries
+from chatterlake.learning import lda, queries
 from chatterlake.learning.likes import forecast_likes
 from chatterlake.learning.segments import segment
 from chatterlake.learning.sentiment import learned_scorer, train_and_score, train_model
@@ -117,6 +120,30 @@ def test_planted_topics_are_found(spark):
     }
 
 
+@pytest.mark.parametrize("posts", [1, 200])
+def test_blocks_of_documents_give_the_topics_of_spark_ml(spark, configure, posts):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "25"})
+    dice = random.Random(3)
+    bags = [Counter(dice.choices(range(post % 4, 300, 4), k=dice.choice([1, 5, 200]))) for post in range(posts)]
+    rows = [(post, [*bag], [*bag.values()], [*map(str, bag.elements())]) for post, bag in enumerate(bags)]
+    documents = table(spark, "post int, terms array<int>, counts array<int>, words array<string>", rows)
+    documents, vocabulary = documents.repartition(3, "post").sortWithinPartitions("post"), sorted(set().union(*bags))
+    counter = CountVectorizerModel.from_vocabulary([*map(str, vocabulary)], inputCol="words", outputCol="features")
+    learner = LDA(k=4, maxIter=5, subsamplingRate=1.0, learningOffset=0.1, seed=7)
+    expected = learner.fit(counter.transform(documents)).topicsMatrix().toArray()
+    assert lda.fit_lda(documents, vocabulary, topics=4, passes=5, seed=7) == pytest.approx(expected, rel=1e-6)
+
+
+def test_a_drawn_document_is_worked_on_once_and_whole_in_a_bounded_block():
+    lengths = [lda.BLOCK_TERMS + 1, *[1 + number % 20 for number in range(3_000)]]
+    drawn = [{"number": number, "terms": [*range(n)], "counts": [1] * n} for number, n in enumerate(lengths)] * 3
+    blocks = list(lda._blocks(pa.RecordBatch.from_pylist(drawn)))
+    assert len(blocks) <= 4
+    assert all(counts.size <= lda.BLOCK_TERMS or len(counts) == 1 for _, counts, _ in blocks)
+    found = [pair for _, counts, draws in blocks for pair in zip(counts.sum(axis=1), draws)]
+    assert sorted(found) == [(length, 3) for length in sorted(lengths)]
+
+
 def test_the_top_words_of_most_topics_occur_together(spark, large_inputs):
     users_of = defaultdict(set)
     for comment_key, word in run_sql(large_inputs, "word_uses").select("comment_key, word").fetchall():
