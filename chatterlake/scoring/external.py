@@ -5,7 +5,6 @@ import re
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
-from itertools import pairwise
 from pkgutil import resolve_name
 
 import numpy as np
@@ -13,10 +12,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlake.operators.joins import lookup
-from chatterlake.operators.merge import with_keys, without_keys
+from chatterlake.operators.joins import MAX_BROADCAST_KEYS, lookup
+from chatterlake.operators.merge import with_keys
 from chatterlake.scoring.scores import Scorer
-from chatterlake.sources.scratch import materialize, materialize_measuring
+from chatterlake.sources.scratch import materialize_measuring
 from chatterlake.sources.table import Table
 from chatterlake.sources.warehouse import SILVER, TableSpec, Warehouse
 
@@ -79,22 +78,30 @@ def external_scorer(
             yield pd.DataFrame({"text_hash": frame["text_hash"], "sentiment_score": np.concatenate(scores)})
 
     def score(comments: DataFrame) -> DataFrame:
-        hashed = materialize(comments.withColumn("text_hash", F.sha2("comment_text", 256)))
-
-        def known() -> DataFrame:
-            return with_keys(answers.read(), hashed.select("text_hash").distinct(), answers.key)
-
-        texts = hashed.select("text_hash", "comment_text").distinct()
-        unanswered = without_keys(texts, known(), answers.key) if answers.exists() else texts
+        # A hash is longer than most texts and does not compress, so it is computed where needed and not carried along.
+        text_hash = F.sha2("comment_text", 256).alias("text_hash")
+        stored, seen = materialize_measuring(comments, F.approx_count_distinct("comment_text").alias("texts"))
+        texts = stored.select("comment_text").distinct()
+
+        def join_answers(rows: DataFrame, how: str) -> DataFrame:
+            known = answers.read()
+            if seen["texts"] <= MAX_BROADCAST_KEYS:
+                known = with_keys(known, texts.select(text_hash), answers.key, seen["texts"])
+            known = known.select(F.unhex("text_hash").alias("_digest"), "sentiment_score")
+            return lookup(rows.withColumn("_digest", F.unhex(text_hash)), known, "_digest", how).drop("_digest")
+
+        unanswered = join_answers(texts, "left_anti") if answers.exists() else texts
         # Sorted, so that the scan for a chunk, which is a range of hashes, skips the rest.
-        waiting, counted = materialize_measuring(unanswered.sort("text_hash"), F.count("*").alias("texts"))
+        placed = unanswered.withColumn("place", F.conv(F.substring(text_hash, 1, 7), 16, 10).cast("int"))
+        waiting, counted = materialize_measuring(placed.sort("place"), F.count("*").alias("texts"))
         width = tasks or comments.sparkSession.sparkContext.defaultParallelism
-        chunks = max(math.ceil(counted["texts"] / (width * texts_per_task)), 1)
-        for first, end in pairwise([*(f"{16**8 * number // chunks:08x}" for number in range(chunks)), "g"]):
-            chunk = waiting.where((F.col("text_hash") >= first) & (F.col("text_hash") < end))
-            spread = chunk.repartition(width, "text_hash")
-            answers.upsert(spread.mapInPandas(answer, "text_hash string, sentiment_score double"))
-        return lookup(hashed, known(), "text_hash").select(*comments.columns, "sentiment_score")
+        chunks = max(math.ceil(counted["texts"] / (width * texts_per_task)), 0 if answers.exists() else 1)
+        for number in range(chunks):
+            first, end = 16**7 * number // chunks, 16**7 * (number + 1) // chunks
+            chunk = waiting.where((F.col("place") >= first) & (F.col("place") < end)).select("comment_text")
+            spread = chunk.repartition(width, "comment_text").select(text_hash, "comment_text")
+            answers.append(spread.mapInPandas(answer, "text_hash string, sentiment_score double"))
+        return join_answers(stored, "inner").select(*comments.columns, "sentiment_score")
 
     return score
 

@@ -95,13 +95,26 @@ class Table:
             if inserted and len(current) == 1:
                 # Otherwise every task would leave a small file in every partition.
                 gathered = missing.hint("rebalance", *self.partition_by) if self.partition_by else missing
-                # The default committer would also publish the finished tasks of an append that was killed.
-                writer = gathered.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-                writer.partitionBy(*self.partition_by).mode("append").parquet(current[0])
+                self.append(gathered)
             elif inserted:
                 self.upsert(missing)
         return inserted
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows that have the table's columns and whose keys are known to be new. They are written once.
+
+        They go into the current snapshot, so a stopped append may leave some of them. Changes that lie beside the
+        snapshot are first folded into a new one; otherwise no stored row is read or written.
+        """
+        current = self._current()
+        if not current:
+            self.replace(rows)
+            return
+        snapshot = current[0] if len(current) == 1 else self._write(self.read(), "snapshot")
+        # The default committer would also publish the finished tasks of an append that was killed.
+        writer = rows.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+        writer.partitionBy(*self.partition_by).mode("append").parquet(snapshot)
+
     def upsert(self, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
         """Replace all stored rows of each key in `rows`, add new keys, and remove other `deleted_keys`.
 

@@ -125,6 +125,25 @@ def test_a_stopped_run_asks_again_only_about_the_chunks_that_are_not_stored(spar
     assert 10 < stored == 30 - asked.value
 
 
+def test_each_answer_is_written_once_however_many_chunks_there_are(spark, warehouse):
+    answers, contents = warehouse.table(MODEL_ANSWERS), [f"text {number}" for number in range(180)]
+    scorer = external_scorer(lambda: lambda batch: [0.5] * len(batch), answers, tasks=1, texts_per_task=10)
+    assert scorer(texts(spark, *contents)).count() == 180
+    written = spark.read.option("recursiveFileLookup", "true").parquet(answers.location)
+    assert values(written, "text_hash") == sorted((hashlib.sha256(text.encode()).hexdigest(),) for text in contents)
+
+
+def test_upserted_answers_serve_a_load_too_large_to_broadcast(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("chatterlake.scoring.external.MAX_BROADCAST_KEYS", 0)
+    answers = warehouse.table(MODEL_ANSWERS)
+    for text, score in {"a": 0.1, "é😀": 0.2, "unused": 0.3}.items():
+        answer = (hashlib.sha256(text.encode()).hexdigest(), score)
+        answers.upsert(table(spark, "text_hash string, sentiment_score double", [answer]))
+    scored = external_scorer(lambda: lambda batch: [0.9] * len(batch), answers)(texts(spark, "a", "é😀", "new", "new"))
+    assert values(scored) == [(0, "a", 0.1), (1, "é😀", 0.2), (2, "new", 0.9), (3, "new", 0.9)]
+    assert answers.read().count() == 4
+
+
 def test_a_lasting_warehouse_spares_the_model_a_second_call(spark, tmp_path):
     asked = spark.sparkContext.accumulator(0)
 

@@ -71,6 +71,15 @@ def test_a_folder_without_its_success_mark_does_not_count(things, rows):
     assert values(things.read()) == [(None, "old"), (1, "old"), (2, "new")]
 
 
+def test_an_append_keeps_earlier_changes_and_brings_back_a_deleted_key(things, rows):
+    things.upsert(rows((2, "new")), deleted_keys=rows((1, "")))
+    things.append(rows((1, "back")))
+    version = things.version()
+    things.append(rows((3, "new")))
+    assert values(things.read()) == [(None, "old"), (1, "back"), (2, "new"), (3, "new")]
+    assert things.version() == version
+
+
 def test_inserting_nothing_new_writes_nothing(things, rows):
     assert things.insert_missing(rows((1, "new"), (5, "new"))) == 1
     before = files_of(things)
